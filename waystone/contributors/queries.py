@@ -18,6 +18,16 @@ def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.user_stats_long(*_collections(spark, data_dir))
 
 
+def user_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contributor's documents by type."""
+    return statistics.user_type_counts(read_table(spark, data_dir, "registry_objects"))
+
+
+def user_census_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contributor's census pages."""
+    return statistics.user_census_counts(read_table(spark, data_dir, "registry_census"))
+
+
 def user_stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each contributor's record counts by type, census pages included."""
     return publish_table(_stats(spark, data_dir), "user_stats_long")

@@ -9,7 +9,7 @@ from waystone.functions.geo import distance_m, is_valid_point
 from waystone.functions.parsing import local_time_literal
 from waystone.imports.osm import latest_cursor
 from waystone.imports.osm_elements import TAG_COLUMNS, in_active_boxes, select_nodes
-from waystone.imports.registry import KEY, STAMP, high_water_mark, normalize_registry
+from waystone.imports.registry import KEY, STAMP, cursor_of, high_water_mark, normalize_registry
 from waystone.operators.columns import expressions, named, suffixed, union_all
 from waystone.operators.skew import salted_join
 from waystone.sources.tables import single_row
@@ -49,7 +49,7 @@ def missed_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     change that the import does see. Without a cursor nothing is skipped.
     """
     stored = stored.select(KEY, STAMP)
-    cursor = local_time_literal(high_water_mark(stored).first()["sync_cursor"])
+    cursor = local_time_literal(cursor_of(stored))
     changes = normalize_registry(changes, stored.schema).select(
         "change_id", KEY, STAMP, (F.col(STAMP) > cursor).eqNullSafe(True).alias("is_seen")
     )

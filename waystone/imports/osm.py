@@ -28,6 +28,11 @@ def latest_cursor(sync_log: DataFrame) -> DataFrame:
     return sync_log.agg(F.expr("max(struct(run_at, osm_base_timestamp)).osm_base_timestamp AS sync_cursor"))
 
 
+def cursor_of(sync_log: DataFrame) -> datetime | None:
+    """How current the map table is according to the log; none if the log is empty."""
+    return _instant(latest_cursor(sync_log).select(_micros("sync_cursor")).first()[0])
+
+
 def region_counts(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
     """For each run and active box, the number of elements received, zero included, and the latest snapshot time."""
     received = parsed.groupBy("run_date", "voivodeship").agg(
@@ -93,10 +98,6 @@ class MapImport:
         self.target = VersionedTable(spark, target, OSM_OBJECTS, seed)
         self.sync_log = AppendLog(spark, sync_log, OSM_SYNC_LOG, log_seed)
 
-    def cursor(self, before: str | None = None) -> datetime | None:
-        """How current the table is according to the log; none if the log is missing or empty."""
-        return _instant(latest_cursor(self.sync_log.read(before)).select(_micros("sync_cursor")).first()[0])
-
     def run_snapshot(self, elements: DataFrame, boxes: DataFrame, run_time: datetime) -> None:
         """Import the nodes edited since the cursor from a snapshot that is current as of `run_time`.
 
@@ -106,7 +107,7 @@ class MapImport:
         if run_time.tzinfo is None:
             raise ValueError("The run time needs a time zone")
         label = run_time.astimezone(UTC).strftime("%Y-%m-%dT%H%M%SZ")
-        since = self.cursor() if self.target.exists() else None
+        since = cursor_of(self.sync_log.read()) if self.target.exists() else None
         batch = osm_elements.snapshot_batch(elements, boxes, run_time, since)
         if batch.isEmpty():
             log.info("%s: no node was edited after %s", self.target.location, since)
@@ -136,7 +137,7 @@ class MapImport:
         totals = {run_date: (batch_rows, _instant(micros)) for run_date, batch_rows, micros in runs.collect()}
         rows = osm_responses.for_active_boxes(osm_responses.element_rows(parsed), boxes)
 
-        cursor = self.cursor(before=run_dates[0].isoformat())
+        cursor = cursor_of(self.sync_log.read(before=run_dates[0].isoformat()))
         for run_date in run_dates:
             label = run_date.isoformat()
             batch_rows, snapshot_at = totals.get(run_date, (0, None))

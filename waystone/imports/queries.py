@@ -47,6 +47,10 @@ def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_boxes")
 
 
+def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return osm_responses.parse_distinct_responses(read_table(spark, data_dir, "osm_responses"))
+
+
 def objects_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import new and edited documents, and return the merged table."""
     return _synced(spark, data_dir, "registry_objects", "registry_object_changes")
@@ -69,6 +73,12 @@ def objects_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_daily(read_table(spark, data_dir, "registry_object_changes", verify=True), ledger)
 
 
+def pending_object_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the document import: every change that its cursor lets through, once."""
+    stored, changes = _documents(spark, data_dir)
+    return registry.incremental_scan(changes, stored.schema, registry.cursor_of(stored)).dropDuplicates(["change_id"])
+
+
 def objects_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivered document change once, in the declared schema."""
     changes = read_table(spark, data_dir, "registry_object_changes", verify=True)
@@ -97,6 +107,12 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missed_changes(*_documents(spark, data_dir))
 
 
+def pending_osm_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the snapshot import: the wayside nodes edited since the logged cursor, in any region."""
+    since = osm.cursor_of(read_table(spark, data_dir, "osm_sync_log"))
+    return osm_elements.select_nodes(read_table(spark, data_dir, "osm_elements"), since)
+
+
 def osm_element_sync(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Import the nodes edited since the logged cursor from the map snapshot, and return the merged table."""
     job = _map_import(spark, data_dir)
@@ -130,11 +146,21 @@ def osm_sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def osm_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of the saved map responses as typed rows. Unreadable responses go to a quarantine."""
-    parsed = staged(osm_responses.parse_distinct_responses(read_table(spark, data_dir, "osm_responses")))
+    parsed = staged(_parsed_responses(spark, data_dir))
     publish_table(osm_responses.unreadable_responses(parsed), "osm_quarantine")
     return osm_responses.element_rows(parsed)
 
 
+def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many elements each run received for each active box, without importing them."""
+    return osm.region_counts(_parsed_responses(spark, data_dir), _boxes(spark, data_dir))
+
+
+def next_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each run's batch and the snapshot time that it would log, without importing it."""
+    return osm.next_cursor(region_counts(spark, data_dir))
+
+
 def tag_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wayside node of the map snapshot in every region box that contains it."""
     nodes = osm_elements.select_nodes(read_table(spark, data_dir, "osm_elements"))

@@ -64,6 +64,11 @@ def high_water_mark(table: DataFrame) -> DataFrame:
     return table.agg(*expressions(row_count="count(*)", sync_cursor=f"max({STAMP})"))
 
 
+def cursor_of(table: DataFrame) -> datetime | None:
+    """The stamp after which the next import of the table starts."""
+    return high_water_mark(table).first()["sync_cursor"]
+
+
 def incremental_scan(changes: DataFrame, schema: StructType, cursor: datetime | None) -> DataFrame:
     """The normalized changes stamped strictly after the cursor, or all of them if there is none.
 
@@ -77,6 +82,11 @@ def incremental_scan(changes: DataFrame, schema: StructType, cursor: datetime |
     return normalize_registry(changes, schema).where(F.col(STAMP) > local_time_literal(cursor))
 
 
+def land_extract(source: DataFrame, schema: StructType, cursor: datetime | None, landing: str) -> DataFrame:
+    """Replace the table at `landing` with the `incremental_scan` of a source, and return it as read back."""
+    return VersionedTable(source.sparkSession, landing, schema).replace(incremental_scan(source, schema, cursor))
+
+
 def latest_versions(changes: DataFrame) -> DataFrame:
     """Per record, the normalized change with the greatest stamp, and among those the last delivered."""
     return one_row_per_key(changes, [KEY], [STAMP, "change_id" if "change_id" in changes.columns else "_id"])
@@ -90,8 +100,7 @@ def merge_batch(stored: DataFrame, batch: DataFrame, *, known_unique: bool = Fal
 def effective_changes(stored: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of the rows that importing `changes` inserts or updates, as they will be stored."""
     stored = stored.select(*dict.fromkeys((KEY, STAMP, *KEPT_ON_UPDATE, *columns)))
-    cursor = high_water_mark(stored).first()["sync_cursor"]
-    batch = latest_versions(incremental_scan(changes, stored.schema, cursor))
+    batch = latest_versions(incremental_scan(changes, stored.schema, cursor_of(stored)))
     merged = merge_batch(stored, batch, known_unique=True)
     return merged.where("merge_action = 'inserted' OR merge_action = 'updated'").select(*columns)
 

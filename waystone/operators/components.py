@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from waystone.operators.skew import hot_keys, salted_join
 from waystone.settings import EDGES_PER_TASK
-from waystone.sources.scratch import staged_with_count
+from waystone.sources.scratch import staged_with_count, staged_with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,6 +43,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def depths_in_forest(parents: DataFrame) -> DataFrame:
+    """`node` and its `depth` below the root, given each non-root node with its parent as two columns.
+
+    Each pass doubles how far up a node points, so a line of n ancestors takes log n passes.
+    """
+    pointers = parents.toDF("node", "ancestor").withColumn("depth", F.lit(1).cast("bigint"))
+    while True:
+        pointers, totals = staged_with_totals(pointers, climbing=F.count("ancestor"), size=F.count("node"), deepest=F.max("depth"))
+        if not totals["climbing"]:
+            return pointers.select("node", "depth")
+        if totals["deepest"] > totals["size"]:
+            raise ValueError("The parent links form a cycle")
+        climbing = pointers.where("ancestor IS NOT NULL")
+        hot = hot_keys(climbing, ["ancestor"], row_count=totals["climbing"])
+        jumped = salted_join(climbing, pointers.toDF("ancestor", "beyond", "further"), ["ancestor"], "left", hot)
+        jumped = jumped.selectExpr("node", "beyond AS ancestor", "depth + coalesce(further, 0) AS depth")
+        pointers = jumped.unionByName(pointers.where("ancestor IS NULL"))
+
+
 def _hubs(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's hub. Both ends of an edge are offered whichever of the two has the lower hash."""
     ranked = [f"struct(xxhash64({seed}, {end}) AS hash, {end} AS hub)" for end in ("node", "other")]

@@ -81,10 +81,10 @@ def living_by_year(persons: DataFrame) -> DataFrame:
     """How many mentioned people were born, died and were alive in each calendar year, and their mean age."""
     lived = (
         persons.where("age_calculated IS NOT NULL")
-        .where(f"birth_year <= {LAST_CALENDAR_YEAR} AND death_year >= {FIRST_CALENDAR_YEAR}")
         .groupBy("birth_year", "death_year")
         .count()
         .withColumn("calendar_year", F.expr("explode(sequence(birth_year, death_year))"))
+        .where(f"calendar_year BETWEEN {FIRST_CALENDAR_YEAR} AND {LAST_CALENDAR_YEAR}")
     )
     every_year = calendar_years(persons.sparkSession).selectExpr("calendar_year", "0L AS count")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waystone.concurrency import side_by_side
 from waystone.imports.registry import effective_changes
-from waystone.people import demography, linking, mentions, surnames, timeline
+from waystone.people import demography, families, linking, mentions, resolution, surnames, timeline
 from waystone.sources.published import VersionedTable, publish_table, publish_view
 from waystone.sources.scratch import scratch_path, staged
 from waystone.sources.tables import read_table
@@ -16,6 +16,10 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_objects", spread=True)
 
 
+def _census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "registry_census", spread=True)
+
+
 def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.persons_table(_objects(spark, data_dir))
 
@@ -24,6 +28,11 @@ def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.death_periods(_persons(spark, data_dir))
 
 
+def person_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every readable person list as it was typed, for tracing a mention to its source."""
+    return mentions.persons_unnest(_objects(spark, data_dir)).drop("readable")
+
+
 def persons_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every person mention with its years and ages."""
     return publish_table(_persons(spark, data_dir), "persons_table")
@@ -44,7 +53,7 @@ def persons_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of a census household, typed."""
-    return mentions.census_members(read_table(spark, data_dir, "registry_census", spread=True))
+    return mentions.census_members(_census(spark, data_dir))
 
 
 def death_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +61,11 @@ def death_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(_deaths(spark, data_dir), "death_periods")
 
 
+def banded_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentions that the death timeline counts, each with its age group."""
+    return timeline.with_band_names(timeline.age_buckets(_deaths(spark, data_dir)))
+
+
 def death_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the count of deaths by decade and age group."""
     counts = timeline.death_timeline(_deaths(spark, data_dir))
@@ -132,3 +146,13 @@ def similar_person_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that name each census member."""
     return linking.census_person_links(_objects(spark, data_dir), census_members(spark, data_dir))
+
+
+def person_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each mention, despite typos, lost accents, married names and vague years."""
+    return resolution.person_resolution(_objects(spark, data_dir), _census(spark, data_dir))
+
+
+def family_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely parents, children and spouses of each person, with their tree and generation."""
+    return families.family_trees(resolution.resolved_mentions(_objects(spark, data_dir), _census(spark, data_dir)))

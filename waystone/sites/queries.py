@@ -38,6 +38,11 @@ def shrine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(_shrines(spark, data_dir), "shrine_records")
 
 
+def located_shrines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shrine records that take part in distance searches."""
+    return shrines.valid_points(_shrines(spark, data_dir))
+
+
 def osm_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a typed view of the stored map objects."""
     return publish_view(_osm(spark, data_dir), "osm_typed")
@@ -48,6 +53,16 @@ def osm_unique_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(_nodes(spark, data_dir), "osm_unique_nodes")
 
 
+def osm_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public map's pins as a layer of their own."""
+    return pins.osm_pins(_osm(spark, data_dir))
+
+
+def registry_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's pins as a layer of their own."""
+    return pins.registry_pins(_shrines(spark, data_dir))
+
+
 def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pins of both sources with their tooltips."""
     return publish_table(_pins(spark, data_dir), "map_layer")
