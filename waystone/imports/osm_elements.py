@@ -45,7 +45,8 @@ def tag_regions(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
     """One row per node and box that contains it, with the number of such boxes."""
     return (
         with_boxes(nodes, boxes)
-        .selectExpr("*", "explode(boxes) AS box")
+        .selectExpr("*", "explode_outer(boxes) AS box")
+        .where("box IS NOT NULL")
         .selectExpr(
             *("osm_id", "box.voivodeship", "box.active", "historic_type", "lat", "lon"),
             "CAST(size(boxes) AS BIGINT) AS box_count",

@@ -54,7 +54,7 @@ def normalize_osm(rows: DataFrame) -> DataFrame:
 def element_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per object in each response's list. Nothing is filtered, and repeated ids stay."""
     flat = (
-        parsed.selectExpr("*", "posexplode(elements) AS (index, element)")
+        parsed.selectExpr("*", "posexplode_outer(elements) AS (index, element)")
         .where("element IS NOT NULL")
         .selectExpr(
             *("response_id", "CAST(index AS BIGINT) AS position", "run_date", "voivodeship", "fetched_at", "snapshot_at"),

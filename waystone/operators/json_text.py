@@ -35,11 +35,12 @@ def unnest_json_list(rows: DataFrame, text: str, fields: Sequence[str], *, keep_
     booleans read as text; missing, null and nested values as null. With `keep_empty`, an empty or
     unreadable list gives one row whose position is null.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
+    # For a plain explode Spark would add a filter on the list's size, and parse the text again to apply it.
     elements = (
         with_json(rows, text, "_elements")
         .withColumn("readable", F.isnotnull("_elements"))
-        .selectExpr("*", f"{explode}(_elements) AS (position, _element)")
+        .selectExpr("*", "posexplode_outer(_elements) AS (position, _element)")
+        .where("true" if keep_empty else "position IS NOT NULL")
         .selectExpr("*", *(f"try_variant_get(_element, '$.{field}', 'STRING') AS {field}" for field in fields))
     )
     # A nested value reads as its JSON text, so only text that starts like one needs a look at its type.
