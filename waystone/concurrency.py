@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -21,3 +23,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
         # Wrapping each step separately gives it its own copy of the caller's job group and pool.
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def pipelined(spark: SparkSession, items: Iterable[Item], *steps: Callable[[Item], object]) -> None:
+    """Apply the steps to each item in turn, starting on the next item before the last one is through.
+
+    Every step sees the items one at a time and in order. After a failure no further step begins.
+    """
+    items = list(items)
+    for tick in range(len(items) + len(steps) - 1 if items else 0):
+        due = [partial(step, items[tick - lag]) for lag, step in enumerate(steps) if 0 <= tick - lag < len(items)]
+        side_by_side(spark, *due)

@@ -47,7 +47,7 @@ def unaccented(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of the text, split at Unicode white space. Punctuation stays."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\P{IsWhite_Space}+"), 0)
 
 
 def html_cell(column: str) -> Column:

@@ -18,10 +18,14 @@ from waystone.operators.ordering import in_sequence
 from waystone.operators.skew import hot_keys
 
 
-def _versions(stored: DataFrame, changes: DataFrame, look_ahead: Sequence[str]) -> DataFrame:
-    """One row per record and stamp, in sequence. On a tie the stored row wins, else the last delivered."""
+def _edited_versions(stored: DataFrame, changes: DataFrame, look_ahead: Sequence[str]) -> DataFrame:
+    """One row per changed record and stamp, in sequence. On a tie the stored row wins, else the last delivered.
+
+    Most records have no change and so a single version. Leaving them out spares their wide rows the sort.
+    """
+    edited = stored.join(changes.select(KEY).distinct(), KEY, "left_semi")
     delivered = normalize_registry(changes, stored.schema).drop("run_date")
-    stamped = stored.unionByName(delivered, allowMissingColumns=True).where(F.isnotnull(STAMP))
+    stamped = edited.unionByName(delivered, allowMissingColumns=True).where(F.isnotnull(STAMP))
     versions = one_row_per_key(stamped, [KEY, STAMP], [F.isnull("change_id"), "change_id"])
     # The stored table adds just one version per record, so the feed's key column tells which are hot.
     return in_sequence(versions, [KEY], [STAMP], look_ahead, hot=hot_keys(changes, [KEY]))
@@ -29,10 +33,12 @@ def _versions(stored: DataFrame, changes: DataFrame, look_ahead: Sequence[str])
 
 def version_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Every stamped version of each record, late ones too, valid from its stamp until `valid_to`."""
-    return _versions(stored, changes, [STAMP]).selectExpr(
+    unedited = stored.where(F.isnotnull(STAMP)).join(changes.select(KEY).distinct(), KEY, "left_anti")
+    versions = _edited_versions(stored, changes, [STAMP]).unionByName(unedited, allowMissingColumns=True)
+    return versions.selectExpr(
         *stored.columns,
         "change_id",
-        "sequence_no AS version_no",
+        "coalesce(sequence_no, 1) AS version_no",
         f"next_{STAMP} AS valid_to",
         f"next_{STAMP} IS NULL AS is_current",
     )
@@ -41,11 +47,9 @@ def version_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def field_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per version and text column that differs from the version before, with both values."""
     texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType) and field.name != KEY]
-    # A record without any change has a single version, and is set aside before the wide rows are sorted.
-    edited = stored.join(changes.select(KEY).distinct(), KEY, "left_semi")
     columns = ", ".join(f"'{name}', {name}, next_{name}" for name in texts)
     return (
-        _versions(edited, changes, [STAMP, *texts])
+        _edited_versions(stored, changes, [STAMP, *texts])
         .where(f"next_{STAMP} IS NOT NULL")
         .selectExpr(KEY, "sequence_no", f"next_{STAMP}", f"stack({len(texts)}, {columns}) AS (column_name, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")

@@ -7,11 +7,14 @@ repeats a batch, and can never skip one.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waystone.concurrency import pipelined, side_by_side
 from waystone.imports import osm_elements, osm_responses
 from waystone.operators.columns import expressions, named
 from waystone.operators.merge import upsert_always
@@ -58,24 +61,38 @@ def next_cursor(counts: DataFrame, *, cautious: bool = False) -> DataFrame:
     return counts.groupBy("run_date").agg(*named(batch_rows=F.sum("region_rows"), snapshot_at=choose("snapshot_at")))
 
 
-def sync_summary(
-    counts: DataFrame, run_date: date, batch_rows: int, table_rows: int, previous: datetime | None, following: datetime | None
-) -> DataFrame:
+@dataclass
+class ResponseRun:
+    """One day's import of saved responses. The last two fields are filled in as it proceeds."""
+
+    run_date: date
+    batch_rows: int
+    previous_cursor: datetime | None
+    logged_cursor: datetime | None
+    landed: DataFrame | None = None
+    table_rows: int | None = None
+
+    @property
+    def label(self) -> str:
+        """What the run's writes are labelled with."""
+        return self.run_date.isoformat()
+
+
+def sync_summary(counts: DataFrame, run: ResponseRun) -> DataFrame:
     """The report of one run: a row per box of `region_counts`, or a single row if the batch was empty."""
-    if batch_rows:
-        regions = counts.where(F.col("run_date") == run_date)
+    if run.batch_rows:
+        regions = counts.where(F.col("run_date") == run.run_date)
     else:
         regions = single_row(counts.sparkSession, voivodeship=F.lit(None), region_rows=F.lit(None))
-    return regions.withColumns(
-        {
-            "run_date": F.lit(run_date),
-            "sync_mode": F.lit("full" if previous is None else "incremental"),
-            "previous_cursor": F.lit(previous),
-            "next_cursor": F.lit(following),
-            "batch_rows": F.lit(batch_rows),
-            "table_rows": F.lit(table_rows),
-        }
-    )
+    facts = {
+        "run_date": run.run_date,
+        "sync_mode": "full" if run.previous_cursor is None else "incremental",
+        "previous_cursor": run.previous_cursor,
+        "next_cursor": run.logged_cursor or run.previous_cursor,
+        "batch_rows": run.batch_rows,
+        "table_rows": run.table_rows,
+    }
+    return regions.withColumns({name: F.lit(value) for name, value in facts.items()})
 
 
 class MapImport:
@@ -112,10 +129,12 @@ class MapImport:
         if batch.isEmpty():
             log.info("%s: no node was edited after %s", self.target.location, since)
             return
-        self._merge(batch, label)
+        self._merge(self.landing.replace(batch, label), label)
         self._log_cursor(run_time, label)
 
-    def run_responses(self, responses: DataFrame, boxes: DataFrame, reports: str, *, cautious: bool = False) -> DataFrame:
+    def run_responses(
+        self, responses: DataFrame, boxes: DataFrame, reports: str, *, cautious: bool = False
+    ) -> DataFrame:
         """Import each run of the saved responses that is not reported yet, in order. Returns all summaries.
 
         `<reports>/quarantine` collects the unreadable responses. `<reports>/summary` gets a folder per
@@ -125,42 +144,53 @@ class MapImport:
         summaries = AppendLog(self.spark, f"{reports}/summary", OSM_SYNC_SUMMARY)
         reported = [date.fromisoformat(label) for label in summaries.labels()]
         pending = responses.where(~F.col("run_date").isin(reported))
-        # One row per day is collected, here and below.
-        run_dates = sorted(row.run_date for row in pending.select("run_date").distinct().collect())
-        if not run_dates:
-            return summaries.read()
-
         parsed = staged(osm_responses.parse_distinct_responses(pending), partition_by="run_date")
-        quarantine(AppendLog(self.spark, f"{reports}/quarantine", OSM_RESPONSES), parsed)
-        counts = staged(region_counts(parsed, boxes))
-        runs = next_cursor(counts, cautious=cautious).select("run_date", "batch_rows", _micros("snapshot_at"))
-        totals = {run_date: (batch_rows, _instant(micros)) for run_date, batch_rows, micros in runs.collect()}
-        rows = osm_responses.for_active_boxes(osm_responses.element_rows(parsed), boxes)
-
-        cursor = cursor_of(self.sync_log.read(before=run_dates[0].isoformat()))
-        for run_date in run_dates:
-            label = run_date.isoformat()
-            batch_rows, snapshot_at = totals.get(run_date, (0, None))
-            previous = cursor
-            if batch_rows:
-                table_rows = self._merge(osm_responses.winning_rows(rows.where(F.col("run_date") == run_date)), label)
-                if snapshot_at is not None:
-                    self._log_cursor(snapshot_at, label)
-                    cursor = snapshot_at
+        counts, run_dates, _ = side_by_side(
+            self.spark,
+            lambda: staged(region_counts(parsed, boxes)),
+            lambda: sorted(pending.agg(F.collect_set("run_date")).first()[0]),
+            lambda: quarantine(AppendLog(self.spark, f"{reports}/quarantine", OSM_RESPONSES), parsed),
+        )
+        winners = osm_responses.winning_rows(osm_responses.active_rows(parsed, boxes), per_run=True)
+        # Merging a run twice would insert its rows without an id twice, since those never match.
+        merged_earlier = self.target.labels()
+
+        def land(run: ResponseRun) -> None:
+            if run.batch_rows and run.label not in merged_earlier:
+                run.landed = self.landing.replace(winners.where(F.col("run_date") == run.run_date), run.label)
+
+        def merge(run: ResponseRun) -> None:
+            if run.landed is not None:
+                run.table_rows = self._merge(run.landed, run.label)
             else:
-                table_rows = self.target.read().count()
-            summaries.append(sync_summary(counts, run_date, batch_rows, table_rows, previous, cursor), label)
+                next_merged = min((label for label in merged_earlier if label > run.label), default=None)
+                run.table_rows = self.target.read(before=next_merged).count()
+
+        def log_cursor(run: ResponseRun) -> None:
+            if run.logged_cursor is not None:
+                self._log_cursor(run.logged_cursor, run.label)
+
+        def report(run: ResponseRun) -> None:
+            summaries.append(sync_summary(counts, run), run.label)
+
+        pipelined(self.spark, self._runs(run_dates, counts, cautious), land, merge, log_cursor, report)
         return summaries.read()
 
-    def _merge(self, batch: DataFrame, label: str) -> int:
-        """Land a batch of one row per node, merge it, and return the size of the table.
+    def _runs(self, run_dates: list[date], counts: DataFrame, cautious: bool) -> Iterator[ResponseRun]:
+        """The runs with the cursor that each hands to the next. An empty run does not move it."""
+        # One row per day is collected.
+        days = next_cursor(counts, cautious=cautious).select("run_date", "batch_rows", _micros("snapshot_at"))
+        totals = {run_date: (size, _instant(micros)) for run_date, size, micros in days.collect() if size}
+        cursor = cursor_of(self.sync_log.read(before=run_dates[0].isoformat())) if run_dates else None
+        for run_date in run_dates:
+            batch_rows, snapshot_at = totals.get(run_date, (0, None))
+            yield ResponseRun(run_date, batch_rows, cursor, snapshot_at)
+            cursor = snapshot_at or cursor
 
-        A repeated run merges into the table as it was before the first attempt. Otherwise its rows
-        without an id, which never match, would be inserted twice.
-        """
-        landed = self.landing.replace(batch, label)
+    def _merge(self, landed: DataFrame, label: str) -> int:
+        """Merge a batch of one row per node, or create the table from it. Returns the size of the table."""
         outcome = Observation()
-        merged = upsert_always(self.target.read(before=label), landed, "osm_id", known_unique=True)
+        merged = upsert_always(self.target.read(), landed, "osm_id", known_unique=True)
         write = self.target.replace if self.target.exists() else self.target.create
         write(merged.observe(outcome, F.expr("count(*) AS table_rows")), label)
         table_rows = outcome.get["table_rows"]

@@ -65,9 +65,9 @@ def element_rows(parsed: DataFrame) -> DataFrame:
     return normalize_osm(flat).select("response_id", "position", "run_date", *OSM_OBJECTS.names, "snapshot_at")
 
 
-def for_active_boxes(rows: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The rows of all active boxes as one batch, repeats included, each with its box's `priority`."""
-    return rows.join(boxes.where("active").select("voivodeship", "priority"), "voivodeship")
+def active_rows(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The `element_rows` of all active boxes as one batch, repeats included, each with its box's `priority`."""
+    return element_rows(parsed).join(boxes.where("active").select("voivodeship", "priority"), "voivodeship")
 
 
 def precedence() -> Column:
@@ -75,7 +75,8 @@ def precedence() -> Column:
     return F.expr("struct(run_date, -CAST(priority AS BIGINT) AS preference, response_id, position)")
 
 
-def winning_rows(rows: DataFrame) -> DataFrame:
-    """One row of `for_active_boxes` per node. Each element without an id stays, and stays only once."""
-    unidentified = F.expr("IF(osm_id IS NULL, struct(response_id, position), NULL)")
-    return one_row_per_key(rows, ["osm_id", unidentified], [precedence()])
+def winning_rows(rows: DataFrame, *, per_run: bool = False) -> DataFrame:
+    """One of the `active_rows` per node, or per run and node. Each element without an id stays, once."""
+    identified = rows.withColumn("_origin", F.expr("IF(osm_id IS NULL, struct(response_id, position), NULL)"))
+    keys = ["run_date", "osm_id", "_origin"] if per_run else ["osm_id", "_origin"]
+    return one_row_per_key(identified, keys, [precedence()]).drop("_origin")

@@ -139,8 +139,7 @@ class RegistryImport:
         An empty batch writes nothing. A stopped run leaves the table as it was and can be repeated.
         A run with a `label` always starts from the table as it was before that label was first used.
         """
-        stored = self.target.read(before=label)
-        table_rows, cursor = high_water_mark(stored).first()
+        table_rows, cursor = high_water_mark(self.target.read(before=label)).first()
         pending = incremental_scan(changes, self.schema, cursor)
         if pending.isEmpty():
             log.info("%s: nothing is stamped after %s", self.target.location, cursor)
@@ -148,6 +147,7 @@ class RegistryImport:
 
         # Merging from the landed copy lets every part of the plan see the same rows of a live source.
         batch = self.landing.replace(latest_versions(pending), label)
+        stored = self.target.read(before=label, spread=True)
         outcome = Observation()
         actions = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated", "unchanged")}
         merged = merge_batch(stored, batch, known_unique=True).observe(

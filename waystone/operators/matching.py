@@ -5,10 +5,14 @@ and accepting each pair whose ends are both still free. No such walk is needed:
 first choice of both its ends is certain to be accepted, so each pass accepts all such pairs at once
 and removes their ends. Choices are made between spots and not between rows, so that many rows with
 the same coordinates are matched off in key order without ever being paired each with each.
+A small rest is walked after all, which spares a long chain of pairs its many passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +20,11 @@ from waystone.operators.columns import suffixed, union_all
 from waystone.operators.ordering import in_sequence
 from waystone.operators.proximity import crowded_cells, join_within
 from waystone.operators.skew import salted_join
-from waystone.sources.scratch import staged, staged_with_count, staged_with_totals
+from waystone.settings import EDGES_PER_TASK
+from waystone.sources.scratch import staged, staged_with_totals
 
-# In a crowd the closest pairs are settled first, which leaves few free points for the full radius.
-CROWD_RADIUS_SHARES = (1 / 256, 1 / 16, 1)
+# Where both sides crowd, the closest pairs are settled first, which leaves few points for the full radius.
+CROWD_RADIUS_SHARES = (1 / 4096, 1 / 512, 1 / 64, 1 / 8, 1)
 
 _SIDES = ("a", "b")
 _SPOT = {side: [f"lat_{side}", f"lon_{side}"] for side in _SIDES}
@@ -41,22 +46,23 @@ def greedy_matching(left: DataFrame, right: DataFrame, radius_m: float) -> DataF
             return points[side]
         return points[side].join(union_all(accepted).selectExpr(f"key_{side} AS key"), "key", "left_anti")
 
-    is_crowded = bool(crowded_cells(right, radius_m))
-    for share in CROWD_RADIUS_SHARES if is_crowded else (1,):
-        links = _links(_spots(free("a")), _spots(free("b")), radius_m, share, is_crowded)
-        links, link_count = staged_with_count(links)
-        while link_count:
-            mutual, totals = staged_with_totals(_mutual_choices(links), depth=F.max(F.least("size_a", "size_b")))
-            if totals["depth"] == 1:
-                accepted.append(mutual.select(*_PAIR))
-            else:
-                queues = [_queue(mutual, links, free(side), side) for side in _SIDES]
-                accepted.append(staged(queues[0].join(queues[1], [*_LINK, "sequence_no"]).select(*_PAIR)))
-            remaining = links.select(*_LINK)
-            for side in _SIDES:
-                linked = free(side).join(links.select(*_SPOT[side]).toDF("lat", "lon"), ["lat", "lon"], "left_semi")
-                remaining = remaining.join(suffixed(_spots(linked), f"_{side}"), _SPOT[side])
-            links, link_count = staged_with_count(remaining)
+    right_crowds = bool(crowded_cells(_spots(right), radius_m))
+    both_crowd = right_crowds and bool(crowded_cells(_spots(left), radius_m))
+    for share in CROWD_RADIUS_SHARES if both_crowd else (1,):
+        links = _links(_spots(free("a")), _spots(free("b")), radius_m, share, right_crowds)
+        while True:
+            links, totals = staged_with_totals(links, pairs=F.expr("sum(CAST(size_a AS DOUBLE) * size_b)"))
+            if not totals["pairs"]:
+                break
+            linked = {side: _on_spots_of(links, free(side), side) for side in _SIDES}
+            if accepted and totals["pairs"] <= EDGES_PER_TASK.of(links):
+                accepted.append(staged(_walked_in_one_task(links, linked)))
+                break
+            accepted.append(_certain_pairs(links, linked))
+            links = links.select(*_LINK)
+            for side, rows in linked.items():
+                waiting = rows.join(accepted[-1].selectExpr(f"key_{side} AS key"), "key", "left_anti")
+                links = links.join(suffixed(_spots(waiting), f"_{side}"), _SPOT[side])
     return union_all(accepted) if accepted else links.select(*_PAIR)
 
 
@@ -65,14 +71,27 @@ def _spots(points: DataFrame) -> DataFrame:
     return points.groupBy("lat", "lon").agg(F.min("key").alias("key"), F.count("key").alias("size"))
 
 
-def _links(spots_a: DataFrame, spots_b: DataFrame, radius_m: float, share: float, is_crowded: bool) -> DataFrame:
+def _links(spots_a: DataFrame, spots_b: DataFrame, radius_m: float, share: float, right_crowds: bool) -> DataFrame:
     """The spot pairs within a share of the radius. A share never parts pairs that tie once rounded."""
     reach_m = min(radius_m, share * radius_m + 0.01)
-    links = join_within(spots_a, spots_b, reach_m, crowded=None if is_crowded else {})
+    links = join_within(spots_a, spots_b, reach_m, crowded=None if right_crowds else {})
     links = links.withColumn("distance_m", F.round("distance_m", 2))
     return links if share == 1 else links.where(F.col("distance_m") <= share * radius_m)
 
 
+def _on_spots_of(links: DataFrame, points: DataFrame, side: str) -> DataFrame:
+    return points.join(links.select(*_SPOT[side]).toDF("lat", "lon"), ["lat", "lon"], "left_semi")
+
+
+def _certain_pairs(links: DataFrame, linked: dict[str, DataFrame]) -> DataFrame:
+    """The pairs that mutual first choices settle, staged."""
+    mutual, totals = staged_with_totals(_mutual_choices(links), depth=F.max(F.least("size_a", "size_b")))
+    if totals["depth"] == 1:
+        return mutual.select(*_PAIR)
+    left, right = (_queue(mutual, links, linked[side], side) for side in _SIDES)
+    return staged(left.join(right, [*_LINK, "sequence_no"]).select(*_PAIR))
+
+
 def _mutual_choices(links: DataFrame) -> DataFrame:
     """The links that both of their spots would choose first."""
     ends = ", ".join(f"named_struct('side', '{side}', 'lat', lat_{side}, 'lon', lon_{side})" for side in _SIDES)
@@ -95,3 +114,25 @@ def _queue(mutual: DataFrame, links: DataFrame, free: DataFrame, side: str) -> D
     )
     waiting = salted_join(suffixed(free, f"_{side}"), rivals, _SPOT[side]).where(f"rival IS NULL OR {key} < rival")
     return in_sequence(staged(waiting), _LINK, [key]).select(*_LINK, "sequence_no", key)
+
+
+def _walked_in_one_task(links: DataFrame, linked: dict[str, DataFrame]) -> DataFrame:
+    """The plain walk, for a rest that has been counted and found small."""
+
+    # Defined here so that it is sent along with the task; executors need not have this package.
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken_a, taken_b = set(), set()
+        for batch in batches:
+            is_accepted = []
+            for key_a, key_b in zip(batch["key_a"].to_pylist(), batch["key_b"].to_pylist()):
+                is_accepted.append(key_a not in taken_a and key_b not in taken_b)
+                if is_accepted[-1]:
+                    taken_a.add(key_a)
+                    taken_b.add(key_b)
+            yield batch.filter(pa.array(is_accepted, pa.bool_()))
+
+    pairs = links.select(*_LINK)
+    for side, rows in linked.items():
+        pairs = pairs.join(suffixed(rows, f"_{side}"), _SPOT[side])
+    pairs = pairs.select(*_PAIR).repartition(1).sortWithinPartitions("distance_m", "key_a", "key_b")
+    return pairs.mapInArrow(walk, pairs.schema)

@@ -15,13 +15,14 @@ class RepeatedKeyError(ValueError):
     """A batch holds several rows for one key, so a merge would not know which to apply."""
 
 
-def one_row_per_key(rows: DataFrame, keys: Sequence[Column | str], rank: Sequence[Column | str]) -> DataFrame:
-    """The whole row with the greatest `rank` for each key. Nulls rank lowest.
+def one_row_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[Column | str]) -> DataFrame:
+    """The whole row with the greatest `rank` for each key. Nulls rank lowest, and a null key is a key.
 
     As an aggregate this is reduced before the shuffle, so a key with very many rows is no burden.
     """
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.struct(*rank)).alias("_winner"))
-    return winners.select("_winner.*")
+    values = F.expr(f"struct({', '.join(name for name in rows.columns if name not in keys)})")
+    winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*rank)).alias("_winner"))
+    return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 
 def require_unique_keys(batch: DataFrame, key: str) -> None:

@@ -20,6 +20,7 @@ from waystone.functions.geo import AXES, EARTH_RADIUS_M, bounding_box, cartesian
 from waystone.operators.columns import named, suffixed
 from waystone.operators.skew import hot_keys, salted_join
 from waystone.settings import ROWS_PER_BLOCK
+from waystone.sources.scratch import staged
 
 # Wider cubes mean fewer copies of each point, about 2.4 here, but more distances to measure.
 CELL_RADII = 6
@@ -123,9 +124,9 @@ def with_neighbour_flag(
     if crowded:
         # Sharing a patch with a target settles most of a crowd without measuring anything.
         patch = [*by, *_PATCH]
-        spots = _in_cubes(points.select(*spot).distinct(), PATCH_RADII * radius_m, _PATCH)
+        spots = _in_cubes(points.select(*spot).distinct(), PATCH_RADII * radius_m, _PATCH).drop(*AXES)
         occupied = _in_cubes(targets, PATCH_RADII * radius_m, _PATCH).selectExpr(*patch, "true AS _shared").distinct()
-        marked = salted_join(spots, occupied, patch, "left")
+        marked = staged(salted_join(staged(spots), occupied, patch, "left").select(*spot, "_shared"))
         unsettled = marked.where("_shared IS NULL").select(*spot)
         near = marked.where("_shared").select(*spot).unionByName(near_a_target(unsettled))
     else:
@@ -145,27 +146,28 @@ def _groups_by_patch(points: DataFrame, singles: DataFrame, radius_m: float, by:
     """A patch wholly inside a point's radius is one group. One that the radius cuts gives a group per spot."""
     patch = [*by, *_PATCH]
     totals = named(neighbours=F.sum("neighbours"), least_neighbour=F.min("least_neighbour"))
-    spots = _in_cubes(singles.groupBy(*by, "lat", "lon").agg(*totals), PATCH_RADII * radius_m, _PATCH)
+    spots = _in_cubes(staged(singles.groupBy(*by, "lat", "lon").agg(*totals)), PATCH_RADII * radius_m, _PATCH)
     patches = (
         spots.groupBy(*patch)
         .agg(*totals, bounding_box().alias("_box"), F.min(F.struct("lat", "lon")).alias("_anchor"))
         .select(*patch, "neighbours", "least_neighbour", "_box", "_anchor.*")
     )
+    result = [*points.columns, "neighbours", "least_neighbour"]
+    chord_m = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
     # The anchor is a member of its patch, so it is within two radii of any point that the patch reaches.
-    met = (
+    met = staged(
         join_within(patches, points, 2 * radius_m, by)
         .selectExpr(
             *(name if name in by else f"{name}_b AS {name}" for name in points.columns),
             *(f"{name}_a AS {name}" for name in (*_PATCH, "neighbours", "least_neighbour", "_box")),
         )
         .withColumns(cartesian())
+        .where(gap_to_box("_box") <= chord_m + MARGIN_M)
+        .select(*result, *_PATCH, (reach_of_box("_box") <= chord_m - MARGIN_M).alias("_is_inside"))
     )
-    chord_m = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
-    is_inside = reach_of_box("_box") <= chord_m - MARGIN_M
-    cut = met.where(~is_inside & (gap_to_box("_box") <= chord_m + MARGIN_M)).select(*points.columns, *_PATCH)
+    cut = met.where("NOT _is_inside").select(*points.columns, *_PATCH)
     members = spots.selectExpr(*patch, "lat AS _spot_lat", "lon AS _spot_lon", "neighbours", "least_neighbour")
     measured = salted_join(members, cut, patch, hot=hot_keys(members, patch, ROWS_PER_BLOCK)).where(
         distance_m("lat", "lon", "_spot_lat", "_spot_lon") <= radius_m
     )
-    result = [*points.columns, "neighbours", "least_neighbour"]
-    return met.where(is_inside).select(*result).unionByName(measured.select(*result))
+    return met.where("_is_inside").select(*result).unionByName(measured.select(*result))

@@ -18,28 +18,19 @@ def one_edit_pairs(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFr
     """The pairs of rows that agree on `by` and whose `text` is one code point edit apart.
 
     `rows` has one row per `by` and `text`. The other columns end in `_a` for the text that sorts first
-    and `_b` for the other. Two texts differ by a substitution if cutting the same position from both
-    leaves the same rest, and by an insertion if cutting from one leaves the other. A join on such rests
-    meets at most one text per letter of the alphabet, however many texts there are.
+    and `_b` for the other. Two such texts become equal once at most one letter is cut from each, so they
+    are joined on what is left. How many texts can leave the same rest depends on the alphabet and their
+    length, and not on the number of rows.
     """
-    row = F.struct(text, *(name for name in rows.columns if name not in (text, *by))).alias("row")
-    cuts = (
-        rows.where(f"{text} != ''")
-        .withColumn("cut", F.expr(f"explode(sequence(1, length({text})))"))
-        .select(*by, row, "cut", F.expr(f"xxhash64(overlay({text}, '', cut, 1)) AS rest"))
-    )
-    uncut = rows.select(*by, row, F.lit(0).alias("cut"), F.xxhash64(text).alias("rest"))
-    keys = [*by, "cut", "rest"]
-    probes = cuts.withColumn("cut", F.expr("explode(array(cut, 0))"))
-    pairs = (
-        suffixed(probes, "_a", keys)
-        .join(suffixed(cuts.unionByName(uncut), "_b", keys), keys)
-        .where(f"row_a.{text} != row_b.{text} AND levenshtein(row_a.{text}, row_b.{text}, 1) = 1")
-        .selectExpr(*by, "least(row_a, row_b) AS a", "greatest(row_a, row_b) AS b")
-        .distinct()
-    )
-    others = [name for name in rows.columns if name not in by]
-    return pairs.selectExpr(*by, *(f"{side}.{name} AS {name}_{side}" for name in others for side in "ab"))
+    # Cutting just past the end leaves the whole text.
+    rest = F.expr(f"overlay({text}, '', _cut, 1)")
+    cuts = rows.withColumn("_cut", F.expr(f"explode(sequence(1, length({text}) + 1))"))
+    cuts = cuts.withColumn("_rest", F.xxhash64(*by, rest)).drop("_cut")
+    # Spark sizes an exploded table by its input, and would broadcast many times what it bargained for.
+    met = suffixed(cuts, "_a", ["_rest"]).join(suffixed(cuts, "_b", ["_rest"]).hint("merge"), "_rest")
+    conditions = [f"{text}_a < {text}_b", f"levenshtein({text}_a, {text}_b, 1) = 1", *(f"{name}_a = {name}_b" for name in by)]
+    paired = (f"{name}_{side}" for name in rows.columns if name not in by for side in "ab")
+    return met.where(" AND ".join(conditions)).selectExpr(*(f"{name}_a AS {name}" for name in by), *paired).distinct()
 
 
 def similar_set_pairs(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:

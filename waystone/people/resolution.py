@@ -7,7 +7,7 @@
 5. Profiles that are connected in this way are one person.
 
 Attaching to just one profile keeps a vague mention from welding two namesakes together. Profiles meet
-only on equal name, place and year, so namesakes are never compared each with each.
+only on equal name and place and within a few years, so the calendar bounds how many are compared.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ _VOCABULARIES = {
     "maiden_key": ("concat('surnames of ', place_key)", 1),
 }
 _MIN_CORRECTED_LENGTH = 4
+# Namesakes are compared only within stretches of this many years.
+_ERA_YEARS = 12
 _PROFILE = [*_VOCABULARIES, "birth_year", "death_year", "census_year"]
 
 
@@ -156,24 +158,27 @@ def _equal_life_spans(profiles: DataFrame) -> DataFrame:
 
 def _best_fits(profiles: DataFrame) -> DataFrame:
     """An edge from each profile (`_a`) to the better documented one (`_b`) of its place with the closest years."""
-    block = ["place_key", "first_key", "surname", "event", "year"]
     events = (
         _under_each_surname(profiles.where("place_key IS NOT NULL"))
-        .select("*", *named(standing=_standing()))
-        .selectExpr("*", "stack(2, 'birth', birth_year, 'death', death_year) AS (event, year)")
+        .selectExpr("*", "stack(2, true, birth_year, false, death_year) AS (is_birth, year)")
         .where("year IS NOT NULL")
-    )
-    seeking = (
-        events.where("event = 'birth' OR birth_year IS NULL")
         .withColumn("slack", F.expr(f"IF(census_year IS NULL, {DOCUMENT_YEAR_SLACK}, {CENSUS_YEAR_SLACK})"))
-        .withColumn("year", F.expr("explode(sequence(year - slack, year + slack))"))
     )
+
+    def in_blocks(rows: DataFrame, suffix: str) -> DataFrame:
+        block = F.xxhash64("place_key", "first_key", "surname", "is_birth", "era").alias("block")
+        compared = ("first_key", "surname", "maiden_key", "birth_year", "death_year", "census_year", "slack")
+        return suffixed(rows.select(block, *compared, *named(standing=_standing())), suffix, ["block"])
+
+    eras_in_reach = f"explode(sequence((year - slack) DIV {_ERA_YEARS}, (year + slack) DIV {_ERA_YEARS})) AS era"
+    seeking = in_blocks(events.where("is_birth OR birth_year IS NULL").selectExpr("*", eras_in_reach), "_a")
+    offered = in_blocks(events.selectExpr("*", f"year DIV {_ERA_YEARS} AS era"), "_b")
     gap = "coalesce(abs(birth_year_a - birth_year_b), 0) + coalesce(abs(death_year_a - death_year_b), 0)"
     return (
-        suffixed(seeking, "_a", block)
-        .join(suffixed(events, "_b", block), block)
+        seeking.join(offered.hint("merge"), "block")
         .where(f"standing_b > standing_a AND {gap} <= slack_a")
-        .where("(census_year_a > death_year_b) IS NOT TRUE AND (maiden_key_a != maiden_key_b) IS NOT TRUE")
-        .groupBy("profile_a")
-        .agg(*expressions(best=f"max_by(profile_b, (-({gap}), standing_b))"))
+        .where("(census_year_a > death_year_b OR maiden_key_a != maiden_key_b) IS NOT TRUE")
+        .where("(first_key_a != first_key_b OR surname_a != surname_b) IS NOT TRUE")
+        .groupBy("standing_a.profile")
+        .agg(*expressions(best=f"max_by(standing_b.profile, (-({gap}), standing_b))"))
     )

@@ -26,11 +26,8 @@ def run_night(spark: SparkSession, data_dir: str, warehouse: str, run_date: date
     Each stage reads what the one before it has just written, and a failure stops the night there.
     Running the same date again skips the imports that were completed and rebuilds everything after them.
     """
-    imports = {
-        "registry_objects": partial(_import_collection, feed="registry_object_changes", label=run_date.isoformat()),
-        "registry_census": partial(_import_collection, feed="registry_census_changes", label=run_date.isoformat()),
-        "osm_objects": _import_map,
-    }
+    import_collection = partial(_import_collection, label=run_date.isoformat())
+    imports = {"registry_objects": import_collection, "registry_census": import_collection, "osm_objects": _import_map}
     stored = side_by_side(spark, *(partial(run, spark, data_dir, warehouse, table) for table, run in imports.items()))
     models = build_models(*stored, warehouse)
     report = publish_duplicate_report(models["duplicate_candidates"].rows, f"{warehouse}/reports/duplicates", run_date)
@@ -43,7 +40,7 @@ def run_night(spark: SparkSession, data_dir: str, warehouse: str, run_date: date
     )
 
 
-def _import_collection(spark: SparkSession, data_dir: str, warehouse: str, table: str, feed: str, label: str) -> DataFrame:
+def _import_collection(spark: SparkSession, data_dir: str, warehouse: str, table: str, label: str) -> DataFrame:
     job = RegistryImport(
         spark,
         schemas.BY_TABLE[table],
@@ -52,7 +49,7 @@ def _import_collection(spark: SparkSession, data_dir: str, warehouse: str, table
         seed=existing_table_path(spark, data_dir, table),
     )
     if label not in job.target.labels():
-        job.run(read_table(spark, data_dir, feed, verify=True), label)
+        job.run(read_table(spark, data_dir, schemas.FEED_OF[table], verify=True), label)
     return job.target.read()
 
 

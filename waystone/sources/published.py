@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from waystone.operators.columns import union_all
 from waystone.sources import storage
 from waystone.sources.scratch import scratch_path
-from waystone.sources.tables import empty_table, verify_parquet
+from waystone.sources.tables import empty_table, spread_over_cores, verify_parquet
 
 
 class Part(NamedTuple):
@@ -63,7 +63,7 @@ class _NumberedParts:
         begun = storage.matching(self.spark, f"{self.location}/[0-9]*")
         number = max(map(_number, begun), default=0) + 1
         path = f"{self.location}/{number:06d}" + (f"_{label}" if label else "")
-        if self.schema is not None:
+        if self.schema is not None and rows.schema.toNullable() != self.schema:
             rows = rows.selectExpr(*self.schema.names).to(self.schema)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -92,10 +92,11 @@ class _NumberedParts:
 class VersionedTable(_NumberedParts):
     """A table that every write replaces in full."""
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The newest complete version, else the seed, else no rows."""
+    def read(self, before: str | None = None, *, spread: bool = False) -> DataFrame:
+        """The newest complete version, else the seed, else no rows. For `spread` see `spread_over_cores`."""
         parts = self.parts(before)
-        return self._read(parts[-1]) if parts else self._initial_rows()
+        rows, path = (self._read(parts[-1]), parts[-1].path) if parts else (self._initial_rows(), self.seed)
+        return spread_over_cores(rows, path) if spread and path else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Write a new version and return it as read back."""

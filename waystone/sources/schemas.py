@@ -101,6 +101,7 @@ BY_TABLE = {
     "region_boxes": REGION_BOXES,
     "duplicate_reviews": DUPLICATE_REVIEWS,
 }
+FEED_OF = {"registry_objects": "registry_object_changes", "registry_census": "registry_census_changes"}
 
 # The logs that the imports keep of their own runs.
 IMPORT_RUNS = columns(

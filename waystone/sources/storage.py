@@ -2,18 +2,9 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How much lies under a path."""
-
-    files: int
-    total_bytes: int
-
-
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -31,11 +22,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
-def usage(spark: SparkSession, path: str) -> Usage:
-    """The number and size of the files at or under a path."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at or under a path."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def has_row_groups(spark: SparkSession, path: str, at_least: int) -> bool:
+    """Whether the Parquet files at or under a path have that many row groups. Reads no more footers than it must."""
     file_system, hadoop_path = _locate(spark, path)
-    summary = file_system.getContentSummary(hadoop_path)
-    return Usage(summary.getFileCount(), summary.getLength())
+    files = file_system.listFiles(hadoop_path, True)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    found = 0
+    while found < at_least and files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found += reader.readFooter(file_system.getConf(), file).getBlocks().size()
+    return found >= at_least
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

@@ -8,9 +8,8 @@ from pyspark.sql.types import StructType
 
 from waystone.sources import schemas, storage
 
-# A Parquet row group, by default up to this size, is always read by a single task.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-# Less input than this is not worth a task of its own.
+# A small table is spread over at most this many tasks, each with at least this much of it.
+MAX_SPREAD_TASKS = 32
 MIN_TASK_BYTES = 128 * 1024
 
 
@@ -30,31 +29,36 @@ def verify_parquet(spark: SparkSession, path: str, schema: StructType) -> None:
     schemas.require_schema(spark.read.parquet(path).schema, schema, path)
 
 
+def read_verified(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet files with a declared schema, after `verify_parquet`."""
+    verify_parquet(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, verify: bool = False, spread: bool = False
 ) -> DataFrame:
     """Read one of the declared tables from a data folder.
 
     Jobs that store what they read pass `verify`; see `verify_parquet`. Jobs that do much work per row,
-    such as parsing JSON, pass `spread`; see `spread_if_few_files`.
+    such as parsing JSON, pass `spread`; see `spread_over_cores`.
     """
     path, schema = table_path(data_dir, name), schemas.BY_TABLE[name]
-    if verify:
-        verify_parquet(spark, path, schema)
-    rows = spark.read.schema(schema).parquet(path)
-    return spread_if_few_files(rows, path) if spread else rows
+    rows = read_verified(spark, path, schema) if verify else spark.read.schema(schema).parquet(path)
+    return spread_over_cores(rows, path) if spread else rows
 
 
-def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
-    """Deal a table out by its first column if its files cannot keep all cores busy.
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the table read from `path` out by its first column, if reading it would leave most cores idle.
 
-    A table with a file or a row group for each core, as any large one has, is not shuffled.
+    A Parquet row group is always read by one task. A large table has plenty of them and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, total_bytes = storage.usage(rows.sparkSession, path)
-    readers = max(files, total_bytes // ROW_GROUP_BYTES)
-    tasks = min(cores, total_bytes // MIN_TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > readers else rows
+    spark = rows.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
+    if storage.has_row_groups(spark, path, tasks // 2):
+        return rows
+    tasks = min(tasks, storage.total_bytes(spark, path) // MIN_TASK_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

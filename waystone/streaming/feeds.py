@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from waystone.sources import storage
 from waystone.sources.scratch import scratch_path
-from waystone.sources.tables import ROW_GROUP_BYTES, read_table, table_path
+from waystone.sources.tables import read_table, table_path
 
 MIN_FILE_BYTES = 1024 * 1024
+MAX_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -26,9 +27,9 @@ def replay(spark: SparkSession, data_dir: str, feed: str, batches: int = 3) -> D
     All rows are dealt out to files unchanged and in no particular order.
     """
     rows = read_table(spark, data_dir, feed, verify=True)
-    batch_bytes = storage.usage(spark, table_path(data_dir, feed)).total_bytes // batches
+    batch_bytes = storage.total_bytes(spark, table_path(data_dir, feed)) // batches
     busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes // MIN_FILE_BYTES)
-    files_per_batch = max(1, busy_cores, batch_bytes // ROW_GROUP_BYTES)
+    files_per_batch = max(1, busy_cores, batch_bytes // MAX_FILE_BYTES)
     folder = scratch_path(spark, feed)
     rows.repartition(batches * files_per_batch).write.parquet(folder)
     return file_stream(spark, folder, rows.schema, files_per_batch)

@@ -39,7 +39,7 @@ def keep_map_table(responses: DataFrame, boxes: DataFrame, location: str, seed:
 
     def apply(batch: DataFrame, label: str) -> None:
         parsed = staged(osm_responses.parse_distinct_responses(batch))
-        winners = osm_responses.winning_rows(osm_responses.for_active_boxes(osm_responses.element_rows(parsed), boxes))
+        winners = osm_responses.winning_rows(osm_responses.active_rows(parsed, boxes))
         winners = winners.select(*OSM_OBJECTS.names, osm_responses.precedence().alias("precedence"))
         side_by_side(
             spark,
