@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waystone.operators.columns import union_all
 from waystone.operators.skew import hot_keys, salted_join
 from waystone.settings import EDGES_PER_TASK
-from waystone.sources.scratch import staged_with_count, staged_with_totals
+from waystone.sources.scratch import staged_with_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,23 +44,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
-def depths_in_forest(parents: DataFrame) -> DataFrame:
-    """`node` and its `depth` below the root, given each non-root node with its parent as two columns.
+def longest_ancestries(parents: DataFrame) -> DataFrame:
+    """`node` and the `depth` of its longest line of ancestors, given nodes and their parents as two columns.
 
-    Each pass doubles how far up a node points, so a line of n ancestors takes log n passes.
+    Each pass keeps the nodes with a parent among those that the pass before it kept, so the work shrinks
+    and there is one pass per generation. Nodes without a parent are not listed.
     """
-    pointers = parents.toDF("node", "ancestor").withColumn("depth", F.lit(1).cast("bigint"))
-    while True:
-        pointers, totals = staged_with_totals(pointers, climbing=F.count("ancestor"), size=F.count("node"), deepest=F.max("depth"))
-        if not totals["climbing"]:
-            return pointers.select("node", "depth")
-        if totals["deepest"] > totals["size"]:
+    parents = parents.toDF("node", "parent")
+    level, size = staged_with_count(parents.select("node").distinct())
+    levels = [level]
+    while size:
+        previous_size = size
+        children = parents.join(levels[-1].toDF("parent"), "parent", "left_semi")
+        level, size = staged_with_count(children.select("node").distinct())
+        if size == previous_size:
             raise ValueError("The parent links form a cycle")
-        climbing = pointers.where("ancestor IS NOT NULL")
-        hot = hot_keys(climbing, ["ancestor"], row_count=totals["climbing"])
-        jumped = salted_join(climbing, pointers.toDF("ancestor", "beyond", "further"), ["ancestor"], "left", hot)
-        jumped = jumped.selectExpr("node", "beyond AS ancestor", "depth + coalesce(further, 0) AS depth")
-        pointers = jumped.unionByName(pointers.where("ancestor IS NULL"))
+        levels.append(level)
+    return union_all(levels).groupBy("node").count().toDF("node", "depth")
 
 
 def _hubs(edges: DataFrame, seed: int) -> DataFrame:

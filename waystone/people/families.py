@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystone.operators.columns import expressions, suffixed, union_all
-from waystone.operators.components import connected_components, depths_in_forest
+from waystone.operators.components import connected_components, longest_ancestries
 from waystone.operators.merge import one_row_per_key
 from waystone.operators.skew import salted_join, with_group_totals
 from waystone.sources.scratch import staged
@@ -36,7 +36,7 @@ def family_trees(resolved: DataFrame) -> DataFrame:
     `relation` is what the relative is to the person: 'parent', 'child' or 'spouse', so every link is listed
     from both ends. `evidence` is the strongest kind found, and `sightings` counts all. `tree_id` is the
     least `person_id` that links connect the person to. `generation` is 1 for a person without a known
-    parent, and else one more than the father's, or the mother's if he is unknown.
+    parent, and else one more than the greater of the parents'.
     """
     # Polish women's first names end in 'a', and men's hardly ever do.
     is_woman = "maiden_key IS NOT NULL OR endswith(ifnull(first_key, lower(last_name)), 'a')"
@@ -57,8 +57,8 @@ def family_trees(resolved: DataFrame) -> DataFrame:
 
     trees = staged(connected_components(links.select("person_id", "relative_id")))
     trees = with_group_totals(trees, ["component"], tree_id=F.min("node")).selectExpr("node AS person_id", "tree_id")
-    main_parents = one_row_per_key(links.where("relation = 'parent'"), ["person_id"], [F.expr("NOT is_mother")])
-    generations = depths_in_forest(main_parents.select("person_id", "relative_id")).toDF("person_id", "depth")
+    parents = links.where("relation = 'parent'").select("person_id", "relative_id")
+    generations = longest_ancestries(parents).toDF("person_id", "depth")
     placed = persons.join(trees, "person_id").join(generations, "person_id", "left").selectExpr(
         *("person_id", "first_name", "last_name", "born AS birth_year", "tree_id", "coalesce(depth, 0) + 1 AS generation")
     )
@@ -168,4 +168,4 @@ def _accepted(claims: DataFrame, persons: DataFrame) -> DataFrame:
         .where("died_parent IS NULL OR born <= died_parent + 1")
     )
     best = one_row_per_key(possible, ["person_id", "is_mother"], [F.negative("evidence"), "sightings", "relative_id"])
-    return best.select(*links.columns, "is_mother").unionByName(links.where("relation = 'spouse'"), allowMissingColumns=True)
+    return best.select(*links.columns).unionByName(links.where("relation = 'spouse'"))

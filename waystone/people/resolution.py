@@ -4,7 +4,7 @@
 2. A key that is one letter away from a commoner one is taken for a misspelling of it.
 3. Mentions that now agree in everything form a profile, so a much-mentioned person is one row.
 4. Each profile attaches to the one better documented profile that fits it best, if any does.
-5. Profiles that are connected in this way are one person.
+5. Profiles that are connected in this way are one person, unless their maiden names differ.
 
 Attaching to just one profile keeps a vague mention from welding two namesakes together. Profiles meet
 only on equal name and place and within a few years, so the calendar bounds how many are compared.
@@ -115,18 +115,13 @@ def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
         .withColumn("mention_id", F.concat_ws("/", *MENTION_KEY))
         .withColumn("profile", F.expr(f"IF({is_identifiable}, md5(to_json(struct({', '.join(_PROFILE)}))), mention_id)"))
     )
-    profiles = staged(mentions.groupBy("profile", *_PROFILE).agg(*expressions(uses="count(*)", first_id="min(mention_id)")))
+    profiles = staged(
+        mentions.groupBy("profile", *_PROFILE).agg(*expressions(uses="count(*)", first_id="min(mention_id)"))
+    )
     identifiable = profiles.where(is_identifiable)
     components = connected_components(_best_fits(identifiable).union(_equal_life_spans(identifiable)))
-    grouped = profiles.join(components.toDF("profile", "component"), "profile", "left")
-    totals = {
-        "person_id": F.min("first_id"),
-        "person_mentions": F.sum("uses"),
-        "person_birth_year": F.max_by("birth_year", F.when(F.isnotnull("birth_year"), _standing())),
-        "person_death_year": F.max_by("death_year", F.when(F.isnotnull("death_year"), _standing())),
-    }
-    persons = with_group_totals(staged(grouped.withColumn("component", F.coalesce("component", "profile"))), ["component"], **totals)
-    return salted_join(mentions, persons.select("profile", *totals), ["profile"]).drop("profile", "mention_id")
+    persons = _persons(profiles, components.toDF("profile", "component"))
+    return salted_join(mentions, persons, ["profile"]).drop("profile", "mention_id")
 
 
 def person_resolution(objects: DataFrame, census: DataFrame) -> DataFrame:
@@ -143,6 +138,31 @@ def _standing() -> Column:
     return F.expr("struct(birth_year + death_year IS NOT NULL, census_year IS NULL, uses, profile)")
 
 
+def _best_known(column: str) -> Column:
+    """An aggregate: the value in the best documented profile that has one."""
+    return F.max_by(column, F.when(F.isnotnull(column), _standing()))
+
+
+def _persons(profiles: DataFrame, components: DataFrame) -> DataFrame:
+    """Each profile with the facts of its person.
+
+    Two wives of one name can be connected through a mention that gives no maiden name. They part again here.
+    """
+    connected = staged(profiles.join(components, "profile"))
+    parted = with_group_totals(connected, ["component"], usual_maiden=_best_known("maiden_key")).withColumn(
+        "other_maiden", F.expr("IF(levenshtein(maiden_key, usual_maiden, 1) < 0, maiden_key, '')")
+    )
+    facts = {
+        "person_id": F.min("first_id"),
+        "person_mentions": F.sum("uses"),
+        "person_birth_year": _best_known("birth_year"),
+        "person_death_year": _best_known("death_year"),
+    }
+    merged = with_group_totals(staged(parted), ["component", "other_maiden"], **facts).select("profile", *facts)
+    alone = profiles.join(connected, "profile", "left_anti")
+    return merged.union(alone.select("profile", "first_id", "uses", "birth_year", "death_year"))
+
+
 def _under_each_surname(profiles: DataFrame) -> DataFrame:
     """A married woman is looked for under her maiden name too."""
     return profiles.withColumn("surname", F.expr("explode(array_distinct(array(last_key, ifnull(maiden_key, last_key))))"))
