@@ -8,10 +8,14 @@ import json
 import random
 from datetime import UTC, date, datetime, timedelta
 
+from waystone.sources.schemas import REGION_BOXES
+
 FIRST_NAMES = ["Jan", " JAN", "Anna", "anna\t", "Łucja", "Piotr", "", " ", None, True, "[Ewa]", ["Ewa"], {"a": 1}]
-SURNAMES = ["Nowak"] * 5 + ["NOWAK\xa0", "Nowąk", "Nowakk", "Owak", "Kowak", "Wójcik", "Wojcik", "Bąk", "  ", "", None, 7, "{x"]
+SURNAMES = ["Nowak"] * 5 + ["NOWAK\xa0", "Nowąk", "Nowakk", "Owak", "Kowak", "Wójcik", "Wojcik", "Bąk"]
+SURNAMES += ["  ", "", None, 7, "{x"]
 BIRTHS = ["1880"] * 4 + [1881, "ok. 1883", "1590", "1800", "0999", "18??", "", None, [1880]]
-DEATHS = ["1945"] * 4 + [1900, "12.03.1901", "1918/1920", "1930", "1931", "1605", "123456", "2100", "2101", "１９００", None]
+DEATHS = ["1945"] * 4 + [1900, "12.03.1901", "1918/1920", "1930", "1931", "1605"]
+DEATHS += ["123456", "2100", "2101", "１９００", None]
 AGES = [None] * 6 + ["17", 18, " 44 ", "+45", "064", "65", "130", "131", "-1", "6 mies.", "3.0", "", "9" * 20]
 TYPES = ["1"] * 8 + ["2", "2", "3", " 01\n", "+2", "5", "6", "9", "12", "3.0", "", "?", "unknown", None]
 PLACES = ["Łąka"] * 4 + [" ŁĄKA\t", "łąka", "Laka", "Wola", "Wola <&> 'Duża'", "\x85", "", None]
@@ -22,10 +26,11 @@ CREATORS = ["u1"] * 6 + ["U1", "u1 ", "", " ", None] + [f"u{number}" for number
 DAMAGED_LISTS = [None, "[]", " [ ] ", "", "null", '{"LastName":"Nowak"}', '[{"LastName":"Now', "[{'LastName':'Nowak'}]"]
 DAMAGED_LISTS += ['[{"LastName":"Nowak"}] and more', '[{"LastName":"Nowak"}],[1]']
 DAMAGED_STAMPS = [None, "", "n/a", "0000-00-00 00:00:00", "2025-06-31 10:00:00", " 2025-07-02 10:00:00", "2025-07-02"]
-DAMAGED_STAMPS += ["2025-07-02 10:00:00Z", "2025-07-02 24:00:00", "2025-07-02 10:00:00.1234567", "2025-07-02 10:00:00\n"]
+DAMAGED_STAMPS += [f"2025-07-02 {time}" for time in ("10:00:00Z", "24:00:00", "10:00:00.1234567", "10:00:00\n")]
 DAMAGED_BODIES = [None, "", "<html>Busy</html>", "[]", '{"elements":[{"id":1', '{"elements":[{"id":1}]} {}']
-ODD_POINTS = [(None, "20"), (" ", "20"), ("50,1", "20,2"), ("20.2", "50.1"), ("20,2", "50.1"), ("NaN", "NaN"), ("1e999", "1")]
-ODD_POINTS += [("95", "20"), ("50°N", "20"), ("0", "-0"), ("0", "0"), ("5.01E+1", "\t20."), (".0001", "-.00000004"), ("-33.5", "151")]
+ODD_POINTS = [(None, "20"), (" ", "20"), ("50,1", "20,2"), ("20.2", "50.1"), ("20,2", "50.1"), ("NaN", "NaN")]
+ODD_POINTS += [("1e999", "1"), ("95", "20"), ("50°N", "20"), ("0", "-0"), ("0", "0"), ("5.01E+1", "\t20.")]
+ODD_POINTS += [(".0001", "-.00000004"), ("-33.5", "151")]
 ODD_POINTS += [("0", "179.9999"), ("0", "-179.9999"), ("0", "180"), ("89.9999", "0"), ("89.9999", "180"), ("90", "17")]
 
 BOXES = [
@@ -55,13 +60,15 @@ class AwkwardTables:
             "registry_census": [self._stored(self._page(uid)) for uid in self.uids[:40]],
             "registry_census_changes": self._changes(self._page, 40),
             "osm_objects": self._with_copies([self._stored_node() for _ in range(130)]),
-            "osm_elements": self._with_copies([self._element(id, kind) for id in range(20, 130) for kind in self._kinds()]),
+            "osm_elements": self._with_copies(
+                [self._element(number, kind) for number in range(20, 130) for kind in self._kinds()]
+            ),
             "osm_responses": self._with_copies([self._response(number) for number in range(50)]),
             "osm_sync_log": [
-                {"osm_base_timestamp": LOGGED_CURSOR + timedelta(days=shift), "run_at": LOGGED_CURSOR + timedelta(hours=hours)}
+                {"osm_base_timestamp": LOGGED_CURSOR + timedelta(shift), "run_at": LOGGED_CURSOR.replace(hour=hours)}
                 for shift, hours in ((0, 5), (-1, 5), (1, 4))
             ],
-            "region_boxes": [dict(zip(("voivodeship", "south", "west", "north", "east", "priority", "active"), box)) for box in BOXES],
+            "region_boxes": [dict(zip(REGION_BOXES.names, box)) for box in BOXES],
             "duplicate_reviews": [self._review(number) for number in range(400)],
         }
 
@@ -88,12 +95,14 @@ class AwkwardTables:
         if self.random.random() < 0.2:
             return self.pick(DAMAGED_LISTS)
         strays = [None, 3, '{"LastName":"Nowak"}', [{"LastName": "Nowak"}], {}, {"lastname": "Nowak"}]
-        entries = [entry() if self.random.random() < 0.9 else self.pick(strays) for _ in range(self.random.randrange(1, 7))]
+        length = self.random.randrange(1, 7)
+        entries = [entry() if self.random.random() < 0.9 else self.pick(strays) for _ in range(length)]
         return json.dumps(entries + entries[: self.random.randrange(2)], ensure_ascii=self.random.random() < 0.5)
 
     def _member(self) -> dict:
         relation = self.pick(["head", "spouse", " child", "CHILD", "", None])
-        return {"FirstName": self.pick(FIRST_NAMES), "LastName": self.pick(SURNAMES), "Age": self.pick(AGES), "Relation": relation}
+        names = {"FirstName": self.pick(FIRST_NAMES), "LastName": self.pick(SURNAMES)}
+        return {**names, "Age": self.pick(AGES), "Relation": relation}
 
     def _person(self) -> dict:
         if self.random.random() < 0.4:
@@ -105,15 +114,21 @@ class AwkwardTables:
 
     def _record(self, uid: str) -> dict:
         lat, lon = self.pick(ODD_POINTS) if self.random.random() < 0.3 else map(str, self._point())
-        common = {"CreateUserID": self.pick(CREATORS), "Place": self.pick(PLACES), "Signature": self.pick(["F1/2", "", None])}
+        common = {
+            "CreateUserID": self.pick(CREATORS),
+            "Place": self.pick(PLACES),
+            "Signature": self.pick(["F1/2", "", None]),
+        }
         return {"_uid": uid, "_id": self.random.randrange(10**6), "GeoLat": lat, "GeoLon": lon, **common}
 
     def _document(self, uid: str) -> dict:
         texts = {"Address": self.pick(ADDRESSES), "AdditionalInfo": self.pick(NOTES), "Year": self.pick(YEARS)}
-        return {**self._record(uid), **texts, "CustomDocumentTypeID": self.pick(TYPES), "Persons": self._list(self._person)}
+        record = {**self._record(uid), **texts}
+        return {**record, "CustomDocumentTypeID": self.pick(TYPES), "Persons": self._list(self._person)}
 
     def _page(self, uid: str) -> dict:
-        return {**self._record(uid), "Year": self.pick(["1898", "1900", "1925", "1946", "?"]), "FamilyInfo": self._list(self._member)}
+        years = ["1898", "1900", "1925", "1946", "?"]
+        return {**self._record(uid), "Year": self.pick(years), "FamilyInfo": self._list(self._member)}
 
     def _stored(self, record: dict) -> dict:
         # The third time does not exist on Polish clocks.
@@ -125,7 +140,8 @@ class AwkwardTables:
         late = ["2025-03-30 02:30:00", "2025-06-30T01:00:00.000005", "2025-03-30 03:00:00.0", self.pick(DAMAGED_STAMPS)]
         if run_date == RUN_DATES[1] or self.random.random() < 0.3:
             return self.pick(late)
-        moment = datetime(2025, 6, 30, 1) + (run_date - RUN_DATES[0]) + timedelta(minutes=30 * self.random.randrange(14))
+        day_start = datetime(2025, 6, 30, 1) + (run_date - RUN_DATES[0])
+        moment = day_start + timedelta(minutes=30 * self.random.randrange(14))
         return (moment + timedelta(microseconds=self.pick((0, 0, 1)))).isoformat(self.pick(" T"))
 
     def _changes(self, record, count: int) -> list[dict]:
@@ -143,7 +159,8 @@ class AwkwardTables:
 
     def _tags(self) -> dict:
         historic = self.pick(["wayside_cross"] * 4 + ["wayside_shrine", "Wayside_Cross", "memorial", None])
-        return {"historic": historic, "description": self.pick([None, None, "", " stary "]), "start_date": self.pick([None, "1900"])}
+        description = self.pick([None, None, "", " stary "])
+        return {"historic": historic, "description": description, "start_date": self.pick([None, "1900"])}
 
     def _region(self) -> str:
         return self.pick(["malopolskie"] * 4 + ["swietokrzyskie", "swietokrzyskie", "inactive", "Malopolskie"])
@@ -152,10 +169,11 @@ class AwkwardTables:
         return self.pick([None, *(LOGGED_CURSOR + timedelta(microseconds=shift) for shift in (-1, 0, 1, 1))])
 
     def _stored_node(self) -> dict:
-        lat, lon = self.pick([(None, 20.0), (95.0, 20.0), (0.0, -180.0)]) if self.random.random() < 0.1 else self._point()
+        odd_points = [(None, 20.0), (95.0, 20.0), (0.0, -180.0)]
+        lat, lon = self.pick(odd_points) if self.random.random() < 0.1 else self._point()
         tags = self._tags()
-        node = {"osm_id": self._osm_id(), "osm_type": "node", "historic_type": tags.pop("historic"), "lat": lat, "lon": lon}
-        return {**node, **tags, "voivodeship": self._region(), "fetched_at": self._instant()}
+        node = {"osm_id": self._osm_id(), "osm_type": "node", "historic_type": tags.pop("historic")}
+        return {**node, "lat": lat, "lon": lon, **tags, "voivodeship": self._region(), "fetched_at": self._instant()}
 
     def _kinds(self) -> list[str]:
         return self.pick([["node"], ["node"], ["node", "way"], ["relation"]])
@@ -174,7 +192,8 @@ class AwkwardTables:
             lat, lon = self._point()
             element = {"type": "node", "id": self._osm_id(), "lat": self.pick([lat, lat, str(lat), "n/a"]), "lon": lon}
             elements.append(self.pick([{**element, "tags": self._tags()}] * 6 + [element, {}, None, 5]))
-        snapshot = f"{run_date}T02:{response_id:02d}:00Z" if run_date != RUN_DATES[2] else self.pick(["", "2025-07-03 02:00:00"])
+        is_timed = run_date != RUN_DATES[2]
+        snapshot = f"{run_date}T02:{response_id:02d}:00Z" if is_timed else self.pick(["", "2025-07-03 02:00:00"])
         body = json.dumps({"osm3s": {"timestamp_osm_base": snapshot}, "elements": elements})
         return {
             "response_id": response_id,
@@ -187,4 +206,5 @@ class AwkwardTables:
     def _review(self, review_id: int) -> dict:
         pair = dict(zip(("record_uid_a", "record_uid_b"), self.random.sample(self.uids[:60], 2)))
         reviewed_at = self.pick([None, datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1)])
-        return {"review_id": review_id, **pair, "reviewed_at": reviewed_at, "is_duplicate": self.pick([True, False, None])}
+        verdict = self.pick([True, False, None])
+        return {"review_id": review_id, **pair, "reviewed_at": reviewed_at, "is_duplicate": verdict}

@@ -27,5 +27,6 @@ def scattered_points(seed: int, count: int) -> list[tuple[int, float, float]]:
         lat, lon = generator.choice(CENTRES)
         lon += generator.uniform(-180, 180) if abs(lat) == 90 else generator.uniform(-0.001, 0.001)
         lat -= math.copysign(generator.uniform(0, 0.001), lat)
-        spots.append(generator.choice(spots) if spots and generator.random() < 1 / 3 else (lat, (lon + 180) % 360 - 180))
+        is_repeat = spots and generator.random() < 1 / 3
+        spots.append(generator.choice(spots) if is_repeat else (lat, (lon + 180) % 360 - 180))
     return [(key, *spot) for key, spot in zip(generator.sample(range(count), count), spots)]

@@ -10,10 +10,10 @@ from waystone.functions import geo, parsing, text
 from waystone.operators.json_text import unnest_json_list, with_json
 
 CASES = {
-    "trimmed": (text.trimmed, {"\t a b\xa0\n": "a b", "　": "", "​x": "​x", "\x1fx": "\x1fx", None: None}),
-    "non_blank": (text.non_blank, {" a ": "a", " \x85": None, "": None}),
+    "trimmed": (text.trimmed, {"\t a b\xa0\n": "a b", "\u3000": "", "\u200bx": "\u200bx", "\x1fx": "\x1fx"}),
+    "non_blank": (text.non_blank, {" a ": "a", "\u2003\x85": None, "": None, None: None}),
     "folded": (text.folded, {" ŁĄKA ": "łąka"}),
-    "unaccented": (text.unaccented, {"Żółć": "zolc", "Wójcik": "wojcik"}),
+    "unaccented": (text.unaccented, {"Żółć": "zolc", "Wo\u0301jcik": "wojcik"}),
     "words": (text.words, {" Stary\xa0KRZYŻ,\nx ": ["stary", "krzyż,", "x"], "": [], None: None}),
     "html_cell": (text.html_cell, {"<a href='x'>&amp;\"": "&lt;a href=&#x27;x&#x27;&gt;&amp;amp;&quot;", None: ""}),
     "integer": (
@@ -51,7 +51,8 @@ def test_reading_text(any_spark, name):
 
 
 def test_coordinates_print_as_plain_decimals(any_spark):
-    expected = {50.0: "50", 20.125: "20.125", 1e-7: "0.0000001", -4e-8: "0", 1234.56789012: "1234.5678901", 100.0: "100"}
+    expected = {50.0: "50", 100.0: "100", 20.125: "20.125", 1234.56789012: "1234.5678901"}
+    expected |= {1e-7: "0.0000001", -4e-8: "0"}
     values = frame(any_spark, "value double", [(value,) for value in expected])
     assert dict(values.select("value", geo.coordinate_text("value")).collect()) == expected
 

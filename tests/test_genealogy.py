@@ -66,7 +66,8 @@ def test_precision_and_recall_on_a_mistyped_population(spark):
 
     def mistyped(name):
         cut = generator.randrange(len(name))
-        slips = [name.upper(), unicodedata.normalize("NFD", name), name[:cut] + name[cut + 1 :], name[:cut] + "x" + name[cut:]]
+        head, tail = name[:cut], name[cut:]
+        slips = [name.upper(), unicodedata.normalize("NFD", name), head + tail[1:], head + "x" + tail]
         return generator.choice(slips) if generator.random() < 0.15 else name
 
     documents, pages = [], []
@@ -99,16 +100,19 @@ def test_three_generations_from_a_census_a_maiden_name_and_a_grave(spark):
         ("Marek", "parent", "Jan", "shared_record"),
         ("Marek", "parent", "Zofia", "shared_record"),
     }
-    assert {link[::2] for link in found if link[1] == "spouse"} == {("Adam", "Ewa"), ("Ewa", "Adam"), ("Jan", "Zofia"), ("Zofia", "Jan")}
+    couples = {link[::2] for link in found if link[1] == "spouse"}
+    assert couples == {("Adam", "Ewa"), ("Ewa", "Adam"), ("Jan", "Zofia"), ("Zofia", "Jan")}
     assert {link[2::-2] for link in found if link[1] == "child"} == {link[::2] for link in found if link[1] == "parent"}
     assert len({row.tree_id for row in links}) == 1
-    assert {row.first_name: row.generation for row in links} == {"Adam": 1, "Ewa": 1, "Jan": 1, "Piotr": 2, "Zofia": 2, "Marek": 3}
+    generations = {row.first_name: row.generation for row in links}
+    assert generations == {"Adam": 1, "Ewa": 1, "Jan": 1, "Piotr": 2, "Zofia": 2, "Marek": 3}
 
 
 def test_impossible_and_ambiguous_parents_are_left_out(spark):
     household = [("Adam", "Lis", 40, "head"), ("Stefan", "Lis", 30, "child"), ("Karol", "Gość", 12, "lodger")]
     daughter_of_either = document("g", "Wola", ("Zofia", "Nowak", 1852, 1930, "Lis"))
-    assert family_trees(resolved_mentions(*tables(spark, [daughter_of_either], [page("p", "Wola", 1850, *household)]))).isEmpty()
+    resolved = resolved_mentions(*tables(spark, [daughter_of_either], [page("p", "Wola", 1850, *household)]))
+    assert family_trees(resolved).isEmpty()
 
 
 def test_awkward_mentions_are_all_kept_and_resolved_repeatably(spark, strained_spark, awkward_dir):

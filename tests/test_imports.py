@@ -104,7 +104,8 @@ def test_response_import_resumes_after_stops(spark, awkward_dir, awkward_tables,
     assert [part.label for part in job.target.parts()] == ["2025-07-01", "2025-07-03"]
     assert [part.label for part in job.sync_log.parts()] == ["2025-07-01"]
 
-    damaged = {(row["response_id"], row["body"]) for row in awkward_tables["osm_responses"] if row["body"] in DAMAGED_BODIES}
+    responses = awkward_tables["osm_responses"]
+    damaged = {(row["response_id"], row["body"]) for row in responses if row["body"] in DAMAGED_BODIES}
     assert rows_of(AppendLog(spark, f"{tmp_path}/quarantine").read(), "response_id", "body") == sorted(damaged)
 
 

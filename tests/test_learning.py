@@ -70,7 +70,8 @@ def test_a_mentions_own_birth_and_age_do_not_reach_its_prediction(spark, tmp_pat
 
 def test_true_pairs_outscore_false_ones(spark, sample_dir, tmp_path):
     rows = queries.duplicate_pair_model(spark, sample_dir, str(tmp_path)).collect()
-    scores = {verdict: [row.duplicate_score for row in split(rows, "test") if row.verdict is verdict] for verdict in (True, False)}
+    tested = split(rows, "test")
+    scores = {verdict: [row.duplicate_score for row in tested if row.verdict is verdict] for verdict in (True, False)}
     wins = fmean((high > low) + (high == low) / 2 for high in scores[True] for low in scores[False])
     assert wins >= 0.7
     assert len(rows) == run_sql(DUPLICATE_CANDIDATES, sample_dir).num_rows
@@ -79,8 +80,8 @@ def test_true_pairs_outscore_false_ones(spark, sample_dir, tmp_path):
 
 
 def test_the_latest_decided_review_is_the_verdict(spark):
-    day = datetime(2025, 1, 1)
-    reviews = [("a", "b", day, False), ("b", "a", day, True), ("a", "b", datetime(2026, 1, 1), None), ("a", "b", None, False)]
+    day, later = datetime(2025, 1, 1), datetime(2026, 1, 1)
+    reviews = [("a", "b", day, False), ("b", "a", day, True), ("a", "b", later, None), ("a", "b", None, False)]
     names = ("review_id", "record_uid_a", "record_uid_b", "reviewed_at", "is_duplicate")
     table = declared(spark, "duplicate_reviews", (dict(zip(names, (n, *review))) for n, review in enumerate(reviews)))
     assert rows_of(latest_verdicts(table)) == [("a", "b", True, day, 1)]
@@ -122,12 +123,14 @@ def test_zones_are_compact_and_repeatable(spark, strained_spark, sample_dir):
     assert_good_zones(rows)
     gaps = run_sql(COVERAGE_GAPS, sample_dir).to_pylist()
     assert [row[:2] for row in rows] == sorted({(gap["lat"], gap["lon"]) for gap in gaps if gap["pin_source"] == "osm"})
-    assert rows_of(queries.survey_zones(strained_spark, sample_dir), "lat", "lon", "zone_id") == [row[:3] for row in rows]
+    repeated = queries.survey_zones(strained_spark, sample_dir)
+    assert rows_of(repeated, "lat", "lon", "zone_id") == [row[:3] for row in rows]
 
 
 @pytest.mark.parametrize("size", [1, 12, 14])
 def test_few_points_and_a_far_one_still_fill_the_zones(spark, size):
     generator = random.Random(size)
-    points = [(-80.0, 170.0), *((50 + generator.random() / 1e4, 20 + generator.random() / 1e4) for _ in range(size - 1))]
+    village = [(50 + generator.random() / 1e4, 20 + generator.random() / 1e4) for _ in range(size - 1)]
+    points = [(-80.0, 170.0), *village]
     gaps = frame(spark, "lat double, lon double, pin_source string", [(*point, "osm") for point in points * 2])
     assert_good_zones(rows_of(survey_zones(gaps)))

@@ -53,13 +53,15 @@ def test_a_batch_that_repeats_a_key_is_refused(spark):
 
 
 def test_one_row_per_key_takes_whole_rows_and_ranks_null_lowest(spark):
-    rows = frame(spark, VERSIONED, [("a", None, "z", "x"), ("a", 1, "b", None), ("a", 1, "a", "y"), ("b", None, None, "x")])
-    assert rows_of(one_row_per_key(rows, ["key"], ["version", "created"])) == [("a", 1, "b", None), ("b", None, None, "x")]
+    rows = [("a", None, "z", "x"), ("a", 1, "b", None), ("a", 1, "a", "y"), ("b", None, None, "x")]
+    winners = one_row_per_key(frame(spark, VERSIONED, rows), ["key"], ["version", "created"])
+    assert rows_of(winners) == [("a", 1, "b", None), ("b", None, None, "x")]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(strained_spark, how):
-    skewed = frame(strained_spark, "key int, value int", [([1, 1, 1, None, 2, row][row % 6], row // 2) for row in range(90)])
+    rows = [([1, 1, 1, None, 2, number][number % 6], number // 2) for number in range(90)]
+    skewed = frame(strained_spark, "key int, value int", rows)
     other = frame(strained_spark, "key int, label string", [(1, "a"), (1, "b"), (5, "c"), (None, "d")])
     assert_same_rows(salted_join(skewed, other, ["key"], how), skewed.join(other, "key", how))
 

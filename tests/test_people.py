@@ -57,13 +57,15 @@ def test_a_very_long_list_is_read_whole(spark):
 
 
 def test_the_timeline_comes_in_report_order(strained_spark, sample_dir):
-    cells = [(row.decade_year, row.age_bucket_sort) for row in queries.death_timeline(strained_spark, sample_dir).collect()]
+    timeline = queries.death_timeline(strained_spark, sample_dir)
+    cells = [(row.decade_year, row.age_bucket_sort) for row in timeline.collect()]
     assert cells == sorted(cells)
 
 
 def test_distinct_estimates_are_close_to_the_exact_counts(spark, sample_dir, awkward_dir):
     for data_dir in (sample_dir, awkward_dir):
-        exact = {(row["level"], row["period_year"]): row for row in run_sql(EXACT_DISTINCT_BY_PERIOD, data_dir).to_pylist()}
+        counted = run_sql(EXACT_DISTINCT_BY_PERIOD, data_dir).to_pylist()
+        exact = {(row["level"], row["period_year"]): row for row in counted}
         estimates = queries.distinct_by_period(spark, data_dir).collect()
         assert len(estimates) == len(exact)
         for row in estimates:

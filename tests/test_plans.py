@@ -8,6 +8,7 @@ from tests.support.comparing import assert_same_table, run_sql
 from tests.support.stopping import stopped_at
 from waystone import cli
 from waystone.concurrency import pipelined
+from waystone.imports.queries import sync_status
 from waystone.imports.sql import CENSUS_SYNC, OSM_FIRST_LOAD
 from waystone.plans import queries, sql
 from waystone.plans.nightly import run_night
@@ -48,6 +49,9 @@ def test_a_stopped_night_resumes_without_applying_a_batch_twice(spark, awkward_d
     assert versions(spark, tmp_path / "raw/registry_objects") == 1
     assert versions(spark, tmp_path / "reports/osm_sync/summary") == 3
 
+    stored = {row.table_name: row.row_count for row in sync_status(spark, f"{tmp_path}/raw").collect()}
+    assert stored["registry_census"] == run_sql(CENSUS_SYNC, awkward_dir).num_rows
+
 
 def test_pipelined_steps_keep_their_order_and_stop_at_a_failure(spark):
     seen = {"first": [], "second": []}

@@ -5,9 +5,10 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of, run_sql
-from tests.support.tables import declared
+from tests.support.tables import declared, frame
 from waystone.sites import queries, sql
 from waystone.sites.clusters import duplicate_clusters
 from waystone.sites.duplicates import duplicate_candidates, duplicate_review_sample
@@ -46,6 +47,13 @@ def test_three_in_a_line_are_two_pairs_and_one_cluster(spark):
     assert rows_of(duplicate_clusters(line)) == [(uid, "00", 3, 2, 1) for uid in ("00", "01", "02")]
 
 
+def test_a_source_with_numeric_columns_reads_the_same(spark):
+    ddl = "_uid string, CustomDocumentTypeID int, Year int, GeoLat double, GeoLon double"
+    texts = dict.fromkeys(("Place", "Address", "AdditionalInfo"), F.lit("x"))
+    records = shrine_records(frame(spark, ddl, [("a", 2, 1905, 0.0001, 20.5)]).withColumns(texts))
+    assert rows_of(records) == [("a", 2, "x", "x", "x", "1905", 0.0001, 20.5)]
+
+
 def test_tooltips(spark):
     described = {"Place": " Tarnów ", "Address": " ", "AdditionalInfo": "stone", "Year": "1905"}
     assert rows_of(registry_pins(shrines(spark, described, {"GeoLat": "95"})), "lat_lon", "tooltip_text") == [
@@ -70,10 +78,8 @@ def test_the_report_is_written_in_order_with_its_date_and_count(strained_spark,
 
 
 def test_the_review_sample_stands_for_all_pairs(spark, strained_spark, sample_dir):
-    pairs = {
-        (row["record_uid_a"], row["record_uid_b"], row["custom_document_type_id_a"], row["distance_bucket"], row["distance_m"])
-        for row in run_sql(sql.DUPLICATE_CANDIDATES, sample_dir).to_pylist()
-    }
+    columns = ["record_uid_a", "record_uid_b", "custom_document_type_id_a", "distance_bucket", "distance_m"]
+    pairs = {tuple(row.values()) for row in run_sql(sql.DUPLICATE_CANDIDATES, sample_dir).select(columns).to_pylist()}
     strata = Counter(pair[2:4] for pair in pairs)
     sample = rows_of(queries.duplicate_review_sample(spark, sample_dir))
     assert len({row[:5] for row in sample} & pairs) == len(sample) < len(pairs)

@@ -21,7 +21,7 @@ def pairs(spark, *rows):
 def test_a_missing_or_retyped_column_fails_a_verified_read(spark, awkward_dir, tmp_path):
     boxes = read_table(spark, awkward_dir, "region_boxes").drop("west").withColumn("priority", F.lit("high"))
     boxes.write.parquet(table_path(str(tmp_path), "region_boxes"))
-    with pytest.raises(schemas.SchemaMismatchError, match="west should be double but is missing; priority should be int"):
+    with pytest.raises(schemas.SchemaMismatchError, match="west should be double but is missing; priority .* int"):
         read_table(spark, str(tmp_path), "region_boxes", verify=True)
 
 

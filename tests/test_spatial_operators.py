@@ -32,7 +32,8 @@ def test_neighbour_groups_add_up_to_all_neighbours(any_spark):
 def test_neighbour_flag_equals_brute_force(any_spark):
     points, targets = scattered_points(4, 200), scattered_points(5, 90)
     expected = sorted((point[0], any(metres(point, target) <= 20 for target in targets)) for point in points * 2)
-    flagged = with_neighbour_flag(frame(any_spark, POINTS, points * 2), frame(any_spark, POINTS, targets), 20, "is_near")
+    repeated = frame(any_spark, POINTS, points * 2)
+    flagged = with_neighbour_flag(repeated, frame(any_spark, POINTS, targets), 20, "is_near")
     assert rows_of(flagged, "key", "is_near") == expected
     assert {is_near for _, is_near in expected} == {True, False}
 
@@ -51,7 +52,7 @@ def test_nearest_neighbour_equals_brute_force(spark, target_count):
     generator = random.Random(6)
     anywhere = [(1000 + key, generator.uniform(-90, 90), generator.uniform(-180, 180)) for key in range(60)]
     points, targets = scattered_points(7, 100) + anywhere, scattered_points(8, target_count)
-    expected = [(point[0], *min((round(metres(point, target), 2), target[0]) for target in targets)) for point in points]
+    expected = [(a[0], *min((round(metres(a, b), 2), b[0]) for b in targets)) for a in points]
     nodes = frame(spark, "node long, lat double, lon double", targets)
     found = nearest_neighbour(frame(spark, POINTS, points), nodes, "key", "node")
     assert rows_of(found, "key", "distance_m", "node") == sorted(expected)

@@ -95,7 +95,8 @@ def test_a_restart_reads_only_new_files_and_quarantines_once(inbox):
 def test_a_late_change_joins_two_sessions_and_leaves_earlier_ones(inbox):
     def deliver(*times):
         stamps = {int(time.replace(":", "")): f"2025-07-01 {time}" for time in times}
-        rows = [{"change_id": key, "_uid": "a", "CreateUserID": "u", "_updatedAt": stamp} for key, stamp in stamps.items()]
+        record = {"_uid": "a", "CreateUserID": "u"}
+        rows = [{"change_id": key, "_updatedAt": stamp, **record} for key, stamp in stamps.items()]
         inbox.deliver("registry_object_changes", rows)
 
     deliver("08:00:00", "10:00:00", "11:00:00", "11:30:01")

@@ -27,7 +27,7 @@ from waystone.sites.report import publish_duplicate_report
 from waystone.sources import schemas
 from waystone.sources.jdbc import DatabaseTable
 from waystone.sources.published import AppendLog, VersionedTable, publish_table
-from waystone.sources.tables import existing_table_path, read_table, read_verified
+from waystone.sources.tables import find_table, read_table, read_verified
 from waystone.streaming import activity, records, sites
 from waystone.streaming import queries as streaming_queries
 from waystone.streaming.feeds import file_stream
@@ -92,7 +92,8 @@ def import_responses(spark: SparkSession, args: Arguments) -> None:
     """Import saved responses of the map service, run by run."""
     job, boxes = _map_import(spark, args)
     responses = read_verified(spark, args.source, schemas.OSM_RESPONSES)
-    job.run_responses(responses, boxes, args.reports, cautious=args.cautious).orderBy("run_date", ascending=False).show()
+    summaries = job.run_responses(responses, boxes, args.reports, cautious=args.cautious)
+    summaries.orderBy("run_date", ascending=False).show()
 
 
 def build_models(spark: SparkSession, args: Arguments) -> None:
@@ -120,7 +121,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         return read_table(spark, args.data, name, verify=True)
 
     def seed(name: str = "registry_objects") -> str | None:
-        return existing_table_path(spark, args.data, name)
+        return find_table(spark, args.data, name)
 
     at, census, census_feed = args.location, "registry_census", "registry_census_changes"
     jobs = {

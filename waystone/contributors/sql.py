@@ -9,14 +9,16 @@ from waystone.sites.sql import DUPLICATE_CANDIDATES, shrine_records_of
 def _records_of(objects: str, census: str) -> str:
     return f"""
     SELECT * FROM (
-        SELECT CreateUserID AS create_user_id, 'typ_' || ifnull(CustomDocumentTypeID, 'unknown') AS record_type, _createdAt
+        SELECT CreateUserID AS create_user_id, 'typ_' || ifnull(CustomDocumentTypeID, 'unknown') AS record_type,
+               _createdAt
         FROM {objects}
         UNION ALL SELECT CreateUserID, 'spisy_rewizyjne', _createdAt FROM {census})
     WHERE create_user_id IS NOT NULL"""
 
 
 def user_stats_of(objects: str, census: str) -> str:
-    return f"SELECT create_user_id, record_type, count(*) AS records_count FROM ({_records_of(objects, census)}) GROUP BY ALL"
+    return f"""SELECT create_user_id, record_type, count(*) AS records_count
+               FROM ({_records_of(objects, census)}) GROUP BY ALL"""
 
 
 USER_STATS_LONG = user_stats_of("registry_objects", "registry_census")
@@ -24,16 +26,18 @@ USER_TYPE_COUNTS = f"SELECT * FROM ({USER_STATS_LONG}) WHERE record_type <> 'spi
 USER_CENSUS_COUNTS = f"SELECT * FROM ({USER_STATS_LONG}) WHERE record_type = 'spisy_rewizyjne'"
 
 _RECORDS = _records_of("registry_objects", "registry_census")
+_LISTED = ", ".join(f"count(*) FILTER (record_type = 'typ_{n}') AS typ_{n}" for n in (*range(1, 10), "unknown"))
 
 USER_STATS_WIDE = f"""
 SELECT create_user_id,
-       {", ".join(f"count(*) FILTER (record_type = 'typ_{name}') AS typ_{name}" for name in (*range(1, 10), "unknown"))},
+       {_LISTED},
        count(*) FILTER (NOT regexp_full_match(record_type, 'typ_[1-9]|typ_unknown|spisy_rewizyjne')) AS typ_other,
        count(*) FILTER (record_type = 'spisy_rewizyjne') AS spisy_rewizyjne, count(*) AS total_records
 FROM ({_RECORDS}) GROUP BY 1"""
 
 CONTRIBUTOR_LEADERBOARD = f"""
-SELECT record_type, create_user_id, records_count, rank() OVER (PARTITION BY record_type ORDER BY records_count DESC) AS type_rank,
+SELECT record_type, create_user_id, records_count,
+       rank() OVER (PARTITION BY record_type ORDER BY records_count DESC) AS type_rank,
        records_count / sum(records_count) OVER (PARTITION BY record_type) AS type_share,
        records_count / sum(records_count) OVER (PARTITION BY create_user_id) AS user_share
 FROM ({USER_STATS_LONG}) QUALIFY type_rank <= 10"""
@@ -51,7 +55,8 @@ CONTRIBUTOR_DUPLICATE_RATES = f"""
 WITH later AS (
     SELECT if(coalesce(a._createdAt, '-infinity') > coalesce(b._createdAt, '-infinity'), a._uid, b._uid) AS record_uid,
            bool_or(a.CreateUserID = b.CreateUserID) AS is_own, true AS is_repeat
-    FROM ({DUPLICATE_CANDIDATES}) JOIN registry_objects a ON a._uid = record_uid_a JOIN registry_objects b ON b._uid = record_uid_b
+    FROM ({DUPLICATE_CANDIDATES}) JOIN registry_objects a ON a._uid = record_uid_a
+    JOIN registry_objects b ON b._uid = record_uid_b
     GROUP BY 1)
 SELECT CreateUserID AS create_user_id, count(*) AS shrines, count(*) FILTER ({is_valid_point()}) AS located,
        count(is_repeat) AS repeats, count(*) FILTER (is_own) AS own_repeats, repeats / nullif(located, 0) AS repeat_rate

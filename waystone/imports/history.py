@@ -51,7 +51,7 @@ def field_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         _edited_versions(stored, changes, [STAMP, *texts])
         .where(f"next_{STAMP} IS NOT NULL")
-        .selectExpr(KEY, "sequence_no", f"next_{STAMP}", f"stack({len(texts)}, {columns}) AS (column_name, old_value, new_value)")
+        .selectExpr("*", f"stack({len(texts)}, {columns}) AS (column_name, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")
         .selectExpr(
             f"{KEY} AS record_uid",
@@ -60,6 +60,7 @@ def field_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
             f"next_{STAMP} AS updated_at",
             "old_value",
             "new_value",
-            "CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared' ELSE 'edited' END AS change_kind",
+            "CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared'"
+            " ELSE 'edited' END AS change_kind",
         )
     )

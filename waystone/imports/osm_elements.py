@@ -60,7 +60,9 @@ def in_active_boxes(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
     return located.selectExpr(*nodes.columns, "explode(slice(boxes.voivodeship, 1, 1)) AS voivodeship")
 
 
-def snapshot_batch(elements: DataFrame, boxes: DataFrame, fetched_at: datetime, since: datetime | None = None) -> DataFrame:
+def snapshot_batch(
+    elements: DataFrame, boxes: DataFrame, fetched_at: datetime, since: datetime | None = None
+) -> DataFrame:
     """The rows that an import takes from the snapshot, in the stored table's schema."""
     nodes = in_active_boxes(select_nodes(elements, since), boxes)
     return nodes.withColumn("fetched_at", F.lit(fetched_at)).select(*OSM_OBJECTS.names)

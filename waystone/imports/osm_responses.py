@@ -47,8 +47,11 @@ def unreadable_responses(parsed: DataFrame) -> DataFrame:
 
 
 def normalize_osm(rows: DataFrame) -> DataFrame:
-    """Read `osm_id` as an integer and `lat` and `lon` as numbers. Unreadable values become null."""
-    return rows.withColumns({"osm_id": integer("osm_id"), "lat": number("lat"), "lon": number("lon")})
+    """Give the id, the coordinates and the download time their types. Unreadable values become null."""
+    fetched_at = F.try_to_timestamp("fetched_at")
+    return rows.withColumns(
+        {"osm_id": integer("osm_id"), "lat": number("lat"), "lon": number("lon"), "fetched_at": fetched_at}
+    )
 
 
 def element_rows(parsed: DataFrame) -> DataFrame:
@@ -57,7 +60,8 @@ def element_rows(parsed: DataFrame) -> DataFrame:
         parsed.selectExpr("*", "posexplode_outer(elements) AS (index, element)")
         .where("element IS NOT NULL")
         .selectExpr(
-            *("response_id", "CAST(index AS BIGINT) AS position", "run_date", "voivodeship", "fetched_at", "snapshot_at"),
+            *("response_id", "run_date", "voivodeship", "fetched_at", "snapshot_at"),
+            "CAST(index AS BIGINT) AS position",
             *("element.id AS osm_id", "element.type AS osm_type", "element.lat", "element.lon"),
             *(f"element.tags.{key} AS {column}" for column, key in TAG_COLUMNS.items()),
         )

@@ -16,7 +16,7 @@ from waystone.sites.shrines import osm_unique_nodes
 from waystone.sources import schemas
 from waystone.sources.published import AppendLog, publish_table
 from waystone.sources.scratch import scratch_path, staged
-from waystone.sources.tables import existing_table_path, read_table
+from waystone.sources.tables import find_table, read_table
 
 # The moment at which the data folder's snapshot of the map was taken, unless the caller says otherwise.
 SNAPSHOT_TIME = datetime(2025, 7, 7, 3, tzinfo=UTC)
@@ -28,14 +28,14 @@ def _registry_import(spark: SparkSession, table: str, seed: str | None) -> regis
 
 
 def _synced(spark: SparkSession, data_dir: str, table: str, feed: str, *, first_load: bool = False) -> DataFrame:
-    job = _registry_import(spark, table, None if first_load else existing_table_path(spark, data_dir, table))
+    job = _registry_import(spark, table, None if first_load else find_table(spark, data_dir, table))
     job.run(read_table(spark, data_dir, feed, verify=True))
     return job.target.read()
 
 
 def _map_import(spark: SparkSession, data_dir: str | None) -> osm.MapImport:
     location = scratch_path(spark, "osm_objects")
-    seeds = (existing_table_path(spark, data_dir, name) for name in ("osm_objects", "osm_sync_log") if data_dir)
+    seeds = (find_table(spark, data_dir, name) for name in ("osm_objects", "osm_sync_log") if data_dir)
     return osm.MapImport(spark, f"{location}/landing", f"{location}/target", f"{location}/sync_log", *seeds)
 
 
@@ -68,7 +68,7 @@ def objects_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objects_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the document import once per day of the feed, and return the account of each run."""
-    job = _registry_import(spark, "registry_objects", existing_table_path(spark, data_dir, "registry_objects"))
+    job = _registry_import(spark, "registry_objects", find_table(spark, data_dir, "registry_objects"))
     ledger = AppendLog(spark, scratch_path(spark, "import_runs"), schemas.IMPORT_RUNS)
     return job.run_daily(read_table(spark, data_dir, "registry_object_changes", verify=True), ledger)
 
@@ -177,7 +177,7 @@ def osm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each import stands. A missing table is reported as such, but an unreadable one fails the job."""
     tables = (
-        read_table(spark, data_dir, name) if existing_table_path(spark, data_dir, name) else None
+        read_table(spark, data_dir, name) if find_table(spark, data_dir, name) else None
         for name in ("registry_objects", "registry_census", "osm_objects", "osm_sync_log")
     )
     return audits.sync_status(spark, *tables)

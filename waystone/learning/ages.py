@@ -44,14 +44,16 @@ def predict_ages_at_death(objects: DataFrame, location: str) -> DataFrame:
         mean_age=F.expr("avg(IF(data_split = 'train', known_age, NULL))"),
     )
     # With so few features the normal equations apply, and need a single pass over the rows.
-    ridge = LinearRegression(solver="normal", standardization=False, regParam=RIDGE_PRIOR_ROWS / max(training["size"], 1))
+    penalty = RIDGE_PRIOR_ROWS / max(training["size"], 1)
+    ridge = LinearRegression(solver="normal", standardization=False, regParam=penalty)
     run = TrainingRun(location)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1024)
     model = run.fit(examples, F.col("known_age").cast("double"), [hashing, ridge])
     if model is None:
         return examples.selectExpr(*identity, f"{MAX_AGE} / 2 AS predicted_age")
 
-    predicted = model.transform(examples).selectExpr(*identity, f"greatest(least(prediction, {MAX_AGE}), 0) AS predicted_age")
+    possible_age = F.expr(f"greatest(least(prediction, {MAX_AGE}), 0)")
+    predicted = model.transform(examples).select(*identity, possible_age.alias("predicted_age"))
     run.publish_score(
         predicted.where("data_split = 'test'"),
         "root_mean_squared_error",

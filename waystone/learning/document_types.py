@@ -39,7 +39,8 @@ def predict_document_types(objects: DataFrame, location: str) -> DataFrame:
     examples = staged(
         objects.withColumn("type_id", integer("CustomDocumentTypeID"))
         .withColumn("known_type", F.expr(f"IF(type_id BETWEEN {FIRST_TYPE} AND {LAST_TYPE}, type_id, NULL)"))
-        .select(F.expr("_uid AS record_uid"), *named(data_split=data_split("known_type", "_createdAt"), terms=_terms()), "known_type")
+        .withColumn("data_split", data_split("known_type", "_createdAt"))
+        .select(F.expr("_uid AS record_uid"), "data_split", "known_type", *named(terms=_terms()))
     )
     identity = ["record_uid", "data_split", "known_type"]
     run = TrainingRun(location)

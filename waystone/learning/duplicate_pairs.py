@@ -55,15 +55,18 @@ def score_duplicate_pairs(shrines: DataFrame, reviews: DataFrame, location: str)
     examples = staged(labelled.withColumn("data_split", data_split("verdict", "reviewed_at")))
     examples = examples.withColumn("features", array_to_vector(F.col("measures")))
     run = TrainingRun(location)
-    model = run.fit(examples, F.col("verdict").cast("double"), [LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)])
+    regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
+    model = run.fit(examples, F.col("verdict").cast("double"), [regression])
     if model is None:
         return examples.selectExpr(*identity, f"1 - distance_m / {SAME_SITE_M} AS duplicate_score")
 
-    scored = model.transform(examples).select(*identity, *named(duplicate_score=vector_to_array(F.col("probability"))[1]))
+    score = vector_to_array(F.col("probability"))[1]
+    scored = model.transform(examples).select(*identity, *named(duplicate_score=score))
+    wins = "sum(true_pairs * (false_pairs_so_far - false_pairs / 2))"
     run.publish_score(
         _score_histogram(scored.where("data_split = 'test'")),
         "area_under_roc",
-        score="try_divide(sum(true_pairs * (false_pairs_so_far - false_pairs / 2)) / nullif(sum(true_pairs), 0), sum(false_pairs))",
+        score=f"try_divide(try_divide({wins}, sum(true_pairs)), sum(false_pairs))",
         baseline="0.5D",
         test_rows="coalesce(sum(true_pairs + false_pairs), 0)",
     )

@@ -21,7 +21,8 @@ FIRST_TEST_YEAR = 2025
 def data_split(label: str, time: str) -> Column:
     """'unlabelled' without a label, else 'test' or 'train' by the time. An unknown time trains."""
     return F.expr(
-        f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN year({time}) >= {FIRST_TEST_YEAR} THEN 'test' ELSE 'train' END"
+        f"CASE WHEN {label} IS NULL THEN 'unlabelled'"
+        f" WHEN year({time}) >= {FIRST_TEST_YEAR} THEN 'test' ELSE 'train' END"
     )
 
 
@@ -32,7 +33,9 @@ class TrainingRun:
         self.location = location
         self.model_path: str | None = None
 
-    def fit(self, examples: DataFrame, label: Column, stages: Sequence[Estimator | Transformer]) -> PipelineModel | None:
+    def fit(
+        self, examples: DataFrame, label: Column, stages: Sequence[Estimator | Transformer]
+    ) -> PipelineModel | None:
         """Fit on the 'train' rows, save the model and load it again; none if there is nothing to learn from.
 
         The column `label` exists only while fitting, so no prediction can depend on its own row's label.
@@ -44,7 +47,9 @@ class TrainingRun:
         Pipeline(stages=list(stages)).fit(training).save(self.model_path)
         return PipelineModel.load(self.model_path)
 
-    def publish_score(self, tested: DataFrame, metric: str, score: str, baseline: str, test_rows: str = "count(*)") -> None:
+    def publish_score(
+        self, tested: DataFrame, metric: str, score: str, baseline: str, test_rows: str = "count(*)"
+    ) -> None:
         """Write the score card. The last three arguments are SQL aggregates over `tested`."""
         card = tested.agg(
             F.lit(self.model_path).cast("string").alias("model_path"),

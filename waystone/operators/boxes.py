@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,6 +10,10 @@ def _whole_degree(degrees: str) -> str:
     return f"floor(greatest(least({degrees}, 180), -180))"
 
 
+def _degrees_between(low: str, high: str) -> Column:
+    return F.expr(f"explode(sequence({_whole_degree(low)}, {_whole_degree(high)}))")
+
+
 def with_boxes(
     points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str = "lon", name: str = "boxes"
 ) -> DataFrame:
@@ -21,8 +25,8 @@ def with_boxes(
     """
     box = F.struct("priority", "voivodeship", "active", "south", "west", "north", "east")
     squares = (
-        boxes.withColumn("_square_lat", F.expr(f"explode(sequence({_whole_degree('south')}, {_whole_degree('north')}))"))
-        .withColumn("_square_lon", F.expr(f"explode(sequence({_whole_degree('west')}, {_whole_degree('east')}))"))
+        boxes.withColumn("_square_lat", _degrees_between("south", "north"))
+        .withColumn("_square_lon", _degrees_between("west", "east"))
         .groupBy("_square_lat", "_square_lon")
         .agg(F.sort_array(F.collect_list(box)).alias("_nearby"))
     )

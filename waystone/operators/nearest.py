@@ -40,7 +40,8 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     boxes = staged(_nested_boxes(spots, top_level))
     widest = boxes.where(f"_level = {top_level - 1}").agg(F.collect_list(F.struct("_node", "_box", "_witness")))
     searching = points.select(point_key, "lat", "lon").withColumns({**cartesian(), "_bound": F.lit(float("inf"))})
-    searching = _promising(searching.withColumn("_widest", widest.scalar()).selectExpr("*", "inline(_widest)"), point_key)
+    searching = searching.withColumn("_widest", widest.scalar()).selectExpr("*", "inline(_widest)")
+    searching = _promising(searching, point_key)
     for level in range(top_level - 2, 0, -1):
         searching = _promising(searching.join(boxes.where(f"_level = {level}"), "_parent"), point_key)
 

@@ -28,7 +28,8 @@ def one_edit_pairs(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFr
     cuts = cuts.withColumn("_rest", F.xxhash64(*by, rest)).drop("_cut")
     # Spark sizes an exploded table by its input, and would broadcast many times what it bargained for.
     met = suffixed(cuts, "_a", ["_rest"]).join(suffixed(cuts, "_b", ["_rest"]).hint("merge"), "_rest")
-    conditions = [f"{text}_a < {text}_b", f"levenshtein({text}_a, {text}_b, 1) = 1", *(f"{name}_a = {name}_b" for name in by)]
+    conditions = [f"{name}_a = {name}_b" for name in by]
+    conditions += [f"{text}_a < {text}_b", f"levenshtein({text}_a, {text}_b, 1) = 1"]
     paired = (f"{name}_{side}" for name in rows.columns if name not in by for side in "ab")
     return met.where(" AND ".join(conditions)).selectExpr(*(f"{name}_a AS {name}" for name in by), *paired).distinct()
 

@@ -49,18 +49,19 @@ def family_trees(resolved: DataFrame) -> DataFrame:
     )
     fullest = [F.isnotnull("maiden_key"), F.isnotnull("place_key"), "source", "source_uid", "position"]
     persons = staged(one_row_per_key(mentions, ["person_id"], fullest))
-    claims = union_all(
-        found.withColumn("evidence", F.lit(rank))
-        for rank, found in enumerate((_household_claims(mentions), _shared_record_claims(mentions), _maiden_name_claims(persons)))
-    )
+    found = (_household_claims(mentions), _shared_record_claims(mentions), _maiden_name_claims(persons))
+    claims = union_all(rows.withColumn("evidence", F.lit(rank)) for rank, rows in enumerate(found))
     links = staged(_accepted(claims, persons))
 
     trees = staged(connected_components(links.select("person_id", "relative_id")))
     trees = with_group_totals(trees, ["component"], tree_id=F.min("node")).selectExpr("node AS person_id", "tree_id")
     parents = links.where("relation = 'parent'").select("person_id", "relative_id")
     generations = longest_ancestries(parents).toDF("person_id", "depth")
-    placed = persons.join(trees, "person_id").join(generations, "person_id", "left").selectExpr(
-        *("person_id", "first_name", "last_name", "born AS birth_year", "tree_id", "coalesce(depth, 0) + 1 AS generation")
+    placed = (
+        persons.selectExpr("person_id", "first_name", "last_name", "born AS birth_year")
+        .join(trees, "person_id")
+        .join(generations, "person_id", "left")
+        .withColumn("generation", F.expr("coalesce(depth, 0) + 1"))
     )
     from_both_ends = links.selectExpr(
         "stack(2, person_id, relative_id, relation, relative_id, person_id, IF(relation = 'parent', 'child', relation))"
@@ -122,9 +123,10 @@ def _shared_record_claims(mentions: DataFrame) -> DataFrame:
         }
     )
     husband = F.expr("IF(older_man IS NULL OR younger_man.born - born < born - older_man.born, younger_man, older_man)")
+    is_married = f"maiden_key IS NOT NULL AND abs(husband.born - born) <= {MAX_SPOUSE_AGE_GAP}"
     return _claims(
         listed.withColumn("husband", husband),
-        ("spouse", f"IF(maiden_key IS NOT NULL AND abs(husband.born - born) <= {MAX_SPOUSE_AGE_GAP}, husband.person_id, NULL)"),
+        ("spouse", f"IF({is_married}, husband.person_id, NULL)"),
         ("parent", "IF(maiden_key IS NULL, father.person_id, NULL)"),
         ("parent", "IF(maiden_key IS NULL, mother.person_id, NULL)"),
     )
@@ -153,7 +155,8 @@ def _accepted(claims: DataFrame, persons: DataFrame) -> DataFrame:
     is_reversed = "relation = 'spouse' AND person_id > relative_id"
     links = staged(
         claims.groupBy(
-            *expressions(one=f"IF({is_reversed}, relative_id, person_id)", other=f"IF({is_reversed}, person_id, relative_id)"),
+            F.expr(f"IF({is_reversed}, relative_id, person_id) AS one"),
+            F.expr(f"IF({is_reversed}, person_id, relative_id) AS other"),
             "relation",
         )
         .agg(*expressions(evidence="min(evidence)", sightings="count(*)"))

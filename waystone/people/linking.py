@@ -62,7 +62,9 @@ def family_record_groups(persons: DataFrame) -> DataFrame:
     """
     mentions = staged(_identified(persons).select("record_uid", *PERSON_KEY).distinct())
     links = staged(
-        with_group_totals(mentions, PERSON_KEY, first_uid=F.min("record_uid")).groupBy("record_uid", "first_uid").count()
+        with_group_totals(mentions, PERSON_KEY, first_uid=F.min("record_uid"))
+        .groupBy("record_uid", "first_uid")
+        .count()
     )
     groups = connected_components(links.where("record_uid != first_uid").select("record_uid", "first_uid"))
     # A person is counted in their first document only, so these counts add up to distinct persons.

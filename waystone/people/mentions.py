@@ -54,7 +54,8 @@ def persons_age(entries: DataFrame) -> DataFrame:
         age=integer("_stated_age"),
     )
     span = f"IF(death_year - birth_year BETWEEN 0 AND {MAX_AGE}, death_year - birth_year, NULL)"
-    return read.drop("_stated_age").selectExpr("*", f"{span} AS age_calculated", f"coalesce(age, {span}) AS age_effective")
+    ages = (f"{span} AS age_calculated", f"coalesce(age, {span}) AS age_effective")
+    return read.drop("_stated_age").selectExpr("*", *ages)
 
 
 def persons_clean(entries: DataFrame, *carried: str) -> DataFrame:

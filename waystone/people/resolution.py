@@ -110,10 +110,11 @@ def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     told from a namesake's, and is a person of its own.
     """
     is_identifiable = "first_key IS NOT NULL AND last_key IS NOT NULL AND coalesce(birth_year, death_year) IS NOT NULL"
+    digest = f"md5(to_json(struct({', '.join(_PROFILE)})))"
     mentions = staged(
         corrected_spellings(staged(all_mentions(objects, census)))
         .withColumn("mention_id", F.concat_ws("/", *MENTION_KEY))
-        .withColumn("profile", F.expr(f"IF({is_identifiable}, md5(to_json(struct({', '.join(_PROFILE)}))), mention_id)"))
+        .withColumn("profile", F.expr(f"IF({is_identifiable}, {digest}, mention_id)"))
     )
     profiles = staged(
         mentions.groupBy("profile", *_PROFILE).agg(*expressions(uses="count(*)", first_id="min(mention_id)"))
@@ -165,7 +166,8 @@ def _persons(profiles: DataFrame, components: DataFrame) -> DataFrame:
 
 def _under_each_surname(profiles: DataFrame) -> DataFrame:
     """A married woman is looked for under her maiden name too."""
-    return profiles.withColumn("surname", F.expr("explode(array_distinct(array(last_key, ifnull(maiden_key, last_key))))"))
+    surnames = F.expr("array_distinct(array(last_key, ifnull(maiden_key, last_key)))")
+    return profiles.withColumn("surname", F.explode(surnames))
 
 
 def _equal_life_spans(profiles: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def _entries(objects: str) -> str:
                if(death_year - birth_year BETWEEN 0 AND 130, death_year - birth_year, NULL) AS age_calculated,
                coalesce(json_type(entry) = 'OBJECT', false) AS is_object,
                coalesce(length({json_scalar("entry", "LastName")}), 0) > 0 AS has_surname
-        FROM (SELECT _uid, Address, GeoLat, GeoLon, unnest(json_extract({json_of_type("Persons", "ARRAY")}, '$[*]')) AS entry
+        FROM (SELECT _uid, Address, GeoLat, GeoLon,
+                    unnest(json_extract({json_of_type("Persons", "ARRAY")}, '$[*]')) AS entry
               FROM {objects}))"""
 
 
@@ -47,7 +48,8 @@ _AGE_BANDS = """(VALUES
 
 def death_timeline_of(objects: str) -> str:
     return f"""
-    SELECT death_decade_year AS decade_year, age_bucket_code, age_bucket_label, age_bucket_sort, count(*) AS persons_count
+    SELECT death_decade_year AS decade_year, age_bucket_code, age_bucket_label, age_bucket_sort,
+           count(*) AS persons_count
     FROM ({death_periods_of(objects)}) JOIN {_AGE_BANDS} ON age_effective BETWEEN youngest AND oldest
     GROUP BY ALL"""
 
@@ -87,10 +89,12 @@ WITH timeline AS ({DEATH_TIMELINE}),
 decades AS (SELECT range AS decade_year FROM range(1600, 2031, 10) UNION SELECT decade_year FROM timeline),
 filled AS (
     SELECT decades.decade_year, bands.age_bucket_code, bands.age_bucket_sort,
-           if(decades.decade_year BETWEEN 1600 AND 2030, decades.decade_year || '–' || (decades.decade_year + 9), NULL) AS decade_label,
+           if(decades.decade_year BETWEEN 1600 AND 2030, decades.decade_year || '–' || (decades.decade_year + 9),
+               NULL) AS decade_label,
            coalesce(persons_count, 0) AS persons_count
     FROM decades JOIN {_AGE_BANDS} ON true
-    LEFT JOIN timeline ON timeline.decade_year = decades.decade_year AND timeline.age_bucket_code = bands.age_bucket_code)
+    LEFT JOIN timeline
+        ON timeline.decade_year = decades.decade_year AND timeline.age_bucket_code = bands.age_bucket_code)
 SELECT *, persons_count / nullif(sum(persons_count) OVER (PARTITION BY decade_year), 0) AS decade_share,
        (sum(persons_count) OVER (PARTITION BY age_bucket_code ORDER BY decade_year))::BIGINT AS running_count
 FROM filled"""
@@ -127,12 +131,14 @@ compared AS (
     SELECT own.year AS calendar_year, own.deaths, median(other.deaths)::DOUBLE AS baseline
     FROM years own JOIN years other ON abs(own.year - other.year) BETWEEN 1 AND 5
     WHERE own.year BETWEEN 1600 AND 2030 GROUP BY ALL)
-SELECT *, deaths / nullif(baseline, 0) AS excess_ratio, deaths >= greatest(10, 2 * baseline) AS is_excess FROM compared"""
+SELECT *, deaths / nullif(baseline, 0) AS excess_ratio, deaths >= greatest(10, 2 * baseline) AS is_excess
+FROM compared"""
 
 LIVING_BY_YEAR = f"""
 SELECT calendar_year, count(*) FILTER (birth_year = calendar_year) AS born,
        count(*) FILTER (death_year = calendar_year) AS died, count(birth_year) AS living,
-       count(*) FILTER (calendar_year - birth_year <= 17) AS living_children, avg(calendar_year - birth_year) AS mean_age
+       count(*) FILTER (calendar_year - birth_year <= 17) AS living_children,
+       avg(calendar_year - birth_year) AS mean_age
 FROM {_CALENDAR}
 LEFT JOIN (SELECT birth_year, death_year FROM ({PERSONS_TABLE}) WHERE age_calculated IS NOT NULL)
     ON calendar_year BETWEEN birth_year AND death_year
@@ -150,7 +156,8 @@ _NAMED = f"""
 SELECT persons.*, lower(first_name) AS first_key, lower(last_name) AS last_key, lower({non_blank("Place")}) AS place_key
 FROM ({PERSONS_TABLE}) persons JOIN registry_objects ON _uid = record_uid"""
 
-_IDENTIFIED = f"SELECT * FROM ({_NAMED}) WHERE first_key <> '' AND last_key <> '' AND birth_year + death_year IS NOT NULL"
+_IDENTIFIED = f"""
+SELECT * FROM ({_NAMED}) WHERE first_key <> '' AND last_key <> '' AND birth_year + death_year IS NOT NULL"""
 
 DISTINCT_PERSONS = f"""
 SELECT first_key, last_key, birth_year, death_year,
@@ -168,7 +175,8 @@ FROM ({_NAMED}) WHERE place_key IS NOT NULL AND last_key <> '' GROUP BY ALL"""
 
 TOP_SURNAMES_BY_PLACE = f"""
 SELECT place_key, row_number() OVER (PARTITION BY place_key ORDER BY mentions DESC, last_key) AS surname_rank, last_key,
-       mentions, mentions / sum(mentions) OVER (PARTITION BY place_key) AS place_share, first_death_year, last_death_year
+       mentions, mentions / sum(mentions) OVER (PARTITION BY place_key) AS place_share, first_death_year,
+       last_death_year
 FROM ({_SURNAMES}) QUALIFY surname_rank <= 5"""
 
 # DuckDB measures edits in bytes, so texts are compared as lists of code points.
@@ -217,14 +225,20 @@ SELECT a.record_uid AS record_uid_a, b.record_uid AS record_uid_b, count(*) AS s
 FROM members a JOIN members b USING (first_key, last_key, death_year)
 WHERE a.record_uid < b.record_uid GROUP BY 1, 2 HAVING similarity >= 0.5"""
 
+_QUANTILES = ", ".join(
+    f"list(age_effective ORDER BY age_effective)[({percent} * count(*) + 99) // 100] AS age_p{percent}"
+    for percent in (10, 25, 50, 75, 90)
+)
+
 AGE_QUANTILES = f"""
 SELECT death_decade_year AS decade_year, count(*) AS persons_count,
-       {", ".join(f"list(age_effective ORDER BY age_effective)[({p} * count(*) + 99) // 100] AS age_p{p}" for p in (10, 25, 50, 75, 90))}
+       {_QUANTILES}
 FROM ({_AGED_DEATHS}) GROUP BY 1"""
 
 # The exact counts that `distinct_by_period` estimates.
 EXACT_DISTINCT_BY_PERIOD = f"""
-SELECT level, CASE level WHEN 'decade' THEN death_decade_year WHEN 'century' THEN death_century_end_year END AS period_year,
+SELECT level, CASE level WHEN 'decade' THEN death_decade_year
+       WHEN 'century' THEN death_century_end_year END AS period_year,
        count(*) AS mentions, count(DISTINCT (lower(first_name), lower(last_name), birth_year, death_year)) AS persons,
        count(DISTINCT nullif(lower(last_name), '')) AS surnames
 FROM (SELECT *, unnest(['decade', 'century', 'total']) AS level FROM ({DEATH_PERIODS})) GROUP BY 1, 2"""

@@ -14,7 +14,8 @@ from waystone.operators.columns import union_all
 from waystone.plans.models import build_models, row_count
 from waystone.sites.report import publish_duplicate_report
 from waystone.sources import schemas
-from waystone.sources.tables import existing_table_path, read_table
+from waystone.sources.published import publish_table
+from waystone.sources.tables import find_table, read_table
 
 
 def run_night(spark: SparkSession, data_dir: str, warehouse: str, run_date: date) -> DataFrame:
@@ -46,7 +47,7 @@ def _import_collection(spark: SparkSession, data_dir: str, warehouse: str, table
         schemas.BY_TABLE[table],
         landing=f"{warehouse}/landing/{table}",
         target=f"{warehouse}/raw/{table}",
-        seed=existing_table_path(spark, data_dir, table),
+        seed=find_table(spark, data_dir, table),
     )
     if label not in job.target.labels():
         job.run(read_table(spark, data_dir, schemas.FEED_OF[table], verify=True), label)
@@ -59,9 +60,10 @@ def _import_map(spark: SparkSession, data_dir: str, warehouse: str, table: str)
         landing=f"{warehouse}/landing/{table}",
         target=f"{warehouse}/raw/{table}",
         sync_log=f"{warehouse}/raw/osm_sync_log",
-        seed=existing_table_path(spark, data_dir, table),
-        log_seed=existing_table_path(spark, data_dir, "osm_sync_log"),
+        seed=find_table(spark, data_dir, table),
+        log_seed=find_table(spark, data_dir, "osm_sync_log"),
     )
     responses = read_table(spark, data_dir, "osm_responses", verify=True)
-    job.run_responses(responses, read_table(spark, data_dir, "region_boxes", verify=True), f"{warehouse}/reports/osm_sync")
+    boxes = publish_table(read_table(spark, data_dir, "region_boxes", verify=True), "region_boxes", f"{warehouse}/raw")
+    job.run_responses(responses, boxes, f"{warehouse}/reports/osm_sync")
     return job.target.read()

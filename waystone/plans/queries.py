@@ -17,7 +17,8 @@ def model_build(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     objects = read_table(spark, data_dir, "registry_objects", verify=True, spread=True)
     census = read_table(spark, data_dir, "registry_census", verify=True)
     osm_objects = read_table(spark, data_dir, "osm_objects", verify=True)
-    return model_counts(build_models(objects, census, osm_objects, output_dir or scratch_path(spark, "models")).values())
+    models = build_models(objects, census, osm_objects, output_dir or scratch_path(spark, "models"))
+    return model_counts(models.values())
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

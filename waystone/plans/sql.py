@@ -21,7 +21,8 @@ def _model_counts_of(objects: str, census: str, osm_objects: str) -> str:
         ("calendar_years", "marts", "table", "SELECT * FROM range(1600, 2031)"),
     )
     return "\nUNION ALL ".join(
-        f"SELECT '{name}' AS model, '{layer}' AS layer, '{kind}' AS materialization, count(*) AS row_count FROM ({rows})"
+        f"""SELECT '{name}' AS model, '{layer}' AS layer, '{kind}' AS materialization, count(*) AS row_count
+            FROM ({rows})"""
         for name, layer, kind, rows in models
     )
 

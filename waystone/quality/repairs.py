@@ -20,9 +20,14 @@ def coordinate_repairs(objects: DataFrame, boxes: DataFrame) -> DataFrame:
     point, or by also exchanging latitude and longitude.
     """
     records = shrine_records(objects, "GeoLat", "GeoLon").selectExpr(
-        "record_uid", "GeoLat AS geo_lat_raw", "GeoLon AS geo_lon_raw", "lat IS NOT NULL AND lon IS NOT NULL AS was_read"
+        "record_uid",
+        "GeoLat AS geo_lat_raw",
+        "GeoLon AS geo_lon_raw",
+        "lat IS NOT NULL AND lon IS NOT NULL AS was_read",
+    )
+    reread = computed_once(
+        records, lat=number(F.translate("geo_lat_raw", ",", ".")), lon=number(F.translate("geo_lon_raw", ",", "."))
     )
-    reread = computed_once(records, **{axis: number(F.translate(f"geo_{axis}_raw", ",", ".")) for axis in ("lat", "lon")})
     placed = with_boxes(with_boxes(reread, boxes, name="as_read"), boxes, "lon", "lat", name="as_swapped")
     problem = (
         F.when(is_blank("geo_lat_raw") | is_blank("geo_lon_raw"), "missing")

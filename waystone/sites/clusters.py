@@ -28,7 +28,8 @@ def duplicate_clusters(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> Dat
     groups = staged(groups.drop("lat", "lon"))
     # A record is its own neighbour, and each pair is seen from both of its ends.
     paired = groups.groupBy("record_uid", *SAME_TYPE).agg(*expressions(partners="sum(neighbours) - 1"))
-    clusters = connected_components(groups.where("record_uid != least_neighbour").select("record_uid", "least_neighbour"))
+    edges = groups.where("record_uid != least_neighbour").select("record_uid", "least_neighbour")
+    clusters = connected_components(edges)
     return with_group_totals(
         staged(paired.where("partners > 0").join(clusters.toDF("record_uid", "component"), "record_uid")),
         ["component"],
@@ -48,7 +49,8 @@ def surviving_uids(shrines: DataFrame, clusters: DataFrame) -> DataFrame:
         .selectExpr("record_uid", "_createdAt", "coalesce(cluster_uid, record_uid) AS cluster_uid")
     )
     oldest = F.expr(f"min_by(record_uid, {_SENIORITY})")
-    return with_group_totals(staged(members), ["cluster_uid"], surviving_uid=oldest).select("record_uid", "surviving_uid")
+    survivors = with_group_totals(staged(members), ["cluster_uid"], surviving_uid=oldest)
+    return survivors.select("record_uid", "surviving_uid")
 
 
 def merged_records(shrines: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ def shrine_ensembles(shrines: DataFrame, radius_m: float = 100, min_neighbours:
         .agg(*expressions(nearby="sum(neighbours)"))
     )
     is_core = f"nearby >= {min_neighbours}"
-    near_cores = neighbour_groups(counted.where("nearby > 1 OR " + is_core), counted.where(is_core), radius_m, "record_uid", crowded=crowded)
+    accompanied = counted.where(f"nearby > 1 OR {is_core}")
+    near_cores = neighbour_groups(accompanied, counted.where(is_core), radius_m, "record_uid", crowded=crowded)
     near_cores = staged(near_cores.selectExpr("record_uid", "nearby", "least_neighbour AS node"))
     cores = staged(connected_components(near_cores.where(is_core).select("record_uid", "node")))
     ensembles = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waystone.functions.geo import is_valid_point
 from waystone.operators.columns import expressions
@@ -63,7 +64,8 @@ def conflated_sites(shrines: DataFrame, unique_nodes: DataFrame, radius_m: float
     registered = (
         records.withColumnRenamed("key", "record_uid")
         .join(matches, "record_uid", "left")
-        .selectExpr("record_uid", "osm_id", "IF(osm_id IS NULL, 'registry', 'both') AS known_to", "lat", "lon", "distance_m")
+        .withColumn("known_to", F.expr("IF(osm_id IS NULL, 'registry', 'both')"))
+        .select("record_uid", "osm_id", "known_to", "lat", "lon", "distance_m")
     )
     unmatched = nodes.withColumnRenamed("key", "osm_id").join(matches, "osm_id", "left_anti")
     return registered.unionByName(unmatched.selectExpr("*", "'osm' AS known_to"), allowMissingColumns=True)

@@ -60,7 +60,8 @@ def osm_duplicate_candidates(unique_nodes: DataFrame, radius_m: float = SAME_SIT
 def word_overlap(text_a: str, text_b: str) -> Column:
     """Shared words divided by the words in either text; null if either text is null."""
     words_a, words_b = words(text_a), words(text_b)
-    return F.try_divide(F.array_size(F.array_intersect(words_a, words_b)), F.array_size(F.array_union(words_a, words_b)))
+    shared, either = F.array_intersect(words_a, words_b), F.array_union(words_a, words_b)
+    return F.try_divide(F.array_size(shared), F.array_size(either))
 
 
 def text_evidence() -> dict[str, Column]:

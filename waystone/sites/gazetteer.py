@@ -26,7 +26,9 @@ def place_gazetteer(objects: DataFrame, census: DataFrame) -> DataFrame:
     is_located = is_valid_point() & F.expr("lat != 0 OR lon != 0")
     records = staged(
         records.where("spelling IS NOT NULL").select(
-            F.lower("spelling").alias("place_key"), "spelling", "_uid", "is_census", "lat", "lon", is_located.alias("is_located")
+            F.lower("spelling").alias("place_key"),
+            *("spelling", "_uid", "is_census", "lat", "lon"),
+            is_located.alias("is_located"),
         )
     )
     spellings = records.groupBy("place_key", "spelling").agg(

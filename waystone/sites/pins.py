@@ -23,7 +23,8 @@ _HAS_POINT = "lat IS NOT NULL AND lon IS NOT NULL"
 
 def _as_pins(rows: DataFrame, source: str, record_id: str) -> DataFrame:
     """The layer's columns. A pin without a type has no tooltip; an empty description is not replaced."""
-    tooltip = f"concat_ws('{SEPARATOR}', historic_type, ifnull(description, '{NO_DESCRIPTION}'), ifnull(start_date, ''))"
+    parts = f"historic_type, ifnull(description, '{NO_DESCRIPTION}'), ifnull(start_date, '')"
+    tooltip = f"concat_ws('{SEPARATOR}', {parts})"
     return rows.select(
         F.lit(source).alias("pin_source"),
         F.expr(f"CAST({record_id} AS STRING) AS source_record_id"),
@@ -75,7 +76,8 @@ def map_tile_counts(pins: DataFrame, max_zoom: int = 14) -> DataFrame:
     )
     return (
         finest.withColumn("zoom", F.expr(f"explode(sequence(0, {max_zoom}))"))
-        .groupBy("zoom", *expressions(tile_x=f"shiftright(x, {max_zoom} - zoom)", tile_y=f"shiftright(y, {max_zoom} - zoom)"))
+        .selectExpr("*", *(f"shiftright({axis}, {max_zoom} - zoom) AS tile_{axis}" for axis in "xy"))
+        .groupBy("zoom", "tile_x", "tile_y")
         .agg(
             *expressions(
                 osm_pins="sum(osm)",

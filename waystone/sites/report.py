@@ -13,10 +13,8 @@ from waystone.sites.duplicates import PAIR_ORDER
 from waystone.sources.published import VersionedTable
 from waystone.sources.tables import single_row
 
-REPORT_CELLS = [
-    *(f"{name}_{side}" for name in ("record_uid", "custom_document_type_id", "address", "place", "year") for side in "ab"),
-    "distance_m",
-]
+RECORD_CELLS = ("record_uid", "custom_document_type_id", "address", "place", "year")
+REPORT_CELLS = [*(f"{name}_{side}" for name in RECORD_CELLS for side in "ab"), "distance_m"]
 
 
 def duplicate_report(candidates: DataFrame) -> tuple[DataFrame, int]:

@@ -60,13 +60,14 @@ def osm_unique_nodes(osm_objects: DataFrame, boxes: DataFrame) -> DataFrame:
     cannot be told apart and all pass through.
     """
     columns = OSM_OBJECTS.names
-    criteria = ["priority", "-unix_micros(fetched_at)", *(name for name in columns if name not in ("osm_id", "fetched_at"))]
+    values = [name for name in columns if name != "osm_id"]
+    criteria = ["priority", "-unix_micros(fetched_at)", *values]
     nulls_last = ", ".join(f"isnull({criterion}), {criterion}" for criterion in criteria)
     nodes = (
         osm_objects.where("osm_id IS NOT NULL")
         .join(boxes.select("voivodeship", "priority"), "voivodeship", "left")
         .groupBy("osm_id")
-        .agg(*expressions(chosen=f"min_by(struct({', '.join(columns[1:])}), struct({nulls_last}))", stored_rows="count(*)"))
+        .agg(*expressions(chosen=f"min_by(struct({', '.join(values)}), struct({nulls_last}))", stored_rows="count(*)"))
         .select("osm_id", "chosen.*", "stored_rows")
     )
     return nodes.unionByName(osm_objects.where("osm_id IS NULL").selectExpr(*columns, "1L AS stored_rows"))

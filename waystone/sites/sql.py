@@ -9,7 +9,8 @@ from waystone.imports.sql import OBJECTS_SYNC, OSM_UNIQUE_NODES
 def shrine_records_of(objects: str, carried: str = "") -> str:
     return f"""
     SELECT _uid AS record_uid, {integer("CustomDocumentTypeID")} AS custom_document_type_id,
-           {non_blank("Place")} AS place, {non_blank("Address")} AS address, {non_blank("AdditionalInfo")} AS additional_info,
+           {non_blank("Place")} AS place, {non_blank("Address")} AS address,
+           {non_blank("AdditionalInfo")} AS additional_info,
            Year AS year_raw, {number("GeoLat")} AS lat, {number("GeoLon")} AS lon, {carried}
     FROM {objects} WHERE custom_document_type_id IN (1, 2, 3, 4, 5)"""
 
@@ -26,8 +27,8 @@ def is_within(a: str, b: str, metres: int) -> str:
 
 def banded_distance(a: str, b: str) -> str:
     return f"""round({distance_m(a, b)}, 2) AS distance_m,
-        ['0-5m', '5-10m', '10-25m', '25-50m'][1 + (distance_m > 5)::INT + (distance_m > 10)::INT + (distance_m > 25)::INT]
-            AS distance_bucket"""
+        CASE WHEN distance_m > 25 THEN '25-50m' WHEN distance_m > 10 THEN '10-25m' WHEN distance_m > 5 THEN '5-10m'
+             ELSE '0-5m' END AS distance_bucket"""
 
 
 def duplicate_candidates_of(objects: str) -> str:
@@ -48,8 +49,10 @@ def _plain(degrees: str) -> str:
 def map_layer_of(objects: str, osm_objects: str) -> str:
     return f"""
     SELECT *, {_plain("lat")} || ', ' || {_plain("lon")} AS lat_lon,
-           historic_type || ' | ' || ifnull(description, 'brak opisu') || ' | ' || ifnull(start_date, '') AS tooltip_text
-    FROM (SELECT 'osm' AS pin_source, osm_id::VARCHAR AS source_record_id, lat, lon, historic_type, start_date, description
+           historic_type || ' | ' || ifnull(description, 'brak opisu')
+               || ' | ' || ifnull(start_date, '') AS tooltip_text
+    FROM (SELECT 'osm' AS pin_source, osm_id::VARCHAR AS source_record_id, lat, lon, historic_type, start_date,
+                description
           FROM {osm_objects} WHERE voivodeship = 'malopolskie'
           UNION ALL
           SELECT 'registry', record_uid, lat, lon, 'typ_' || custom_document_type_id, year_raw,
@@ -76,11 +79,14 @@ def _cell(name: str) -> str:
     return f"{cell} AS {name}"
 
 
-_REPORTED = [f"{name}_{side}" for name in ("record_uid", "custom_document_type_id", "address", "place", "year") for side in "ab"]
+_REPORTED = [
+    f"{name}_{side}" for name in ("record_uid", "custom_document_type_id", "address", "place", "year") for side in "ab"
+]
 
 DUPLICATE_REPORT = f"""
 SELECT row_no, {", ".join(map(_cell, _REPORTED))}, {_cell("distance_m")}, pair_count
-FROM (SELECT *, row_number() OVER (ORDER BY distance_m, record_uid_a, record_uid_b) AS row_no, count(*) OVER () AS pair_count
+FROM (SELECT *, row_number() OVER (ORDER BY distance_m, record_uid_a, record_uid_b) AS row_no,
+            count(*) OVER () AS pair_count
       FROM ({DUPLICATE_CANDIDATES}))"""
 
 
@@ -90,7 +96,8 @@ def _word_set(text: str) -> str:
 
 def _one_byte_per_letter(text: str) -> str:
     """DuckDB counts edits in bytes, so each code point is replaced by its number in the pair's alphabet."""
-    return f"array_to_string([chr(list_position(alphabet, letter)::INT) FOR letter IN regexp_extract_all(lower({text}), '(?s).')], '')"
+    letters = f"regexp_extract_all(lower({text}), '(?s).')"
+    return f"array_to_string([chr(list_position(alphabet, letter)::INT) FOR letter IN {letters}], '')"
 
 
 DUPLICATE_EVIDENCE = f"""
@@ -106,7 +113,8 @@ JOIN registry_objects a ON a._uid = record_uid_a JOIN registry_objects b ON b._u
 
 DUPLICATE_CANDIDATES_DELTA = f"""
 SELECT record_uid_a, record_uid_b,
-       CASE WHEN earlier.distance_m IS NULL THEN 'new' WHEN later.distance_m IS NULL THEN 'resolved' ELSE 'moved' END AS pair_change,
+       CASE WHEN earlier.distance_m IS NULL THEN 'new' WHEN later.distance_m IS NULL THEN 'resolved'
+            ELSE 'moved' END AS pair_change,
        earlier.distance_m AS distance_before_m, later.distance_m AS distance_after_m
 FROM ({DUPLICATE_CANDIDATES}) earlier
 FULL JOIN ({duplicate_candidates_of(f"({OBJECTS_SYNC})")}) later USING (record_uid_a, record_uid_b)
@@ -120,8 +128,10 @@ FROM nodes a JOIN nodes b ON a.historic_type = b.historic_type AND a.osm_id < b.
 
 DUPLICATE_CLUSTERS = f"""
 WITH RECURSIVE pairs AS ({DUPLICATE_CANDIDATES}),
-links AS (SELECT unnest([record_uid_a, record_uid_b]) AS here, unnest([record_uid_b, record_uid_a]) AS there FROM pairs),
-reached(origin, record_uid) AS (SELECT here, here FROM links UNION SELECT origin, there FROM reached JOIN links ON here = record_uid),
+links AS (SELECT unnest([record_uid_a, record_uid_b]) AS here, unnest([record_uid_b, record_uid_a]) AS there
+    FROM pairs),
+reached(origin, record_uid) AS (SELECT here, here FROM links UNION SELECT origin, there FROM reached
+    JOIN links ON here = record_uid),
 members AS (SELECT record_uid, min(origin) AS cluster_uid, count(*) AS cluster_size FROM reached GROUP BY ALL),
 totals AS (
     SELECT cluster_uid, count(*) AS cluster_pairs, min(custom_document_type_id_a) AS custom_document_type_id
@@ -131,8 +141,10 @@ SELECT * FROM members JOIN totals USING (cluster_uid)"""
 _OLDEST_FIRST = "ORDER BY _createdAt NULLS LAST, record_uid"
 
 DUPLICATE_MERGED_RECORDS = f"""
-SELECT first(record_uid {_OLDEST_FIRST}) AS record_uid, first(s.custom_document_type_id {_OLDEST_FIRST}) AS custom_document_type_id,
-       {", ".join(f"any_value({name} {_OLDEST_FIRST}) AS {name}" for name in ("place", "address", "additional_info", "year_raw"))},
+SELECT first(record_uid {_OLDEST_FIRST}) AS record_uid,
+       first(s.custom_document_type_id {_OLDEST_FIRST}) AS custom_document_type_id,
+       any_value(place {_OLDEST_FIRST}) AS place, any_value(address {_OLDEST_FIRST}) AS address,
+       any_value(additional_info {_OLDEST_FIRST}) AS additional_info, any_value(year_raw {_OLDEST_FIRST}) AS year_raw,
        first(lat {_OLDEST_FIRST}) AS lat, first(lon {_OLDEST_FIRST}) AS lon, count(*) AS members
 FROM ({shrine_records_of("registry_objects", "_createdAt")}) s LEFT JOIN ({DUPLICATE_CLUSTERS}) USING (record_uid)
 GROUP BY coalesce(cluster_uid, record_uid)"""
@@ -159,7 +171,8 @@ SELECT floor(lat * 10)::BIGINT AS cell_lat, floor(lon * 10)::BIGINT AS cell_lon,
        count(*) FILTER (pin_source = 'osm' AND missing_in IS NULL) AS osm_pins,
        count(*) FILTER (pin_source = 'registry' AND missing_in IS NULL) AS registry_pins,
        count(*) FILTER (missing_in = 'registry') AS osm_only, count(*) FILTER (missing_in = 'osm') AS registry_only,
-       1 - osm_only / nullif(osm_pins, 0) AS registry_coverage, 1 - registry_only / nullif(registry_pins, 0) AS osm_coverage
+       1 - osm_only / nullif(osm_pins, 0) AS registry_coverage,
+       1 - registry_only / nullif(registry_pins, 0) AS osm_coverage
 FROM (SELECT * FROM ({COVERAGE_GAPS}) UNION ALL BY NAME SELECT * FROM ({MAP_LAYER}) WHERE {is_valid_point()})
 GROUP BY 1, 2"""
 
@@ -173,7 +186,8 @@ GROUP BY 1, 2, 3"""
 
 NEAREST_OSM_NODE = f"""
 SELECT record_uid, best.osm_id, best.historic_type, best.distance_m
-FROM (SELECT record_uid, min({{'distance_m': round({distance_m("a", "b")}, 2), 'osm_id': osm_id, 'historic_type': historic_type}})
+FROM (SELECT record_uid,
+            min({{'distance_m': round({distance_m("a", "b")}, 2), 'osm_id': osm_id, 'historic_type': historic_type}})
                              FILTER (osm_id IS NOT NULL) AS best
       FROM ({VALID_POINTS}) a LEFT JOIN ({_NODES}) b ON true GROUP BY 1)"""
 
@@ -181,13 +195,16 @@ FROM (SELECT record_uid, min({{'distance_m': round({distance_m("a", "b")}, 2), '
 CONFLATED_SITES = f"""
 WITH RECURSIVE records AS ({VALID_POINTS}), nodes AS ({_NODES}),
 walk(step, record_uid, osm_id, distance_m) AS (
-    SELECT 0, record_uid, osm_id, round({distance_m("a", "b")}, 2) FROM records a JOIN nodes b ON {is_within("a", "b", 50)}
+    SELECT 0, record_uid, osm_id, round({distance_m("a", "b")}, 2) FROM records a
+    JOIN nodes b ON {is_within("a", "b", 50)}
     UNION ALL
     SELECT step + 1, record_uid, osm_id, distance_m FROM walk
     WINDOW turn AS (ORDER BY distance_m, record_uid, osm_id)
     QUALIFY record_uid <> first_value(record_uid) OVER turn AND osm_id <> first_value(osm_id) OVER turn),
-accepted AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY step ORDER BY distance_m, record_uid, osm_id) = 1)
-SELECT record_uid, osm_id, CASE WHEN osm_id IS NULL THEN 'registry' WHEN record_uid IS NULL THEN 'osm' ELSE 'both' END AS known_to,
+accepted AS (SELECT * FROM walk
+    QUALIFY row_number() OVER (PARTITION BY step ORDER BY distance_m, record_uid, osm_id) = 1)
+SELECT record_uid, osm_id, CASE WHEN osm_id IS NULL THEN 'registry' WHEN record_uid IS NULL THEN 'osm'
+       ELSE 'both' END AS known_to,
        coalesce(records.lat, nodes.lat) AS lat, coalesce(records.lon, nodes.lon) AS lon, distance_m
 FROM records LEFT JOIN accepted USING (record_uid) FULL JOIN nodes USING (osm_id)"""
 

@@ -46,9 +46,8 @@ class _NumberedParts:
 
     def parts(self, before: str | None = None) -> list[Part]:
         """The complete writes in order, up to but excluding the first one labelled `before`."""
-        markers = storage.matching(self.spark, f"{self.location}/[0-9]*/_SUCCESS")
-        paths = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        parts = (Part(path, _folder_name(path).partition("_")[2]) for path in sorted(paths, key=_number))
+        paths = storage.complete_writes(self.spark, self.location)
+        parts = (Part(path, path.rpartition("/")[2].partition("_")[2]) for path in paths)
         return list(takewhile(lambda part: not before or part.label != before, parts))
 
     def labels(self) -> set[str]:
@@ -61,7 +60,7 @@ class _NumberedParts:
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         begun = storage.matching(self.spark, f"{self.location}/[0-9]*")
-        number = max(map(_number, begun), default=0) + 1
+        number = max(map(storage.write_number, begun), default=0) + 1
         path = f"{self.location}/{number:06d}" + (f"_{label}" if label else "")
         if self.schema is not None and rows.schema.toNullable() != self.schema:
             rows = rows.selectExpr(*self.schema.names).to(self.schema)
@@ -160,10 +159,13 @@ class PatchedTable(_NumberedParts):
         base = self._read(snapshot) if snapshot else self._initial_rows()
         if not patches:
             return base
-        patched = union_all(self._read(part).withColumn("_layer", F.lit(layer)) for layer, part in enumerate(patches, 1))
+        patched = union_all(
+            self._read(part).withColumn("_layer", F.lit(layer)) for layer, part in enumerate(patches, 1)
+        )
         replacing = patched.selectExpr(f"{self.key} AS _key", "_layer AS _replacing_layer")
         layers = base.withColumn("_layer", F.lit(0)).unionByName(patched)
-        return layers.join(replacing, F.expr(f"{self.key} = _key AND _layer < _replacing_layer"), "left_anti").drop("_layer")
+        is_replaced = F.expr(f"{self.key} = _key AND _layer < _replacing_layer")
+        return layers.join(replacing, is_replaced, "left_anti").drop("_layer")
 
     def patch(self, rows: DataFrame, label: str) -> DataFrame:
         """Apply the rows unless a patch with this label is complete. Returns that patch as read back."""
@@ -193,11 +195,3 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make the rows available to the session's SQL under `name`, and return that view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
-
-
-def _folder_name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
-def _number(path: str) -> int:
-    return int(_folder_name(path).partition("_")[0])

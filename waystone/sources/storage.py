@@ -22,6 +22,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def write_number(path: str) -> int:
+    """The number that the name of a published write starts with, as in `000004_2025-07-03`."""
+    return int(path.rpartition("/")[2].partition("_")[0])
+
+
+def complete_writes(spark: SparkSession, location: str) -> list[str]:
+    """The numbered subfolders of a location that have their `_SUCCESS` marker, oldest first."""
+    markers = matching(spark, f"{location}/[0-9]*/_SUCCESS")
+    return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=write_number)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of the files at or under a path."""
     file_system, hadoop_path = _locate(spark, path)

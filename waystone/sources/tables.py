@@ -18,10 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def existing_table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Like `table_path`, but none if the data folder lacks the table."""
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a table in a data folder, or none if the folder lacks it.
+
+    Failing `table_path`, this is the newest complete write under `<name>/`. So the `raw` folder of a
+    warehouse is a data folder too. (Of its sync log that gives the latest entry, which holds the cursor.)
+    """
     path = table_path(data_dir, name)
-    return path if storage.exists(spark, path) else None
+    if storage.exists(spark, path):
+        return path
+    writes = storage.complete_writes(spark, f"{data_dir}/{name}")
+    return writes[-1] if writes else None
 
 
 def verify_parquet(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -43,7 +50,9 @@ def read_table(
     Jobs that store what they read pass `verify`; see `verify_parquet`. Jobs that do much work per row,
     such as parsing JSON, pass `spread`; see `spread_over_cores`.
     """
-    path, schema = table_path(data_dir, name), schemas.BY_TABLE[name]
+    path, schema = find_table(spark, data_dir, name), schemas.BY_TABLE[name]
+    if path is None:
+        raise FileNotFoundError(table_path(data_dir, name))
     rows = read_verified(spark, path, schema) if verify else spark.read.schema(schema).parquet(path)
     return spread_over_cores(rows, path) if spread else rows
 

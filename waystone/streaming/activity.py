@@ -47,7 +47,11 @@ def keep_hourly_edits(changes: DataFrame, location: str) -> DataFrame:
     hours = (
         edits.unionByName(first_edits, allowMissingColumns=True)
         .groupBy("hour_start")
-        .agg(*expressions(changes="count(is_late)", records="count_if(is_late IS NULL)", late_changes="count_if(is_late)"))
+        .agg(
+            F.count("is_late").alias("changes"),
+            F.count_if(F.isnull("is_late")).alias("records"),
+            F.count_if("is_late").alias("late_changes"),
+        )
     )
     table = VersionedTable(changes.sparkSession, f"{location}/table", hours.schema.toNullable())
     # There is one row per hour, so the whole table is small enough to write after every batch.
@@ -72,7 +76,8 @@ def keep_contributor_sessions(changes: DataFrame, location: str, max_pause_minut
     def apply(batch: DataFrame, label: str) -> None:
         arrived = logged.append(staged(batch), label)
         earliest = arrived.groupBy("create_user_id").agg(F.min(STAMP).alias("earliest"))
-        closed = table.read(before=label).join(earliest, "create_user_id").where(f"session_end + {max_pause} < earliest")
+        touched = table.read(before=label).join(earliest, "create_user_id")
+        closed = touched.where(f"session_end + {max_pause} < earliest")
         closed_until = earliest.unionByName(closed, allowMissingColumns=True).groupBy("create_user_id").agg(
             F.max("session_end").alias("closed_until")
         )

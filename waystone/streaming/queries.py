@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waystone.people.timeline import timeline_ordered
 from waystone.sources.schemas import REGISTRY_OBJECTS
 from waystone.sources.scratch import scratch_path
-from waystone.sources.tables import read_table, table_path
+from waystone.sources.tables import find_table, read_table
 from waystone.streaming import activity, records, sites
 from waystone.streaming.feeds import replay
 
@@ -18,13 +18,13 @@ def _document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_objects_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table after all changes have arrived, late ones included."""
-    location, seed = scratch_path(spark, "objects"), table_path(data_dir, "registry_objects")
+    location, seed = scratch_path(spark, "objects"), find_table(spark, data_dir, "registry_objects")
     return records.keep_records(_document_changes(spark, data_dir), REGISTRY_OBJECTS, location, seed)
 
 
 def stream_death_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The death timeline after all document changes have arrived."""
-    location, seed = scratch_path(spark, "death_timeline"), table_path(data_dir, "registry_objects")
+    location, seed = scratch_path(spark, "death_timeline"), find_table(spark, data_dir, "registry_objects")
     return timeline_ordered(records.keep_death_timeline(_document_changes(spark, data_dir), location, seed))
 
 
@@ -34,15 +34,16 @@ def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         _document_changes(spark, data_dir),
         replay(spark, data_dir, "registry_census_changes"),
         scratch_path(spark, "user_stats"),
-        objects_seed=table_path(data_dir, "registry_objects"),
-        census_seed=table_path(data_dir, "registry_census"),
+        objects_seed=find_table(spark, data_dir, "registry_objects"),
+        census_seed=find_table(spark, data_dir, "registry_census"),
     )
 
 
 def stream_osm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map table after all responses have arrived."""
     responses, boxes = replay(spark, data_dir, "osm_responses"), read_table(spark, data_dir, "region_boxes")
-    return sites.keep_map_table(responses, boxes, scratch_path(spark, "osm_objects"), table_path(data_dir, "osm_objects"))
+    location, seed = scratch_path(spark, "osm_objects"), find_table(spark, data_dir, "osm_objects")
+    return sites.keep_map_table(responses, boxes, location, seed)
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

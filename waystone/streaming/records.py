@@ -39,7 +39,12 @@ class RecordTable:
     """
 
     def __init__(
-        self, spark: SparkSession, schema: StructType, location: str, seed: str | None, columns: Sequence[str] | None = None
+        self,
+        spark: SparkSession,
+        schema: StructType,
+        location: str,
+        seed: str | None,
+        columns: Sequence[str] | None = None,
     ) -> None:
         kept = {KEY, STAMP, *KEPT_ON_UPDATE, *(columns or schema.names)}
         self.schema = StructType([field for field in schema if field.name in kept])

@@ -63,24 +63,29 @@ def _map_patch(current: DataFrame, winners: DataFrame) -> DataFrame:
     return overwriting.drop("held").unionByName(inserted)
 
 
-def alert_on_duplicates(changes: DataFrame, objects: DataFrame, location: str, radius_m: float = SAME_SITE_M) -> DataFrame:
+def alert_on_duplicates(
+    changes: DataFrame, objects: DataFrame, location: str, radius_m: float = SAME_SITE_M
+) -> DataFrame:
     """Append an alert for each arriving shrine record near a stored one of its type, and return all alerts.
 
     Spark's file sink and the remembered `change_id` values make each alert appear exactly once.
     """
     point = ["record_uid", *SAME_TYPE, "lat", "lon"]
     stored = staged(valid_points(shrine_records(objects)).select(*point))
-    arriving = valid_points(shrine_records(changes, "change_id")).select("change_id", *point).dropDuplicates(["change_id"])
+    arriving = valid_points(shrine_records(changes, "change_id")).select("change_id", *point)
+    arriving = arriving.dropDuplicates(["change_id"])
     pairs = join_within(arriving, stored, radius_m, SAME_TYPE).where("record_uid_a != record_uid_b")
     alerts = distance_buckets(pairs).selectExpr(
         *("change_id_a AS change_id", "record_uid_b AS stored_uid", "record_uid_a AS record_uid"),
         *(*SAME_TYPE, "distance_m", "distance_bucket"),
     )
-    catch_up(alerts.writeStream.format("parquet").option("path", f"{location}/table"), location)
+    catch_up(changes.sparkSession, alerts.writeStream.format("parquet").option("path", f"{location}/table"), location)
     return objects.sparkSession.read.schema(alerts.schema).parquet(f"{location}/table")
 
 
-def keep_unregistered_nodes(responses: DataFrame, objects: DataFrame, location: str, radius_m: float = SAME_SITE_M) -> DataFrame:
+def keep_unregistered_nodes(
+    responses: DataFrame, objects: DataFrame, location: str, radius_m: float = SAME_SITE_M
+) -> DataFrame:
     """Keep the list of map nodes whose last sighting has no registry shrine nearby, and return it.
 
     Spark's state holds each node's first and last sighting, and a batch checks only the nodes it touches.
@@ -95,7 +100,8 @@ def keep_unregistered_nodes(responses: DataFrame, objects: DataFrame, location:
                 latest="max(struct(fetched_at, response_id, position, historic_type, lat, lon))",
             )
         )
-        .selectExpr("osm_id", "latest.historic_type", "latest.lat", "latest.lon", "first_seen_at", "latest.fetched_at AS last_seen_at")
+        .selectExpr("osm_id", "first_seen_at", "latest.*")
+        .selectExpr("osm_id", "historic_type", "lat", "lon", "first_seen_at", "fetched_at AS last_seen_at")
     )
     registered = staged(valid_points(shrine_records(objects)).select("lat", "lon"))
     crowded = crowded_cells(registered, radius_m)

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from waystone.contributors.sql import user_stats_of
 from waystone.functions.sql import is_valid_point
-from waystone.imports.sql import CENSUS_LANDING, OBJECTS_LANDING, OSM_RESPONSE_ROWS, OSM_RESPONSE_SYNC, merge_of, winners_of
+from waystone.imports.sql import (
+    CENSUS_LANDING,
+    OBJECTS_LANDING,
+    OSM_RESPONSE_ROWS,
+    OSM_RESPONSE_SYNC,
+    merge_of,
+    winners_of,
+)
 from waystone.people.sql import death_timeline_of
 from waystone.sites.sql import VALID_POINTS, banded_distance, is_within, points_of
 
@@ -22,7 +29,8 @@ STREAMED_USER_STATS = user_stats_of(f"({STREAMED_OBJECTS})", f"({STREAMED_CENSUS
 DUPLICATE_ALERTS = f"""
 SELECT change_id, b.record_uid AS stored_uid, a.record_uid, a.custom_document_type_id, {banded_distance("a", "b")}
 FROM ({points_of(f"({OBJECTS_LANDING})", "change_id")}) a
-JOIN ({VALID_POINTS}) b ON a.object_type = b.object_type AND a.record_uid <> b.record_uid AND {is_within("a", "b", 50)}"""
+JOIN ({VALID_POINTS}) b
+    ON a.object_type = b.object_type AND a.record_uid <> b.record_uid AND {is_within("a", "b", 50)}"""
 
 UNREGISTERED_NODES = f"""
 SELECT * FROM (
@@ -40,8 +48,10 @@ FROM ({OBJECTS_LANDING}) WHERE _updatedAt IS NOT NULL GROUP BY 1"""
 CONTRIBUTOR_SESSIONS = f"""
 WITH paced AS (
     SELECT CreateUserID AS create_user_id, _uid, _updatedAt AS stamp,
-           _updatedAt > lag(_updatedAt) OVER (PARTITION BY CreateUserID ORDER BY _updatedAt) + INTERVAL 30 MINUTE AS after_pause
+           _updatedAt > lag(_updatedAt) OVER (PARTITION BY CreateUserID ORDER BY _updatedAt) + INTERVAL 30 MINUTE
+               AS after_pause
     FROM ({OBJECTS_LANDING}) WHERE _updatedAt IS NOT NULL AND CreateUserID IS NOT NULL)
-SELECT create_user_id, min(stamp) AS session_start, max(stamp) AS session_end, count(*) AS changes, count(DISTINCT _uid) AS records
+SELECT create_user_id, min(stamp) AS session_start, max(stamp) AS session_end, count(*) AS changes,
+       count(DISTINCT _uid) AS records
 FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY create_user_id ORDER BY stamp) AS session FROM paced)
 GROUP BY create_user_id, session"""
