@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import DAMAGED_BODIES
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support.plans import plan_of
 from tests.support.stopping import stopped_at
 from tests.support.tables import declared, frame
 from waystone.imports import osm, osm_responses, queries, sql
 from waystone.imports.osm import MapImport
-from waystone.imports.registry import RegistryImport, normalize_registry
+from waystone.imports.registry import RegistryImport, merge_batch, normalize_registry
 from waystone.sources import schemas
 from waystone.sources.published import AppendLog
 from waystone.sources.tables import read_table, table_path
@@ -47,6 +48,19 @@ def test_first_incremental_and_empty_run(spark, tmp_path):
     assert (job.landing.parts(), job.target.parts()) == written
 
 
+def test_a_large_table_is_merged_without_being_shuffled(strained_spark, awkward_dir, tmp_path):
+    job = document_import(strained_spark, tmp_path / "it's 100% odd", table_path(awkward_dir, "registry_objects"))
+    rows_before = job.run(changes(strained_spark, ("new", "2025-07-01 10:00:00"))).table_rows
+    plan = plan_of(merge_batch(job.target.read(), job.landing.read()))
+    # The two shuffles are those of the batch's keys and of its rows.
+    assert plan.count("Bucketed: true") == plan.count(") Exchange") == 2
+
+    account = job.run(changes(strained_spark, ("new", "2025-07-02 10:00:00"), ("newer", "2025-07-02 10:00:00")))
+    assert (account.inserted, account.updated) == (1, 1)
+    assert strained_spark.read.parquet(job.target.parts()[-1].path).count() == rows_before + 1
+    assert not strained_spark.catalog.listTables(pattern="waystone*")
+
+
 def test_an_old_landing_table_is_never_merged(spark, tmp_path):
     job = document_import(spark, tmp_path)
     with stopped_at("target"):

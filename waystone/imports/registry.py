@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from waystone.functions.parsing import local_time, local_time_literal
 from waystone.operators.columns import expressions
 from waystone.operators.merge import one_row_per_key, upsert_changed
+from waystone.sources.bucketed import BucketedTable
 from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.tables import single_row
 
@@ -131,7 +132,7 @@ class RegistryImport:
     def __init__(self, spark: SparkSession, schema: StructType, landing: str, target: str, seed: str | None = None):
         self.schema = schema
         self.landing = VersionedTable(spark, landing, schema)
-        self.target = VersionedTable(spark, target, schema, seed)
+        self.target = BucketedTable(spark, target, schema, KEY, seed)
 
     def run(self, changes: DataFrame, label: str = "") -> RunAccount:
         """Import the changes stamped after the cursor; without a table, all of them create it.

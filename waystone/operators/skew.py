@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waystone.operators.columns import named
 from waystone.settings import ROWS_PER_KEY, Limit
+from waystone.sources.scratch import staged_with_count
 
 # This bounds what is collected and broadcast. Any further key holds less than one part in 4,096 of
 # the rows, and is simply not split.
@@ -63,6 +64,8 @@ def salted_join(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, without bringing a group into one task as a window would.
 
-    `rows` is read more than once, so it should be cheap or staged. Its keys must not be null.
+    The rows are needed twice and are therefore staged. Their keys must not be null.
     """
-    return salted_join(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)
+    rows, row_count = staged_with_count(rows)
+    hot = hot_keys(rows, keys, row_count=row_count)
+    return salted_join(rows, rows.groupBy(*keys).agg(*named(**totals)), keys, hot=hot)

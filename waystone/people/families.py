@@ -53,7 +53,7 @@ def family_trees(resolved: DataFrame) -> DataFrame:
     claims = union_all(rows.withColumn("evidence", F.lit(rank)) for rank, rows in enumerate(found))
     links = staged(_accepted(claims, persons))
 
-    trees = staged(connected_components(links.select("person_id", "relative_id")))
+    trees = connected_components(links.select("person_id", "relative_id"))
     trees = with_group_totals(trees, ["component"], tree_id=F.min("node")).selectExpr("node AS person_id", "tree_id")
     parents = links.where("relation = 'parent'").select("person_id", "relative_id")
     generations = longest_ancestries(parents).toDF("person_id", "depth")

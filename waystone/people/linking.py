@@ -60,7 +60,7 @@ def family_record_groups(persons: DataFrame) -> DataFrame:
     A document is linked only to the first document of each person it names. That connects the same
     documents as linking all of them would, with one edge per mention however famous the person is.
     """
-    mentions = staged(_identified(persons).select("record_uid", *PERSON_KEY).distinct())
+    mentions = _identified(persons).select("record_uid", *PERSON_KEY).distinct()
     links = staged(
         with_group_totals(mentions, PERSON_KEY, first_uid=F.min("record_uid"))
         .groupBy("record_uid", "first_uid")
@@ -71,7 +71,7 @@ def family_record_groups(persons: DataFrame) -> DataFrame:
     records = links.groupBy("record_uid").agg(*expressions(new_persons="sum(IF(record_uid = first_uid, count, 0))"))
     grouped = records.join(groups.toDF("record_uid", "component"), "record_uid", "left")
     return with_group_totals(
-        staged(grouped.withColumn("component", F.coalesce("component", "record_uid"))),
+        grouped.withColumn("component", F.coalesce("component", "record_uid")),
         ["component"],
         group_uid=F.min("record_uid"),
         group_records=F.count("record_uid"),
@@ -108,8 +108,9 @@ def census_person_links(objects: DataFrame, members: DataFrame, max_birth_gap: i
         "birth_year AS member_birth_year",
         f"explode(sequence(birth_year - {max_birth_gap}, birth_year + {max_birth_gap})) AS birth_year",
     )
-    links = staged(
-        salted_join(mentioned, sought, keys, hot=hot_keys(mentioned, keys, ROWS_PER_BLOCK))
+    # Spark sizes the unnested members by their pages, so without the hint it could broadcast far too much.
+    links = (
+        salted_join(mentioned, sought.hint("merge"), keys, hot=hot_keys(mentioned, keys, ROWS_PER_BLOCK))
         .where("alive_until >= census_year")
         .groupBy("census_uid", "position", "record_uid")
         .agg(*expressions(birth_gap="min(abs(birth_year - member_birth_year))"))

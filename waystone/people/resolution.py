@@ -149,7 +149,7 @@ def _persons(profiles: DataFrame, components: DataFrame) -> DataFrame:
 
     Two wives of one name can be connected through a mention that gives no maiden name. They part again here.
     """
-    connected = staged(profiles.join(components, "profile"))
+    connected = profiles.join(components, "profile")
     parted = with_group_totals(connected, ["component"], usual_maiden=_best_known("maiden_key")).withColumn(
         "other_maiden", F.expr("IF(levenshtein(maiden_key, usual_maiden, 1) < 0, maiden_key, '')")
     )
@@ -159,8 +159,8 @@ def _persons(profiles: DataFrame, components: DataFrame) -> DataFrame:
         "person_birth_year": _best_known("birth_year"),
         "person_death_year": _best_known("death_year"),
     }
-    merged = with_group_totals(staged(parted), ["component", "other_maiden"], **facts).select("profile", *facts)
-    alone = profiles.join(connected, "profile", "left_anti")
+    merged = with_group_totals(parted, ["component", "other_maiden"], **facts).select("profile", *facts)
+    alone = profiles.join(merged, "profile", "left_anti")
     return merged.union(alone.select("profile", "first_id", "uses", "birth_year", "death_year"))
 
 

@@ -31,7 +31,7 @@ def duplicate_clusters(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> Dat
     edges = groups.where("record_uid != least_neighbour").select("record_uid", "least_neighbour")
     clusters = connected_components(edges)
     return with_group_totals(
-        staged(paired.where("partners > 0").join(clusters.toDF("record_uid", "component"), "record_uid")),
+        paired.where("partners > 0").join(clusters.toDF("record_uid", "component"), "record_uid"),
         ["component"],
         cluster_uid=F.min("record_uid"),
         cluster_size=F.count("record_uid"),
@@ -44,13 +44,10 @@ def surviving_uids(shrines: DataFrame, clusters: DataFrame) -> DataFrame:
 
     The shrine records must carry `_createdAt`.
     """
-    members = (
-        shrines.join(clusters.select("record_uid", "cluster_uid"), "record_uid", "left")
-        .selectExpr("record_uid", "_createdAt", "coalesce(cluster_uid, record_uid) AS cluster_uid")
-    )
-    oldest = F.expr(f"min_by(record_uid, {_SENIORITY})")
-    survivors = with_group_totals(staged(members), ["cluster_uid"], surviving_uid=oldest)
-    return survivors.select("record_uid", "surviving_uid")
+    members = shrines.join(clusters, "record_uid").select("record_uid", "_createdAt", "cluster_uid")
+    members = with_group_totals(members, ["cluster_uid"], oldest=F.expr(f"min_by(record_uid, {_SENIORITY})"))
+    records = shrines.select("record_uid").join(members, "record_uid", "left")
+    return records.selectExpr("record_uid", "coalesce(oldest, record_uid) AS surviving_uid")
 
 
 def merged_records(shrines: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -87,7 +84,7 @@ def shrine_ensembles(shrines: DataFrame, radius_m: float = 100, min_neighbours:
     accompanied = counted.where(f"nearby > 1 OR {is_core}")
     near_cores = neighbour_groups(accompanied, counted.where(is_core), radius_m, "record_uid", crowded=crowded)
     near_cores = staged(near_cores.selectExpr("record_uid", "nearby", "least_neighbour AS node"))
-    cores = staged(connected_components(near_cores.where(is_core).select("record_uid", "node")))
+    cores = connected_components(near_cores.where(is_core).select("record_uid", "node"))
     ensembles = (
         near_cores.join(with_group_totals(cores, ["component"], ensemble_uid=F.min("node")), "node")
         .groupBy("record_uid")

@@ -23,6 +23,9 @@ from waystone.sources import storage
 from waystone.sources.scratch import scratch_path
 from waystone.sources.tables import empty_table, spread_over_cores, verify_parquet
 
+# Some clusters turn the marker off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Part(NamedTuple):
     """One complete write."""
@@ -38,7 +41,7 @@ class _NumberedParts:
         self, spark: SparkSession, location: str, schema: StructType | None = None, seed: str | None = None
     ) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = storage.qualified(spark, location)
         self.schema = schema
         self.seed = seed
         self._seed_schema = schema
@@ -64,9 +67,12 @@ class _NumberedParts:
         path = f"{self.location}/{number:06d}" + (f"_{label}" if label else "")
         if self.schema is not None and rows.schema.toNullable() != self.schema:
             rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._save(rows, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**MARK_SUCCESS).parquet(path)
+
     def _write_once(self, rows: DataFrame, label: str) -> DataFrame:
         for part in self.parts():
             if label and part.label == label:

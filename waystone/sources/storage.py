@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same to every part of Spark."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, hadoop_path = _locate(spark, path)
@@ -52,6 +58,12 @@ def has_row_groups(spark: SparkSession, path: str, at_least: int) -> bool:
     return found >= at_least
 
 
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a marker file, unless it is there."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, hadoop_path = _locate(spark, path)
