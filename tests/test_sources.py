@@ -62,8 +62,8 @@ def test_patches_replace_by_key_before_and_after_a_snapshot(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert all(configured in path for path in staged(spark.range(3)).inputFiles())
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(configured.removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles())
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -21,6 +21,15 @@ def test_pairs_equal_brute_force(any_spark):
     assert rows_of(proximity_pairs(frame(any_spark, POINTS, points), "key", 50), "key_a", "key_b") == expected
 
 
+def test_the_pairs_of_a_crowd_are_made_by_many_tasks(spark):
+    size = 3000
+    crowd = spark.range(size, numPartitions=1).selectExpr("id AS key", "50D AS lat", "20D AS lon")
+    by_task = proximity_pairs(crowd, "key", 50).groupBy(F.spark_partition_id()).count()
+    pairs, busiest = by_task.agg(F.sum("count"), F.max("count")).first()
+    assert pairs == size * (size - 1) // 2
+    assert busiest < 0.6 * pairs
+
+
 def test_neighbour_groups_add_up_to_all_neighbours(any_spark):
     points, targets = scattered_points(2, 150), scattered_points(3, 400)
     near = {point[0]: [target[0] for target in targets if metres(point, target) <= 50] for point in points}

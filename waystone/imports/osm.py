@@ -20,7 +20,7 @@ from waystone.operators.columns import expressions, named
 from waystone.operators.merge import upsert_always
 from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.schemas import OSM_OBJECTS, OSM_RESPONSES, OSM_SYNC_LOG, OSM_SYNC_SUMMARY
-from waystone.sources.scratch import staged
+from waystone.sources.scratch import staged, staged_with_count
 from waystone.sources.tables import single_row
 
 log = logging.getLogger(__name__)
@@ -125,8 +125,8 @@ class MapImport:
             raise ValueError("The run time needs a time zone")
         label = run_time.astimezone(UTC).strftime("%Y-%m-%dT%H%M%SZ")
         since = cursor_of(self.sync_log.read()) if self.target.exists() else None
-        batch = osm_elements.snapshot_batch(elements, boxes, run_time, since)
-        if batch.isEmpty():
+        batch, batch_rows = staged_with_count(osm_elements.snapshot_batch(elements, boxes, run_time, since))
+        if not batch_rows:
             log.info("%s: no node was edited after %s", self.target.location, since)
             return
         self._merge(self.landing.replace(batch, label), label)
@@ -138,8 +138,8 @@ class MapImport:
         """Import each run of the saved responses that is not reported yet, in order. Returns all summaries.
 
         `<reports>/quarantine` collects the unreadable responses. `<reports>/summary` gets a folder per
-        run as that run's last step, so a stopped series resumes with the run it was on. For `cautious`
-        see `next_cursor`.
+        run as that run's last step, so a stopped series resumes with the run it was on. A response
+        filed after its run was reported is left to the streaming import. For `cautious` see `next_cursor`.
         """
         summaries = AppendLog(self.spark, f"{reports}/summary", OSM_SYNC_SUMMARY)
         reported = [date.fromisoformat(label) for label in summaries.labels()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from waystone.functions.geo import AXES, EARTH_RADIUS_M, bounding_box, cartesian, distance_m, gap_to_box, reach_of_box
 from waystone.operators.columns import named, suffixed
-from waystone.operators.skew import hot_keys, salted_join
+from waystone.operators.skew import block_join, hot_keys, salted_join
 from waystone.settings import ROWS_PER_BLOCK
 from waystone.sources.scratch import staged
 
@@ -59,10 +59,8 @@ def join_within(
     for axis, cell in zip(AXES, _CELL):
         first, last = (f"floor(({axis} {sign} {reach_m}D) / {side_m}D)" for sign in "-+")
         visitors = visitors.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
-    residents = _in_cubes(right, side_m, _CELL)
-    met = salted_join(
-        suffixed(residents.drop(*AXES), "_b", keys), suffixed(visitors.drop(*AXES), "_a", keys), keys, hot=crowded
-    )
+    residents = _in_cubes(right, side_m, _CELL).drop(*AXES)
+    met = block_join(suffixed(residents, "_b", keys), suffixed(visitors.drop(*AXES), "_a", keys), keys, crowded)
     # The difference in latitude rules out most pairs without any trigonometry.
     return (
         met.where(f"abs(lat_a - lat_b) <= {math.degrees(reach_m / EARTH_RADIUS_M)}D")
@@ -167,7 +165,5 @@ def _groups_by_patch(points: DataFrame, singles: DataFrame, radius_m: float, by:
     )
     cut = met.where("NOT _is_inside").select(*points.columns, *_PATCH)
     members = spots.selectExpr(*patch, "lat AS _spot_lat", "lon AS _spot_lon", "neighbours", "least_neighbour")
-    measured = salted_join(members, cut, patch, hot=hot_keys(members, patch, ROWS_PER_BLOCK)).where(
-        distance_m("lat", "lon", "_spot_lat", "_spot_lon") <= radius_m
-    )
+    measured = block_join(members, cut, patch).where(distance_m("lat", "lon", "_spot_lat", "_spot_lon") <= radius_m)
     return met.where("_is_inside").select(*result).unionByName(measured.select(*result))

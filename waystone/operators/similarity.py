@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystone.operators.columns import suffixed
-from waystone.operators.skew import hot_keys, salted_join
+from waystone.operators.skew import block_join, hot_keys, salted_join
 from waystone.settings import ROWS_PER_BLOCK
 from waystone.sources.scratch import staged, staged_with_count
 
@@ -68,7 +68,7 @@ def similar_set_pairs(memberships: DataFrame, threshold: Fraction, min_size: int
     copies = sets.select("content", "key")
     hot = hot_keys(copies, ["content"], ROWS_PER_BLOCK)
     for side in ("_a", "_b"):
-        pairs = salted_join(suffixed(copies, side), pairs, [f"content{side}"], hot=hot)
+        pairs = block_join(suffixed(copies, side), pairs, [f"content{side}"], hot)
     return pairs.where("content_a != content_b OR key_a < key_b").selectExpr(
         "least(key_a, key_b) AS key_a",
         "greatest(key_a, key_b) AS key_b",
@@ -91,7 +91,7 @@ def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = suffixed(rarest(2 * threshold / (1 + threshold)), "_a", ["member"])
     larger = suffixed(rarest(threshold), "_b", ["member"])
     return (
-        salted_join(larger, smaller, ["member"], hot=hot_keys(larger, ["member"], ROWS_PER_BLOCK))
+        block_join(larger, smaller, ["member"])
         .where("size_a < size_b OR (size_a = size_b AND content_a < content_b)")
         .where(f"least(size_a - rank_a, size_b - rank_b) * {p + q}L >= (size_a + size_b) * {p}L")
         .select("content_a", "content_b")

@@ -50,6 +50,30 @@ def salted_join(
         hot = hot_keys(skewed, keys)
     if not hot:
         return skewed.join(other, list(keys), how)
+    dealt, copied = _salted(skewed, other, keys, hot)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def block_join(
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int] | None = None
+) -> DataFrame:
+    """An inner `salted_join` for keys that may have many rows on both sides.
+
+    A few kilobytes can then be hours of work. So a key counts as hot much sooner, and its parts are pinned
+    to a fixed number of tasks, which neither a broadcast nor adaptive coalescing can fold back into one.
+    """
+    if hot is None:
+        hot = hot_keys(skewed, keys, ROWS_PER_BLOCK)
+    if not hot:
+        return skewed.join(other, list(keys))
+    dealt, copied = _salted(skewed, other, keys, hot)
+    tasks = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, *keys, "_salt").hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
     parts = skewed.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_parts": list(hot.values())}))
 
     def with_parts(rows: DataFrame) -> DataFrame:
@@ -58,7 +82,7 @@ def salted_join(
 
     dealt = with_parts(skewed).withColumn("_salt", F.pmod(F.xxhash64(*skewed.columns), "_parts"))
     copied = with_parts(other).withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
-    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.drop("_parts"), copied.drop("_parts")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

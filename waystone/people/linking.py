@@ -11,9 +11,8 @@ from waystone.functions.text import folded
 from waystone.operators.columns import computed_once, expressions
 from waystone.operators.components import connected_components
 from waystone.operators.similarity import similar_set_pairs
-from waystone.operators.skew import hot_keys, salted_join, with_group_totals
+from waystone.operators.skew import block_join, with_group_totals
 from waystone.people.mentions import persons_table
-from waystone.settings import ROWS_PER_BLOCK
 from waystone.sources.scratch import staged
 
 # What identifies a person in the index.
@@ -110,7 +109,7 @@ def census_person_links(objects: DataFrame, members: DataFrame, max_birth_gap: i
     )
     # Spark sizes the unnested members by their pages, so without the hint it could broadcast far too much.
     links = (
-        salted_join(mentioned, sought.hint("merge"), keys, hot=hot_keys(mentioned, keys, ROWS_PER_BLOCK))
+        block_join(mentioned, sought.hint("merge"), keys)
         .where("alive_until >= census_year")
         .groupBy("census_uid", "position", "record_uid")
         .agg(*expressions(birth_gap="min(abs(birth_year - member_birth_year))"))
