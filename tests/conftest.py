@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.support.awkward import AwkwardTables
+from tests.support.sessions import strained
 from tests.support.tables import write_data_dir
-from waystone import settings
 from waystone.session import build_session
 
 
@@ -28,21 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session in which a handful of rows takes the paths meant for huge ones, under unusual settings."""
-    session = spark.newSession()
-    for key, value in {
-        settings.ROWS_PER_KEY.key: 4,
-        settings.ROWS_PER_BLOCK.key: 4,
-        settings.EDGES_PER_TASK.key: 2,
-        settings.BYTES_PER_BUCKET.key: 5000,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 3,
-        "spark.sql.ansi.enabled": False,
-        "spark.sql.session.timeZone": "Europe/Warsaw",
-    }.items():
-        session.conf.set(key, value)
-    return session
+    return strained(spark)
 
 
 @pytest.fixture(params=["spark", "strained_spark"])

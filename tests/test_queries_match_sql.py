@@ -1,8 +1,11 @@
 """Every query whose result is fixed exactly, against its brute-force SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.comparing import assert_same_table, run_sql
+from tests.support.sessions import strained
 from waystone.contributors import queries as contributors
 from waystone.contributors import sql as contributors_sql
 from waystone.imports import queries as imports
@@ -103,14 +106,27 @@ SQL_BY_QUERY = {
     streaming.stream_contributor_sessions: streaming_sql.CONTRIBUTOR_SESSIONS,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, awkward_dir):
+    return {"sample": sample_dir, "awkward_with_every_key_hot": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The result of each selected case. Small queries mostly wait on planning, so several run at a time."""
+
+    def run(query, tables):
+        session = spark.newSession() if tables == "sample" else strained(spark)
+        return query(session, data_dirs[tables]).toArrow()
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_same_table(query(spark, sample_dir).toArrow(), run_sql(SQL_BY_QUERY[query], sample_dir))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables_with_every_key_hot(strained_spark, awkward_dir, query):
-    assert_same_table(query(strained_spark, awkward_dir).toArrow(), run_sql(SQL_BY_QUERY[query], awkward_dir))
+@pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "awkward_with_every_key_hot"])
+def test_query_matches_its_sql(results, data_dirs, query, tables):
+    assert_same_table(results[query, tables].result(), run_sql(SQL_BY_QUERY[query], data_dirs[tables]))

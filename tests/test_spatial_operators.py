@@ -11,6 +11,7 @@ from tests.support.tables import frame
 from waystone.operators.matching import greedy_matching
 from waystone.operators.nearest import nearest_neighbour
 from waystone.operators.proximity import neighbour_groups, proximity_pairs, with_neighbour_flag
+from waystone.sources.scratch import staged
 
 POINTS = "key long, lat double, lon double"
 
@@ -23,7 +24,8 @@ def test_pairs_equal_brute_force(any_spark):
 
 def test_the_pairs_of_a_crowd_are_made_by_many_tasks(spark):
     size = 3000
-    crowd = spark.range(size, numPartitions=1).selectExpr("id AS key", "50D AS lat", "20D AS lon")
+    # Stored as one small file. Literal coordinates would be folded out of the join keys.
+    crowd = staged(spark.range(size, numPartitions=1).selectExpr("id AS key", "50D AS lat", "20D AS lon"))
     by_task = proximity_pairs(crowd, "key", 50).groupBy(F.spark_partition_id()).count()
     pairs, busiest = by_task.agg(F.sum("count"), F.max("count")).first()
     assert pairs == size * (size - 1) // 2

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waystone.operators.columns import named
-from waystone.settings import ROWS_PER_KEY, Limit
+from waystone.settings import ROWS_PER_BLOCK, ROWS_PER_KEY, Limit
 from waystone.sources.scratch import staged_with_count
 
 # This bounds what is collected and broadcast. Any further key holds less than one part in 4,096 of
