@@ -1,5 +1,6 @@
 """What the imports write, what they leave alone, and how they recover from a stop."""
 
+import itertools
 from datetime import UTC, date, datetime
 
 import pytest
@@ -48,6 +49,15 @@ def test_first_incremental_and_empty_run(spark, tmp_path):
     assert (job.landing.parts(), job.target.parts()) == written
 
 
+def test_runs_with_rising_stamps_add_up_to_one_full_load(spark, tmp_path):
+    days = [[(uid, f"2025-07-0{day} 10:00:00") for uid in uids] for day, uids in enumerate(("abc", "bdd", "ade"), 1)]
+    daily, at_once = document_import(spark, tmp_path / "daily"), document_import(spark, tmp_path / "at_once")
+    for versions in days:
+        daily.run(changes(spark, *versions))
+    at_once.run(changes(spark, *itertools.chain(*days)))
+    assert_same_rows(daily.target.read(), at_once.target.read())
+
+
 def test_a_large_table_is_merged_without_being_shuffled(strained_spark, awkward_dir, tmp_path):
     job = document_import(strained_spark, tmp_path / "it's 100% odd", table_path(awkward_dir, "registry_objects"))
     rows_before = job.run(changes(strained_spark, ("new", "2025-07-01 10:00:00"))).table_rows

@@ -184,7 +184,12 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         subparser.add_argument("--run-date", required=True, type=date.fromisoformat)
 
-    streaming = command(stream, feeds="folder with a subfolder per feed", data=data, location="the job's own folder")
+    streaming = command(
+        stream,
+        feeds="folder with a subfolder of arriving files per feed",
+        data="folder of the tables that the job starts from, which must not change between calls",
+        location="folder for the job's tables and checkpoint",
+    )
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--files-per-batch", type=int, default=1000)
 

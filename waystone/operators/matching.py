@@ -6,6 +6,9 @@ first choice of both its ends is certain to be accepted, so each pass accepts al
 and removes their ends. Choices are made between spots and not between rows, so that many rows with
 the same coordinates are matched off in key order without ever being paired each with each.
 A small rest is walked after all, which spares a long chain of pairs its many passes.
+
+The costly case is a crowd of distinct points on each side, close to each other but not mingled. Their pairs
+have to be listed.
 """
 
 from __future__ import annotations

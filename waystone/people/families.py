@@ -66,9 +66,9 @@ def family_trees(resolved: DataFrame) -> DataFrame:
     from_both_ends = links.selectExpr(
         "stack(2, person_id, relative_id, relation, relative_id, person_id, IF(relation = 'parent', 'child', relation))"
         " AS (person_id, relative_id, relation)",
-        f"array{EVIDENCE}[evidence] AS evidence",
+        "evidence",
         "sightings",
-    )
+    ).withColumn("evidence", F.get(F.lit(list(EVIDENCE)), "evidence"))
     return salted_join(from_both_ends, placed, ["person_id"]).select(
         *("tree_id", "generation", "person_id", "first_name", "last_name", "birth_year"),
         *("relation", "relative_id", "evidence", "sightings"),

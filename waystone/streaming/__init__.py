@@ -4,4 +4,7 @@ Each job takes a stream and a location, works through the files that are there,
 The location holds the job's checkpoint beside its tables, so a later call resumes with the files not yet
 seen. No job has a watermark: a row counts however late it is, and no result depends on how the rows are
 split into files or on the order in which those arrive.
+
+A job that continues a stored table, its seed, keeps reading that table and must be given the same one on
+every call.
 """
