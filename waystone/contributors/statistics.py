@@ -24,32 +24,39 @@ CENSUS_TYPE = "spisy_rewizyjne"
 LISTED_TYPES = (*(f"{TYPE_PREFIX}{type_id}" for type_id in range(1, 10)), UNKNOWN_TYPE)
 
 
-def document_record_type() -> Column:
-    """The record type of a document."""
-    return F.expr(f"ifnull('{TYPE_PREFIX}' || CustomDocumentTypeID, '{UNKNOWN_TYPE}')")
+def _credited(records: DataFrame, record_type: str, carried: Sequence[str]) -> DataFrame:
+    return records.where("CreateUserID IS NOT NULL").selectExpr(
+        "CAST(CreateUserID AS STRING) AS create_user_id", f"{record_type} AS record_type", *carried
+    )
 
 
-def _counts_by_creator(records: DataFrame, record_type: Column) -> DataFrame:
-    return (
-        records.where("CreateUserID IS NOT NULL")
-        .groupBy(F.expr("CAST(CreateUserID AS STRING) AS create_user_id"), record_type.alias("record_type"))
-        .agg(*expressions(records_count="count(*)"))
-    )
+def credited_documents(objects: DataFrame, *carried: str) -> DataFrame:
+    """The contributor and record type that each document with a creator counts towards."""
+    return _credited(objects, f"ifnull('{TYPE_PREFIX}' || CustomDocumentTypeID, '{UNKNOWN_TYPE}')", carried)
+
+
+def credited_pages(census: DataFrame, *carried: str) -> DataFrame:
+    """The same for census pages."""
+    return _credited(census, f"'{CENSUS_TYPE}'", carried)
+
+
+def _counted(credited: DataFrame) -> DataFrame:
+    return credited.groupBy("create_user_id", "record_type").agg(*expressions(records_count="count(*)"))
 
 
 def user_type_counts(objects: DataFrame) -> DataFrame:
     """Documents per creator and type, of every type and status."""
-    return _counts_by_creator(objects, document_record_type())
+    return _counted(credited_documents(objects))
 
 
 def user_census_counts(census: DataFrame) -> DataFrame:
     """Census pages per creator."""
-    return _counts_by_creator(census, F.lit(CENSUS_TYPE))
+    return _counted(credited_pages(census))
 
 
 def user_stats_long(objects: DataFrame, census: DataFrame) -> DataFrame:
     """One row per contributor and record type that occurs."""
-    return user_type_counts(objects).unionByName(user_census_counts(census))
+    return _counted(credited_documents(objects).unionByName(credited_pages(census)))
 
 
 def user_stats_wide(stats: DataFrame, types: Sequence[str] = LISTED_TYPES) -> DataFrame:

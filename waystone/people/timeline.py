@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +33,7 @@ AGE_BANDS = (
     AgeBand(64, "45-64", "Dorośli (45–64 lata)"),
     AgeBand(MAX_AGE, "65_plus", "Seniorzy (65+ lat)"),
 )
+TIMELINE_CELL = ("decade_year", "age_bucket_code", "age_bucket_label", "age_bucket_sort")
 
 
 def is_plausible_year(year: str) -> Column:
@@ -70,33 +72,25 @@ def age_buckets(deaths: DataFrame) -> DataFrame:
     return deaths.where(has_usable_age()).withColumn("age_bucket_sort", F.expr(f"CASE {cases} END"))
 
 
-def timeline_cells(deaths: DataFrame) -> DataFrame:
-    """The decade and age band that each row of `death_periods` counts towards, if any."""
-    return age_buckets(deaths).selectExpr("death_decade_year AS decade_year", "age_bucket_sort")
-
-
 def with_band_names(rows: DataFrame) -> DataFrame:
     """Add the code and the label that belong to `age_bucket_sort`."""
-    index = F.expr("CAST(age_bucket_sort AS INT)")
-    return rows.withColumns(
-        {
-            "age_bucket_code": F.element_at(F.lit([band.code for band in AGE_BANDS]), index),
-            "age_bucket_label": F.element_at(F.lit([band.label for band in AGE_BANDS]), index),
-        }
-    )
 
+    def pick(texts: Iterable[str]) -> str:
+        return f"elt(CAST(age_bucket_sort AS INT), {', '.join(map(repr, texts))})"
 
-def labelled_timeline(counts: DataFrame) -> DataFrame:
-    """The report's columns, from `persons_count` per decade and band number."""
-    return with_band_names(counts).select(
-        "decade_year", "age_bucket_code", "age_bucket_label", "age_bucket_sort", "persons_count"
-    )
+    code, label = pick(band.code for band in AGE_BANDS), pick(band.label for band in AGE_BANDS)
+    return rows.selectExpr("*", f"{code} AS age_bucket_code", f"{label} AS age_bucket_label")
+
+
+def timeline_cells(deaths: DataFrame) -> DataFrame:
+    """The rows of `death_periods` that the timeline counts, with the `TIMELINE_CELL` of each."""
+    return with_band_names(age_buckets(deaths)).withColumnRenamed("death_decade_year", "decade_year")
 
 
 def death_timeline(deaths: DataFrame) -> DataFrame:
     """Count the rows of `death_periods` by decade and age band. These are mentions, not distinct people."""
     counts = timeline_cells(deaths).groupBy("decade_year", "age_bucket_sort").count()
-    return labelled_timeline(counts.withColumnRenamed("count", "persons_count"))
+    return with_band_names(counts).selectExpr(*TIMELINE_CELL, "count AS persons_count")
 
 
 def timeline_ordered(timeline: DataFrame) -> DataFrame:

@@ -8,29 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from waystone.concurrency import side_by_side
-from waystone.contributors.statistics import user_stats_long
+from waystone.contributors.statistics import credited_documents, credited_pages
 from waystone.imports.registry import KEPT_ON_UPDATE, KEY, STAMP, latest_versions, normalize_registry
 from waystone.people import mentions
-from waystone.people.timeline import death_periods, death_timeline
+from waystone.people.timeline import TIMELINE_CELL, death_periods, timeline_cells
 from waystone.sources.published import PatchedTable, VersionedTable
 from waystone.sources.schemas import REGISTRY_CENSUS, REGISTRY_OBJECTS
+from waystone.sources.tables import spread_over_cores
 from waystone.streaming.feeds import for_each_batch
 
 
-class Edits(NamedTuple):
-    """The record versions that a batch put into effect, and those that they replaced."""
-
-    added: DataFrame
-    withdrawn: DataFrame
-
-
 class RecordTable:
     """A registry table that batches of changes are merged into, starting from the Parquet table `seed`.
 
@@ -55,8 +48,11 @@ class RecordTable:
         """The current version of every record."""
         return self.table.read().select(*self.schema.names)
 
-    def merge(self, changes: DataFrame, label: str) -> Edits:
-        """Write the changes that take effect as one patch. Merging a label again changes nothing."""
+    def merge(self, changes: DataFrame, label: str) -> DataFrame:
+        """Write the changes that take effect as one patch. Merging a label again changes nothing.
+
+        Returns the versions that took effect with a `sign` of 1, and those that they replaced with -1.
+        """
         changes = normalize_registry(changes, self.schema)
         current = self.table.read(before=label)
         # Only the batch's keys are looked up, so the table itself is scanned but need not be shuffled.
@@ -73,26 +69,36 @@ class RecordTable:
             .withColumns({name: F.expr(f"IF(is_from_feed, {name}, held.{name})") for name in KEPT_ON_UPDATE})
         )
         added = self.table.patch(patch, label)
-        return Edits(added, current.join(added.select(KEY), KEY, "left_semi"))
+        withdrawn = current.join(added.select(KEY), KEY, "left_semi")
+        return _signed(added, 1).unionByName(_signed(withdrawn, -1))
+
+
+def _signed(records: DataFrame, sign: int) -> DataFrame:
+    return records.selectExpr("*", f"{sign}L AS sign")
 
 
 class RunningCounts:
-    """A written table of counts that each batch moves by what it added and withdrew."""
+    """A written table of counts, kept as the sum of signed rows.
+
+    A row's `sign` says whether it comes or goes, and its other columns say which count it belongs to.
+    """
 
     def __init__(self, location: str, count_column: str, initial: DataFrame) -> None:
         self.count_column = count_column
-        self.table = VersionedTable(initial.sparkSession, location, initial.schema.toNullable())
+        counts = self._summed(initial)
+        self.table = VersionedTable(initial.sparkSession, location, counts.schema.toNullable())
         if not self.table.exists():
-            self.table.create(initial)
+            self.table.create(counts)
+
+    def move(self, signed: DataFrame, label: str) -> None:
+        """Add the rows of a batch, once per label. A count that falls to 0 loses its row."""
+        if label not in self.table.labels():
+            so_far = self.table.read().withColumnRenamed(self.count_column, "sign")
+            self.table.replace(self._summed(so_far.unionByName(signed)), label)
 
-    def move(self, added: DataFrame, withdrawn: DataFrame, label: str) -> None:
-        """Add and subtract two tables of counts, once per label. A count that falls to 0 loses its row."""
-        if label in self.table.labels():
-            return
-        count = self.count_column
-        terms = self.table.read().unionByName(added).unionByName(withdrawn.withColumn(count, F.negative(count)))
-        totals = terms.groupBy(*(name for name in terms.columns if name != count)).agg(F.sum(count).alias(count))
-        self.table.replace(totals.where(f"{count} != 0"), label)
+    def _summed(self, signed: DataFrame) -> DataFrame:
+        keys = [name for name in signed.columns if name != "sign"]
+        return signed.groupBy(*keys).agg(F.sum("sign").alias(self.count_column)).where(f"{self.count_column} != 0")
 
 
 def keep_records(changes: DataFrame, schema: StructType, location: str, seed: str | None = None) -> DataFrame:
@@ -108,15 +114,16 @@ def keep_death_timeline(changes: DataFrame, location: str, seed: str | None = No
     A batch parses only the person lists that it replaces and those that it brings.
     """
 
-    def timeline(documents: DataFrame) -> DataFrame:
-        return death_timeline(death_periods(mentions.persons_table(documents)))
+    def cells(documents: DataFrame) -> DataFrame:
+        deaths = death_periods(mentions.persons_table(documents, sign=F.col("sign")))
+        return timeline_cells(deaths).select(*TIMELINE_CELL, "sign")
 
     records = RecordTable(changes.sparkSession, REGISTRY_OBJECTS, f"{location}/records", seed, mentions.SOURCE_COLUMNS)
-    counts = RunningCounts(f"{location}/table", "persons_count", timeline(records.read()))
+    stored = spread_over_cores(records.read(), seed) if seed else records.read()
+    counts = RunningCounts(f"{location}/table", "persons_count", cells(_signed(stored, 1)))
 
     def apply(batch: DataFrame, label: str) -> None:
-        edits = records.merge(batch, label)
-        counts.move(timeline(edits.added), timeline(edits.withdrawn), label)
+        counts.move(cells(records.merge(batch, label)), label)
 
     for_each_batch(normalize_registry(changes, records.schema), location, apply)
     return counts.table.read()
@@ -134,7 +141,12 @@ def keep_user_stats(
     counted = ("CreateUserID", "CustomDocumentTypeID")
     objects = RecordTable(spark, REGISTRY_OBJECTS, f"{location}/objects", objects_seed, counted)
     census = RecordTable(spark, REGISTRY_CENSUS, f"{location}/census", census_seed, counted)
-    counts = RunningCounts(f"{location}/table", "records_count", user_stats_long(objects.read(), census.read()))
+
+    def credited(documents: DataFrame, pages: DataFrame) -> DataFrame:
+        return credited_documents(documents, "sign").unionByName(credited_pages(pages, "sign"))
+
+    stored = credited(_signed(objects.read(), 1), _signed(census.read(), 1))
+    counts = RunningCounts(f"{location}/table", "records_count", stored)
 
     def apply(batch: DataFrame, label: str) -> None:
         documents, pages = side_by_side(
@@ -142,8 +154,7 @@ def keep_user_stats(
             partial(objects.merge, batch.where("NOT is_census"), label),
             partial(census.merge, batch.where("is_census"), label),
         )
-        added = user_stats_long(documents.added, pages.added)
-        counts.move(added, user_stats_long(documents.withdrawn, pages.withdrawn), label)
+        counts.move(credited(documents, pages), label)
 
     document_feed = normalize_registry(object_changes, objects.schema).withColumn("is_census", F.lit(False))
     census_feed = normalize_registry(census_changes, census.schema).withColumn("is_census", F.lit(True))
