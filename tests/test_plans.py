@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support.comparing import assert_same_table, run_sql
+from tests.support.comparing import assert_same_table, rows_of, run_sql
 from tests.support.stopping import stopped_at
 from waystone import cli
 from waystone.concurrency import pipelined
@@ -12,7 +12,7 @@ from waystone.imports.queries import sync_status
 from waystone.imports.sql import CENSUS_SYNC, OSM_FIRST_LOAD
 from waystone.plans import queries, sql
 from waystone.plans.nightly import run_night
-from waystone.sources.published import VersionedTable
+from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.schemas import SchemaMismatchError
 from waystone.sources.tables import read_table, table_path
 
@@ -84,6 +84,29 @@ def test_importing_from_the_command_line(spark, awkward_dir, tmp_path):
     assert_same_table(VersionedTable(spark, f"{tmp_path}/map").read().toArrow(), run_sql(OSM_FIRST_LOAD, awkward_dir))
 
 
+def test_daily_series_from_the_command_line(spark, awkward_dir, tmp_path):
+    run_command(
+        spark,
+        f"import-feed registry_objects --source {awkward_dir}/registry_object_changes.parquet"
+        f" --landing {tmp_path}/landed --target {tmp_path}/objects --ledger {tmp_path}/ledger",
+    )
+    run_command(
+        spark,
+        f"import-responses --source {awkward_dir}/osm_responses.parquet --boxes {awkward_dir}/region_boxes.parquet"
+        f" --landing {tmp_path}/batch --target {tmp_path}/map --log {tmp_path}/log --reports {tmp_path}",
+    )
+    assert versions(spark, tmp_path / "ledger") == 3
+    modes = AppendLog(spark, f"{tmp_path}/summary").read().select("run_date", "sync_mode").distinct()
+    assert [mode for _, mode in rows_of(modes)] == ["full", "incremental", "incremental"]
+
+
+def test_building_and_reporting_from_the_command_line(spark, empty_dir, tmp_path):
+    run_command(spark, f"build-models --data {empty_dir} --output {tmp_path}")
+    candidates = f"{tmp_path}/marts/duplicate_candidates"
+    run_command(spark, f"report-duplicates --candidates {candidates} --output {tmp_path} --run-date 2025-07-07")
+    assert rows_of(VersionedTable(spark, f"{tmp_path}/header").read()) == [(date(2025, 7, 7), 0)]
+
+
 def test_querying_from_the_command_line(spark, awkward_dir, tmp_path):
     run_command(spark, f"query sync_status --data {awkward_dir} --output {tmp_path}")
     assert VersionedTable(spark, f"{tmp_path}/sync_status").read().count() == 3

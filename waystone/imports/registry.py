@@ -148,7 +148,7 @@ class RegistryImport:
 
         # Merging from the landed copy lets every part of the plan see the same rows of a live source.
         batch = self.landing.replace(latest_versions(pending), label)
-        stored = self.target.read(before=label, spread=True)
+        stored = self.target.read_for_merge(before=label)
         outcome = Observation()
         actions = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated", "unchanged")}
         merged = merge_batch(stored, batch, known_unique=True).observe(

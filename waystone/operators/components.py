@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs, node_count = staged_with_count(_hubs(edges, seed))
         passes.append((hubs, node_count))
         edges, edge_count = staged_with_count(_between_hubs(edges, edge_count, hubs))
-        if edge_count <= EDGES_PER_TASK.of(edges):
+        if edge_count <= EDGES_PER_TASK.of(edges.sparkSession):
             break
 
     components = _finished_in_one_task(edges) if edge_count else passes.pop()[0]

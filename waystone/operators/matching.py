@@ -58,7 +58,7 @@ def greedy_matching(left: DataFrame, right: DataFrame, radius_m: float) -> DataF
             if not totals["pairs"]:
                 break
             linked = {side: _on_spots_of(links, free(side), side) for side in _SIDES}
-            if accepted and totals["pairs"] <= EDGES_PER_TASK.of(links):
+            if accepted and totals["pairs"] <= EDGES_PER_TASK.of(links.sparkSession):
                 accepted.append(staged(_walked_in_one_task(links, linked)))
                 break
             accepted.append(_certain_pairs(links, linked))

@@ -21,6 +21,12 @@ from waystone.sources.scratch import staged_with_count
 # This bounds what is collected and broadcast. Any further key holds less than one part in 4,096 of
 # the rows, and is simply not split.
 MAX_HOT_KEYS = 4096
+# This many parts per task even out the load. More would only mean more copies of the other side.
+PARTS_PER_TASK = 4
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(
@@ -30,11 +36,13 @@ def hot_keys(
 
     A caller that knows an upper bound on the number of rows can pass it to save the count.
     """
-    part_size = limit.of(rows)
+    part_size = limit.of(rows.sparkSession)
     if row_count is not None and row_count <= part_size:
         return {}
     sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {part_size}")
-    return {key: math.ceil(size / part_size) for key, size in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
+    hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    max_parts = PARTS_PER_TASK * _shuffle_tasks(rows)
+    return {key: min(math.ceil(size / part_size), max_parts) for key, size in hottest}
 
 
 def salted_join(
@@ -67,8 +75,8 @@ def block_join(
     if not hot:
         return skewed.join(other, list(keys))
     dealt, copied = _salted(skewed, other, keys, hot)
-    tasks = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *keys, "_salt").hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")
+    pinned = dealt.repartition(_shuffle_tasks(skewed), *keys, "_salt")
+    return pinned.hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")
 
 
 def _salted(

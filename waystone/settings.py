@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
@@ -13,9 +13,9 @@ class Limit(NamedTuple):
     key: str
     default: int
 
-    def of(self, rows: DataFrame) -> int:
-        """The value in force in the session of `rows`."""
-        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, spark: SparkSession) -> int:
+        """The value in force in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # A key with more rows than this is split over several tasks.

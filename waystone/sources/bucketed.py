@@ -33,6 +33,21 @@ class BucketedTable(VersionedTable):
         super().__init__(spark, location, schema, seed)
         self.key = key
 
+    def read_for_merge(self, before: str | None = None) -> DataFrame:
+        """Like `read`, but already divided as the next version will be."""
+        current, upcoming = self._bucket_counts()
+        rows = self.read(before, spread=not upcoming)
+        return rows if upcoming == current else rows.repartition(upcoming, self.key)
+
+    def _bucket_counts(self) -> tuple[int, int]:
+        """The number of buckets now and in the next version; 0 for plain Parquet."""
+        parts = self.parts()
+        path = parts[-1].path if parts else self.seed
+        current = self._buckets_of(path) if parts else 0
+        fitting = storage.total_bytes(self.spark, path) // BYTES_PER_BUCKET.of(self.spark) if path else 0
+        is_outgrown = fitting >= _REBUCKET_GROWTH * max(current, 1)
+        return current, min(fitting, _MAX_BUCKETS) if is_outgrown else current
+
     def _read(self, part: Part) -> DataFrame:
         buckets = self._buckets_of(part.path)
         if not buckets:
@@ -46,13 +61,7 @@ class BucketedTable(VersionedTable):
             return self.spark.table(name)
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        parts = self.parts()
-        previous = parts[-1].path if parts else self.seed
-        fitting = storage.total_bytes(self.spark, previous) // BYTES_PER_BUCKET.of(rows) if previous else 0
-        buckets = self._buckets_of(previous) if parts else 0
-        if fitting >= _REBUCKET_GROWTH * max(buckets, 1) and buckets < _MAX_BUCKETS:
-            buckets = min(fitting, _MAX_BUCKETS)
-            rows = rows.repartition(buckets, self.key)
+        _, buckets = self._bucket_counts()
         if not buckets:
             super()._save(rows, path)
             return
