@@ -92,6 +92,12 @@ def test_a_restart_reads_only_new_files_and_quarantines_once(inbox):
     assert rows_of(AppendLog(inbox.spark, f"{inbox.location}/quarantine").read(), "response_id") == quarantined != []
 
 
+def test_tables_without_their_checkpoint_are_refused(inbox):
+    AppendLog(inbox.spark, f"{inbox.location}/table").append(inbox.spark.range(1), "batch-0")
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        inbox.run("objects")
+
+
 def test_a_late_change_joins_two_sessions_and_leaves_earlier_ones(inbox):
     def deliver(*times):
         stamps = {int(time.replace(":", "")): f"2025-07-01 {time}" for time in times}

@@ -78,8 +78,10 @@ def keep_contributor_sessions(changes: DataFrame, location: str, max_pause_minut
         earliest = arrived.groupBy("create_user_id").agg(F.min(STAMP).alias("earliest"))
         touched = table.read(before=label).join(earliest, "create_user_id")
         closed = touched.where(f"session_end + {max_pause} < earliest")
-        closed_until = earliest.unionByName(closed, allowMissingColumns=True).groupBy("create_user_id").agg(
-            F.max("session_end").alias("closed_until")
+        closed_until = (
+            earliest.unionByName(closed, allowMissingColumns=True)
+            .groupBy("create_user_id")
+            .agg(F.max("session_end").alias("closed_until"))
         )
         reopened = salted_join(logged.read(), closed_until, ["create_user_id"])
         reopened = staged(reopened.where(f"closed_until IS NULL OR {STAMP} > closed_until"))

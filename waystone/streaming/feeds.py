@@ -59,8 +59,12 @@ def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, location: str) -> None:
     """Process every file that the checkpoint under `location` has not seen, then stop."""
+    checkpoint = f"{location}/checkpoint"
+    if not storage.exists(spark, checkpoint) and storage.matching(spark, f"{location}/*/*_batch-*"):
+        # Batches would be numbered from 0 again, and be taken for those that the tables already hold.
+        raise FileNotFoundError(f"{location} has tables but no checkpoint; start over in a new location")
     with _state_partitions_for(spark):
-        query = writer.option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
