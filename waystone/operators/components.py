@@ -3,22 +3,16 @@
 After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 In each pass every node joins the hub of its neighbourhood: the node with the lowest hash among itself
 and its neighbours. Cliques vanish at once and a chain shrinks by half, so the number of passes grows
-with the logarithm of the longest chain. When the contracted rest has been counted and found small,
-one task finishes it.
+with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystone.operators.columns import union_all
 from waystone.operators.skew import hot_keys, salted_join
-from waystone.settings import EDGES_PER_TASK
 from waystone.sources.scratch import staged_with_count
 
 
@@ -29,14 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, edge_count = staged_with_count(edges.toDF("node", "other"))
     passes: list[tuple[DataFrame, int]] = []
-    for seed in count():
-        hubs, node_count = staged_with_count(_hubs(edges, seed))
+    while edge_count:
+        hubs, node_count = staged_with_count(_hubs(edges, seed=len(passes)))
         passes.append((hubs, node_count))
         edges, edge_count = staged_with_count(_between_hubs(edges, edge_count, hubs))
-        if edge_count <= EDGES_PER_TASK.of(edges.sparkSession):
-            break
 
-    components = _finished_in_one_task(edges) if edge_count else passes.pop()[0]
+    components = passes.pop()[0] if passes else edges
     for hubs, node_count in reversed(passes):
         hot = hot_keys(hubs, ["hub"], row_count=node_count)
         followed = salted_join(hubs, components.toDF("hub", "component"), ["hub"], "left", hot)
@@ -81,25 +73,3 @@ def _between_hubs(edges: DataFrame, edge_count: int, hubs: DataFrame) -> DataFra
         .selectExpr("least(node_hub, other_hub) AS node", "greatest(node_hub, other_hub) AS other")
         .distinct()
     )
-
-
-def _finished_in_one_task(edges: DataFrame) -> DataFrame:
-    """Each node of a small graph with the root of its component."""
-
-    # Defined here so that it is sent along with the task; executors need not have this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        graph = pa.Table.from_batches(batches)
-        for node, other in zip(graph["node"].to_pylist(), graph["other"].to_pylist()):
-            low, high = sorted((root(node), root(other)))
-            parents[high] = low
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=graph.schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema)

@@ -25,7 +25,8 @@ MAX_HOT_KEYS = 4096
 PARTS_PER_TASK = 4
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -41,7 +42,7 @@ def hot_keys(
         return {}
     sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {part_size}")
     hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    max_parts = PARTS_PER_TASK * _shuffle_tasks(rows)
+    max_parts = PARTS_PER_TASK * shuffle_tasks(rows)
     return {key: min(math.ceil(size / part_size), max_parts) for key, size in hottest}
 
 
@@ -75,7 +76,7 @@ def block_join(
     if not hot:
         return skewed.join(other, list(keys))
     dealt, copied = _salted(skewed, other, keys, hot)
-    pinned = dealt.repartition(_shuffle_tasks(skewed), *keys, "_salt")
+    pinned = dealt.repartition(shuffle_tasks(skewed), *keys, "_salt")
     return pinned.hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")
 
 
@@ -93,6 +94,17 @@ def _salted(
     return dealt.drop("_parts"), copied.drop("_parts")
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """`rows.join(lookup, keys, how)` for an inner or any left join, with every key's rows dealt out by column `by`.
+
+    Each part that exists fetches its own copy of the key's `lookup` rows, so nothing has to be counted first
+    and a rare key is not copied at all. The keys of `rows` are read twice.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), shuffle_tasks(rows)))
+    copied = dealt.select(*keys, "_part").distinct().join(lookup, list(keys))
+    return dealt.join(copied, [*keys, "_part"], how).drop("_part")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, without bringing a group into one task as a window would.
 
