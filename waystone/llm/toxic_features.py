@@ -13,6 +13,7 @@ from waystone.llm.batches import Words, text_slices
 from waystone.llm.toxic_lexicon import SLICE_BYTES, STEM_LENGTHS, STEM_MARK, Lexicon, plain_spellings
 
 FEATURES = (
+    "lexicon_weight",
     "word_weight",
     "stem_weight",
     "strongest_weight",
@@ -66,6 +67,7 @@ def _features(words: Words, lexicon: Lexicon) -> np.ndarray:
     shouted = pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(pc.utf8_length(spellings), 1))
 
     features = {
+        "lexicon_weight": total(weights),
         "word_weight": total(word_weights),
         "stem_weight": total(stem_weights),
         "strongest_weight": per_text_maximum(weights[words.indices[hits]]),

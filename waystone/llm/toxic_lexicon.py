@@ -17,11 +17,13 @@ Lexicon = dict[str, float]
 
 STEM_MARK = "*"
 STEM_LENGTHS = (4, 5, 6)
-# A term must be in so many toxic texts, and so many times likelier there than in clean ones.
-MIN_TOXIC_TEXTS = 3
+# A term must be so many times likelier in toxic texts than in clean ones.
 MIN_LIFT = 20
-# Each toxic text nominates so many words and so many stems.
+# Its log-likelihood ratio (Dunning, 1993) must reach this, which chance does for one term in some 100,000.
+MIN_EVIDENCE = 10
+# Each toxic text nominates so many words and so many stems, unless they weigh this much less than its strongest.
 NOMINATIONS = 4
+MAX_WEIGHT_GAP = 1.0
 SLICE_BYTES = 4_000_000
 
 # The signs that commonly stand in for letters, and those that are put between letters to fool a filter.
@@ -58,14 +60,20 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
         for name, label in (("in_toxic", F.col("toxic")), ("in_clean", ~F.col("toxic")))
     ]
     toxic_texts, clean_texts = (F.lit(texts)[F.col("left_out")] for texts in examples.agg(*counts).first())
-    lift = F.try_divide(F.col("hits") * clean_texts, F.expr("in_clean[left_out] + 0.5D") * toxic_texts)
+    hits, misses = F.col("hits"), F.expr("in_clean[left_out]")
+    lift = F.try_divide(hits * clean_texts, (misses + 0.5) * toxic_texts)
+    frequency = F.try_divide(hits + misses, toxic_texts + clean_texts)
+    evidence = sum(
+        F.coalesce(seen * F.log(F.try_divide(seen, frequency * texts)), F.lit(0))
+        for seen, texts in ((hits, toxic_texts), (misses, clean_texts))
+    )
 
     terms = examples.select("example", "toxic", "fold", F.explode(_terms(F.col("text"))).alias("term"))
     candidates = (
         terms.groupBy("term")
         .agg(*counts)
         .select("term", "in_clean", F.posexplode("in_toxic").alias("left_out", "hits"))
-        .where((F.col("hits") >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
+        .where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
         .select("term", "left_out", F.log(lift).alias("weight"))
     )
     strongest_first = Window.partitionBy("example", "left_out", F.col("term").endswith(STEM_MARK)).orderBy(
@@ -75,8 +83,8 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
         terms.where("toxic")
         .join(candidates, "term")
         .where("fold != left_out")
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .where(F.col("rank") <= NOMINATIONS)
+        .withColumns({"rank": F.row_number().over(strongest_first), "top": F.max("weight").over(strongest_first)})
+        .where(f"rank <= {NOMINATIONS} AND top - weight <= {MAX_WEIGHT_GAP}")
     )
     lexicons: list[Lexicon] = [{} for _ in range(folds + 1)]
     for left_out, term, weight in nominated.select("left_out", "term", "weight").distinct().collect():
