@@ -40,6 +40,9 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
+    if min_lines == 1:
+        # The same runs count, but only an extension over two lines covers the blank lines between them.
+        min_lines, min_words = 2, 1
     positions = staged(winnow(documents, min_lines, min_words))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     runs = staged(_extended(spread_join(positions, shared, ["fingerprint"], "place"), min_lines, min_words))
