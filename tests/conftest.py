@@ -31,6 +31,16 @@ def strained_spark(spark):
     return strained(spark)
 
 
+@pytest.fixture
+def measured_spark(spark):
+    """A session without broadcasts or merged partitions, in which Hadoop counts all that Parquet reads."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("parquet.hadoop.vectored.io.enabled", False)
+    return session
+
+
 @pytest.fixture(params=["spark", "strained_spark"])
 def any_spark(request):
     """Both sessions in turn."""
@@ -39,7 +49,8 @@ def any_spark(request):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    samples = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables' folder")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,10 @@
-"""Reading physical plans."""
+"""Reading physical plans, and measuring how they run."""
 
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -11,3 +12,15 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def busiest_share(rows: DataFrame) -> tuple[int, float]:
+    """The number of rows, and the share of them that the busiest task makes."""
+    total, busiest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    return total, busiest / total
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read from files so far."""
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(statistics.getBytesRead() for statistics in file_systems)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.support.comparing import rows_of
+from tests.support.plans import bytes_read
 from tests.support.tables import frame
-from waystone.sources import schemas
-from waystone.sources.published import AppendLog, PatchedTable, VersionedTable
+from waystone.sources import schemas, storage
+from waystone.sources.published import AppendLog, PatchedTable, VersionedTable, open_published
 from waystone.sources.scratch import shared_folder, staged
 from waystone.sources.tables import read_table, table_path
 
@@ -18,11 +19,11 @@ def pairs(spark, *rows):
     return frame(spark, "key long, value string", rows)
 
 
-def test_a_missing_or_retyped_column_fails_a_verified_read(spark, awkward_dir, tmp_path):
+def test_a_missing_or_retyped_column_fails_the_read(spark, awkward_dir, tmp_path):
     boxes = read_table(spark, awkward_dir, "region_boxes").drop("west").withColumn("priority", F.lit("high"))
     boxes.write.parquet(table_path(str(tmp_path), "region_boxes"))
     with pytest.raises(schemas.SchemaMismatchError, match="west should be double but is missing; priority .* int"):
-        read_table(spark, str(tmp_path), "region_boxes", verify=True)
+        read_table(spark, str(tmp_path), "region_boxes")
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
@@ -47,6 +48,7 @@ def test_a_log_continues_its_seed_and_takes_each_label_once(spark, tmp_path):
         log.append(pairs(spark, (key, label)), label)
     assert rows_of(log.read()) == [(0, "seed"), (1, "monday"), (2, "tuesday")]
     assert rows_of(log.read(before="tuesday")) == [(0, "seed"), (1, "monday")]
+    assert rows_of(open_published(spark, f"{tmp_path}/log").read()) == rows_of(log.read())
 
 
 def test_patches_replace_by_key_before_and_after_a_snapshot(spark, tmp_path):
@@ -59,6 +61,31 @@ def test_patches_replace_by_key_before_and_after_a_snapshot(spark, tmp_path):
     assert [part.label for part in table.parts()] == ["a", "b", "c", "snapshot", "d"]
     assert rows_of(table.read()) == [(1, "b"), (2, "d"), (3, "c"), (None, "a"), (None, "b")]
     assert rows_of(table.read(before="c")) == [(1, "b"), (2, "a"), (None, "a"), (None, "b")]
+    assert rows_of(open_published(spark, str(tmp_path)).read()) == rows_of(table.read())
+
+
+def test_small_patches_neither_read_nor_rewrite_a_large_table(measured_spark, tmp_path):
+    spark = measured_spark
+    spark.range(400_000).selectExpr("id AS key", "sha2(string(id), 256) AS value").write.parquet(f"{tmp_path}/seed")
+    table = PatchedTable(spark, f"{tmp_path}/table", PAIRS, "key", f"{tmp_path}/seed", max_patches=2)
+    for key, label in ((7, "a"), (8, "b"), (7, "c")):
+        table.patch(pairs(spark, (key, label)), label)
+    assert [part.label for part in table.parts()] == ["snapshot", "a", "b", "fold-2", "c", "fold-2"]
+
+    before = bytes_read(spark)
+    found = dict(table.lookup(pairs(spark, (7, ""), (8, ""))).collect())
+    assert 0 < bytes_read(spark) - before < storage.total_bytes(spark, f"{tmp_path}/seed") / 10
+    assert (found[7], found[8], table.read().count()) == ("c", "b", 400_000)
+
+
+def test_only_own_superseded_versions_expire(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), PAIRS).replace(pairs(spark, (0, "a")), "foreign")
+    table = VersionedTable(spark, str(tmp_path), PAIRS)
+    for label in "abc":
+        table.replace(pairs(spark, (1, label)), label)
+    table.expire(keep=2)
+    table.expire(keep=2)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["000001_foreign", "000003_b", "000004_c"]
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):

@@ -20,6 +20,11 @@ ACCENTED_LETTERS = "ąćęłńóśźż"
 PLAIN_LETTERS = "acelnoszz"
 
 
+def sql_literal(text: str) -> str:
+    """The text as a string constant of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -16,7 +16,7 @@ def source_quality_checks(spark: SparkSession, data_dir: str, quarantine_dir: st
     """Check the columns and the rows of the three stored tables, and set failing rows aside."""
 
     def check(name: str) -> DataFrame:
-        return checks.check_table(name, read_table(spark, data_dir, name, verify=True, spread=True), quarantine_dir)
+        return checks.check_table(name, read_table(spark, data_dir, name, spread=True), quarantine_dir)
 
     return union_all(side_by_side(spark, *(partial(check, name) for name in checks.CHECKS_BY_TABLE)))
 

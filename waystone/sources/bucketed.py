@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waystone.functions.text import sql_literal
 from waystone.settings import BYTES_PER_BUCKET
 from waystone.sources import storage
 from waystone.sources.published import MARK_SUCCESS, Part, VersionedTable
@@ -23,7 +24,7 @@ _MAX_BUCKETS = 100_000
 
 
 class BucketedTable(VersionedTable):
-    """A `VersionedTable` with a unique `key`, whose new versions come from joining the old one on that key.
+    """A `VersionedTable` whose new versions come from joining the old one on `key`.
 
     Spark then shuffles only the other side of the join, and the rows stay in their buckets on the way from
     one version to the next. The files are ordinary Parquet to any other reader.
@@ -33,10 +34,10 @@ class BucketedTable(VersionedTable):
         super().__init__(spark, location, schema, seed)
         self.key = key
 
-    def read_for_merge(self, before: str | None = None) -> DataFrame:
+    def read_for_merge(self) -> DataFrame:
         """Like `read`, but already divided as the next version will be."""
         current, upcoming = self._bucket_counts()
-        rows = self.read(before, spread=not upcoming)
+        rows = self.read(spread=not upcoming)
         return rows if upcoming == current else rows.repartition(upcoming, self.key)
 
     def _bucket_counts(self) -> tuple[int, int]:
@@ -53,10 +54,9 @@ class BucketedTable(VersionedTable):
         if not buckets:
             return super()._read(part)
         with self._catalog_name() as name:
-            path = part.path.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet"
-                f" CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+                f" CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS LOCATION {sql_literal(part.path)}"
             )
             return self.spark.table(name)
 

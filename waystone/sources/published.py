@@ -3,7 +3,7 @@
 Overwriting a Parquet folder deletes the old files before the new ones exist. Here every write goes
 to a new numbered subfolder instead, such as `000004_2025-07-03`, and counts only once Spark has put
 its `_SUCCESS` marker there. Readers therefore see whole writes or nothing, and a job may read the
-table that it is replacing. A table has one writer at a time. Nothing is ever deleted.
+table that it is replacing. A table has one writer at a time. Only `VersionedTable.expire` deletes anything.
 
 A write can carry a label, usually a run date or a batch number. Reading `before` a label gives the
 table as it was when that run first began, so a repeated run starts from the same state.
@@ -11,20 +11,25 @@ table as it was when that run first began, so a repeated run starts from the sam
 
 from __future__ import annotations
 
+import uuid
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from waystone.operators.columns import union_all
 from waystone.sources import storage
+from waystone.sources.parquet import empty_table, spread_over_cores, verify_parquet
 from waystone.sources.scratch import scratch_path
-from waystone.sources.tables import empty_table, spread_over_cores, verify_parquet
+from waystone.sources.slots import SLOT, in_slots_of, sorted_writer, with_slot
 
 # Some clusters turn the marker off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Empty files that tell `open_published` how to read a location. The second is followed by the name of the key.
+_LOG_MARKER = "_LOG"
+_PATCHED_MARKER = "_PATCHED_BY_"
 
 
 class Part(NamedTuple):
@@ -46,6 +51,7 @@ class _NumberedParts:
         self.seed = seed
         self._seed_schema = schema
         self._seed_rows: DataFrame | None = None
+        self._own_writes: list[Part] = []
 
     def parts(self, before: str | None = None) -> list[Part]:
         """The complete writes in order, up to but excluding the first one labelled `before`."""
@@ -68,6 +74,7 @@ class _NumberedParts:
         if self.schema is not None and rows.schema.toNullable() != self.schema:
             rows = rows.selectExpr(*self.schema.names).to(self.schema)
         self._save(rows, path)
+        self._own_writes.append(Part(path, label))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -103,6 +110,13 @@ class VersionedTable(_NumberedParts):
         rows, path = (self._read(parts[-1]), parts[-1].path) if parts else (self._initial_rows(), self.seed)
         return spread_over_cores(rows, path) if spread and path else rows
 
+    def read_version(self, label: str) -> DataFrame:
+        """The newest complete version with this label."""
+        labelled = [part for part in self.parts() if part.label == label]
+        if not labelled:
+            raise FileNotFoundError(f"{self.location} has no version {label}")
+        return self._read(labelled[-1])
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Write a new version and return it as read back."""
         return self._write(rows, label)
@@ -114,13 +128,36 @@ class VersionedTable(_NumberedParts):
         return self._write(rows, label)
 
     def superseded(self) -> list[str]:
-        """The folders of older versions, for a retention job to expire."""
+        """The folders of all older versions."""
         return [part.path for part in self.parts()[:-1]]
 
+    def expirable(self, keep: int) -> list[Part]:
+        """The versions that this very object has written, and that `keep` complete ones have followed since."""
+        if keep < 1:
+            raise ValueError("The current version must be kept")
+        oldest_kept = min((storage.write_number(part.path) for part in self.parts()[-keep:]), default=0)
+        return [part for part in self._own_writes if storage.write_number(part.path) < oldest_kept]
+
+    def expire(self, keep: int) -> None:
+        """Remove the `expirable` versions, unless the current one cannot be read. A stopped expiry can be repeated.
+
+        Whatever else lies at the location stays, and that includes versions written by earlier applications.
+        """
+        for part in self.expirable(keep):
+            self.spark.read.parquet(self.parts()[-1].path).isEmpty()
+            storage.remove_write(self.spark, part.path)
+            self._own_writes.remove(part)
+
 
 class AppendLog(_NumberedParts):
     """A table that every write adds to."""
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        storage.create_empty_file(self.spark, f"{self.location}/{_LOG_MARKER}")
+        if self.seed and not _seed_copy(self.spark, self.location):
+            super()._save(self._initial_rows(), f"{self.location}/seed-{uuid.uuid4().hex}")
+        super()._save(rows, path)
+
     def read(self, before: str | None = None) -> DataFrame:
         """The seed and all complete writes."""
         parts = self.parts(before)
@@ -137,57 +174,110 @@ class AppendLog(_NumberedParts):
 class PatchedTable(_NumberedParts):
     """A table that is edited too often to be rewritten each time, as by the batches of a stream.
 
-    A write is a patch: its rows replace all earlier rows with the same non-null `key`. Once there are
-    `max_patches`, they are folded into a full snapshot, which keeps reading cheap. The seed needs only
-    the columns of `seed_schema`, and is null in the others.
+    A write is a patch: its rows replace all earlier rows with the same non-null `key`, or just add to them if the
+    table has no key. Files are sorted into slots by the integer `slot_by`, by default a hash of the key, so that
+    `lookup` reads little. The seed needs only the columns of `seed_schema`, and is null in the others.
+
+    Once there are `max_patches`, the newest are folded into one. A fold takes in an older layer only if that is no
+    larger than all the newer ones together, so a row is rewritten a logarithmic number of times.
     """
 
     SNAPSHOT = "snapshot"
+    FOLD = "fold-"
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         schema: StructType,
-        key: str,
+        key: str | None,
         seed: str | None = None,
         seed_schema: StructType | None = None,
         max_patches: int = 12,
+        slot_by: Column | None = None,
     ) -> None:
         super().__init__(spark, location, schema, seed)
         self._seed_schema = seed_schema or schema
         self.key = key
         self.max_patches = max_patches
+        self.slot_by = F.xxhash64(key or schema.names[0]) if slot_by is None else slot_by
 
     def read(self, before: str | None = None) -> DataFrame:
         """The last snapshot, or else the seed, with the complete patches after it applied."""
-        snapshot, patches = self._layers(before)
-        base = self._read(snapshot) if snapshot else self._initial_rows()
-        if not patches:
-            return base
-        patched = union_all(
-            self._read(part).withColumn("_layer", F.lit(layer)) for layer, part in enumerate(patches, 1)
-        )
-        replacing = patched.selectExpr(f"{self.key} AS _key", "_layer AS _replacing_layer")
-        layers = base.withColumn("_layer", F.lit(0)).unionByName(patched)
-        is_replaced = F.expr(f"{self.key} = _key AND _layer < _replacing_layer")
-        return layers.join(replacing, is_replaced, "left_anti").drop("_layer")
+        return self._applied(self._layers(before), F.lit(True))
+
+    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """What `read` has in the slots of the `wanted` rows: all rows with their keys, and a few others."""
+        self._adopt_seed()
+        layers = self._layers(before)
+        return self._applied(layers, in_slots_of(with_slot(wanted, self.slot_by)) if layers else F.lit(True))
 
     def patch(self, rows: DataFrame, label: str) -> DataFrame:
         """Apply the rows unless a patch with this label is complete. Returns that patch as read back."""
+        self._adopt_seed()
         written = self._write_once(rows, label)
-        if len(self._layers()[1]) >= self.max_patches:
-            self._write(self.read(), self.SNAPSHOT)
+        layers = self._layers()
+        if sum(layer.label != self.SNAPSHOT for layer in layers) >= self.max_patches:
+            self._fold(layers)
         return written
 
-    def _layers(self, before: str | None = None) -> tuple[Part | None, list[Part]]:
-        snapshot, patches = None, []
+    def _adopt_seed(self) -> None:
+        """Sort the seed into slots, once. From then on the location holds the whole table."""
+        if self.seed and not self.parts():
+            self._write(self._initial_rows(), self.SNAPSHOT)
+
+    def _fold(self, layers: list[Part]) -> None:
+        sizes = [storage.total_bytes(self.spark, layer.path) for layer in layers]
+        count = 2
+        while count < len(layers) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        label = self.SNAPSHOT if count >= len(layers) else f"{self.FOLD}{count}"
+        self._write(self._applied(layers[-count:], F.lit(True)), label)
+
+    def _layers(self, before: str | None = None) -> list[Part]:
+        """The writes that no snapshot or fold stands in for, oldest first."""
+        layers: list[Part] = []
         for part in self.parts(before):
             if part.label == self.SNAPSHOT:
-                snapshot, patches = part, []
-            else:
-                patches.append(part)
-        return snapshot, patches
+                layers.clear()
+            elif part.label.startswith(self.FOLD):
+                del layers[-int(part.label.removeprefix(self.FOLD)) :]
+            layers.append(part)
+        return layers
+
+    def _applied(self, layers: list[Part], slots: Column) -> DataFrame:
+        if not layers:
+            return self._initial_rows()
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(SLOT, IntegerType()))
+        numbered = [reader.parquet(part.path).withColumn("_layer", F.lit(layer)) for layer, part in enumerate(layers)]
+        rows = union_all(numbered).where(slots)
+        if self.key and len(layers) > 1:
+            replacing = union_all(numbered[1:]).where(slots).selectExpr(f"{self.key} AS _key", "_layer AS _later")
+            rows = rows.join(replacing, F.expr(f"{self.key} = _key AND _layer < _later"), "left_anti")
+        return rows.drop("_layer", SLOT)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        storage.create_empty_file(self.spark, f"{self.location}/{_PATCHED_MARKER}{self.key or ''}")
+        sorted_writer(with_slot(rows, self.slot_by)).options(**MARK_SUCCESS).parquet(path)
+
+
+def open_published(spark: SparkSession, location: str) -> VersionedTable | AppendLog | PatchedTable:
+    """The table at a location, of whichever kind it is, for reading it whole."""
+    if storage.exists(spark, f"{location}/{_LOG_MARKER}"):
+        log = AppendLog(spark, location)
+        return AppendLog(spark, location, log.read().schema, _seed_copy(spark, location)) if log.exists() else log
+    table = VersionedTable(spark, location)
+    markers = storage.matching(spark, f"{location}/{_PATCHED_MARKER}*")
+    if markers and table.exists():
+        key = markers[0].rpartition(_PATCHED_MARKER)[2] or None
+        return PatchedTable(spark, location, table.read().drop(SLOT).schema, key)
+    return table
+
+
+def _seed_copy(spark: SparkSession, location: str) -> str | None:
+    """The copy of its seed that a log keeps, so that it can be read whole from its location alone."""
+    markers = storage.matching(spark, f"{location}/seed-*/_SUCCESS")
+    return markers[0].removesuffix("/_SUCCESS") if markers else None
 
 
 def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:

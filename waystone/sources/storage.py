@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import accumulate
+
 from pyspark.sql import SparkSession
 
 
@@ -45,17 +49,28 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def has_row_groups(spark: SparkSession, path: str, at_least: int) -> bool:
-    """Whether the Parquet files at or under a path have that many row groups. Reads no more footers than it must."""
+def _footers(spark: SparkSession, path: str) -> Iterator:
+    """The footers of the Parquet files at or under a path, each read only when it is asked for."""
     file_system, hadoop_path = _locate(spark, path)
     files = file_system.listFiles(hadoop_path, True)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    found = 0
-    while found < at_least and files.hasNext():
+    while files.hasNext():
         file = files.next().getPath()
         if not file.getName().startswith(("_", ".")):
-            found += reader.readFooter(file_system.getConf(), file).getBlocks().size()
-    return found >= at_least
+            yield reader.readFooter(file_system.getConf(), file)
+
+
+def has_row_groups(spark: SparkSession, path: str, at_least: int) -> bool:
+    """Whether the Parquet files at or under a path have that many row groups."""
+    counts = (footer.getBlocks().size() for footer in _footers(spark, path))
+    return any(found >= at_least for found in accumulate(counts, initial=0))
+
+
+def column_names(spark: SparkSession, path: str) -> set[str]:
+    """The top-level columns of the first Parquet file at or under a path. Unlike a schema, they cost no job."""
+    footer = next(_footers(spark, path), None)
+    columns = footer.getFileMetaData().getSchema().getColumns().toString() if footer else ""
+    return set(re.findall(r"\[(\w+)[,\]]", columns))
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
@@ -71,3 +86,10 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+
+
+def remove_write(spark: SparkSession, path: str) -> None:
+    """Remove a write that the caller has made. Its marker goes first, so no reader takes a remnant for a table."""
+    for doomed in (f"{path}/_SUCCESS", path):
+        file_system, hadoop_path = _locate(spark, doomed)
+        file_system.delete(hadoop_path, True)

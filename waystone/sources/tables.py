@@ -1,80 +1,49 @@
-"""Reading Parquet tables with their declared schemas."""
+"""Reading the tables of a data folder with their declared schemas.
+
+A table is a Parquet file or folder called `<name>.parquet`, or else a published table in `<name>/`. So the `raw`
+folder of a warehouse is a data folder too.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from waystone.sources import schemas, storage
-
-# A small table is spread over at most this many tasks, each with at least this much of it.
-MAX_SPREAD_TASKS = 32
-MIN_TASK_BYTES = 128 * 1024
+from waystone.sources.parquet import read_verified, spread_over_cores
+from waystone.sources.published import VersionedTable, open_published
+from waystone.sources.scratch import scratch_path
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: a file or folder called `<name>.parquet`."""
+    """Where a data folder keeps a plain Parquet table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The path of a table in a data folder, or none if the folder lacks it.
+    """A path that holds the whole table as plain Parquet, or none if the data folder lacks the table.
 
-    Failing `table_path`, this is the newest complete write under `<name>/`. So the `raw` folder of a
-    warehouse is a data folder too. (Of its sync log that gives the latest entry, which holds the cursor.)
+    A log or a patched table has no such path of its own, and is put together in scratch space.
     """
     path = table_path(data_dir, name)
     if storage.exists(spark, path):
         return path
-    writes = storage.complete_writes(spark, f"{data_dir}/{name}")
-    return writes[-1] if writes else None
-
-
-def verify_parquet(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Look at a file footer and fail on a missing or retyped column, which a plain read fills with nulls."""
-    schemas.require_schema(spark.read.parquet(path).schema, schema, path)
+    table = open_published(spark, f"{data_dir}/{name}")
+    if not table.exists():
+        return None
+    if isinstance(table, VersionedTable):
+        return table.parts()[-1].path
+    path = scratch_path(spark, name)
+    table.read().write.parquet(path)
+    return path
 
 
-def read_verified(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet files with a declared schema, after `verify_parquet`."""
-    verify_parquet(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read one of the declared tables whole. A missing table or column is an error.
 
-
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, verify: bool = False, spread: bool = False
-) -> DataFrame:
-    """Read one of the declared tables from a data folder.
-
-    Jobs that store what they read pass `verify`; see `verify_parquet`. Jobs that do much work per row,
-    such as parsing JSON, pass `spread`; see `spread_over_cores`.
+    Jobs that do much work per row, such as parsing JSON, pass `spread`; see `spread_over_cores`.
     """
-    path, schema = find_table(spark, data_dir, name), schemas.BY_TABLE[name]
+    path = find_table(spark, data_dir, name)
     if path is None:
         raise FileNotFoundError(table_path(data_dir, name))
-    rows = read_verified(spark, path, schema) if verify else spark.read.schema(schema).parquet(path)
+    rows = read_verified(spark, path, schemas.BY_TABLE[name])
     return spread_over_cores(rows, path) if spread else rows
-
-
-def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the table read from `path` out by its first column, if reading it would leave most cores idle.
-
-    A Parquet row group is always read by one task. A large table has plenty of them and is not shuffled.
-    """
-    spark = rows.sparkSession
-    tasks = min(spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
-    if storage.has_row_groups(spark, path, tasks // 2):
-        return rows
-    tasks = min(tasks, storage.total_bytes(spark, path) // MIN_TASK_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from any plan that reads it."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def single_row(spark: SparkSession, **values: Column) -> DataFrame:
-    """One row of literals, such as an entry for a log."""
-    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
