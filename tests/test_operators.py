@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.plans import busiest_share
 from tests.support.tables import frame
 from waystone.operators.components import connected_components, longest_ancestries
 from waystone.operators.merge import RepeatedKeyError, one_row_per_key, upsert_always, upsert_changed
 from waystone.operators.ordering import in_sequence, with_row_numbers
 from waystone.operators.similarity import one_edit_pairs, similar_set_pairs
-from waystone.operators.skew import salted_join
+from waystone.operators.skew import block_join, hot_keys, salted_join, spread_join
+from waystone.sources.scratch import staged
 
 VERSIONED = "key string, version int, created string, payload string"
 
@@ -64,6 +66,7 @@ def test_salting_does_not_change_a_join(strained_spark, how):
     skewed = frame(strained_spark, "key int, value int", rows)
     other = frame(strained_spark, "key int, label string", [(1, "a"), (1, "b"), (5, "c"), (None, "d")])
     assert_same_rows(salted_join(skewed, other, ["key"], how), skewed.join(other, "key", how))
+    assert_same_rows(spread_join(skewed, other, ["key"], "value", how), skewed.join(other, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_all_tasks(strained_spark):
@@ -72,6 +75,23 @@ def test_salting_spreads_a_hot_key_over_all_tasks(strained_spark):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
+def test_exact_repeats_are_spread_too(measured_spark):
+    repeats = staged(measured_spark.range(2_000_000, numPartitions=1).selectExpr("1 AS key", "'same' AS value"))
+    rows, share = busiest_share(salted_join(repeats, frame(measured_spark, "key int", [(1,)]), ["key"]))
+    assert rows == 2_000_000 and share < 0.5
+
+
+@pytest.mark.parametrize("sizes", [(20_000, 100), (100, 20_000), (2000, 2000)])
+def test_a_block_is_split_whichever_side_crowds_it(measured_spark, sizes):
+    left, right = (staged(measured_spark.range(n).selectExpr("1 AS key", f"id AS id{i}")) for i, n in enumerate(sizes))
+    rows, share = busiest_share(block_join(left, right, ["key"]))
+    assert rows == sizes[0] * sizes[1] and share < 0.5
+
+
+def test_every_hot_key_is_found_however_many_there_are(strained_spark):
+    assert hot_keys(strained_spark.range(25_001).selectExpr("id DIV 5 AS key"), ["key"]).count == 5000
+
+
 def test_row_numbers_run_on_across_tasks(strained_spark):
     values = random.Random(1).sample(range(1000), 200)
     numbered, total = with_row_numbers(frame(strained_spark, "value int", zip(values)), ["value"], "number")

@@ -39,19 +39,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def longest_ancestries(parents: DataFrame) -> DataFrame:
     """`node` and the `depth` of its longest line of ancestors, given nodes and their parents as two columns.
 
-    Each pass keeps the nodes with a parent among those that the pass before it kept, so the work shrinks
-    and there is one pass per generation. Nodes without a parent are not listed.
+    Each pass keeps the links whose parent still has a link of their own, so the work shrinks and there is one
+    pass per generation. Nodes without a parent are not listed.
     """
-    parents = parents.toDF("node", "parent")
-    level, size = staged_with_count(parents.select("node").distinct())
-    levels = [level]
+    links, size = staged_with_count(parents.toDF("node", "parent"))
+    levels = [links.select("node").distinct()]
     while size:
-        previous_size = size
-        children = parents.join(levels[-1].toDF("parent"), "parent", "left_semi")
-        level, size = staged_with_count(children.select("node").distinct())
+        previous_size, hot = size, hot_keys(links, ["parent"], row_count=size)
+        links, size = staged_with_count(salted_join(links, levels[-1].toDF("parent"), ["parent"], "left_semi", hot))
         if size == previous_size:
             raise ValueError("The parent links form a cycle")
-        levels.append(level)
+        levels.append(links.select("node").distinct())
     return union_all(levels).groupBy("node").count().toDF("node", "depth")
 
 

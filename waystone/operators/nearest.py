@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from waystone.functions.geo import AXES, bounding_box, cartesian, chord_to, distance_m, gap_to_box
 from waystone.operators.ordering import with_row_numbers
-from waystone.sources.scratch import staged
+from waystone.operators.skew import hot_keys, salted_join
+from waystone.sources.scratch import staged, staged_with_count
 
 # Each box holds 2 ** FANOUT_BITS boxes of the level below.
 FANOUT_BITS = 4
@@ -43,7 +44,7 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     searching = searching.withColumn("_widest", widest.scalar()).selectExpr("*", "inline(_widest)")
     searching = _promising(searching, point_key)
     for level in range(top_level - 2, 0, -1):
-        searching = _promising(searching.join(boxes.where(f"_level = {level}"), "_parent"), point_key)
+        searching = _promising(_opened(searching, boxes.where(f"_level = {level}")), point_key)
 
     leaves = spots.withColumns(cartesian()).selectExpr(
         f"shiftright(_rank - 1, {FANOUT_BITS}) AS _parent",
@@ -54,7 +55,7 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     )
     distance = F.round(distance_m("lat", "lon", "_target_lat", "_target_lon"), 2).alias("distance_m")
     return (
-        _within_bound(searching.join(leaves, "_parent").withColumn("_gap", chord_to("_witness")), point_key)
+        _within_bound(_opened(searching, leaves).withColumn("_gap", chord_to("_witness")), point_key)
         .groupBy(point_key)
         .agg(F.min(F.struct(distance, "_target")).alias("_best"))
         .select(point_key, "_best._target.*", "_best.distance_m")
@@ -83,6 +84,12 @@ def _nested_boxes(spots: DataFrame, top_level: int) -> DataFrame:
     )
 
 
+def _opened(searching: DataFrame, children: DataFrame) -> DataFrame:
+    """Each point with the contents of the boxes that it opens. A box that many points open is split."""
+    searching, row_count = staged_with_count(searching)
+    return salted_join(searching, children, ["_parent"], hot=hot_keys(searching, ["_parent"], row_count=row_count))
+
+
 def _promising(visited: DataFrame, point_key: str) -> DataFrame:
     """The visited boxes that are worth opening, as the parents of the next level."""
     kept = _within_bound(visited.withColumn("_gap", gap_to_box("_box")), point_key)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waystone.operators.skew import hot_keys
+from waystone.operators.skew import HotKeys, hot_keys, salted_join
 from waystone.sources.scratch import staged
 
 
@@ -37,7 +37,7 @@ def in_sequence(
     keys: Sequence[str],
     order: Sequence[str],
     look_ahead: Sequence[str] = (),
-    hot: dict[int, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Put the rows of each non-null key in ascending `order`.
 
@@ -49,9 +49,9 @@ def in_sequence(
         hot = hot_keys(rows, keys)
     if not hot:
         return _sequence_in_window(rows, keys, order, look_ahead)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    ordinary = _sequence_in_window(rows.where(~is_hot), keys, order, look_ahead)
-    return ordinary.unionByName(_sequence_across_tasks(rows.where(is_hot), keys, order, look_ahead))
+    ordinary, crowded = hot.divide(rows, keys)
+    in_windows = _sequence_in_window(ordinary, keys, order, look_ahead)
+    return in_windows.unionByName(_sequence_across_tasks(crowded, keys, order, look_ahead, hot))
 
 
 def _sequence_in_window(
@@ -69,12 +69,11 @@ def _sequence_in_window(
 
 
 def _sequence_across_tasks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], look_ahead: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], look_ahead: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     numbered, _ = with_row_numbers(rows, [*keys, *order], "_row")
-    # One row per hot key, and there are at most MAX_HOT_KEYS of those.
     spans = numbered.groupBy(*keys).agg(F.min("_row").alias("_first_row"), F.count("_row").alias("sequence_length"))
-    sequenced = numbered.join(F.broadcast(spans), list(keys)).withColumn("sequence_no", F.expr("_row - _first_row + 1"))
+    sequenced = salted_join(numbered, spans, keys, hot=hot).withColumn("sequence_no", F.expr("_row - _first_row + 1"))
     if look_ahead:
         following = numbered.selectExpr(*keys, "_row - 1 AS _row", *(f"{name} AS next_{name}" for name in look_ahead))
         sequenced = sequenced.join(following, [*keys, "_row"], "left")

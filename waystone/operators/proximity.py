@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from waystone.functions.geo import AXES, EARTH_RADIUS_M, bounding_box, cartesian, distance_m, gap_to_box, reach_of_box
 from waystone.operators.columns import named, suffixed
-from waystone.operators.skew import block_join, hot_keys, salted_join
+from waystone.operators.skew import HotKeys, block_join, hot_keys, salted_join
 from waystone.settings import ROWS_PER_BLOCK
-from waystone.sources.scratch import staged
+from waystone.sources.scratch import scratch_path, staged
+from waystone.sources.slots import SLOT, in_slots_of, sorted_writer, with_slot
 
 # Wider cubes mean fewer copies of each point, about 2.4 here, but more distances to measure.
 CELL_RADII = 6
@@ -33,34 +34,20 @@ _CELL = [f"_cell{axis}" for axis in AXES]
 _PATCH = [f"_patch{axis}" for axis in AXES]
 
 
-def crowded_cells(points: DataFrame, radius_m: float, by: Sequence[str] = ()) -> dict[int, int]:
-    """The cubes with too many points for one task to compare, in the form that `hot_keys` gives."""
+def crowded_cells(points: DataFrame, radius_m: float, by: Sequence[str] = ()) -> HotKeys:
+    """The cubes with too many points for one task to compare."""
     return hot_keys(_in_cubes(points, CELL_RADII * radius_m, _CELL), [*by, *_CELL], ROWS_PER_BLOCK)
 
 
-def join_within(
-    left: DataFrame,
-    right: DataFrame,
-    radius_m: float,
-    by: Sequence[str] = (),
-    crowded: dict[int, int] | None = None,
-) -> DataFrame:
+def join_within(left: DataFrame, right: DataFrame, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
     """The pairs of a left and a right row that agree on `by` and lie at most `radius_m` apart.
 
     The other columns end in `_a` for the left row and `_b` for the right one, and `distance_m` is the
-    unrounded distance. `left` may be a stream. The work in a crowded cube is split over many tasks;
-    `crowded` is `crowded_cells` of `right`, if the caller has it already.
+    unrounded distance. The work in a cube that either side crowds is split over many tasks.
     """
-    if crowded is None:
-        crowded = crowded_cells(right, radius_m, by)
-    keys = [*by, *_CELL]
-    side_m, reach_m = CELL_RADII * radius_m, radius_m + MARGIN_M
-    visitors = left.withColumns(cartesian())
-    for axis, cell in zip(AXES, _CELL):
-        first, last = (f"floor(({axis} {sign} {reach_m}D) / {side_m}D)" for sign in "-+")
-        visitors = visitors.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
-    residents = _in_cubes(right, side_m, _CELL).drop(*AXES)
-    met = block_join(suffixed(residents, "_b", keys), suffixed(visitors.drop(*AXES), "_a", keys), keys, crowded)
+    keys, reach_m = [*by, *_CELL], radius_m + MARGIN_M
+    residents = _in_cubes(right, CELL_RADII * radius_m, _CELL).drop(*AXES)
+    met = block_join(suffixed(residents, "_b", keys), suffixed(_visitors(left, radius_m), "_a", keys), keys)
     # The difference in latitude rules out most pairs without any trigonometry.
     return (
         met.where(f"abs(lat_a - lat_b) <= {math.degrees(reach_m / EARTH_RADIUS_M)}D")
@@ -81,7 +68,7 @@ def neighbour_groups(
     radius_m: float,
     least: str,
     by: Sequence[str] = (),
-    crowded: dict[int, int] | None = None,
+    crowded: HotKeys | None = None,
 ) -> DataFrame:
     """For each point, the targets within `radius_m` that agree with it on `by`, in groups.
 
@@ -94,38 +81,31 @@ def neighbour_groups(
     if crowded is None:
         crowded = crowded_cells(targets, radius_m, by)
     singles = targets.selectExpr(*by, "lat", "lon", "1L AS neighbours", f"{least} AS least_neighbour")
-    if crowded:
-        return _groups_by_patch(points, singles, radius_m, by)
-    return join_within(points, singles, radius_m, by, crowded).selectExpr(
-        *(name if name in by else f"{name}_a AS {name}" for name in points.columns),
-        "neighbours_b AS neighbours",
-        "least_neighbour_b AS least_neighbour",
-    )
+    if not crowded:
+        return _groups_of_one(points, singles, radius_m, by)
+    scattered, thronged = _by_crowding(singles, crowded, radius_m, by)
+    return _groups_of_one(points, scattered, radius_m, by).unionByName(_groups_by_patch(points, thronged, radius_m, by))
 
 
 def with_neighbour_flag(
-    points: DataFrame,
-    targets: DataFrame,
-    radius_m: float,
-    name: str,
-    by: Sequence[str] = (),
-    crowded: dict[int, int] | None = None,
+    points: DataFrame, targets: DataFrame, radius_m: float, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the column `name`: whether a target that agrees on `by` lies within `radius_m` of the point."""
-    if crowded is None:
-        crowded = crowded_cells(targets, radius_m, by)
+    crowded = crowded_cells(targets, radius_m, by)
     spot = [*by, "lat", "lon"]
 
     def near_a_target(spots: DataFrame) -> DataFrame:
         return neighbour_groups(spots, targets, radius_m, "lat", by, crowded).select(*spot)
 
     if crowded:
-        # Sharing a patch with a target settles most of a crowd without measuring anything.
+        # In a crowded cube, sharing a patch with a target settles most points without measuring anything.
         patch = [*by, *_PATCH]
-        spots = _in_cubes(points.select(*spot).distinct(), PATCH_RADII * radius_m, _PATCH).drop(*AXES)
-        occupied = _in_cubes(targets, PATCH_RADII * radius_m, _PATCH).selectExpr(*patch, "true AS _shared").distinct()
+        elsewhere, inside = _by_crowding(points.select(*spot), crowded, radius_m, by)
+        spots = _in_cubes(inside.distinct(), PATCH_RADII * radius_m, _PATCH).drop(*AXES)
+        _, thronged = _by_crowding(targets, crowded, radius_m, by)
+        occupied = _in_cubes(thronged, PATCH_RADII * radius_m, _PATCH).selectExpr(*patch, "true AS _shared").distinct()
         marked = staged(salted_join(staged(spots), occupied, patch, "left").select(*spot, "_shared"))
-        unsettled = marked.where("_shared IS NULL").select(*spot)
+        unsettled = marked.where("_shared IS NULL").select(*spot).unionByName(elsewhere)
         near = marked.where("_shared").select(*spot).unionByName(near_a_target(unsettled))
     else:
         near = near_a_target(points.select(*spot))
@@ -133,6 +113,51 @@ def with_neighbour_flag(
     return salted_join(points, flags, spot, "left").selectExpr(*points.columns, f"{name} IS NOT NULL AS {name}")
 
 
+def with_patch(points: DataFrame, side_m: float, name: str) -> DataFrame:
+    """Add the column `name`: a hash of the cube of that size which holds the point."""
+    return _in_cubes(points, side_m, _PATCH).select(*points.columns, F.xxhash64(*_PATCH).alias(name))
+
+
+class StoredPoints:
+    """Points that are staged once by cube, so that each of many small searches reads only its surroundings."""
+
+    def __init__(self, points: DataFrame, radius_m: float) -> None:
+        spark, self.radius_m = points.sparkSession, radius_m
+        slotted = with_slot(_in_cubes(points, CELL_RADII * radius_m, _CELL), F.xxhash64(*_CELL)).drop(*AXES, *_CELL)
+        path = scratch_path(spark, "points")
+        sorted_writer(slotted).parquet(path)
+        self._points = spark.read.schema(slotted.schema).parquet(path)
+
+    def around(self, visitors: DataFrame) -> DataFrame:
+        """All stored points within the radius of a visitor, and some others."""
+        reached = with_slot(_visitors(visitors, self.radius_m), F.xxhash64(*_CELL))
+        return self._points.where(in_slots_of(reached)).drop(SLOT)
+
+
+def _visitors(points: DataFrame, radius_m: float) -> DataFrame:
+    """Each point once for every cube that its radius reaches."""
+    side_m, reach_m = CELL_RADII * radius_m, radius_m + MARGIN_M
+    visitors = points.withColumns(cartesian())
+    for axis, cell in zip(AXES, _CELL):
+        first, last = (f"floor(({axis} {sign} {reach_m}D) / {side_m}D)" for sign in "-+")
+        visitors = visitors.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
+    return visitors.drop(*AXES)
+
+
+def _by_crowding(points: DataFrame, crowded: HotKeys, radius_m: float, by: Sequence[str]) -> list[DataFrame]:
+    """The points outside the crowded cubes, and those inside."""
+    divided = crowded.divide(_in_cubes(points, CELL_RADII * radius_m, _CELL), [*by, *_CELL])
+    return [rows.select(*points.columns) for rows in divided]
+
+
+def _groups_of_one(points: DataFrame, singles: DataFrame, radius_m: float, by: Sequence[str]) -> DataFrame:
+    return join_within(points, singles, radius_m, by).selectExpr(
+        *(name if name in by else f"{name}_a AS {name}" for name in points.columns),
+        "neighbours_b AS neighbours",
+        "least_neighbour_b AS least_neighbour",
+    )
+
+
 def _in_cubes(points: DataFrame, side_m: float, names: Sequence[str]) -> DataFrame:
     """Add the Cartesian coordinates and, under `names`, those of the cube that holds them."""
     return points.withColumns(cartesian()).selectExpr(

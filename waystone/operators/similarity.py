@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from waystone.operators.columns import suffixed
 from waystone.operators.skew import block_join, hot_keys, salted_join
-from waystone.settings import ROWS_PER_BLOCK
 from waystone.sources.scratch import staged, staged_with_count
 
 
@@ -65,10 +64,8 @@ def similar_set_pairs(memberships: DataFrame, threshold: Fraction, min_size: int
         f"shared * {threshold.denominator}L >= (sizes - shared) * {threshold.numerator}L"
     ).unionByName(equal)
 
-    copies = sets.select("content", "key")
-    hot = hot_keys(copies, ["content"], ROWS_PER_BLOCK)
     for side in ("_a", "_b"):
-        pairs = block_join(suffixed(copies, side), pairs, [f"content{side}"], hot)
+        pairs = block_join(suffixed(sets.select("content", "key"), side), staged(pairs), [f"content{side}"])
     return pairs.where("content_a != content_b OR key_a < key_b").selectExpr(
         "least(key_a, key_b) AS key_a",
         "greatest(key_a, key_b) AS key_b",

@@ -7,91 +7,92 @@ count the keys first and salt only the hot ones. Without hot keys they are ordin
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waystone.operators.columns import named
+from waystone.operators.columns import named, union_all
 from waystone.settings import ROWS_PER_BLOCK, ROWS_PER_KEY, Limit
 from waystone.sources.scratch import staged_with_count
 
-# This bounds what is collected and broadcast. Any further key holds less than one part in 4,096 of
-# the rows, and is simply not split.
-MAX_HOT_KEYS = 4096
+# The table of hot keys is broadcast if it is counted to have at most this many rows, and joined otherwise.
+MAX_BROADCAST_KEYS = 500_000
 # This many parts per task even out the load. More would only mean more copies of the other side.
 PARTS_PER_TASK = 4
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A staged `table` with the hash `_key` of every hot key and, for each side counted, its number of `_parts`."""
+
+    table: DataFrame | None = None
+    count: int = 0
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def tagged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add `_parts`, which is null for an ordinary key."""
+        table = F.broadcast(self.table) if self.count <= MAX_BROADCAST_KEYS else self.table
+        return rows.withColumn("_key", F.xxhash64(*keys)).join(table, "_key", "left").drop("_key")
+
+    def divide(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        tagged = self.tagged(rows, keys)
+        return tagged.where("_parts IS NULL").drop("_parts"), tagged.where("_parts IS NOT NULL").drop("_parts")
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session deals a shuffle out to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], limit: Limit = ROWS_PER_KEY, row_count: int | None = None
-) -> dict[int, int]:
-    """For the hash of each key with more rows than `limit`, the number of parts to split it into.
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = ROWS_PER_KEY, row_count: int | None = None) -> HotKeys:
+    """All keys with more rows than `limit`.
 
     A caller that knows an upper bound on the number of rows can pass it to save the count.
     """
-    part_size = limit.of(rows.sparkSession)
-    if row_count is not None and row_count <= part_size:
-        return {}
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {part_size}")
-    hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    max_parts = PARTS_PER_TASK * shuffle_tasks(rows)
-    return {key: min(math.ceil(size / part_size), max_parts) for key, size in hottest}
+    if row_count is not None and row_count <= limit.of(rows.sparkSession):
+        return HotKeys()
+    return _counted([rows], keys, limit)
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: dict[int, int] | None = None
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """`skewed.join(other, keys, how)` for an inner or any left join, with the hot keys of `skewed` split.
 
-    A hot key's rows are dealt out by a hash of their content, so a retried task deals them the same
-    way, and the matching rows of `other` are copied to each part. `hot` is the result of `hot_keys`,
-    if the caller has it already.
+    A hot key's rows are dealt out to parts, and the matching rows of `other` are copied to each part.
+    `hot` is the result of `hot_keys`, if the caller has it already.
     """
     if hot is None:
         hot = hot_keys(skewed, keys)
     if not hot:
         return skewed.join(other, list(keys), how)
-    dealt, copied = _salted(skewed, other, keys, hot)
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = _dealt(hot.tagged(skewed, keys), keys, 0).drop("_parts")
+    copied = _copied(hot.tagged(other, keys), 0).drop("_parts")
+    return _spelt_out(dealt.join(copied, [*keys, "_salt0"], how), 0)
 
 
-def block_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int] | None = None
-) -> DataFrame:
-    """An inner `salted_join` for keys that may have many rows on both sides.
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on either side, or on both.
 
-    A few kilobytes can then be hours of work. So a key counts as hot much sooner, and its parts are pinned
-    to a fixed number of tasks, which neither a broadcast nor adaptive coalescing can fold back into one.
+    A few kilobytes can then be hours of work. So a key counts as hot much sooner, both its sides are dealt
+    out, and each part meets each. The meetings are pinned to a fixed number of tasks, which neither a broadcast
+    nor adaptive coalescing can fold back into one.
     """
-    if hot is None:
-        hot = hot_keys(skewed, keys, ROWS_PER_BLOCK)
+    hot = _counted([left, right], keys, ROWS_PER_BLOCK)
     if not hot:
-        return skewed.join(other, list(keys))
-    dealt, copied = _salted(skewed, other, keys, hot)
-    pinned = dealt.repartition(shuffle_tasks(skewed), *keys, "_salt")
-    return pinned.hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")
+        return left.join(right, list(keys))
+    meeting = [*keys, "_salt0", "_salt1"]
 
+    def pinned(rows: DataFrame, side: int) -> DataFrame:
+        salted = _copied(_dealt(hot.tagged(rows, keys), keys, side), 1 - side).drop("_parts")
+        return salted.repartition(shuffle_tasks(rows), *meeting)
 
-def _salted(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    parts = skewed.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_parts": list(hot.values())}))
-
-    def with_parts(rows: DataFrame) -> DataFrame:
-        tagged = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(parts), "_key", "left")
-        return tagged.drop("_key").fillna({"_parts": 1})
-
-    dealt = with_parts(skewed).withColumn("_salt", F.pmod(F.xxhash64(*skewed.columns), "_parts"))
-    copied = with_parts(other).withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
-    return dealt.drop("_parts"), copied.drop("_parts")
+    return _spelt_out(_spelt_out(pinned(left, 0).hint("merge").join(pinned(right, 1), meeting), 0), 1)
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
@@ -113,3 +114,46 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     rows, row_count = staged_with_count(rows)
     hot = hot_keys(rows, keys, row_count=row_count)
     return salted_join(rows, rows.groupBy(*keys).agg(*named(**totals)), keys, hot=hot)
+
+
+def _counted(sides: Sequence[DataFrame], keys: Sequence[str], limit: Limit) -> HotKeys:
+    """The keys that all sides have, and of which one has more rows than `limit`."""
+    part_size, max_parts = limit.of(sides[0].sparkSession), PARTS_PER_TASK * shuffle_tasks(sides[0])
+    uses = union_all(rows.select(*named(_key=F.xxhash64(*keys), side=F.lit(side))) for side, rows in enumerate(sides))
+    sizes = uses.groupBy("_key").agg(F.array(*(F.count_if(F.col("side") == n) for n in range(len(sides)))).alias("sizes"))
+    parts = f"transform(sizes, size -> least(ceil(size / {part_size}), {max_parts})) AS _parts"
+    hot = sizes.where(f"array_min(sizes) > 0 AND array_max(sizes) > {part_size}").selectExpr("_key", parts)
+    return HotKeys(*staged_with_count(hot))
+
+
+def _dealt(tagged: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
+    """Give each row of a side its salt, from its content alone, so that a retried task deals the same way.
+
+    No hash can part exact repeats. They are counted instead, and the count is divided among the parts.
+    """
+    columns, parts = tagged.columns, f"_parts[{side}]"
+    hot = (
+        tagged.where("_parts IS NOT NULL")
+        .groupBy(*columns)
+        .agg(F.expr("count(*) AS _repeats"))
+        .withColumn("_shares", F.expr(f"least(_repeats, {parts})"))
+        .withColumn("_share", F.expr("explode(sequence(0, _shares - 1))"))
+        .select(
+            *columns,
+            F.pmod(F.hash(*columns) + F.col("_share"), F.expr(parts)).alias(f"_salt{side}"),
+            F.expr(f"(_repeats + _share) DIV _shares AS _copies{side}"),
+        )
+        .repartition(shuffle_tasks(tagged), *keys, f"_salt{side}")
+    )
+    return tagged.where("_parts IS NULL").selectExpr("*", f"0L AS _salt{side}", f"1L AS _copies{side}").unionByName(hot)
+
+
+def _copied(tagged: DataFrame, side: int) -> DataFrame:
+    """Each row once for every salt that the given, opposite side has under its key."""
+    return tagged.withColumn(f"_salt{side}", F.expr(f"explode(sequence(0L, coalesce(_parts[{side}], 1) - 1))"))
+
+
+def _spelt_out(joined: DataFrame, side: int) -> DataFrame:
+    """Bring back the repeats that `_dealt` counted."""
+    repeated = joined.withColumn("_copy", F.expr(f"explode(sequence(1, _copies{side}))"))
+    return repeated.drop("_copy", f"_copies{side}", f"_salt{side}")
