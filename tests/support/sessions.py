@@ -7,7 +7,6 @@ from waystone import settings
 STRAINED_SETTINGS = {
     settings.ROWS_PER_KEY.key: 4,
     settings.ROWS_PER_BLOCK.key: 4,
-    settings.EDGES_PER_TASK.key: 2,
     settings.BYTES_PER_BUCKET.key: 5000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

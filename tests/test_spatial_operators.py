@@ -71,10 +71,11 @@ def test_nearest_neighbour_equals_brute_force(spark, target_count):
 
 def walked_matching(left, right):
     candidates = sorted((round(metres(a, b), 2), a[0], b[0]) for a in left for b in right if metres(a, b) <= 50)
-    partners = {}
+    partners, taken = {}, set()
     for _, key_a, key_b in candidates:
-        if key_a not in partners and key_b not in partners.values():
+        if key_a not in partners and key_b not in taken:
             partners[key_a] = key_b
+            taken.add(key_b)
     return sorted(partners.items())
 
 
@@ -93,6 +94,13 @@ def test_matching_equals_the_plain_walk(any_spark, left, right):
     assert rows_of(matched, "key_a", "key_b") == walked_matching(left, right)
 
 
+def test_two_adjacent_crowds_of_distinct_points_equal_the_plain_walk(spark):
+    near = random.Random(11).uniform
+    left, right = ([(key, near(50, 50.0001), near(west, west + 0.00014)) for key in range(600)] for west in (20, 20.00014))
+    matched = greedy_matching(frame(spark, POINTS, left), frame(spark, POINTS, right), 50)
+    assert rows_of(matched, "key_a", "key_b") == walked_matching(left, right)
+
+
 def test_two_crowds_on_one_spot_are_matched_in_key_order(spark):
     left, right = (spark.range(size).selectExpr("id AS key", "0D AS lat", "0D AS lon") for size in (60_000, 40_000))
     matched = greedy_matching(left, right, 50)

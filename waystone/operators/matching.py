@@ -1,96 +1,124 @@
 """One-to-one matching of two sets of points, nearest pairs first.
 
 The result is that of walking through all close pairs by rounded distance, left key and right key,
-and accepting each pair whose ends are both still free. No such walk is needed: a pair that is the
-first choice of both its ends is certain to be accepted, so each pass accepts all such pairs at once
-and removes their ends. Choices are made between spots and not between rows, so that many rows with
-the same coordinates are matched off in key order without ever being paired each with each.
-A small rest is walked after all, which spares a long chain of pairs its many passes.
+and accepting each pair whose ends are both still free. Points that no chain of close pairs connects cannot
+affect each other, so all neighbourhoods are walked in parallel, each as a sorted stream that Spark may spill.
+The number of passes does not depend on the points.
+
+Pairs are listed between spots and not between rows, so many rows with the same coordinates are never paired
+each with each. Where two such crowds choose each other, they are matched off in key order across many tasks.
 
 The costly case is a crowd of distinct points on each side, close to each other but not mingled. Their pairs
-have to be listed.
+have to be listed, and pass through the one task that walks their neighbourhood.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+import math
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from waystone.operators.columns import suffixed, union_all
+from waystone.operators.columns import expressions, suffixed, union_all
+from waystone.operators.components import connected_components
 from waystone.operators.ordering import in_sequence
-from waystone.operators.proximity import crowded_cells, join_within
-from waystone.operators.skew import salted_join
-from waystone.settings import EDGES_PER_TASK
+from waystone.operators.proximity import join_within, with_patch
+from waystone.operators.skew import salted_join, shuffle_tasks, spread_join
+from waystone.settings import ROWS_PER_BLOCK
 from waystone.sources.scratch import staged, staged_with_totals
 
-# Where both sides crowd, the closest pairs are settled first, which leaves few points for the full radius.
-CROWD_RADIUS_SHARES = (1 / 4096, 1 / 512, 1 / 64, 1 / 8, 1)
+# Neighbourhoods are made of patches this many radii wide, so that finding them lists no pairs of points.
+PATCH_RADII = 1 / 8
+# In a crowded neighbourhood the closest pairs are settled first, which leaves few points for the full radius.
+CROWD_RADIUS_SHARES = (1 / 4096, 1 / 256, 1 / 16)
+PAIRS_PER_BATCH = 10_000
 
 _SIDES = ("a", "b")
 _SPOT = {side: [f"lat_{side}", f"lon_{side}"] for side in _SIDES}
 _LINK = [*_SPOT["a"], *_SPOT["b"], "distance_m"]
 _PAIR = ["key_a", "key_b", "distance_m"]
 
+Sides = dict[str, DataFrame]
+
 
 def greedy_matching(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
     """The accepted pairs as `key_a`, `key_b` and `distance_m`, rounded to centimetres.
 
-    Both inputs have a unique `key` and a valid point in `lat` and `lon`. They are read in every pass,
+    Both inputs have a unique `key` and a valid point in `lat` and `lon`. They are read several times,
     so they should be staged.
     """
-    points = {"a": left.select("key", "lat", "lon"), "b": right.select("key", "lat", "lon")}
+    points, has_crowds = _in_neighbourhoods({"a": left, "b": right}, radius_m)
     accepted: list[DataFrame] = []
-
-    def free(side: str) -> DataFrame:
-        if not accepted:
-            return points[side]
-        return points[side].join(union_all(accepted).selectExpr(f"key_{side} AS key"), "key", "left_anti")
-
-    right_crowds = bool(crowded_cells(_spots(right), radius_m))
-    both_crowd = right_crowds and bool(crowded_cells(_spots(left), radius_m))
-    for share in CROWD_RADIUS_SHARES if both_crowd else (1,):
-        links = _links(_spots(free("a")), _spots(free("b")), radius_m, share, right_crowds)
-        while True:
-            links, totals = staged_with_totals(links, pairs=F.expr("sum(CAST(size_a AS DOUBLE) * size_b)"))
-            if not totals["pairs"]:
-                break
-            linked = {side: _on_spots_of(links, free(side), side) for side in _SIDES}
-            if accepted and totals["pairs"] <= EDGES_PER_TASK.of(links.sparkSession):
-                accepted.append(staged(_walked_in_one_task(links, linked)))
-                break
-            accepted.append(_certain_pairs(links, linked))
-            links = links.select(*_LINK)
-            for side, rows in linked.items():
-                waiting = rows.join(accepted[-1].selectExpr(f"key_{side} AS key"), "key", "left_anti")
-                links = links.join(suffixed(_spots(waiting), f"_{side}"), _SPOT[side])
-    return union_all(accepted) if accepted else links.select(*_PAIR)
+    for share in CROWD_RADIUS_SHARES if has_crowds else ():
+        crowds = {side: rows.where("is_crowded") for side, rows in _free(points, accepted).items()}
+        accepted += _settled(crowds, radius_m, share)
+    return union_all(accepted + _settled(_free(points, accepted), radius_m, 1))
+
+
+def _in_neighbourhoods(points: Sides, radius_m: float) -> tuple[Sides, bool]:
+    """The points that may have a partner, with their `neighbourhood` and whether it `is_crowded`, or any is."""
+    side_m = PATCH_RADII * radius_m
+    points = {side: with_patch(rows.select("key", "lat", "lon"), side_m, "patch") for side, rows in points.items()}
+    summary = expressions(size="count(*)", lat="min(struct(lat, lon)).lat", lon="min(struct(lat, lon)).lon")
+    patches = [staged(rows.groupBy("patch").agg(*summary)) for rows in points.values()]
+    is_crowded = f"size_a > {ROWS_PER_BLOCK.of(patches[0].sparkSession)} / size_b AS is_crowded"
+    # A patch is measured from one of its points, and the others are less than a diagonal away from that.
+    near = join_within(*patches, radius_m + 2 * math.sqrt(3) * side_m).selectExpr("patch_a", "patch_b", is_crowded)
+    near, totals = staged_with_totals(near, crowds=F.count_if("is_crowded"))
+
+    members = staged(connected_components(near.select("patch_a", "patch_b")).toDF("patch", "neighbourhood"))
+    crowded = members.join(near.where("is_crowded").selectExpr("patch_a AS patch", "is_crowded"), "patch")
+    members = members.join(crowded.drop("patch").distinct(), "neighbourhood", "left")
+    placed = {side: staged(spread_join(rows, members, ["patch"], "key")) for side, rows in points.items()}
+    return placed, totals["crowds"] > 0
+
+
+def _free(points: Sides, accepted: list[DataFrame]) -> Sides:
+    if not accepted:
+        return points
+    taken = union_all(accepted)
+    return {side: rows.join(taken.selectExpr(f"key_{side} AS key"), "key", "left_anti") for side, rows in points.items()}
+
+
+def _settled(points: Sides, radius_m: float, share: float) -> list[DataFrame]:
+    """All accepted pairs within a share of the radius, as staged tables."""
+    links = _links(staged(_spots(points["a"])), staged(_spots(points["b"])), radius_m, share)
+    links, totals = staged_with_totals(links, deepest=F.max(F.least("size_a", "size_b")))
+    if not totals["deepest"]:
+        return [links.select(*_PAIR)]
+    linked = {side: _on_spots_of(links, rows, side) for side, rows in points.items()}
+    certain = [_certain_pairs(links, linked)] if totals["deepest"] > ROWS_PER_BLOCK.of(links.sparkSession) else []
+    return [*certain, staged(_walked(links, _free(linked, certain)))]
 
 
 def _spots(points: DataFrame) -> DataFrame:
     """Each distinct point with its number of rows and the key that is next in line."""
-    return points.groupBy("lat", "lon").agg(F.min("key").alias("key"), F.count("key").alias("size"))
+    return points.groupBy("neighbourhood", "lat", "lon").agg(*expressions(key="min(key)", size="count(*)"))
 
 
-def _links(spots_a: DataFrame, spots_b: DataFrame, radius_m: float, share: float, right_crowds: bool) -> DataFrame:
+def _links(spots_a: DataFrame, spots_b: DataFrame, radius_m: float, share: float) -> DataFrame:
     """The spot pairs within a share of the radius. A share never parts pairs that tie once rounded."""
     reach_m = min(radius_m, share * radius_m + 0.01)
-    links = join_within(spots_a, spots_b, reach_m, crowded=None if right_crowds else {})
+    links = join_within(spots_a, spots_b, reach_m, ["neighbourhood"])
     links = links.withColumn("distance_m", F.round("distance_m", 2))
     return links if share == 1 else links.where(F.col("distance_m") <= share * radius_m)
 
 
 def _on_spots_of(links: DataFrame, points: DataFrame, side: str) -> DataFrame:
-    return points.join(links.select(*_SPOT[side]).toDF("lat", "lon"), ["lat", "lon"], "left_semi")
+    spots = links.select(*_SPOT[side]).toDF("lat", "lon").distinct()
+    return staged(spread_join(points, spots, ["lat", "lon"], "key"))
 
 
-def _certain_pairs(links: DataFrame, linked: dict[str, DataFrame]) -> DataFrame:
-    """The pairs that mutual first choices settle, staged."""
-    mutual, totals = staged_with_totals(_mutual_choices(links), depth=F.max(F.least("size_a", "size_b")))
-    if totals["depth"] == 1:
-        return mutual.select(*_PAIR)
+def _certain_pairs(links: DataFrame, linked: Sides) -> DataFrame:
+    """The pairs that the walk is certain to accept, because each end is the other's first choice. Staged."""
+    mutual = staged(_mutual_choices(links))
     left, right = (_queue(mutual, links, linked[side], side) for side in _SIDES)
     return staged(left.join(right, [*_LINK, "sequence_no"]).select(*_PAIR))
 
@@ -119,23 +147,46 @@ def _queue(mutual: DataFrame, links: DataFrame, free: DataFrame, side: str) -> D
     return in_sequence(staged(waiting), _LINK, [key]).select(*_LINK, "sequence_no", key)
 
 
-def _walked_in_one_task(links: DataFrame, linked: dict[str, DataFrame]) -> DataFrame:
-    """The plain walk, for a rest that has been counted and found small."""
+def _walked(links: DataFrame, points: Sides) -> DataFrame:
+    """The walk through each neighbourhood. Its stream brings the points by key, and then the links by distance."""
+    spot = {side: F.xxhash64(*_SPOT[side]).alias(f"spot_{side}") for side in _SIDES}
+    stream = links.select("neighbourhood", "distance_m", *spot.values())
+    for side, rows in points.items():
+        arrivals = suffixed(rows, f"_{side}", ["neighbourhood"]).select("neighbourhood", spot[side], f"key_{side}")
+        stream = stream.unionByName(arrivals, allowMissingColumns=True)
+    schema = stream.select(*_PAIR).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    # These are defined here so that they are sent along with the task; executors need not have this package.
+    def among_ties(choices: dict[int, list], left: dict[int, deque], right: dict[int, deque]) -> Iterator[tuple]:
+        """Of spots that are equally far apart, the least waiting left key takes the least right key in its reach."""
+        next_up = sorted((left[spot_a][0], spot_a) for spot_a in choices)
+        while next_up:
+            _, spot_a = heapq.heappop(next_up)
+            if queues := [right[spot_b] for spot_b in choices[spot_a] if right[spot_b]]:
+                yield left[spot_a].popleft(), min(queues, key=itemgetter(0)).popleft()
+                if left[spot_a]:
+                    heapq.heappush(next_up, (left[spot_a][0], spot_a))
+
+    def in_neighbourhood(rows: Iterable[tuple]) -> Iterator[tuple]:
+        left, right = defaultdict(deque), defaultdict(deque)
+        for distance_m, tied in groupby(rows, itemgetter(1)):
+            choices = defaultdict(list)
+            for _, _, spot_a, spot_b, key_a, key_b in tied:
+                if spot_b is None:
+                    left[spot_a].append(key_a)
+                elif spot_a is None:
+                    right[spot_b].append(key_b)
+                elif left[spot_a] and right[spot_b]:
+                    choices[spot_a].append(spot_b)
+            yield from ((*keys, distance_m) for keys in among_ties(choices, left, right))
 
-    # Defined here so that it is sent along with the task; executors need not have this package.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_a, taken_b = set(), set()
-        for batch in batches:
-            is_accepted = []
-            for key_a, key_b in zip(batch["key_a"].to_pylist(), batch["key_b"].to_pylist()):
-                is_accepted.append(key_a not in taken_a and key_b not in taken_b)
-                if is_accepted[-1]:
-                    taken_a.add(key_a)
-                    taken_b.add(key_b)
-            yield batch.filter(pa.array(is_accepted, pa.bool_()))
-
-    pairs = links.select(*_LINK)
-    for side, rows in linked.items():
-        pairs = pairs.join(suffixed(rows, f"_{side}"), _SPOT[side])
-    pairs = pairs.select(*_PAIR).repartition(1).sortWithinPartitions("distance_m", "key_a", "key_b")
-    return pairs.mapInArrow(walk, pairs.schema)
+        columns = ([c.to_pylist() if c.null_count < len(c) else [None] * len(c) for c in b.columns] for b in batches)
+        neighbourhoods = groupby(chain.from_iterable(zip(*values) for values in columns), itemgetter(0))
+        pairs = chain.from_iterable(in_neighbourhood(rows) for _, rows in neighbourhoods)
+        for some in batched(pairs, PAIRS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    dealt = stream.repartition(shuffle_tasks(stream), "neighbourhood")
+    return dealt.sortWithinPartitions("neighbourhood", "distance_m", "key_a", "key_b").mapInArrow(walk, schema)

@@ -22,7 +22,5 @@ class Limit(NamedTuple):
 ROWS_PER_KEY = Limit("spark.waystone.rowsPerKey", 200_000)
 # The same where the rows of a key are compared with each other, as the points of a grid cell are.
 ROWS_PER_BLOCK = Limit("spark.waystone.rowsPerBlock", 500)
-# Graph jobs shrink their graph in distributed passes until no more edges than this are left for one task.
-EDGES_PER_TASK = Limit("spark.waystone.edgesPerTask", 200_000)
 # A stored registry table of several times this size is kept in buckets of about this size.
 BYTES_PER_BUCKET = Limit("spark.waystone.bytesPerBucket", 1024**3)
