@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waystone.functions.parsing import first_year
 from waystone.functions.text import words
-from waystone.operators.columns import expressions, named
+from waystone.operators.columns import expressions, named, suffixed
 from waystone.operators.proximity import join_within, proximity_pairs
 from waystone.sites.shrines import SAME_SITE_M, located_nodes, valid_points
 from waystone.sources.scratch import staged
@@ -19,6 +19,7 @@ FARTHEST_BAND = "25-50m"
 PAIR_KEY = ["record_uid_a", "record_uid_b"]
 PAIR_ORDER = ["distance_m", *PAIR_KEY]
 SAME_TYPE = ["custom_document_type_id"]
+_POINT = ["record_uid", *SAME_TYPE, "lat", "lon"]
 
 
 def distance_buckets(pairs: DataFrame) -> DataFrame:
@@ -28,9 +29,17 @@ def distance_buckets(pairs: DataFrame) -> DataFrame:
     return rounded.withColumn("distance_bucket", F.expr(f"CASE {cases} ELSE '{FARTHEST_BAND}' END"))
 
 
+def nearby_keys(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
+    """The banded pairs of same-type shrine records within the radius, with just their keys, type and points."""
+    return distance_buckets(proximity_pairs(valid_points(shrines).select(*_POINT), "record_uid", radius_m, SAME_TYPE))
+
+
 def nearby_record_pairs(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
-    """The banded pairs of same-type shrine records within the radius, with all columns of both."""
-    return distance_buckets(proximity_pairs(valid_points(shrines), "record_uid", radius_m, SAME_TYPE))
+    """`nearby_keys` with all columns of both records. Texts join afterwards, so that no cube gets a copy of them."""
+    pairs, details = nearby_keys(shrines, radius_m), valid_points(shrines).drop(*SAME_TYPE, "lat", "lon")
+    for side in ("_a", "_b"):
+        pairs = pairs.join(suffixed(details, side), f"record_uid{side}")
+    return pairs
 
 
 def duplicate_candidates(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
@@ -82,10 +91,11 @@ def duplicate_evidence(shrines: DataFrame) -> DataFrame:
 def duplicate_review_sample(shrines: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of the candidate pairs of each type and distance band, weighted to stand for all.
 
-    The lots are hashes of the two keys, so the same data and seed always give the same sample.
+    The lots are hashes of the two keys, so the same data and seed always give the same sample. The pairs
+    are made twice, to be drawn and to be counted, and are never stored or shuffled.
     """
     stratum = [*SAME_TYPE, "distance_bucket"]
-    pairs = staged(nearby_record_pairs(shrines).select(*PAIR_KEY, *stratum, "distance_m"))
+    pairs = nearby_keys(staged(shrines.select(*_POINT))).select(*PAIR_KEY, *stratum, "distance_m")
     by_lot = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *PAIR_KEY), *PAIR_KEY)
     # Spark applies the limit before the shuffle as well, so a stratum never meets in one task.
     drawn = pairs.withColumn("draw", F.row_number().over(by_lot)).where(f"draw <= {per_stratum}")
@@ -101,15 +111,13 @@ def duplicate_candidates_delta(
 
     `shrines` are the shrine records before the import, `changed_uids` has the `record_uid` of every
     document that it inserted or updated, and `changed_shrines` are the shrine records among those.
-    A pair of untouched records cannot differ, so only the surroundings of changed records are searched.
+    Only the surroundings of records whose point or type has changed are searched, since no other pair can differ.
     """
-    columns = ["record_uid", *SAME_TYPE, "lat", "lon"]
     stored = valid_points(shrines).join(changed_uids.selectExpr("record_uid", "true AS changed"), "record_uid", "left")
-    points = staged(
-        stored.selectExpr(*columns, "true AS before", "changed IS NULL AS after").unionByName(
-            valid_points(changed_shrines).selectExpr(*columns, "false AS before", "true AS after")
-        )
+    versions = stored.selectExpr(*_POINT, "true AS before", "changed IS NULL AS after").unionByName(
+        valid_points(changed_shrines).selectExpr(*_POINT, "false AS before", "true AS after")
     )
+    points = staged(versions.groupBy(*_POINT).agg(*expressions(before="bool_or(before)", after="bool_or(after)")))
     distances = (
         join_within(points.where("before != after"), points, radius_m, SAME_TYPE)
         .where("record_uid_a != record_uid_b")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waystone.functions.text import html_cell
 from waystone.operators.ordering import with_row_numbers
 from waystone.sites.duplicates import PAIR_ORDER
+from waystone.sources.parquet import single_row
 from waystone.sources.published import VersionedTable
-from waystone.sources.tables import single_row
 
 RECORD_CELLS = ("record_uid", "custom_document_type_id", "address", "place", "year")
 REPORT_CELLS = [*(f"{name}_{side}" for name in RECORD_CELLS for side in "ab"), "distance_m"]

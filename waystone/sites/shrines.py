@@ -19,6 +19,7 @@ TYPE_PREFIX = "typ_"
 SAME_SITE_M = 50
 # The columns of a document that its shrine record is made from.
 SOURCE_COLUMNS = ("_uid", "CustomDocumentTypeID", "Place", "Address", "AdditionalInfo", "Year", "GeoLat", "GeoLon")
+OSM_TYPED_COLUMNS = [f"try_cast({n} AS DOUBLE) AS {n}" if n in ("lat", "lon") else n for n in OSM_OBJECTS.names]
 
 
 def shrine_records(objects: DataFrame, *carried: str) -> DataFrame:
@@ -48,9 +49,7 @@ def valid_points(shrines: DataFrame) -> DataFrame:
 
 def osm_typed(osm_objects: DataFrame) -> DataFrame:
     """The stored map objects with numeric coordinates. Nothing is filtered, trimmed or merged."""
-    return osm_objects.selectExpr(
-        *(f"try_cast({name} AS DOUBLE) AS {name}" if name in ("lat", "lon") else name for name in OSM_OBJECTS.names)
-    )
+    return osm_objects.selectExpr(*OSM_TYPED_COLUMNS)
 
 
 def osm_unique_nodes(osm_objects: DataFrame, boxes: DataFrame) -> DataFrame:
