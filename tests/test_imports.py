@@ -1,6 +1,7 @@
 """What the imports write, what they leave alone, and how they recover from a stop."""
 
 import itertools
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -58,6 +59,21 @@ def test_runs_with_rising_stamps_add_up_to_one_full_load(spark, tmp_path):
     assert_same_rows(daily.target.read(), at_once.target.read())
 
 
+def test_repeating_an_older_run_changes_nothing_and_gives_its_account(spark, tmp_path):
+    job, first_day = document_import(spark, tmp_path), changes(spark, ("a", "2025-07-01 10:00:00"))
+    account = job.run(first_day, "2025-07-01")
+    job.run(changes(spark, ("b", "2025-07-02 10:00:00")), "2025-07-02")
+    assert job.run(first_day, "2025-07-01") == account
+    assert rows_of(job.target.read(), "_uid") == [("a",), ("b",)] and len(job.target.parts()) == 2
+
+
+def test_a_feed_without_a_column_is_refused(spark, awkward_dir, tmp_path):
+    for name, lost in (("registry_objects", ""), ("registry_object_changes", "Place")):
+        read_table(spark, awkward_dir, name).drop(lost).write.parquet(table_path(str(tmp_path), name))
+    with pytest.raises(schemas.SchemaMismatchError, match="Place"):
+        queries.objects_upsert_changed(spark, str(tmp_path))
+
+
 def test_a_large_table_is_merged_without_being_shuffled(strained_spark, awkward_dir, tmp_path):
     job = document_import(strained_spark, tmp_path / "it's 100% odd", table_path(awkward_dir, "registry_objects"))
     rows_before = job.run(changes(strained_spark, ("new", "2025-07-01 10:00:00"))).table_rows
@@ -133,6 +149,37 @@ def test_response_import_resumes_after_stops(spark, awkward_dir, awkward_tables,
     assert rows_of(AppendLog(spark, f"{tmp_path}/quarantine").read(), "response_id", "body") == sorted(damaged)
 
 
+def test_responses_filed_late_give_the_table_that_all_at_once_would(spark, tmp_path):
+    def response(number, day, *ids):
+        elements = [{"id": osm_id, "tags": {"name": f"from {number}"}} for osm_id in ids]
+        body = json.dumps({"osm3s": {"timestamp_osm_base": f"2025-07-0{day}T03:00:00Z"}, "elements": elements})
+        return {"response_id": number, "run_date": date(2025, 7, day), "voivodeship": "a", "body": body}
+
+    on_time, late = [response(5, 1, 1, 4, None), response(6, 2, 2)], [response(4, 1, 4), response(9, 1, 1, 2, 3, None)]
+    boxes = declared(spark, "region_boxes", [{"voivodeship": "a", "active": True, "priority": 1}])
+    job = map_import(spark, tmp_path)
+    for filed in (on_time, late, on_time + late):
+        job.run_responses(declared(spark, "osm_responses", filed), boxes, str(tmp_path))
+    expected = [(1, "from 9"), (2, "from 6"), (3, "from 9"), (4, "from 5"), (None, "from 5"), (None, "from 9")]
+    assert rows_of(job.target.read(), "osm_id", "name") == expected
+    assert osm.cursor_of(job.sync_log.read()) == datetime(2025, 7, 2, 3, tzinfo=UTC)
+
+
+def test_a_repeated_key_is_read_in_a_default_session(spark):
+    body = '{"elements": [{"id": 1, "tags": {"name": "old", "name": "new"}}, {"id": 2}]}'
+    responses = declared(spark.newSession(), "osm_responses", [{"response_id": 1, "body": body}])
+    rows = osm_responses.element_rows(osm_responses.parse_responses(responses))
+    assert rows_of(rows, "osm_id", "name") == [(1, "new"), (2, None)]
+
+
+@pytest.mark.parametrize("value", ["repeat('7', 1001)", "to_json(array(repeat('x', 21000000)))"], ids=["number", "text"])
+def test_sound_json_beyond_the_parser_fails_loudly(spark, value):
+    responses = declared(spark, "osm_responses", [{"response_id": 1}])
+    oversized = responses.withColumn("body", F.expr(f"""concat('{{"id": ', response_id, ', "note": ', {value}, '}}')"""))
+    with pytest.raises(Exception, match="exceeds the limits of the JSON parser"):
+        osm_responses.parse_responses(oversized).select("readable").collect()
+
+
 def test_a_stop_between_merge_and_log_only_repeats_the_batch(spark, awkward_dir, tmp_path):
     job = map_import(spark, tmp_path, awkward_dir)
     inputs = read_table(spark, awkward_dir, "osm_elements"), read_table(spark, awkward_dir, "region_boxes")

@@ -31,6 +31,7 @@ SQL_BY_QUERY = {
     imports.pending_object_changes: imports_sql.PENDING_OBJECT_CHANGES,
     imports.missed_changes: imports_sql.MISSED_CHANGES,
     imports.object_version_history: imports_sql.OBJECT_VERSION_HISTORY,
+    imports.census_version_history: imports_sql.CENSUS_VERSION_HISTORY,
     imports.object_field_changes: imports_sql.OBJECT_FIELD_CHANGES,
     imports.osm_response_sync: imports_sql.OSM_RESPONSE_SYNC,
     imports.osm_element_sync: imports_sql.OSM_ELEMENT_SYNC,

@@ -18,10 +18,11 @@ from waystone.concurrency import pipelined, side_by_side
 from waystone.imports import osm_elements, osm_responses
 from waystone.operators.columns import expressions, named
 from waystone.operators.merge import upsert_always
+from waystone.sources.bucketed import BucketedTable
+from waystone.sources.parquet import single_row
 from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.schemas import OSM_OBJECTS, OSM_RESPONSES, OSM_SYNC_LOG, OSM_SYNC_SUMMARY
 from waystone.sources.scratch import staged, staged_with_count
-from waystone.sources.tables import single_row
 
 log = logging.getLogger(__name__)
 
@@ -66,17 +67,13 @@ class ResponseRun:
     """One day's import of saved responses. The last two fields are filled in as it proceeds."""
 
     run_date: date
+    label: str
     batch_rows: int
     previous_cursor: datetime | None
     logged_cursor: datetime | None
     landed: DataFrame | None = None
     table_rows: int | None = None
 
-    @property
-    def label(self) -> str:
-        """What the run's writes are labelled with."""
-        return self.run_date.isoformat()
-
 
 def sync_summary(counts: DataFrame, run: ResponseRun) -> DataFrame:
     """The report of one run: a row per box of `region_counts`, or a single row if the batch was empty."""
@@ -112,7 +109,7 @@ class MapImport:
     ) -> None:
         self.spark = spark
         self.landing = VersionedTable(spark, landing, OSM_OBJECTS)
-        self.target = VersionedTable(spark, target, OSM_OBJECTS, seed)
+        self.target = BucketedTable(spark, target, OSM_OBJECTS, "osm_id", seed)
         self.sync_log = AppendLog(spark, sync_log, OSM_SYNC_LOG, log_seed)
 
     def run_snapshot(self, elements: DataFrame, boxes: DataFrame, run_time: datetime) -> None:
@@ -135,35 +132,65 @@ class MapImport:
     def run_responses(
         self, responses: DataFrame, boxes: DataFrame, reports: str, *, cautious: bool = False
     ) -> DataFrame:
-        """Import each run of the saved responses that is not reported yet, in order. Returns all summaries.
+        """Import the saved responses that have not been imported yet, run by run. Returns all summaries.
+
+        Under `reports`, `received` keeps each call's new responses as one delivery, and `quarantine` the unreadable
+        ones. `summary` gets a folder per run as that run's last step, so a stopped series resumes with the run it
+        was on. For `cautious` see `next_cursor`.
 
-        `<reports>/quarantine` collects the unreadable responses. `<reports>/summary` gets a folder per
-        run as that run's last step, so a stopped series resumes with the run it was on. A response
-        filed after its run was reported is left to the streaming import. For `cautious` see `next_cursor`.
+        Responses that are filed after others of their date form a further run with a summary of its own. The table
+        ends up as if they had come on time, and the cursor never moves back for them.
         """
         summaries = AppendLog(self.spark, f"{reports}/summary", OSM_SYNC_SUMMARY)
-        reported = [date.fromisoformat(label) for label in summaries.labels()]
-        pending = responses.where(~F.col("run_date").isin(reported))
-        parsed = staged(osm_responses.parse_distinct_responses(pending), partition_by="run_date")
-        counts, run_dates, _ = side_by_side(
+        set_aside = AppendLog(self.spark, f"{reports}/quarantine", OSM_RESPONSES)
+        schema = osm_responses.parse_responses(responses).schema.toNullable().add("delivery", "integer")
+        received = AppendLog(self.spark, f"{reports}/received", schema)
+
+        deliveries = len(received.parts())
+        if deliveries:
+            self._import_delivery(received.read(), deliveries, boxes, summaries, set_aside, cautious)
+        unseen = responses.join(received.read().select("response_id"), "response_id", "left_anti")
+        if not unseen.select("response_id").isEmpty():
+            received.append(osm_responses.parse_distinct_responses(unseen).withColumn("delivery", F.lit(deliveries + 1)))
+            self._import_delivery(received.read(), deliveries + 1, boxes, summaries, set_aside, cautious)
+        return summaries.read()
+
+    def _import_delivery(
+        self, received: DataFrame, number: int, boxes: DataFrame, summaries: AppendLog, set_aside: AppendLog, cautious: bool
+    ) -> None:
+        """Import the runs of the latest delivery that have no summary yet."""
+        # One row per day and delivery is collected.
+        days = sorted(received.select("run_date", "delivery").distinct().collect())
+        earlier_dates = {run_date for run_date, delivery in days if delivery < number}
+        labels = {day: f"{day}-late-{number}" if day in earlier_dates else str(day) for day, n in days if n == number}
+        reported = summaries.labels()
+        labels = {run_date: label for run_date, label in labels.items() if label not in reported}
+        if not labels:
+            return
+
+        parsed = received.where(F.col("delivery") == number)
+        rivals = received.where((F.col("delivery") < number) & (F.col("run_date") >= min(labels)))
+        winners = osm_responses.winning_rows(osm_responses.active_rows(parsed, boxes), per_run=True)
+        winners = osm_responses.not_outranked(winners, osm_responses.active_rows(rivals, boxes))
+        counts, batches, _ = side_by_side(
             self.spark,
             lambda: staged(region_counts(parsed, boxes)),
-            lambda: sorted(pending.agg(F.collect_set("run_date")).first()[0]),
-            lambda: quarantine(AppendLog(self.spark, f"{reports}/quarantine", OSM_RESPONSES), parsed),
+            lambda: staged(winners, partition_by="run_date"),
+            lambda: quarantine(set_aside, parsed),
         )
-        winners = osm_responses.winning_rows(osm_responses.active_rows(parsed, boxes), per_run=True)
         # Merging a run twice would insert its rows without an id twice, since those never match.
         merged_earlier = self.target.labels()
 
         def land(run: ResponseRun) -> None:
             if run.batch_rows and run.label not in merged_earlier:
-                run.landed = self.landing.replace(winners.where(F.col("run_date") == run.run_date), run.label)
+                run.landed = self.landing.replace(batches.where(F.col("run_date") == run.run_date), run.label)
 
         def merge(run: ResponseRun) -> None:
             if run.landed is not None:
                 run.table_rows = self._merge(run.landed, run.label)
             else:
-                next_merged = min((label for label in merged_earlier if label > run.label), default=None)
+                later = (label for run_date, label in labels.items() if run_date > run.run_date)
+                next_merged = next((label for label in later if label in merged_earlier), None)
                 run.table_rows = self.target.read(before=next_merged).count()
 
         def log_cursor(run: ResponseRun) -> None:
@@ -173,24 +200,26 @@ class MapImport:
         def report(run: ResponseRun) -> None:
             summaries.append(sync_summary(counts, run), run.label)
 
-        pipelined(self.spark, self._runs(run_dates, counts, cautious), land, merge, log_cursor, report)
-        return summaries.read()
+        runs = self._runs(labels, max(earlier_dates, default=date.min), counts, cautious)
+        pipelined(self.spark, runs, land, merge, log_cursor, report)
 
-    def _runs(self, run_dates: list[date], counts: DataFrame, cautious: bool) -> Iterator[ResponseRun]:
+    def _runs(self, labels: dict[date, str], late_until: date, counts: DataFrame, cautious: bool) -> Iterator[ResponseRun]:
         """The runs with the cursor that each hands to the next. An empty run does not move it."""
         # One row per day is collected.
         days = next_cursor(counts, cautious=cautious).select("run_date", "batch_rows", _micros("snapshot_at"))
         totals = {run_date: (size, _instant(micros)) for run_date, size, micros in days.collect() if size}
-        cursor = cursor_of(self.sync_log.read(before=run_dates[0].isoformat())) if run_dates else None
-        for run_date in run_dates:
+        cursor = cursor_of(self.sync_log.read(before=labels[min(labels)]))
+        for run_date, label in labels.items():
             batch_rows, snapshot_at = totals.get(run_date, (0, None))
-            yield ResponseRun(run_date, batch_rows, cursor, snapshot_at)
+            if run_date <= late_until and cursor and snapshot_at and (cautious or snapshot_at <= cursor):
+                snapshot_at = None
+            yield ResponseRun(run_date, label, batch_rows, cursor, snapshot_at)
             cursor = snapshot_at or cursor
 
     def _merge(self, landed: DataFrame, label: str) -> int:
         """Merge a batch of one row per node, or create the table from it. Returns the size of the table."""
         outcome = Observation()
-        merged = upsert_always(self.target.read(), landed, "osm_id", known_unique=True)
+        merged = upsert_always(self.target.read_for_merge(), landed, "osm_id", known_unique=True)
         write = self.target.replace if self.target.exists() else self.target.create
         write(merged.observe(outcome, F.expr("count(*) AS table_rows")), label)
         table_rows = outcome.get["table_rows"]

@@ -84,3 +84,9 @@ def winning_rows(rows: DataFrame, *, per_run: bool = False) -> DataFrame:
     identified = rows.withColumn("_origin", F.expr("IF(osm_id IS NULL, struct(response_id, position), NULL)"))
     keys = ["run_date", "osm_id", "_origin"] if per_run else ["osm_id", "_origin"]
     return one_row_per_key(identified, keys, [precedence()]).drop("_origin")
+
+
+def not_outranked(winners: DataFrame, imported: DataFrame) -> DataFrame:
+    """The `winning_rows` that come after all rows of the same node among the `active_rows` already `imported`."""
+    held = imported.where("osm_id IS NOT NULL").groupBy("osm_id").agg(F.max(precedence()).alias("_held"))
+    return winners.join(held, "osm_id", "left").where(F.isnull("_held") | (precedence() > F.col("_held"))).drop("_held")

@@ -29,7 +29,7 @@ def _registry_import(spark: SparkSession, table: str, seed: str | None) -> regis
 
 def _synced(spark: SparkSession, data_dir: str, table: str, feed: str, *, first_load: bool = False) -> DataFrame:
     job = _registry_import(spark, table, None if first_load else find_table(spark, data_dir, table))
-    job.run(read_table(spark, data_dir, feed, verify=True))
+    job.run(read_table(spark, data_dir, feed))
     return job.target.read()
 
 
@@ -70,7 +70,7 @@ def objects_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the document import once per day of the feed, and return the account of each run."""
     job = _registry_import(spark, "registry_objects", find_table(spark, data_dir, "registry_objects"))
     ledger = AppendLog(spark, scratch_path(spark, "import_runs"), schemas.IMPORT_RUNS)
-    return job.run_daily(read_table(spark, data_dir, "registry_object_changes", verify=True), ledger)
+    return job.run_daily(read_table(spark, data_dir, "registry_object_changes"), ledger)
 
 
 def pending_object_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def pending_object_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objects_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivered document change once, in the declared schema."""
-    changes = read_table(spark, data_dir, "registry_object_changes", verify=True)
+    changes = read_table(spark, data_dir, "registry_object_changes")
     return publish_table(registry.distinct_changes(changes, schemas.REGISTRY_OBJECTS), "objects_landing")
 
 
@@ -97,6 +97,12 @@ def object_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(history.version_history(*_documents(spark, data_dir)), "object_version_history")
 
 
+def census_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every version of each census page with its period of validity."""
+    stored, changes = (read_table(spark, data_dir, name) for name in ("registry_census", "registry_census_changes"))
+    return publish_table(history.version_history(stored, changes), "census_version_history")
+
+
 def object_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each edit of a document changed."""
     return history.field_changes(*_documents(spark, data_dir))
@@ -116,20 +122,20 @@ def pending_osm_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_element_sync(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Import the nodes edited since the logged cursor from the map snapshot, and return the merged table."""
     job = _map_import(spark, data_dir)
-    job.run_snapshot(read_table(spark, data_dir, "osm_elements", verify=True), _boxes(spark, data_dir), run_time)
+    job.run_snapshot(read_table(spark, data_dir, "osm_elements"), _boxes(spark, data_dir), run_time)
     return job.target.read()
 
 
 def osm_first_load(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run the map import without a table or a log, so that the whole snapshot creates them."""
     job = _map_import(spark, None)
-    job.run_snapshot(read_table(spark, data_dir, "osm_elements", verify=True), _boxes(spark, data_dir), run_time)
+    job.run_snapshot(read_table(spark, data_dir, "osm_elements"), _boxes(spark, data_dir), run_time)
     return job.target.read()
 
 
 def _imported_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     job = _map_import(spark, data_dir)
-    responses = read_table(spark, data_dir, "osm_responses", verify=True)
+    responses = read_table(spark, data_dir, "osm_responses")
     summaries = job.run_responses(responses, _boxes(spark, data_dir), scratch_path(spark, "osm_reports"))
     return job.target.read(), summaries
 

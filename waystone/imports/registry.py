@@ -19,8 +19,8 @@ from waystone.functions.parsing import local_time, local_time_literal
 from waystone.operators.columns import expressions
 from waystone.operators.merge import one_row_per_key, upsert_changed
 from waystone.sources.bucketed import BucketedTable
+from waystone.sources.parquet import single_row
 from waystone.sources.published import AppendLog, VersionedTable
-from waystone.sources.tables import single_row
 
 log = logging.getLogger(__name__)
 
@@ -138,9 +138,13 @@ class RegistryImport:
         """Import the changes stamped after the cursor; without a table, all of them create it.
 
         An empty batch writes nothing. A stopped run leaves the table as it was and can be repeated.
-        A run with a `label` always starts from the table as it was before that label was first used.
+        A `label` that the table already has is not run again, since later runs may have built on it.
         """
         table_rows, cursor = high_water_mark(self.target.read(before=label)).first()
+        if label and label in self.target.labels():
+            merged = merge_batch(self.target.read(before=label), self.landing.read_version(label), known_unique=True)
+            return _account(cursor, merged.agg(*_merge_totals()).first().asDict())
+
         pending = incremental_scan(changes, self.schema, cursor)
         if pending.isEmpty():
             log.info("%s: nothing is stamped after %s", self.target.location, cursor)
@@ -148,18 +152,12 @@ class RegistryImport:
 
         # Merging from the landed copy lets every part of the plan see the same rows of a live source.
         batch = self.landing.replace(latest_versions(pending), label)
-        stored = self.target.read_for_merge(before=label)
         outcome = Observation()
-        actions = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated", "unchanged")}
-        merged = merge_batch(stored, batch, known_unique=True).observe(
-            outcome, *expressions(cursor_after=f"CAST(max({STAMP}) AS STRING)", table_rows="count(*)", **actions)
-        )
+        merged = merge_batch(self.target.read_for_merge(), batch, known_unique=True).observe(outcome, *_merge_totals())
         write = self.target.replace if self.target.exists() else self.target.create
         write(merged, label)
 
-        totals = outcome.get
-        cursor_after = totals.pop("cursor_after")
-        account = RunAccount(cursor, cursor_after and datetime.fromisoformat(cursor_after), **totals)
+        account = _account(cursor, outcome.get)
         log.info("%s: %s", self.target.location, account)
         return account
 
@@ -179,6 +177,16 @@ class RegistryImport:
         return ledger.read()
 
 
+def _merge_totals() -> list[Column]:
+    actions = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated", "unchanged")}
+    return expressions(cursor_after=f"CAST(max({STAMP}) AS STRING)", table_rows="count(*)", **actions)
+
+
+def _account(cursor_before: datetime | None, totals: dict) -> RunAccount:
+    cursor_after = totals.pop("cursor_after")
+    return RunAccount(cursor_before, cursor_after and datetime.fromisoformat(cursor_after), **totals)
+
+
 def _ledger_entry(spark: SparkSession, run_date: date, delivered: int, account: RunAccount) -> DataFrame:
     counts = ("batch_rows", "inserted", "updated", "unchanged", "table_rows")
     return single_row(

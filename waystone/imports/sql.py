@@ -95,15 +95,21 @@ SELECT change_id, c._uid AS record_uid, c._updatedAt AS updated_at, s._updatedAt
 FROM landed c LEFT JOIN registry_objects s ON s._uid = c._uid
 WHERE coalesce(c._updatedAt, newest) <= newest"""
 
-OBJECT_VERSION_HISTORY = f"""
-WITH versions AS (
-    SELECT * FROM (SELECT *, NULL::BIGINT AS change_id FROM registry_objects
-                   UNION ALL BY NAME SELECT * EXCLUDE (run_date) FROM ({OBJECTS_LANDING}))
-    WHERE _updatedAt IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY _uid, _updatedAt ORDER BY change_id DESC NULLS FIRST) = 1)
-SELECT *, row_number() OVER record AS version_no, lead(_updatedAt) OVER record AS valid_to,
-       valid_to IS NULL AS is_current
-FROM versions WINDOW record AS (PARTITION BY _uid ORDER BY _updatedAt)"""
+
+def _history_of(stored: str, changes: str) -> str:
+    return f"""
+    WITH versions AS (
+        SELECT * FROM (SELECT *, NULL::BIGINT AS change_id FROM {stored}
+                       UNION ALL BY NAME SELECT * EXCLUDE (run_date) FROM ({changes}))
+        WHERE _updatedAt IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY _uid, _updatedAt ORDER BY change_id DESC NULLS FIRST) = 1)
+    SELECT *, row_number() OVER record AS version_no, lead(_updatedAt) OVER record AS valid_to,
+           valid_to IS NULL AS is_current
+    FROM versions WINDOW record AS (PARTITION BY _uid ORDER BY _updatedAt)"""
+
+
+OBJECT_VERSION_HISTORY = _history_of("registry_objects", OBJECTS_LANDING)
+CENSUS_VERSION_HISTORY = _history_of("registry_census", CENSUS_LANDING)
 
 _FIELD_PAIRS = ", ".join(
     f"{{'column_name': '{name}', 'old_value': earlier.{name}, 'new_value': later.{name}}}"

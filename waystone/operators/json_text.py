@@ -1,4 +1,4 @@
-"""Reading JSON that may be damaged. Bad text gives null or no rows, and never fails a job.
+"""Reading JSON that may be damaged. Bad text gives null or no rows.
 
 `from_json` does not fit untidy lists: one stray element loses the whole list, a bare object passes
 for a list, and nested values come back as text. Parsing to a variant has none of these faults.
@@ -11,13 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The parser refuses longer strings, and what the pattern finds: a number of over 1,000 digits, a key of over
+# 50,000 characters, and nesting about 1,000 levels deep.
+MAX_STRING_CHARS = 20_000_000
+_BEYOND_THE_PARSER = r'[:,\[]\s*-?[0-9][0-9.]{1000}|[{,]\s*"[^"]{50001,}+"\s*:|(?:\[\s*|\{\s*"[^"]*+"\s*:\s*){999}+'
+
 
 def with_json(rows: DataFrame, text: str, name: str, json_type: str = "ARRAY<VARIANT>") -> DataFrame:
     """Add the column `name`: `text` read as `json_type`, or null unless it is one strict JSON value.
 
-    A part of the value that does not fit its declared type is null by itself. An object that repeats
-    a key makes the text unreadable, unless `spark.sql.variant.allowDuplicateKeys` is set.
+    A part of the value that does not fit its declared type is null by itself. Of a repeated key the last
+    value counts. Spark offers that only as a setting of the session, which is therefore switched on here.
+
+    A text that looks complete but is too large for the parser fails the job, since it may well be sound.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value and ignores what follows. Wrapping the text in a list
     # that ends with its checksum shows whether the value really reached the end.
     wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', crc32({text}), ']'))")
@@ -25,6 +33,10 @@ def with_json(rows: DataFrame, text: str, name: str, json_type: str = "ARRAY<VAR
         f"CASE WHEN try_variant_get(_wrapped, '$[1]', 'BIGINT') = crc32({text})"
         f" THEN try_variant_get(_wrapped, '$[0]', '{json_type}') END"
     )
+    is_oversized = (F.length(text) > MAX_STRING_CHARS) | F.col(text).rlike(_BEYOND_THE_PARSER)
+    is_refused = F.isnull("_wrapped") & is_oversized & F.col(text).rlike(r"[\]}]\s*\z")
+    complaint = F.concat(F.lit(f"{text} exceeds the limits of the JSON parser: "), F.left(text, F.lit(100)))
+    value = F.when(is_refused, F.raise_error(complaint)).otherwise(value)
     return rows.withColumn("_wrapped", wrapped).withColumn(name, value).drop("_wrapped")
 
 

@@ -88,4 +88,5 @@ def upsert_always(target: DataFrame, batch: DataFrame, key: str, *, known_unique
     overwritten = target.join(offered, key, "left").selectExpr(
         *(f"IF(_offered IS NULL, {name}, _offered.{name}) AS {name}" for name in columns)
     )
-    return overwritten.unionByName(batch.select(*columns).join(target.select(key).distinct(), key, "left_anti"))
+    matched = target.select(key).join(batch.select(key), key, "left_semi").distinct()
+    return overwritten.unionByName(batch.select(*columns).join(matched, key, "left_anti"))
