@@ -1,11 +1,15 @@
 """Each streaming job under the worst delivery: newest file first, a stop after a write, and a repeated file."""
 
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_same_table, rows_of, run_sql
+from tests.support.plans import bytes_read
 from tests.support.stopping import stopped_at
 from tests.support.tables import arrow_table
+from waystone.sources import storage
 from waystone.sources.published import AppendLog
 from waystone.sources.schemas import BY_TABLE, REGISTRY_OBJECTS
 from waystone.sources.tables import read_table, table_path
@@ -109,3 +113,31 @@ def test_a_late_change_joins_two_sessions_and_leaves_earlier_ones(inbox):
     assert [row[3] for row in rows_of(inbox.run("sessions"))] == [1, 1, 1, 1]
     deliver("10:30:00")
     assert [row[3:] for row in rows_of(inbox.run("sessions"))] == [(1, 1), (3, 1), (1, 1)]
+
+
+def test_a_session_over_several_days_is_rebuilt_whole(inbox):
+    def deliver(*half_hours):
+        stamps = {step: datetime(2025, 7, 1) + timedelta(minutes=30 * step) for step in half_hours}
+        rows = [{"change_id": n, "_updatedAt": str(at), "_uid": str(n % 7), "CreateUserID": "u"} for n, at in stamps.items()]
+        inbox.deliver("registry_object_changes", rows)
+
+    deliver(*range(40, 50), *range(60, 200), 201)
+    inbox.run("sessions")
+    deliver(200)
+    assert [row[3:] for row in rows_of(inbox.run("sessions"))] == [(10, 7), (142, 7)]
+
+
+def test_a_small_batch_of_changes_does_not_reread_the_log(measured_spark, tmp_path, awkward_dir):
+    inbox = Inbox(measured_spark, tmp_path, awkward_dir, {})
+    stamp = "string(TIMESTAMP_NTZ '2025-01-01 00:00:00' + id * INTERVAL 10 SECONDS) AS _updatedAt"
+    history = measured_spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS change_id", stamp, "sha2(string(id), 512) AS _uid", "string(id % 50) AS CreateUserID"
+    )
+    history.write.parquet(str(tmp_path / "registry_object_changes"), mode="append")
+    inbox.run("sessions")
+    change = {"change_id": -1, "_updatedAt": "2025-07-01 10:00:00", "_uid": "a", "CreateUserID": "1"}
+    inbox.deliver("registry_object_changes", [change])
+    before = bytes_read(measured_spark)
+    sessions = inbox.run("sessions")
+    assert bytes_read(measured_spark) - before < storage.total_bytes(measured_spark, f"{inbox.location}/edits") / 2
+    assert sessions.count() == 51

@@ -5,6 +5,6 @@ The location holds the job's checkpoint beside its tables, so a later call resum
 seen. No job has a watermark: a row counts however late it is, and no result depends on how the rows are
 split into files or on the order in which those arrive.
 
-A job that continues a stored table, its seed, keeps reading that table and must be given the same one on
-every call.
+A job that continues a stored table, its seed, sorts that table into its own location once. After that, a batch
+reads only the parts of it that the batch touches.
 """

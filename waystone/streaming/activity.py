@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 from waystone.imports.registry import KEY, STAMP, normalize_registry
 from waystone.operators.columns import expressions
-from waystone.operators.skew import salted_join
-from waystone.sources.published import AppendLog, PatchedTable, VersionedTable
+from waystone.operators.skew import spread_join
+from waystone.sources.published import PatchedTable, VersionedTable
 from waystone.sources.schemas import REGISTRY_OBJECTS, columns
 from waystone.sources.scratch import staged
 from waystone.streaming.feeds import for_each_batch
@@ -22,6 +22,9 @@ SESSIONS = columns(
     **dict.fromkeys(("session_start", "session_end"), TimestampNTZType()),
     **dict.fromkeys(("changes", "records"), LongType()),
 )
+# A session is stored under each day that it covers, which is how a batch finds and replaces it.
+_SESSIONS_BY_DAY = StructType(list(SESSIONS)).add("day", IntegerType()).add("working_day", StringType())
+_WORKING_DAY = ["create_user_id", "day"]
 
 
 def _stamped_changes(changes: DataFrame, period: str, *kept: str) -> DataFrame:
@@ -62,33 +65,49 @@ def keep_hourly_edits(changes: DataFrame, location: str) -> DataFrame:
 def keep_contributor_sessions(changes: DataFrame, location: str, max_pause_minutes: int = 30) -> DataFrame:
     """Keep each contributor's working sessions, which a longer pause ends, and return them.
 
-    A late change can extend a session or join two, so the changes are logged and a batch rebuilds the
-    sessions of its contributors from the earliest one that it can touch. Spark's own session windows
-    would send all of a contributor's changes to one task, and cannot count distinct records.
+    A late change can extend a session or join two, so the changes are logged by day. A batch rereads only the days
+    that it touches and those of the sessions on them. Spark's own session windows would send all of a
+    contributor's changes to one task, and cannot count distinct records.
     """
     spark = changes.sparkSession
     max_pause = f"INTERVAL {max_pause_minutes} MINUTES"
     edits = _stamped_changes(changes.where("CreateUserID IS NOT NULL"), f"{max_pause_minutes} minutes", "CreateUserID")
     edits = edits.withColumnRenamed("CreateUserID", "create_user_id")
-    logged = AppendLog(spark, f"{location}/edits", edits.schema.toNullable())
-    table = PatchedTable(spark, f"{location}/table", SESSIONS, "create_user_id")
+    edits = edits.withColumn("day", F.expr(_day(STAMP)))
+    logged = PatchedTable(spark, f"{location}/edits", edits.schema.toNullable(), None, slot_by=F.col("day"))
+    table = PatchedTable(spark, f"{location}/table", _SESSIONS_BY_DAY, "working_day", slot_by=F.col("day"))
 
     def apply(batch: DataFrame, label: str) -> None:
-        arrived = logged.append(staged(batch), label)
-        earliest = arrived.groupBy("create_user_id").agg(F.min(STAMP).alias("earliest"))
-        touched = table.read(before=label).join(earliest, "create_user_id")
-        closed = touched.where(f"session_end + {max_pause} < earliest")
-        closed_until = (
-            earliest.unionByName(closed, allowMissingColumns=True)
-            .groupBy("create_user_id")
-            .agg(F.max("session_end").alias("closed_until"))
-        )
-        reopened = salted_join(logged.read(), closed_until, ["create_user_id"])
-        reopened = staged(reopened.where(f"closed_until IS NULL OR {STAMP} > closed_until"))
-        table.patch(closed.drop("earliest").unionByName(_sessions(reopened, max_pause)), label)
+        arrived = logged.patch(staged(batch), label)
+        touched = _on_each_day(arrived, f"{STAMP} - {max_pause}", f"{STAMP} + {max_pause}").select(*_WORKING_DAY)
+        affected = table.lookup(touched, before=label).join(touched.distinct(), _WORKING_DAY)
+        days = staged(_on_each_day(affected).select(*_WORKING_DAY).union(touched).distinct())
+        rebuilt = _sessions(staged(logged.lookup(days).join(days, _WORKING_DAY)), max_pause)
+        stored = table.lookup(days, before=label).join(days, _WORKING_DAY).drop("working_day")
+        current = _outermost(stored.unionByName(_on_each_day(rebuilt)))
+        table.patch(current.withColumn("working_day", F.concat_ws("/", *_WORKING_DAY)), label)
 
     for_each_batch(edits, location, apply)
-    return table.read()
+    return table.read().where(f"day = {_day('session_start')}").select(*SESSIONS.names)
+
+
+def _day(time: str) -> str:
+    return f"unix_date(CAST({time} AS DATE))"
+
+
+def _on_each_day(rows: DataFrame, start: str = "session_start", end: str = "session_end") -> DataFrame:
+    return rows.withColumn("day", F.expr(f"explode(sequence({_day(start)}, {_day(end)}))"))
+
+
+def _outermost(sessions: DataFrame) -> DataFrame:
+    """Of each working day's sessions, those that lie within no other.
+
+    Sessions only grow. So this drops a stored one that has grown, and a rebuilt one that an unread day cut short.
+    """
+    widest_first = Window.partitionBy(*_WORKING_DAY).orderBy("session_start", F.desc("session_end"), F.desc("changes"))
+    covered_until = F.max("session_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("covered_until", covered_until)
+    return marked.where("covered_until IS NULL OR session_end > covered_until").drop("covered_until")
 
 
 def _sessions(edits: DataFrame, max_pause: str) -> DataFrame:
@@ -103,7 +122,7 @@ def _sessions(edits: DataFrame, max_pause: str) -> DataFrame:
         .select(*period, F.max("opening").over(in_order).alias("session_start"))
     )
     return (
-        salted_join(edits, periods, period)
+        spread_join(edits, periods, period, "change_id")
         .groupBy("create_user_id", "session_start")
         .agg(*expressions(session_end=f"max({STAMP})", changes="count(*)", records=f"count(DISTINCT {KEY})"))
     )

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from waystone.sources import storage
@@ -17,8 +14,6 @@ from waystone.sources.tables import find_table, read_table
 MIN_FILE_BYTES = 1024 * 1024
 MAX_FILE_BYTES = 128 * 1024 * 1024
 
-_settings_lock = threading.Lock()
-
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder. `files_per_batch` bounds the work of one batch."""
@@ -30,7 +25,7 @@ def replay(spark: SparkSession, data_dir: str, feed: str, batches: int = 3) -> D
 
     All rows are dealt out to files unchanged and in no particular order.
     """
-    rows = read_table(spark, data_dir, feed, verify=True)
+    rows = read_table(spark, data_dir, feed)
     batch_bytes = storage.total_bytes(spark, find_table(spark, data_dir, feed)) // batches
     busy_cores = min(spark.sparkContext.defaultParallelism, batch_bytes // MIN_FILE_BYTES)
     files_per_batch = max(1, busy_cores, batch_bytes // MAX_FILE_BYTES)
@@ -39,41 +34,21 @@ def replay(spark: SparkSession, data_dir: str, feed: str, batches: int = 3) -> D
     return file_stream(spark, folder, rows.schema, files_per_batch)
 
 
-@contextmanager
-def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start a stream with no more shuffle partitions than cores.
+def for_each_batch(
+    stream: DataFrame, location: str, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
+) -> None:
+    """Process every file that the checkpoint under `location` has not seen, then stop.
 
-    A stream keeps the number that it first started with, commits files for each partition in every batch,
-    and cannot coalesce them. On a cluster the number is left to whoever configured it.
+    `apply` is called with each batch and a label that is the same if the batch runs twice. A stream with state
+    keeps the number of shuffle partitions that the session had when it first started.
     """
-    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    with _settings_lock:
-        configured = int(spark.conf.get(key))
-        if context.master.startswith("local"):
-            spark.conf.set(key, min(configured, context.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(key, configured)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, location: str) -> None:
-    """Process every file that the checkpoint under `location` has not seen, then stop."""
-    checkpoint = f"{location}/checkpoint"
+    spark, checkpoint = stream.sparkSession, f"{location}/checkpoint"
     if not storage.exists(spark, checkpoint) and storage.matching(spark, f"{location}/*/*_batch-*"):
         # Batches would be numbered from 0 again, and be taken for those that the tables already hold.
         raise FileNotFoundError(f"{location} has tables but no checkpoint; start over in a new location")
-    with _state_partitions_for(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+    query = writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def for_each_batch(
-    stream: DataFrame, location: str, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
-) -> None:
-    """`catch_up`, calling `apply` with each batch and a label that is the same if the batch runs twice."""
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    catch_up(stream.sparkSession, writer.outputMode(output_mode), location)

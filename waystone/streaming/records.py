@@ -18,9 +18,10 @@ from waystone.contributors.statistics import credited_documents, credited_pages
 from waystone.imports.registry import KEPT_ON_UPDATE, KEY, STAMP, latest_versions, normalize_registry
 from waystone.people import mentions
 from waystone.people.timeline import TIMELINE_CELL, death_periods, timeline_cells
+from waystone.sources.parquet import spread_over_cores
 from waystone.sources.published import PatchedTable, VersionedTable
 from waystone.sources.schemas import REGISTRY_CENSUS, REGISTRY_OBJECTS
-from waystone.sources.tables import spread_over_cores
+from waystone.sources.scratch import staged
 from waystone.streaming.feeds import for_each_batch
 
 
@@ -53,9 +54,8 @@ class RecordTable:
 
         Returns the versions that took effect with a `sign` of 1, and those that they replaced with -1.
         """
-        changes = normalize_registry(changes, self.schema)
-        current = self.table.read(before=label)
-        # Only the batch's keys are looked up, so the table itself is scanned but need not be shuffled.
+        changes = staged(latest_versions(normalize_registry(changes, self.schema)))
+        current = self.table.lookup(changes, before=label)
         held = current.join(changes.select(KEY), KEY, "left_semi").select(
             KEY, F.struct(STAMP, *KEPT_ON_UPDATE, "change_id", "is_from_feed").alias("held")
         )
@@ -63,7 +63,7 @@ class RecordTable:
                                 WHEN held.change_id IS NULL THEN {STAMP} > held.{STAMP}
                                 ELSE ({STAMP}, change_id) > (held.{STAMP}, held.change_id) END"""
         patch = (
-            held.join(latest_versions(changes), KEY, "right")
+            held.join(changes, KEY, "right")
             .where(takes_effect)
             .withColumn("is_from_feed", F.expr("held IS NULL OR held.is_from_feed IS TRUE"))
             .withColumns({name: F.expr(f"IF(is_from_feed, {name}, held.{name})") for name in KEPT_ON_UPDATE})

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StructType
 
 from waystone.concurrency import side_by_side
 from waystone.functions.geo import is_valid_point
 from waystone.imports import osm_responses
 from waystone.imports.osm import quarantine
 from waystone.operators.columns import expressions
-from waystone.operators.proximity import crowded_cells, join_within, with_neighbour_flag
+from waystone.operators.proximity import StoredPoints, join_within, with_neighbour_flag
 from waystone.sites.duplicates import SAME_TYPE, distance_buckets
 from waystone.sites.shrines import SAME_SITE_M, shrine_records, valid_points
 from waystone.sources.published import AppendLog, PatchedTable
 from waystone.sources.schemas import OSM_OBJECTS, OSM_RESPONSES, columns
 from waystone.sources.scratch import staged
-from waystone.streaming.feeds import catch_up, for_each_batch
+from waystone.streaming.feeds import for_each_batch
 
 _PRECEDENCE = columns(
     "run_date preference response_id position",
     run_date=DateType(),
     **dict.fromkeys(("preference", "response_id", "position"), LongType()),
 )
+_ALERTS = columns(
+    "change_id stored_uid record_uid custom_document_type_id distance_m distance_bucket",
+    **dict.fromkeys(("change_id", "custom_document_type_id"), LongType()),
+    distance_m=DoubleType(),
+)
 
 
 def keep_map_table(responses: DataFrame, boxes: DataFrame, location: str, seed: str | None = None) -> DataFrame:
@@ -37,15 +42,14 @@ def keep_map_table(responses: DataFrame, boxes: DataFrame, location: str, seed:
     table = PatchedTable(spark, f"{location}/table", tracked, "osm_id", seed, seed_schema=OSM_OBJECTS)
     set_aside = AppendLog(spark, f"{location}/quarantine", OSM_RESPONSES)
 
+    def merge(parsed: DataFrame, label: str) -> None:
+        winners = osm_responses.winning_rows(osm_responses.active_rows(parsed, boxes))
+        winners = staged(winners.select(*OSM_OBJECTS.names, osm_responses.precedence().alias("precedence")))
+        table.patch(_map_patch(table.lookup(winners, before=label), winners), label)
+
     def apply(batch: DataFrame, label: str) -> None:
         parsed = staged(osm_responses.parse_distinct_responses(batch))
-        winners = osm_responses.winning_rows(osm_responses.active_rows(parsed, boxes))
-        winners = winners.select(*OSM_OBJECTS.names, osm_responses.precedence().alias("precedence"))
-        side_by_side(
-            spark,
-            lambda: quarantine(set_aside, parsed),
-            lambda: table.patch(_map_patch(table.read(before=label), staged(winners)), label),
-        )
+        side_by_side(spark, lambda: quarantine(set_aside, parsed), lambda: merge(parsed, label))
 
     for_each_batch(responses, location, apply)
     return table.read().drop("precedence")
@@ -68,19 +72,21 @@ def alert_on_duplicates(
 ) -> DataFrame:
     """Append an alert for each arriving shrine record near a stored one of its type, and return all alerts.
 
-    Spark's file sink and the remembered `change_id` values make each alert appear exactly once.
+    The labelled log and the remembered `change_id` values make each alert appear exactly once.
     """
     point = ["record_uid", *SAME_TYPE, "lat", "lon"]
-    stored = staged(valid_points(shrine_records(objects)).select(*point))
+    stored = StoredPoints(valid_points(shrine_records(objects)).select(*point), radius_m)
+    alerts = AppendLog(objects.sparkSession, f"{location}/table", _ALERTS)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        arrived = staged(batch)
+        pairs = join_within(arrived, stored.around(arrived), radius_m, SAME_TYPE).where("record_uid_a != record_uid_b")
+        names = {"change_id_a": "change_id", "record_uid_b": "stored_uid", "record_uid_a": "record_uid"}
+        alerts.append(distance_buckets(pairs).withColumnsRenamed(names), label)
+
     arriving = valid_points(shrine_records(changes, "change_id")).select("change_id", *point)
-    arriving = arriving.dropDuplicates(["change_id"])
-    pairs = join_within(arriving, stored, radius_m, SAME_TYPE).where("record_uid_a != record_uid_b")
-    alerts = distance_buckets(pairs).selectExpr(
-        *("change_id_a AS change_id", "record_uid_b AS stored_uid", "record_uid_a AS record_uid"),
-        *(*SAME_TYPE, "distance_m", "distance_bucket"),
-    )
-    catch_up(changes.sparkSession, alerts.writeStream.format("parquet").option("path", f"{location}/table"), location)
-    return objects.sparkSession.read.schema(alerts.schema).parquet(f"{location}/table")
+    for_each_batch(arriving.dropDuplicates(["change_id"]), location, apply)
+    return alerts.read()
 
 
 def keep_unregistered_nodes(
@@ -103,13 +109,13 @@ def keep_unregistered_nodes(
         .selectExpr("osm_id", "first_seen_at", "latest.*")
         .selectExpr("osm_id", "historic_type", "lat", "lon", "first_seen_at", "fetched_at AS last_seen_at")
     )
-    registered = staged(valid_points(shrine_records(objects)).select("lat", "lon"))
-    crowded = crowded_cells(registered, radius_m)
+    registered = StoredPoints(valid_points(shrine_records(objects)).select("lat", "lon"), radius_m)
     tracked = nodes.schema.toNullable().add("is_registered", BooleanType())
     table = PatchedTable(objects.sparkSession, f"{location}/table", tracked, "osm_id")
 
-    def apply(touched: DataFrame, label: str) -> None:
-        table.patch(with_neighbour_flag(staged(touched), registered, radius_m, "is_registered", crowded=crowded), label)
+    def apply(batch: DataFrame, label: str) -> None:
+        touched = staged(batch)
+        table.patch(with_neighbour_flag(touched, registered.around(touched), radius_m, "is_registered"), label)
 
     for_each_batch(nodes, location, apply, "update")
     return table.read().where("NOT is_registered").drop("is_registered")
