@@ -56,6 +56,24 @@ def test_one_woman_under_many_spellings_and_her_namesakes(any_spark):
     assert len(people) == 6
 
 
+def test_near_names_stay_apart_across_the_sexes_without_a_margin_and_on_one_list(spark):
+    common = [document(f"common {n}", "Wola", ("Józef", "Mazur", 1700 + 9 * n), ("Marian", "Kot", 1700 + 9 * n)) for n in range(6)]
+    documents = [
+        document("couple", "Wola", ("Józef", "Nowak", 1850, 1920), ("Józefa", "Nowak", 1851, 1921, "Lis")),
+        document("brothers", "Wola", ("Marian", "Dudek", 1860, 1930), ("Marcan", "Dudek", 1861, 1930)),
+        document("one", "Wola", ("Piotr", "Sowa", 1870, 1940)),
+        document("other", "Wola", ("Piotr", "Soja", 1871, 1940)),
+    ]
+    resolved = resolved_mentions(*tables(spark, common + documents, []))
+    assert {row.person_mentions for row in resolved.collect()} == {1}
+    assert {row.first_name for row in family_trees(resolved).where("relation = 'spouse'").collect()} == {"Józef", "Józefa"}
+
+
+def test_a_common_name_with_equal_years_is_not_joined_across_villages(spark):
+    bearers = [document(str(n), f"Village {n} {n}", ("Jan", "Nowak", 1700 + n // 2, 1800)) for n in range(50)]
+    assert len(sources_by_person(person_resolution(*tables(spark, bearers, [])))) == 50
+
+
 def test_precision_and_recall_on_a_mistyped_population(spark):
     generator = random.Random(1)
     syllables = ["ka", "ło", "mi", "rzę", "sto", "wą", "by", "gru", "dze", "pó"]
@@ -79,6 +97,11 @@ def test_precision_and_recall_on_a_mistyped_population(spark):
         vague = generator.choice([(born, died), (None, died), (born, "?"), (f"ok. {born + 2}", died)])
         documents.append(document(f"{person}:note", mistyped(place), (mistyped(first), mistyped(last), *vague)))
         pages.append(page(f"{person}:page", place, born + 15, (mistyped(first), last, 15 + generator.randrange(-3, 4))))
+        if person % 10 == 0:
+            # Close calls: a twin sister, a namesake in another village, and a neighbour of a near surname.
+            documents.append(document(f"{person}s:grave", place, (first + "a", last, born, died + 1)))
+            documents.append(document(f"{person}n:grave", "Odległa", (first, last, born + 1, died)))
+            documents += [document(f"{person}{name}:grave", place, (first, name, born, died)) for name in ("Sowa", "Soja")]
 
     people = sources_by_person(person_resolution(*tables(spark, documents, pages)))
     linked = [a.split(":")[0] == b.split(":")[0] for sources in people for a, b in itertools.combinations(sources, 2)]

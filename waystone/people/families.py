@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waystone.operators.columns import expressions, suffixed, union_all
 from waystone.operators.components import connected_components, longest_ancestries
 from waystone.operators.merge import one_row_per_key
-from waystone.operators.skew import salted_join, with_group_totals
+from waystone.operators.skew import salted_join, spread_join, with_group_totals
 from waystone.sources.scratch import staged
 
 # Strongest first.
@@ -163,9 +163,9 @@ def _accepted(claims: DataFrame, persons: DataFrame) -> DataFrame:
         .withColumnsRenamed({"one": "person_id", "other": "relative_id"})
     )
     parents = persons.selectExpr("person_id AS relative_id", "is_woman AS is_mother", "born", "died")
+    parents = suffixed(parents, "_parent", ["relative_id", "is_mother"])
     possible = (
-        links.where("relation = 'parent'")
-        .join(suffixed(parents, "_parent", ["relative_id", "is_mother"]), "relative_id")
+        spread_join(links.where("relation = 'parent'"), parents, ["relative_id"], "person_id")
         .join(persons.select("person_id", "born"), "person_id")
         .where(f"born - born_parent BETWEEN {MIN_PARENT_AGE} AND IF(is_mother, {MAX_MOTHER_AGE}, {MAX_FATHER_AGE})")
         .where("died_parent IS NULL OR born <= died_parent + 1")

@@ -1,25 +1,26 @@
 """Resolving mentions in documents and censuses to people, despite the way they were typed.
 
 1. Names and places are reduced to keys without case, accents, doubled letters or feminine endings.
-2. A key that is one letter away from a commoner one is taken for a misspelling of it.
+2. A key that is one letter away from a much commoner one is taken for a misspelling of it, but never across
+   the sexes, and not where one list has both.
 3. Mentions that now agree in everything form a profile, so a much-mentioned person is one row.
 4. Each profile attaches to the one better documented profile that fits it best, if any does.
 5. Profiles that are connected in this way are one person, unless their maiden names differ.
 
 Attaching to just one profile keeps a vague mention from welding two namesakes together. Profiles meet
-only on equal name and place and within a few years, so the calendar bounds how many are compared.
+only on equal name and place and within a few years, and a block of many namesakes is split over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystone.functions.text import unaccented
 from waystone.operators.columns import expressions, named, suffixed
 from waystone.operators.components import connected_components
 from waystone.operators.similarity import one_edit_pairs
-from waystone.operators.skew import salted_join, with_group_totals
+from waystone.operators.skew import block_join, salted_join, spread_join, with_group_totals
 from waystone.people.mentions import census_members, persons_table
 from waystone.people.timeline import is_plausible_year
 from waystone.sources.scratch import staged
@@ -30,13 +31,18 @@ MENTION_KEY = ["source", "source_uid", "position"]
 DOCUMENT_YEAR_SLACK = 2
 CENSUS_YEAR_SLACK = 5
 
-# For each key: the vocabulary that it is spelt in, and how many times commoner a near spelling must be to
-# replace it. Surnames are compared within a place, where near spellings are rarely different families.
+# A near spelling must be this many times commoner in the whole registry to replace a key.
+SPELLING_MARGIN = 5
+# Equal names and years at different places count as one person only if at most so many dated lives bear the name.
+# That keeps the chance of a coincidence under one in some hundreds, however large the registry grows.
+MAX_BEARERS_ACROSS_PLACES = 20
+
+# For each key, the vocabulary that it is spelt in. Polish women's first names end in 'a', and men's hardly ever do.
 _VOCABULARIES = {
-    "place_key": ("'places'", 5),
-    "first_key": ("'first names'", 5),
-    "last_key": ("concat('surnames of ', place_key)", 1),
-    "maiden_key": ("concat('surnames of ', place_key)", 1),
+    "place_key": "'places'",
+    "first_key": "IF(endswith(first_key, 'a'), 'women', 'men')",
+    "last_key": "'surnames'",
+    "maiden_key": "'surnames'",
 }
 _MIN_CORRECTED_LENGTH = 4
 # Namesakes are compared only within stretches of this many years.
@@ -74,33 +80,44 @@ def all_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
-def corrected_spellings(mentions: DataFrame) -> DataFrame:
-    """Replace each key by the commonest spelling one letter away, if that is common enough by comparison."""
-    uses = ", ".join(f"{vocabulary}, {key}, {factor}" for key, (vocabulary, factor) in _VOCABULARIES.items())
+def corrected_spellings(wordings: DataFrame) -> DataFrame:
+    """Replace each key by the commonest spelling one letter away, if that is commoner by `SPELLING_MARGIN`.
+
+    `wordings` are staged rows of keys with their number of `uses`. A surname is only corrected to one that its
+    place has, and names stay as they are where `is_deliberate`.
+    """
+    uses = ", ".join(f"{vocabulary}, {key}" for key, vocabulary in _VOCABULARIES.items())
     spellings = staged(
-        mentions.selectExpr(f"stack({len(_VOCABULARIES)}, {uses}) AS (vocabulary, spelling, factor)")
-        .where(f"vocabulary IS NOT NULL AND length(spelling) >= {_MIN_CORRECTED_LENGTH}")
-        .groupBy("vocabulary", "factor", "spelling")
-        .count()
+        wordings.selectExpr("uses", f"stack({len(_VOCABULARIES)}, {uses}) AS (vocabulary, spelling)")
+        .where(f"length(spelling) >= {_MIN_CORRECTED_LENGTH}")
+        .groupBy("vocabulary", "spelling")
+        .agg(*expressions(uses="sum(uses)"))
     )
-    corrections = staged(
-        one_edit_pairs(spellings, "spelling", ["vocabulary", "factor"])
-        .where("greatest(count_a, count_b) >= factor * least(count_a, count_b)")
-        .selectExpr(
-            "vocabulary",
-            "IF(count_a >= count_b, spelling_b, spelling_a) AS rare",
-            "IF(count_a >= count_b, spelling_a, spelling_b) AS usual",
-            "greatest(count_a, count_b) AS uses",
-        )
-        .groupBy("vocabulary", "rare")
-        .agg(*expressions(usual="min_by(usual, (-uses, usual))"))
+    both_ways = "stack(2, spelling_a, uses_a, spelling_b, uses_b, spelling_b, uses_b, spelling_a, uses_a)"
+    candidates = staged(
+        one_edit_pairs(spellings, "spelling", ["vocabulary"])
+        .selectExpr("vocabulary", f"{both_ways} AS (rare, rare_uses, usual, uses)")
+        .where(f"uses >= {SPELLING_MARGIN} * rare_uses")
     )
-    # The staged corrections are a plain table, which Spark broadcasts or skew-joins as its size demands.
-    for key, (vocabulary, _) in _VOCABULARIES.items():
-        fixes = corrections.toDF("_vocabulary", key, "_usual")
-        looked_up = mentions.withColumn("_vocabulary", F.expr(vocabulary)).join(fixes, ["_vocabulary", key], "left")
-        mentions = looked_up.withColumn(key, F.coalesce("_usual", key)).drop("_vocabulary", "_usual")
-    return mentions
+
+    def commonest(options: DataFrame, scope: str) -> DataFrame:
+        return staged(options.groupBy(scope, "rare").agg(F.expr("min_by(usual, (-uses, usual))")))
+
+    def corrected(rows: DataFrame, key: str, scope: str, fixes: DataFrame) -> DataFrame:
+        # The staged fixes are a plain table, which Spark broadcasts or skew-joins as its size demands.
+        looked_up = rows.withColumn("_scope", F.expr(scope)).join(fixes.toDF("_scope", key, "_usual"), ["_scope", key], "left")
+        return looked_up.withColumn(key, F.coalesce("_usual", key)).drop("_scope", "_usual")
+
+    anywhere = commonest(candidates.where("vocabulary != 'surnames'"), "vocabulary")
+    wordings = corrected(wordings, "place_key", _VOCABULARIES["place_key"], anywhere)
+    families = wordings.selectExpr("place_key", "explode(array(last_key, maiden_key)) AS spelling").dropna().distinct()
+    neighbours = one_edit_pairs(staged(families), "spelling", ["place_key"]).selectExpr(
+        "place_key", "stack(2, spelling_a, spelling_b, spelling_b, spelling_a) AS (rare, usual)"
+    )
+    by_place = commonest(neighbours.join(candidates.where("vocabulary = 'surnames'"), ["rare", "usual"]), "place_key")
+    wordings = corrected(wordings, "first_key", f"IF(is_deliberate, NULL, {_VOCABULARIES['first_key']})", anywhere)
+    wordings = corrected(wordings, "last_key", "IF(is_deliberate, NULL, place_key)", by_place)
+    return corrected(wordings, "maiden_key", "place_key", by_place)
 
 
 def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
@@ -110,19 +127,24 @@ def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     told from a namesake's, and is a person of its own.
     """
     is_identifiable = "first_key IS NOT NULL AND last_key IS NOT NULL AND coalesce(birth_year, death_year) IS NOT NULL"
-    digest = f"md5(to_json(struct({', '.join(_PROFILE)})))"
-    mentions = staged(
-        corrected_spellings(staged(all_mentions(objects, census)))
-        .withColumn("mention_id", F.concat_ws("/", *MENTION_KEY))
-        .withColumn("profile", F.expr(f"IF({is_identifiable}, {digest}, mention_id)"))
-    )
-    profiles = staged(
-        mentions.groupBy("profile", *_PROFILE).agg(*expressions(uses="count(*)", first_id="min(mention_id)"))
-    )
+
+    def digest(columns: list[str], otherwise: str) -> Column:
+        return F.expr(f"IF({is_identifiable}, md5(to_json(struct({', '.join(columns)}))), {otherwise})")
+
+    # Mentions that are worded alike are corrected and resolved as one, and are joined to the outcome once.
+    wording = [*_PROFILE, "is_deliberate"]
+    mentions = _with_deliberate_names(all_mentions(objects, census).withColumn("mention_id", F.concat_ws("/", *MENTION_KEY)))
+    mentions = staged(mentions.withColumn("wording", digest(wording, "mention_id")))
+    wordings = staged(mentions.groupBy("wording", *wording).agg(*expressions(uses="count(*)", first_id="min(mention_id)")))
+    wordings = staged(corrected_spellings(wordings).withColumn("profile", digest(_PROFILE, "first_id")))
+    profiles = staged(wordings.groupBy("profile", *_PROFILE).agg(*expressions(uses="sum(uses)", first_id="min(first_id)")))
+
     identifiable = profiles.where(is_identifiable)
     components = connected_components(_best_fits(identifiable).union(_equal_life_spans(identifiable)))
     persons = _persons(profiles, components.toDF("profile", "component"))
-    return salted_join(mentions, persons, ["profile"]).drop("profile", "mention_id")
+    outcomes = wordings.select("wording", "profile", *_VOCABULARIES).join(persons, "profile")
+    resolved = salted_join(mentions.drop(*_VOCABULARIES, "is_deliberate", "mention_id"), outcomes, ["wording"])
+    return resolved.drop("wording", "profile")
 
 
 def person_resolution(objects: DataFrame, census: DataFrame) -> DataFrame:
@@ -134,6 +156,20 @@ def person_resolution(objects: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
+def _with_deliberate_names(mentions: DataFrame) -> DataFrame:
+    """Add `is_deliberate`: whether the same list has a full name just one letter away, and so tells two people apart.
+
+    The windows span one list, which was a single row to begin with.
+    """
+
+    def has_near_twin(varying: str, shared: str) -> Column:
+        listed = F.collect_set(varying).over(Window.partitionBy("source", "source_uid", shared))
+        return F.exists(listed, lambda other: F.levenshtein(other, F.col(varying), 1) == 1)
+
+    by_list = mentions.repartition("source", "source_uid")
+    return by_list.withColumn("is_deliberate", has_near_twin("first_key", "last_key") | has_near_twin("last_key", "first_key"))
+
+
 def _standing() -> Column:
     """How well a profile is documented: by both years, by a document and not a census, by many mentions."""
     return F.expr("struct(birth_year + death_year IS NOT NULL, census_year IS NULL, uses, profile)")
@@ -171,11 +207,13 @@ def _under_each_surname(profiles: DataFrame) -> DataFrame:
 
 
 def _equal_life_spans(profiles: DataFrame) -> DataFrame:
-    """Edges between profiles with the same name and the same two years, which suffices at any place."""
-    life = ["first_key", "surname", "birth_year", "death_year"]
-    dated = _under_each_surname(profiles.where("birth_year + death_year IS NOT NULL")).select("profile", *life)
-    shared = dated.groupBy(*life).agg(*expressions(first="min(profile)", size="count(*)")).where("size > 1")
-    return salted_join(dated, shared, life).select("profile", "first")
+    """Edges between profiles with the same rare name and the same two years, which suffices at any place."""
+    name, years = ["first_key", "surname"], ["birth_year", "death_year"]
+    dated = _under_each_surname(profiles.where("birth_year + death_year IS NOT NULL")).select("profile", *name, *years)
+    lives = dated.groupBy(*name, *years).agg(*expressions(first="min(profile)", size="count(*)"))
+    rare_names = lives.groupBy(*name).count().where(f"count <= {MAX_BEARERS_ACROSS_PLACES}")
+    shared = lives.where("size > 1").join(rare_names, name, "left_semi")
+    return spread_join(dated, shared, [*name, *years], "profile").select("profile", "first")
 
 
 def _best_fits(profiles: DataFrame) -> DataFrame:
@@ -197,7 +235,7 @@ def _best_fits(profiles: DataFrame) -> DataFrame:
     offered = in_blocks(events.selectExpr("*", f"year DIV {_ERA_YEARS} AS era"), "_b")
     gap = "coalesce(abs(birth_year_a - birth_year_b), 0) + coalesce(abs(death_year_a - death_year_b), 0)"
     return (
-        seeking.join(offered.hint("merge"), "block")
+        block_join(seeking, offered.hint("merge"), ["block"])
         .where(f"standing_b > standing_a AND {gap} <= slack_a")
         .where("(census_year_a > death_year_b OR maiden_key_a != maiden_key_b) IS NOT TRUE")
         .where("(first_key_a != first_key_b OR surname_a != surname_b) IS NOT TRUE")

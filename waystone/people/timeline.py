@@ -58,12 +58,17 @@ def calendar_years(spark: SparkSession, first: int = FIRST_CALENDAR_YEAR, last:
 
 def death_periods(persons: DataFrame) -> DataFrame:
     """Mentions with a plausible death year, with its decade's first year and its century's last."""
-    return persons.where(is_plausible_year("death_year")).selectExpr(
-        *(name for name in persons.columns if name != "add_info"),
+    return persons.where(is_plausible_year("death_year")).selectExpr(*death_period_columns(persons.columns))
+
+
+def death_period_columns(person_columns: list[str]) -> list[str]:
+    """The SQL for the columns of `death_periods`."""
+    return [
+        *(name for name in person_columns if name != "add_info"),
         "add_info",
         "death_year - death_year % 10 AS death_decade_year",
         "death_year + pmod(-death_year, 100) AS death_century_end_year",
-    )
+    ]
 
 
 def age_buckets(deaths: DataFrame) -> DataFrame:
