@@ -8,6 +8,7 @@ from waystone.learning import zones
 from waystone.learning.ages import predict_ages_at_death
 from waystone.learning.document_types import predict_document_types
 from waystone.learning.duplicate_pairs import score_duplicate_pairs
+from waystone.learning.geocoding import geocode_records
 from waystone.sites.queries import coverage_gaps
 from waystone.sites.shrines import shrine_records
 from waystone.sources.scratch import scratch_path
@@ -33,6 +34,12 @@ def duplicate_pair_model(spark: SparkSession, data_dir: str, location: str | Non
     return score_duplicate_pairs(shrines, reviews, location or scratch_path(spark, "duplicate_pair_model"))
 
 
+def record_geocoding(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """An estimated point for every document, learnt from the places and addresses of records that have one."""
+    objects, census = (read_table(spark, data_dir, name) for name in ("registry_objects", "registry_census"))
+    return geocode_records(objects, census, location or scratch_path(spark, "record_geocoding"))
+
+
 def survey_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrines that the registry lacks, in twelve zones that a volunteer can each take on."""
     return zones.survey_zones(coverage_gaps(spark, data_dir))
