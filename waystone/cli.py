@@ -19,15 +19,18 @@ from waystone.imports.registry import RegistryImport
 from waystone.learning import queries as learning_queries
 from waystone.people import queries as people_queries
 from waystone.plans import queries as plan_queries
+from waystone.plans.catalog import FEEDS, namespaces_named, publish_warehouse
 from waystone.plans.nightly import run_night
+from waystone.plans.retention import RetainedImport
 from waystone.quality import queries as quality_queries
 from waystone.session import build_session
 from waystone.sites import queries as site_queries
 from waystone.sites.report import publish_duplicate_report
 from waystone.sources import schemas
 from waystone.sources.jdbc import DatabaseTable
+from waystone.sources.parquet import read_verified
 from waystone.sources.published import AppendLog, VersionedTable, publish_table
-from waystone.sources.tables import find_table, read_table, read_verified
+from waystone.sources.tables import find_table, read_table
 from waystone.streaming import activity, records, sites
 from waystone.streaming import queries as streaming_queries
 from waystone.streaming.feeds import file_stream
@@ -75,6 +78,12 @@ def import_feed(spark: SparkSession, args: Arguments) -> None:
         print(_registry_import(spark, args).run(changes))
 
 
+def import_retained(spark: SparkSession, args: Arguments) -> None:
+    """Import the document feed day by day, and expire the versions that this call writes and supersedes."""
+    changes = read_verified(spark, args.source, schemas.REGISTRY_OBJECT_CHANGES)
+    RetainedImport(spark, args.location, args.keep, args.seed).run(changes).orderBy("run_date", ascending=False).show()
+
+
 def import_database(spark: SparkSession, args: Arguments) -> None:
     """Import a registry collection straight from the application's database."""
     options = json.loads(args.options_file.read_text()) if args.options_file else {}
@@ -118,7 +127,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         return file_stream(spark, f"{args.feeds}/{name}", schemas.BY_TABLE[name], args.files_per_batch)
 
     def stored(name: str = "registry_objects") -> DataFrame:
-        return read_table(spark, args.data, name, verify=True)
+        return read_table(spark, args.data, name)
 
     def seed(name: str = "registry_objects") -> str | None:
         return find_table(spark, args.data, name)
@@ -138,6 +147,14 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     jobs[args.job]().show()
 
 
+def publish_catalog(spark: SparkSession, args: Arguments) -> None:
+    """Catch up with all feeds, rebuild the models and register everything in the session's catalog."""
+    feeds = {table: file_stream(spark, f"{args.feeds}/{feed}", schemas.BY_TABLE[feed]) for table, feed in FEEDS.items()}
+    seeds = {table: find_table(spark, args.data, table) for table in FEEDS}
+    boxes = read_table(spark, args.data, "region_boxes")
+    publish_warehouse(feeds, seeds, boxes, args.warehouse, namespaces_named(args.prefix)).show()
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Answer one of the named queries from the tables in a data folder."""
     rows = named_queries()[args.name](spark, args.data)
@@ -170,7 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
     from_snapshot.add_argument("--run-time", required=True, type=datetime.fromisoformat, help="with its zone")
     from_responses = command(import_responses, source="Parquet feed", reports="folder for the reports", **map_tables)
     from_responses.add_argument("--cautious", action="store_true", help="log the cursor of the box furthest behind")
-    for subparser in (from_feed, from_database, from_snapshot, from_responses):
+    retained = command(import_retained, source="Parquet feed of changes", location="folder for the tables and ledger")
+    retained.add_argument("--keep", type=int, default=1, help="versions to keep of each table")
+    for subparser in (from_feed, from_database, from_snapshot, from_responses, retained):
         subparser.add_argument("--seed", help="plain Parquet table that the stored table starts from")
     for subparser in (from_feed, from_database):
         subparser.add_argument("table", choices=schemas.FEED_OF)
@@ -184,12 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         subparser.add_argument("--run-date", required=True, type=date.fromisoformat)
 
-    streaming = command(
-        stream,
-        feeds="folder with a subfolder of arriving files per feed",
-        data="folder of the tables that the job starts from, which must not change between calls",
-        location="folder for the job's tables and checkpoint",
-    )
+    inputs = {"feeds": "folder with a subfolder of arriving files per feed", "data": "folder of the starting tables"}
+    command(publish_catalog, **inputs, warehouse="folder for all tables", prefix="namespaces are <prefix>_<layer>")
+    streaming = command(stream, **inputs, location="folder for the job's tables and checkpoint")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--files-per-batch", type=int, default=1000)
 

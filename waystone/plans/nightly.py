@@ -50,7 +50,7 @@ def _import_collection(spark: SparkSession, data_dir: str, warehouse: str, table
         seed=find_table(spark, data_dir, table),
     )
     if label not in job.target.labels():
-        job.run(read_table(spark, data_dir, schemas.FEED_OF[table], verify=True), label)
+        job.run(read_table(spark, data_dir, schemas.FEED_OF[table]), label)
     return job.target.read()
 
 
@@ -63,7 +63,7 @@ def _import_map(spark: SparkSession, data_dir: str, warehouse: str, table: str)
         seed=find_table(spark, data_dir, table),
         log_seed=find_table(spark, data_dir, "osm_sync_log"),
     )
-    responses = read_table(spark, data_dir, "osm_responses", verify=True)
-    boxes = publish_table(read_table(spark, data_dir, "region_boxes", verify=True), "region_boxes", f"{warehouse}/raw")
+    responses = read_table(spark, data_dir, "osm_responses")
+    boxes = publish_table(read_table(spark, data_dir, "region_boxes"), "region_boxes", f"{warehouse}/raw")
     job.run_responses(responses, boxes, f"{warehouse}/reports/osm_sync")
     return job.target.read()

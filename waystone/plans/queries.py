@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waystone.plans.catalog import FEEDS, namespaces_named, publish_warehouse
 from waystone.plans.models import build_models, model_counts
 from waystone.plans.nightly import run_night
+from waystone.plans.retention import RetainedImport
 from waystone.sources.scratch import scratch_path
-from waystone.sources.tables import read_table
+from waystone.sources.tables import find_table, read_table
+from waystone.streaming.feeds import replay
 
 
 def model_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all nine models from the stored tables, and count the rows of each."""
-    objects = read_table(spark, data_dir, "registry_objects", verify=True, spread=True)
-    census = read_table(spark, data_dir, "registry_census", verify=True)
-    osm_objects = read_table(spark, data_dir, "osm_objects", verify=True)
+    objects = read_table(spark, data_dir, "registry_objects", spread=True)
+    census = read_table(spark, data_dir, "registry_census")
+    osm_objects = read_table(spark, data_dir, "osm_objects")
     models = build_models(objects, census, osm_objects, output_dir or scratch_path(spark, "models"))
     return model_counts(models.values())
 
@@ -24,3 +28,20 @@ def model_build(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run tonight's imports, models and report, and count the rows of each output."""
     return run_night(spark, data_dir, scratch_path(spark, "warehouse"), datetime.now(UTC).date())
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models on the streamed tables, register all in new namespaces, and return the data dictionary."""
+    return publish_warehouse(
+        feeds={table: replay(spark, data_dir, feed) for table, feed in FEEDS.items()},
+        seeds={table: find_table(spark, data_dir, table) for table in FEEDS},
+        boxes=read_table(spark, data_dir, "region_boxes"),
+        warehouse=scratch_path(spark, "warehouse"),
+        namespaces=namespaces_named(f"heritage_{uuid.uuid4().hex[:8]}"),
+    )
+
+
+def version_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the document feed day by day, keeping only the current versions, and account for every version."""
+    job = RetainedImport(spark, scratch_path(spark, "retained"), seed=find_table(spark, data_dir, "registry_objects"))
+    return job.run(read_table(spark, data_dir, "registry_object_changes"))
