@@ -48,7 +48,7 @@ def test_links_connect_what_all_close_pairs_would(spark, radius, variants_per_ce
 
 def test_odd_rows(odd_documents, no_documents):
     leaders = [1, 1, 1, 4, 5, 6, 6, 6, None, 1, -7, 6]
-    expected = [(doc_id, f"{plain_fingerprint(text):016x}", leader) for (doc_id, text), leader in zip(ODD_ROWS, leaders)]
+    expected = [(row[0], f"{plain_fingerprint(row[1]):016x}", leader) for row, leader in zip(ODD_ROWS, leaders)]
     assert Counter(map(tuple, near_duplicate_groups(odd_documents).collect())) == Counter(expected)
     assert near_duplicate_groups(no_documents).count() == 0
 

@@ -19,8 +19,8 @@ STEM_MARK = "*"
 STEM_LENGTHS = (4, 5, 6)
 # A term must be so many times likelier in toxic texts than in clean ones.
 MIN_LIFT = 20
-# Its log-likelihood ratio (Dunning, 1993) must reach this, which chance does for one term in some 100,000.
-MIN_EVIDENCE = 10
+# Its log-likelihood ratio (Dunning, 1993) must reach this, which chance does for one term in some 10,000.
+MIN_EVIDENCE = 8
 # Each toxic text nominates so many words and so many stems, unless they weigh this much less than its strongest.
 NOMINATIONS = 4
 MAX_WEIGHT_GAP = 1.0

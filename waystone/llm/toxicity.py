@@ -25,6 +25,9 @@ from waystone.sources.scratch import staged, staged_with_totals
 
 FOLDS = 5
 CALIBRATION_FOLD = 0
+# So many evenly spaced cases in which the trees are right join that fold. They keep the curve defined and
+# close to the diagonal where the fold is small, and hardly count where it is large.
+CALIBRATION_ANCHORS = 51
 THRESHOLD = 0.5
 EXAMPLES_PER_TASK = 5000
 
@@ -81,14 +84,14 @@ def fit_toxicity_model(
     rows = examples.select("example", "fold", F.col("toxic").cast("double").alias("label"), features)
     # A fixed layout makes the trees the same however the input was partitioned.
     rows = rows.repartition(totals["count"] // EXAMPLES_PER_TASK + 1, "example").sortWithinPartitions("example").cache()
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=8, maxBins=128, seed=0)
     try:
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, maxBins=128, seed=0)
         fitted = boosting.fit(rows.where(grows))
         votes = staged(_with_votes(fitted, rows.where(~grows)).select("vote", "label"))
     finally:
         rows.unpersist()
-    # Two certain cases anchor the curve, so that it is defined even if the fold lacks a class.
-    anchors = documents.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS vote", "double(id) AS label")
+    steps = documents.sparkSession.range(CALIBRATION_ANCHORS, numPartitions=1)
+    anchors = steps.selectExpr(*(f"id / {CALIBRATION_ANCHORS - 1} AS {name}" for name in votes.columns))
     calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes.unionByName(anchors))
     return ToxicityModel(totals["share"], lexicon, fitted, calibration)
 
