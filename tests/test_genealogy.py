@@ -57,7 +57,8 @@ def test_one_woman_under_many_spellings_and_her_namesakes(any_spark):
 
 
 def test_near_names_stay_apart_across_the_sexes_without_a_margin_and_on_one_list(spark):
-    common = [document(f"common {n}", "Wola", ("Józef", "Mazur", 1700 + 9 * n), ("Marian", "Kot", 1700 + 9 * n)) for n in range(6)]
+    years = range(1700, 1750, 9)
+    common = [document(str(year), "Wola", ("Józef", "Mazur", year), ("Marian", "Kot", year)) for year in years]
     documents = [
         document("couple", "Wola", ("Józef", "Nowak", 1850, 1920), ("Józefa", "Nowak", 1851, 1921, "Lis")),
         document("brothers", "Wola", ("Marian", "Dudek", 1860, 1930), ("Marcan", "Dudek", 1861, 1930)),
@@ -66,7 +67,8 @@ def test_near_names_stay_apart_across_the_sexes_without_a_margin_and_on_one_list
     ]
     resolved = resolved_mentions(*tables(spark, common + documents, []))
     assert {row.person_mentions for row in resolved.collect()} == {1}
-    assert {row.first_name for row in family_trees(resolved).where("relation = 'spouse'").collect()} == {"Józef", "Józefa"}
+    spouses = family_trees(resolved).where("relation = 'spouse'")
+    assert {row.first_name for row in spouses.collect()} == {"Józef", "Józefa"}
 
 
 def test_a_common_name_with_equal_years_is_not_joined_across_villages(spark):
@@ -101,7 +103,8 @@ def test_precision_and_recall_on_a_mistyped_population(spark):
             # Close calls: a twin sister, a namesake in another village, and a neighbour of a near surname.
             documents.append(document(f"{person}s:grave", place, (first + "a", last, born, died + 1)))
             documents.append(document(f"{person}n:grave", "Odległa", (first, last, born + 1, died)))
-            documents += [document(f"{person}{name}:grave", place, (first, name, born, died)) for name in ("Sowa", "Soja")]
+            for name in ("Sowa", "Soja"):
+                documents.append(document(f"{person}{name}:grave", place, (first, name, born, died)))
 
     people = sources_by_person(person_resolution(*tables(spark, documents, pages)))
     linked = [a.split(":")[0] == b.split(":")[0] for sources in people for a, b in itertools.combinations(sources, 2)]

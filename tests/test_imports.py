@@ -172,12 +172,12 @@ def test_a_repeated_key_is_read_in_a_default_session(spark):
     assert rows_of(rows, "osm_id", "name") == [(1, "new"), (2, None)]
 
 
-@pytest.mark.parametrize("value", ["repeat('7', 1001)", "to_json(array(repeat('x', 21000000)))"], ids=["number", "text"])
+@pytest.mark.parametrize("value", ["repeat('7', 1001)", "to_json(array(repeat('x', 21000000)))"])
 def test_sound_json_beyond_the_parser_fails_loudly(spark, value):
     responses = declared(spark, "osm_responses", [{"response_id": 1}])
-    oversized = responses.withColumn("body", F.expr(f"""concat('{{"id": ', response_id, ', "note": ', {value}, '}}')"""))
+    body = F.expr(f"""concat('{{"id": ', response_id, ', "note": ', {value}, '}}')""")
     with pytest.raises(Exception, match="exceeds the limits of the JSON parser"):
-        osm_responses.parse_responses(oversized).select("readable").collect()
+        osm_responses.parse_responses(responses.withColumn("body", body)).select("readable").collect()
 
 
 def test_a_stop_between_merge_and_log_only_repeats_the_batch(spark, awkward_dir, tmp_path):

@@ -39,7 +39,8 @@ def test_the_distance_join_is_an_equi_join_on_salted_cells(strained_spark, awkwa
 
 
 def test_no_free_text_is_shuffled_by_cube(strained_spark, awkward_dir):
-    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan_of(sites.duplicate_evidence(strained_spark, awkward_dir)))
+    plan = plan_of(sites.duplicate_evidence(strained_spark, awkward_dir))
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)
     by_cube = [columns for columns, keys in shuffles if "_cell_x" in keys]
     assert by_cube and not re.search("(?i)place|address|additional", " ".join(by_cube))
 

@@ -96,5 +96,6 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
 def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder("hdfs:///checkpoints/", "yarn") == "hdfs:///checkpoints"
     assert shared_folder(None, "local[2]").startswith("file://")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(None, "yarn")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(None, master)

@@ -96,7 +96,7 @@ def test_matching_equals_the_plain_walk(any_spark, left, right):
 
 def test_two_adjacent_crowds_of_distinct_points_equal_the_plain_walk(spark):
     near = random.Random(11).uniform
-    left, right = ([(key, near(50, 50.0001), near(west, west + 0.00014)) for key in range(600)] for west in (20, 20.00014))
+    left, right = ([(key, near(50, 50.0001), near(lon, lon + 1.4e-4)) for key in range(600)] for lon in (20, 20.00014))
     matched = greedy_matching(frame(spark, POINTS, left), frame(spark, POINTS, right), 50)
     assert rows_of(matched, "key_a", "key_b") == walked_matching(left, right)
 

@@ -118,8 +118,8 @@ def test_a_late_change_joins_two_sessions_and_leaves_earlier_ones(inbox):
 def test_a_session_over_several_days_is_rebuilt_whole(inbox):
     def deliver(*half_hours):
         stamps = {step: datetime(2025, 7, 1) + timedelta(minutes=30 * step) for step in half_hours}
-        rows = [{"change_id": n, "_updatedAt": str(at), "_uid": str(n % 7), "CreateUserID": "u"} for n, at in stamps.items()]
-        inbox.deliver("registry_object_changes", rows)
+        rows = [{"change_id": n, "_updatedAt": str(stamp), "_uid": str(n % 7)} for n, stamp in stamps.items()]
+        inbox.deliver("registry_object_changes", [{**row, "CreateUserID": "u"} for row in rows])
 
     deliver(*range(40, 50), *range(60, 200), 201)
     inbox.run("sessions")

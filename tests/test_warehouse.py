@@ -56,14 +56,16 @@ def test_an_entry_that_someone_else_made_is_not_replaced(spark):
 
 
 def test_superseded_versions_expire_despite_a_stop_and_stay_expired(spark, awkward_dir, tmp_path):
-    changes, seed = read_table(spark, awkward_dir, "registry_object_changes"), table_path(awkward_dir, "registry_objects")
+    changes = read_table(spark, awkward_dir, "registry_object_changes")
+    seed = table_path(awkward_dir, "registry_objects")
     job = RetainedImport(spark, str(tmp_path), seed=seed)
     with stopped_at("persons_table", "2025-07-03"):
         job.run(changes)
     versions = job.run(changes)
 
     first, last = date(2025, 7, 1), date(2025, 7, 3)
-    expected = [(name, *rest) for name in sorted(job.tables) for rest in ((first, "expired", last), (last, "kept", None))]
+    fates = (first, "expired", last), (last, "kept", None)
+    expected = [(name, *fate) for name in sorted(job.tables) for fate in fates]
     assert rows_of(versions, "table_name", "run_date", "status", "expired_on") == expected
     assert all([path.name for path in (tmp_path / name).iterdir()] == ["000002_2025-07-03"] for name in job.tables)
     counts = {(row.table_name, row.run_date): row.row_count for row in versions.collect()}

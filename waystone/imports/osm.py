@@ -10,6 +10,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,12 @@ def sync_summary(counts: DataFrame, run: ResponseRun) -> DataFrame:
     return regions.withColumns({name: F.lit(value) for name, value in facts.items()})
 
 
+class _ResponseLogs(NamedTuple):
+    received: AppendLog
+    quarantine: AppendLog
+    summaries: AppendLog
+
+
 class MapImport:
     """The import into the table at `target`, by way of `landing`, with its cursor in `sync_log`.
 
@@ -141,29 +148,30 @@ class MapImport:
         Responses that are filed after others of their date form a further run with a summary of its own. The table
         ends up as if they had come on time, and the cursor never moves back for them.
         """
-        summaries = AppendLog(self.spark, f"{reports}/summary", OSM_SYNC_SUMMARY)
-        set_aside = AppendLog(self.spark, f"{reports}/quarantine", OSM_RESPONSES)
         schema = osm_responses.parse_responses(responses).schema.toNullable().add("delivery", "integer")
-        received = AppendLog(self.spark, f"{reports}/received", schema)
-
-        deliveries = len(received.parts())
-        if deliveries:
-            self._import_delivery(received.read(), deliveries, boxes, summaries, set_aside, cautious)
-        unseen = responses.join(received.read().select("response_id"), "response_id", "left_anti")
+        logs = _ResponseLogs(
+            received=AppendLog(self.spark, f"{reports}/received", schema),
+            quarantine=AppendLog(self.spark, f"{reports}/quarantine", OSM_RESPONSES),
+            summaries=AppendLog(self.spark, f"{reports}/summary", OSM_SYNC_SUMMARY),
+        )
+        latest = len(logs.received.parts())
+        if latest:
+            self._import_delivery(logs, latest, boxes, cautious)
+        unseen = responses.join(logs.received.read().select("response_id"), "response_id", "left_anti")
         if not unseen.select("response_id").isEmpty():
-            received.append(osm_responses.parse_distinct_responses(unseen).withColumn("delivery", F.lit(deliveries + 1)))
-            self._import_delivery(received.read(), deliveries + 1, boxes, summaries, set_aside, cautious)
-        return summaries.read()
+            parsed = osm_responses.parse_distinct_responses(unseen)
+            logs.received.append(parsed.withColumn("delivery", F.lit(latest + 1)))
+            self._import_delivery(logs, latest + 1, boxes, cautious)
+        return logs.summaries.read()
 
-    def _import_delivery(
-        self, received: DataFrame, number: int, boxes: DataFrame, summaries: AppendLog, set_aside: AppendLog, cautious: bool
-    ) -> None:
+    def _import_delivery(self, logs: _ResponseLogs, number: int, boxes: DataFrame, cautious: bool) -> None:
         """Import the runs of the latest delivery that have no summary yet."""
+        received = logs.received.read()
         # One row per day and delivery is collected.
         days = sorted(received.select("run_date", "delivery").distinct().collect())
         earlier_dates = {run_date for run_date, delivery in days if delivery < number}
         labels = {day: f"{day}-late-{number}" if day in earlier_dates else str(day) for day, n in days if n == number}
-        reported = summaries.labels()
+        reported = logs.summaries.labels()
         labels = {run_date: label for run_date, label in labels.items() if label not in reported}
         if not labels:
             return
@@ -176,7 +184,7 @@ class MapImport:
             self.spark,
             lambda: staged(region_counts(parsed, boxes)),
             lambda: staged(winners, partition_by="run_date"),
-            lambda: quarantine(set_aside, parsed),
+            lambda: quarantine(logs.quarantine, parsed),
         )
         # Merging a run twice would insert its rows without an id twice, since those never match.
         merged_earlier = self.target.labels()
@@ -198,12 +206,14 @@ class MapImport:
                 self._log_cursor(run.logged_cursor, run.label)
 
         def report(run: ResponseRun) -> None:
-            summaries.append(sync_summary(counts, run), run.label)
+            logs.summaries.append(sync_summary(counts, run), run.label)
 
         runs = self._runs(labels, max(earlier_dates, default=date.min), counts, cautious)
         pipelined(self.spark, runs, land, merge, log_cursor, report)
 
-    def _runs(self, labels: dict[date, str], late_until: date, counts: DataFrame, cautious: bool) -> Iterator[ResponseRun]:
+    def _runs(
+        self, labels: dict[date, str], late_until: date, counts: DataFrame, cautious: bool
+    ) -> Iterator[ResponseRun]:
         """The runs with the cursor that each hands to the next. An empty run does not move it."""
         # One row per day is collected.
         days = next_cursor(counts, cautious=cautious).select("run_date", "batch_rows", _micros("snapshot_at"))

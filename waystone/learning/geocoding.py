@@ -110,7 +110,8 @@ def _with_usual_spelling(records: DataFrame) -> DataFrame:
         .groupBy("village")
         .agg(*expressions(usual="max_by(usual, (uses, usual))"))
     )
-    return spread_join(records, fixes, ["village"], "record", "left").withColumn("village", F.coalesce("usual", "village"))
+    looked_up = spread_join(records, fixes, ["village"], "record", "left")
+    return looked_up.withColumn("village", F.coalesce("usual", "village"))
 
 
 def _typed_clues(records: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ def _in_neighbourhoods(points: Sides, radius_m: float) -> tuple[Sides, bool]:
 def _free(points: Sides, accepted: list[DataFrame]) -> Sides:
     if not accepted:
         return points
-    taken = union_all(accepted)
-    return {side: rows.join(taken.selectExpr(f"key_{side} AS key"), "key", "left_anti") for side, rows in points.items()}
+    taken = {side: union_all(accepted).selectExpr(f"key_{side} AS key") for side in _SIDES}
+    return {side: rows.join(taken[side], "key", "left_anti") for side, rows in points.items()}
 
 
 def _settled(points: Sides, radius_m: float, share: float) -> list[DataFrame]:

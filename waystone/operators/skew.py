@@ -49,7 +49,9 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = ROWS_PER_KEY, row_count: int | None = None) -> HotKeys:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], limit: Limit = ROWS_PER_KEY, row_count: int | None = None
+) -> HotKeys:
     """All keys with more rows than `limit`.
 
     A caller that knows an upper bound on the number of rows can pass it to save the count.
@@ -120,8 +122,10 @@ def _counted(sides: Sequence[DataFrame], keys: Sequence[str], limit: Limit) -> H
     """The keys that all sides have, and of which one has more rows than `limit`."""
     part_size, max_parts = limit.of(sides[0].sparkSession), PARTS_PER_TASK * shuffle_tasks(sides[0])
     uses = union_all(rows.select(*named(_key=F.xxhash64(*keys), side=F.lit(side))) for side, rows in enumerate(sides))
-    sizes = uses.groupBy("_key").agg(F.array(*(F.count_if(F.col("side") == n) for n in range(len(sides)))).alias("sizes"))
-    parts = f"transform(sizes, size -> least(ceil(size / {part_size}), {max_parts})) AS _parts"
+    per_side = F.array(*(F.count_if(F.col("side") == side) for side in range(len(sides))))
+    sizes = uses.groupBy("_key").agg(per_side.alias("sizes"))
+    finer = PARTS_PER_TASK ** (1 / len(sides))
+    parts = f"transform(sizes, size -> least(ceil({finer}D * size / {part_size}), {max_parts})) AS _parts"
     hot = sizes.where(f"array_min(sizes) > 0 AND array_max(sizes) > {part_size}").selectExpr("_key", parts)
     return HotKeys(*staged_with_count(hot))
 

@@ -105,7 +105,8 @@ def corrected_spellings(wordings: DataFrame) -> DataFrame:
 
     def corrected(rows: DataFrame, key: str, scope: str, fixes: DataFrame) -> DataFrame:
         # The staged fixes are a plain table, which Spark broadcasts or skew-joins as its size demands.
-        looked_up = rows.withColumn("_scope", F.expr(scope)).join(fixes.toDF("_scope", key, "_usual"), ["_scope", key], "left")
+        fixes = fixes.toDF("_scope", key, "_usual")
+        looked_up = rows.withColumn("_scope", F.expr(scope)).join(fixes, ["_scope", key], "left")
         return looked_up.withColumn(key, F.coalesce("_usual", key)).drop("_scope", "_usual")
 
     anywhere = commonest(candidates.where("vocabulary != 'surnames'"), "vocabulary")
@@ -128,22 +129,23 @@ def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     """
     is_identifiable = "first_key IS NOT NULL AND last_key IS NOT NULL AND coalesce(birth_year, death_year) IS NOT NULL"
 
-    def digest(columns: list[str], otherwise: str) -> Column:
-        return F.expr(f"IF({is_identifiable}, md5(to_json(struct({', '.join(columns)}))), {otherwise})")
+    def digest(columns: list[str]) -> Column:
+        return F.expr(f"IF({is_identifiable}, md5(to_json(struct({', '.join(columns)}))), first_id)")
 
     # Mentions that are worded alike are corrected and resolved as one, and are joined to the outcome once.
     wording = [*_PROFILE, "is_deliberate"]
-    mentions = _with_deliberate_names(all_mentions(objects, census).withColumn("mention_id", F.concat_ws("/", *MENTION_KEY)))
-    mentions = staged(mentions.withColumn("wording", digest(wording, "mention_id")))
-    wordings = staged(mentions.groupBy("wording", *wording).agg(*expressions(uses="count(*)", first_id="min(mention_id)")))
-    wordings = staged(corrected_spellings(wordings).withColumn("profile", digest(_PROFILE, "first_id")))
-    profiles = staged(wordings.groupBy("profile", *_PROFILE).agg(*expressions(uses="sum(uses)", first_id="min(first_id)")))
+    mentions = all_mentions(objects, census).withColumn("first_id", F.concat_ws("/", *MENTION_KEY))
+    mentions = staged(_with_deliberate_names(mentions).withColumn("wording", digest(wording)))
+    totals = expressions(uses="sum(uses)", first_id="min(first_id)")
+    wordings = staged(mentions.withColumn("uses", F.lit(1)).groupBy("wording", *wording).agg(*totals))
+    wordings = staged(corrected_spellings(wordings).withColumn("profile", digest(_PROFILE)))
+    profiles = staged(wordings.groupBy("profile", *_PROFILE).agg(*totals))
 
     identifiable = profiles.where(is_identifiable)
     components = connected_components(_best_fits(identifiable).union(_equal_life_spans(identifiable)))
     persons = _persons(profiles, components.toDF("profile", "component"))
     outcomes = wordings.select("wording", "profile", *_VOCABULARIES).join(persons, "profile")
-    resolved = salted_join(mentions.drop(*_VOCABULARIES, "is_deliberate", "mention_id"), outcomes, ["wording"])
+    resolved = salted_join(mentions.drop(*_VOCABULARIES, "is_deliberate", "first_id"), outcomes, ["wording"])
     return resolved.drop("wording", "profile")
 
 
@@ -166,8 +168,8 @@ def _with_deliberate_names(mentions: DataFrame) -> DataFrame:
         listed = F.collect_set(varying).over(Window.partitionBy("source", "source_uid", shared))
         return F.exists(listed, lambda other: F.levenshtein(other, F.col(varying), 1) == 1)
 
-    by_list = mentions.repartition("source", "source_uid")
-    return by_list.withColumn("is_deliberate", has_near_twin("first_key", "last_key") | has_near_twin("last_key", "first_key"))
+    is_deliberate = has_near_twin("first_key", "last_key") | has_near_twin("last_key", "first_key")
+    return mentions.repartition("source", "source_uid").withColumn("is_deliberate", is_deliberate)
 
 
 def _standing() -> Column:

@@ -15,6 +15,7 @@ from waystone.sources.parquet import empty_table, single_row
 from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.schemas import REGISTRY_OBJECTS, columns
 
+TABLES = ("landing", "registry_objects", "persons_table")
 # An entry has either the `row_count` of a version that was published, or the day that one `expired_on`.
 VERSION_LEDGER = columns(
     "table_name run_date row_count expired_on", run_date=DateType(), row_count=LongType(), expired_on=DateType()
@@ -32,9 +33,10 @@ class RetainedImport:
         if keep < 1:
             raise ValueError("The current version must be kept")
         self.spark, self.keep = spark, keep
-        self.importer = RegistryImport(spark, REGISTRY_OBJECTS, f"{location}/landing", f"{location}/registry_objects", seed)
-        self.persons = VersionedTable(spark, f"{location}/persons_table")
-        self.tables = {"landing": self.importer.landing, "registry_objects": self.importer.target, "persons_table": self.persons}
+        landing, target, persons = (f"{location}/{name}" for name in TABLES)
+        self.importer = RegistryImport(spark, REGISTRY_OBJECTS, landing, target, seed)
+        self.persons = VersionedTable(spark, persons)
+        self.tables = dict(zip(TABLES, (self.importer.landing, self.importer.target, self.persons)))
         self.ledger = AppendLog(spark, f"{location}/versions", VERSION_LEDGER)
 
     def run(self, changes: DataFrame) -> DataFrame:
@@ -73,10 +75,12 @@ class RetainedImport:
             return {}
         if label not in self.persons.labels():
             merged = self.importer.target.read_version(label)
-            touched = merged.join(self.importer.landing.read_version(label), KEY, "left_semi")
-            persons = refreshed_persons(self.persons.read(), touched) if self.persons.exists() else persons_table(merged)
-            self.persons.replace(persons, label)
-        return dict(zip(self.tables, (account.batch_rows, account.table_rows, self.persons.read_version(label).count())))
+            if self.persons.exists():
+                touched = merged.join(self.importer.landing.read_version(label), KEY, "left_semi")
+                self.persons.replace(refreshed_persons(self.persons.read(), touched), label)
+            else:
+                self.persons.create(persons_table(merged), label)
+        return dict(zip(TABLES, (account.batch_rows, account.table_rows, self.persons.read_version(label).count())))
 
     def _entries(self, run_date: date, row_counts: dict[str, int]) -> DataFrame:
         entries = [(name, run_date, row_count, None) for name, row_count in row_counts.items()]

@@ -17,7 +17,9 @@ class ForeignEntryError(ValueError):
 
 def require_own_or_free(spark: SparkSession, name: str) -> None:
     """Fail if the qualified name belongs to an entry that this library did not make."""
-    if spark.catalog.tableExists(name) and OWNER_PROPERTY not in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+    if not spark.catalog.tableExists(name):
+        return
+    if OWNER_PROPERTY not in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
         raise ForeignEntryError(f"{name} exists and was not published by this library")
 
 

@@ -24,7 +24,7 @@ def shared_folder(configured: str | None, master: str) -> str:
     """The configured checkpoint folder. Only a single machine may fall back on its own disk."""
     if configured:
         return configured.rstrip("/")
-    if master.startswith("local"):
+    if master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
