@@ -24,7 +24,7 @@ def plain_ids(tokenizer_dir):
     return lambda text: id_bytes(tokenizer.encode(text or "", add_special_tokens=False).ids + [2])
 
 
-@given(text=st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n'sΣ́"))))
+@given(text=st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" ~\n'sΣ́"))))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, text):
     assert encoder.encode(text.encode()) == plain_ids(text)
 

@@ -13,6 +13,8 @@ ID_BYTES = 4
 # Together these bound a worker's memory of words at some 150 MB.
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_WORD_BYTES = 40
+# A rare word, put between the new words of a text so that one call to the tokenizer does for all.
+_SEPARATOR = b" ~ "
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -20,24 +22,6 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """The ids of each word, worked out when it is first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = id_bytes(self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            # Common words turn up early, so the latest arrivals are the cheapest to forget.
-            for _ in range(MAX_REMEMBERED_WORDS // 4):
-                self.popitem()
-        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
 class _WithItsCode:
     """Unpickles as the wrapped value, also where the value's class is not installed."""
 
@@ -56,14 +40,42 @@ class DocumentEncoder:
     """
 
     def __init__(self, tokenizer_path: str, end_id: int, *, by_word: bool = False):
-        self._ids = _WordIds(Tokenizer.from_file(tokenizer_path))
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._end = id_bytes([end_id])
         self._by_word = by_word
+        self._separator_ids = self._tokenized(_SEPARATOR)
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text and then the end id, as `id_bytes`."""
-        return b"".join(map(self._ids.__getitem__, text.split() if self._by_word else [text])) + self._end
+        if not self._by_word:
+            return self._tokenized(text) + self._end
+        words = text.split()
+        ids = list(map(self._remembered.get, words))
+        unknown = [place for place, found in enumerate(ids) if found is None]
+        learnt = self._learn(list({words[place] for place in unknown}))
+        for place in unknown:
+            ids[place] = learnt[words[place]]
+        return b"".join(ids) + self._end
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send this encoder, which is as large as its file, to the workers. They keep its words between tasks."""
         return spark.sparkContext.broadcast(_WithItsCode(self))
+
+    def _tokenized(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return id_bytes(encoding.ids)
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Tokenize distinct words and remember the short ones."""
+        ids = self._tokenized(_SEPARATOR.join(words)).split(self._separator_ids)
+        if len(ids) != len(words) or any(len(part) % ID_BYTES for part in ids):
+            # A word has the separator in it.
+            ids = map(self._tokenized, words)
+        learnt = dict(zip(words, ids))
+        if len(self._remembered) >= MAX_REMEMBERED_WORDS:
+            # Common words turn up early, so the latest arrivals are the cheapest to forget.
+            while len(self._remembered) > 0.75 * MAX_REMEMBERED_WORDS:
+                self._remembered.popitem()
+        self._remembered.update(entry for entry in learnt.items() if len(entry[0]) <= MAX_REMEMBERED_WORD_BYTES)
+        return learnt
