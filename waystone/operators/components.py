@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waystone.operators.columns import union_all
 from waystone.operators.skew import hot_keys, salted_join
-from waystone.sources.scratch import staged_with_count
+from waystone.sources.scratch import release, staged_with_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edge_count:
         hubs, node_count = staged_with_count(_hubs(edges, seed=len(passes)))
         passes.append((hubs, node_count))
-        edges, edge_count = staged_with_count(_between_hubs(edges, edge_count, hubs))
+        contracted, edge_count = staged_with_count(_between_hubs(edges, edge_count, hubs))
+        release(edges)
+        edges = contracted
 
     components = passes.pop()[0] if passes else edges
     for hubs, node_count in reversed(passes):

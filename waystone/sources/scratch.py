@@ -10,6 +10,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from waystone.sources import storage
 
 _application_folders: dict[str, str] = {}
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -47,7 +49,15 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[written] = path
+    return written
+
+
+def release(table: DataFrame) -> None:
+    """Free the files of a table that `staged` returned and that nothing will read again. Any other is left alone."""
+    if path := _staged_paths.pop(table, None):
+        storage.remove_write(table.sparkSession, path)
 
 
 def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
