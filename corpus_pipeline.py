@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from waystone.llm import line_dedup, mixing, packing, queries, simhash
 from waystone.llm.tables import read_corpus_table, unwrapped, wrapped
 from waystone.session import build_session
-from waystone.sources.scratch import staged
+from waystone.sources.scratch import release, staged
 
 # A single epoch, so that mixing does not bring back the repeats that the stages before it removed.
 SINGLE_EPOCH_MIX = mixing.Recipe(queries.MIX_LEVELS, share=0.8, max_epochs=1, seed=1)
@@ -62,7 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each one's result is written as Parquet and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        kept = staged(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
 
 
