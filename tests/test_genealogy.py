@@ -6,6 +6,8 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from tests.support.comparing import assert_same_rows, run_sql
 from tests.support.tables import declared
 from waystone.people import queries, sql
@@ -112,6 +114,18 @@ def test_precision_and_recall_on_a_mistyped_population(spark):
     assert sum(linked) / (3 * 600) >= 0.9
 
 
+def test_the_samples_agree_with_the_moderators_verdicts(spark, sample_dir):
+    sources = {"objects": "document", "census": "census"}
+    persons = {row[:3]: row.person_id for row in queries.person_resolution(spark, sample_dir).collect()}
+    outcomes = Counter()
+    for review in pq.read_table(f"{sample_dir}/person_reviews.parquet").to_pylist():
+        entries = [(sources[review[f"source_{s}"]], review[f"record_uid_{s}"], review[f"position_{s}"]) for s in "ab"]
+        if all(entry in persons for entry in entries):
+            outcomes[persons[entries[0]] == persons[entries[1]], review["is_same_person"]] += 1
+    found, mistaken, missed = outcomes[True, True], outcomes[True, False], outcomes[False, True]
+    assert found / (found + mistaken) > 0.9 and found / (found + missed) > 0.7
+
+
 def test_three_generations_from_a_census_a_maiden_name_and_a_grave(spark):
     household = [("Adam", "Lisowski", 40, "head"), ("Ewa", "Lisowska", 35, "SPOUSE"), ("Piotr", "Lisowski", 10, "chld")]
     grave = [("Jan", "Nowak", 1848, 1910), ("Zofia", "Nowak", 1852, 1930, "Lisowska"), ("Marek", "Nowak", 1880, 1950)]
