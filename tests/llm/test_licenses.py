@@ -31,7 +31,7 @@ def test_files_declare_or_inherit_from_the_nearest_directory(any_spark):
         ("b/license.py", commented(lesser), "LGPL-3.0", "header", "b/license.py"),
         ("b/long", prose(2, 90_000) + "\nLicenced under CC BY-NC 4.0", "CC-BY-NC-4.0", "header", "b/long"),
         ("b/closed", "Copyright © Jo Doe. All rights reserved.", templates.RESERVED, "header", "b/closed"),
-        ("ab/story", "The driver had lost the licence under the seat.", None, "none", None),
+        ("ab/story", "The pilot had lost the licence under the seat.", None, "none", None),
     ]
     scanned = scan_licenses(frame(any_spark, FILES, [(n, *file[:2], "x", "x") for n, file in enumerate(tree)]))
     assert rows_of(scanned, "doc_id", "license", "origin", "declared_in") == [(n, *f[2:]) for n, f in enumerate(tree)]

@@ -51,7 +51,7 @@ def test_winnowing_selects_few_lines_and_one_in_every_window(spark):
 
 
 def test_odd_rows_and_other_columns_stay(spark, no_documents):
-    many_lines = "\n".join(map(str, range(30_000)))
+    many_lines = "\n".join(map(str, range(150_000)))
     edited = delete_repeated_runs(documents(spark, [*ODD_ROWS, (8, many_lines), (None, many_lines)])).collect()
     assert Counter(row[:2] for row in edited) == Counter([*ODD_ROWS, (8, many_lines), (None, "")])
     assert {row[name] for row in edited for name in CLASHING_NAMES} == {"extra"}

@@ -66,16 +66,16 @@ def winnow(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         minima = (F.when(_is_long(window, min_lines, min_words), F.array_min(window)) for window in windows)
         return F.coalesce(*minima)["index"]
 
+    def position(index: Column) -> Column:
+        first = F.greatest(index - (min_lines - 1), F.lit(0))
+        place = F.struct("document", lines[index]["line"].alias("line"))
+        around = F.slice(lines, first + 1, index - first + min_lines)
+        return F.struct(*named(fingerprint=lines[index]["hash"], place=place, around=around, centre=index - first))
+
     hashed = computed_once(documents.select("doc_id", "text"), document=document_identity(), lines=_lines(min_words))
     minima = F.array_distinct(F.array_compact(F.transform(lines, window_minimum)))
-    index = F.col("index")
-    first = F.greatest(index - (min_lines - 1), F.lit(0))
-    return hashed.select("document", "lines", F.explode(minima).alias("index")).select(
-        lines[index]["hash"].alias("fingerprint"),
-        F.struct("document", lines[index]["line"].alias("line")).alias("place"),
-        F.slice(lines, first + 1, index - first + min_lines).alias("around"),
-        (index - first).alias("centre"),
-    )
+    # Positions are made before they become rows, since a row would get its own copy of all the document's lines.
+    return hashed.select(F.inline(F.transform(minima, position)))
 
 
 def _lines(min_words: int) -> Column:

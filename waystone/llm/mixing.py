@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights by hierarchical budgeting, with built-in functions only.
 
-Documents are the leaves' contents in a tree such as domain, language, source. The token budget flows down from
+Documents lie in the leaves of a tree such as domain, language, source. The token budget flows down from
 the root. Each node divides its budget among its children by weight, and what a child cannot supply goes to its
 siblings. Only what the whole family cannot supply is left to the families further up.
 
