@@ -46,11 +46,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    """Even stretches of whole texts. A stretch exceeds `slice_bytes` by less than its last text."""
+    """Even stretches of whole texts. A stretch exceeds `slice_bytes` by less than its last text.
+
+    After the last, Arrow gives back the memory that the work on them has freed, since NumPy cannot reuse it.
+    """
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     parts = -(-offsets[-1] // slice_bytes)
     cuts = np.unique(np.searchsorted(offsets, np.linspace(0, offsets[-1], parts + 1)))
-    return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
+    yield from (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(texts: pa.Array) -> Iterable[bytes]:

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# Together these bound a worker's memory of words at some 150 MB.
-MAX_REMEMBERED_WORDS = 1_000_000
+# Together these bound a worker's memory of words at some 100 MB.
+MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_WORD_BYTES = 40
 # A rare word, put between the new words of a text so that one call to the tokenizer does for all.
 _SEPARATOR = b" ~ "

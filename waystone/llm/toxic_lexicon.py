@@ -24,7 +24,7 @@ MIN_EVIDENCE = 8
 # Each toxic text nominates so many words and so many stems, unless they weigh this much less than its strongest.
 NOMINATIONS = 4
 MAX_WEIGHT_GAP = 1.0
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 # The signs that commonly stand in for letters, and those that are put between letters to fool a filter.
 _UNMASKING = str.maketrans("013457@$!", "oieastasi", ".-_*")
