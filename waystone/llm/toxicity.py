@@ -92,7 +92,9 @@ def fit_toxicity_model(
         rows.unpersist()
     steps = documents.sparkSession.range(CALIBRATION_ANCHORS, numPartitions=1)
     anchors = steps.selectExpr(*(f"id / {CALIBRATION_ANCHORS - 1} AS {name}" for name in votes.columns))
-    calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes.unionByName(anchors))
+    # Most texts get one of a few votes, and the regression would send all cases of a vote to one task.
+    tallies = votes.unionByName(anchors).groupBy("vote").agg(F.avg("label").alias("label"), F.count("*").alias("cases"))
+    calibration = IsotonicRegression(featuresCol="vote", weightCol="cases", predictionCol="score").fit(tallies)
     return ToxicityModel(totals["share"], lexicon, fitted, calibration)
 
 
