@@ -44,7 +44,7 @@ def score_documents(
     order: int = 2,
     prior: float = 200.0,
     *,
-    block_bytes: int = 9_000_000,
+    block_bytes: int = 6_000_000,
     ngrams_per_shard: int = 2_000_000,
 ) -> DataFrame:
     """Learn from the rows for which `trains` holds, and score all rows.
