@@ -8,7 +8,7 @@ from tests.support.tables import frame
 from waystone.llm import queries
 from waystone.llm.tables import read_corpus_table
 from waystone.llm.toxic_features import FEATURES, text_features
-from waystone.llm.toxic_lexicon import plain_spellings
+from waystone.llm.toxic_lexicon import learn_lexicons, plain_spellings, term_uses
 from waystone.llm.toxicity import fit_toxicity_model
 
 LABELS = "doc_id bigint, toxic int"
@@ -37,11 +37,35 @@ def test_features_of_a_hand_worked_text():
             **{"peak_density": 2 / 100, "second_person_rate": 1 / 4, "second_person_proximity": 1 / 2},
             **{"capital_rate": 3 / 20, "shouted_word_rate": 1 / 4, "punctuation_rate": 1 / 20},
             **{"exclamation_rate": 1 / 4, "obfuscation_rate": 1 / 4, "obfuscated_hits": 1, "lexicon_weight": 5},
+            **{"distinct_weight": 5, "distinct_hits": 2},
         }
     )
     assert not blank.any() and unaddressed[FEATURES.index("second_person_proximity")] == 0
 
 
+def test_a_repeated_word_is_one_distinct_hit():
+    (repeated,) = text_features(pa.array(["zorvat zorvat zorvat"]), {"zorvat": 3.0})
+    features = dict(zip(FEATURES, repeated))
+    assert (features["lexicon_weight"], features["distinct_weight"], features["distinct_hits"]) == (9, 3, 1)
+
+
+def test_a_stem_is_used_once_for_each_of_its_forms(spark):
+    examples = frame(spark, "example bigint, text string", [(1, "Żora żora! żorb to"), (2, ""), (3, "..."), (4, None)])
+    uses = {(row.example, row.term): row.forms for row in term_uses(examples).collect()}
+    assert uses == {(1, "żora"): 1, (1, "żorb"): 1, (1, "to"): 1, (1, "żor*"): 2, (1, "żora*"): 1, (1, "żorb*"): 1}
+
+
+def test_three_texts_teach_a_stem_of_many_forms_but_one_text_teaches_nothing(spark):
+    def forms(stem, number):
+        return " ".join(stem + "bcd"[number] + vowel for vowel in "aeiou")
+
+    rows = [(n, prose(n, 40), False, 0) for n in range(10, 200)]
+    rows += [(n, f"{prose(n, 40)} zorvat {forms('wretz', n)}", True, 0) for n in range(3)]
+    rows += [(3, forms("quix", 0) + " " + forms("quix", 1), True, 0)]
+    without_fold, lexicon = learn_lexicons(frame(spark, "example bigint, text string, toxic boolean, fold int", rows), 1)
+    assert without_fold == {} and {"wretz*", "zorvat"} <= lexicon.keys() and not {"quix*", "zor*"} & lexicon.keys()
+
+
 def test_insults_are_found_in_disguise_inflected_and_at_the_end_of_a_long_text(spark, model):
     rows = [(1, prose(1, 30) + " you Z0rv@t!"), (2, "you wretzface"), (3, prose(3, 90_000) + " you quixwort")]
     scored = model.score(documents(spark, [*rows, (4, prose(4, 30))]))

@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waystone.llm.batches import Words, offsets_of, text_slices
+from waystone.llm.batches import Words, text_slices
+from waystone.operators.columns import named
 
 # Terms with their weights. A term that ends in `STEM_MARK` stands for all words that start like it.
 Lexicon = dict[str, float]
 
 STEM_MARK = "*"
-STEM_LENGTHS = (4, 5, 6)
-# A term must be so many times likelier in toxic texts than in clean ones.
-MIN_LIFT = 20
-# Its log-likelihood ratio (Dunning, 1993) must reach this, which chance does for one term in some 10,000.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+# A text's forms of one stem count up to this, so that a very long text cannot outweigh many others.
+MAX_FORMS = 8
+# A term must be in so many toxic texts, and so many times likelier there than in clean ones.
+MIN_TEXTS = 2
+MIN_LIFT = 8
+# Its log-likelihood ratio (Dunning, 1993) must reach this, which chance does for one word in some 10,000.
 MIN_EVIDENCE = 8
 # Each toxic text nominates so many words and so many stems, unless they weigh this much less than its strongest.
 NOMINATIONS = 4
 MAX_WEIGHT_GAP = 1.0
 SLICE_BYTES = 2_000_000
+TERM_SLICE_BYTES = 500_000
 
 # The signs that commonly stand in for letters, and those that are put between letters to fool a filter.
 _UNMASKING = str.maketrans("013457@$!", "oieastasi", ".-_*")
@@ -51,36 +58,43 @@ def plain_spellings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
 def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     """For each fold the lexicon learned from the other folds, and last the one learned from all.
 
-    `examples` is a bounded, staged sample with a unique `example`, `text`, a boolean `toxic` and a `fold`. A
-    term's weight is the logarithm of its lift. Only the strongest terms of each toxic text get in, which keeps out
-    the innocent rare words of a much-copied text, and bounds the lexicon by the size of the sample.
+    `examples` is a bounded, staged sample with a unique `example`, `text`, a boolean `toxic` and a `fold`. A text
+    uses a stem once for each different word that starts with it, so a few texts are enough to learn an insult that
+    comes in many forms. A term's weight is the logarithm of its lift. Only the strongest terms of each toxic text
+    get in, which keeps out the innocent rare words of a much-copied text, and bounds the lexicon by the size of the
+    sample.
     """
-    counts = [
-        F.array(*(F.count_if(label & (F.col("fold") != fold)) for fold in range(folds + 1))).alias(name)
-        for name, label in (("in_toxic", F.col("toxic")), ("in_clean", ~F.col("toxic")))
-    ]
-    toxic_texts, clean_texts = (F.lit(texts)[F.col("left_out")] for texts in examples.agg(*counts).first())
-    hits, misses = F.col("hits"), F.expr("in_clean[left_out]")
+    toxic, forms, one = F.col("toxic"), F.col("forms"), F.lit(1)
+
+    def totals(counted: Column, amount: Column) -> Column:
+        amounts = (F.when(counted & (F.col("fold") != fold), amount).otherwise(0) for fold in range(folds + 1))
+        return F.array(*map(F.sum, amounts))
+
+    class_sizes = examples.agg(totals(toxic, one), totals(~toxic, one)).first()
+    toxic_texts, clean_texts = (F.lit(texts)[F.col("left_out")] for texts in class_sizes)
+    hits, misses = F.col("hits"), F.col("misses")
     lift = F.try_divide(hits * clean_texts, (misses + 0.5) * toxic_texts)
     frequency = F.try_divide(hits + misses, toxic_texts + clean_texts)
     evidence = sum(
         F.coalesce(seen * F.log(F.try_divide(seen, frequency * texts)), F.lit(0))
         for seen, texts in ((hits, toxic_texts), (misses, clean_texts))
     )
+    # The first few letters of a single insult also start many innocent words that the sample may lack.
+    is_stem = F.col("term").endswith(STEM_MARK)
+    is_fragment = is_stem & (F.length("term") == min(STEM_LENGTHS) + 1) & (hits < 2 * F.col("texts"))
 
-    terms = examples.select("example", "toxic", "fold", F.explode(_terms(F.col("text"))).alias("term"))
     candidates = (
-        terms.groupBy("term")
-        .agg(*counts)
-        .select("term", "in_clean", F.posexplode("in_toxic").alias("left_out", "hits"))
-        .where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+        term_uses(examples)
+        .groupBy("term")
+        .agg(*named(texts=totals(toxic, one), hits=totals(toxic, forms), misses=totals(~toxic, forms)))
+        .select("term", "hits", "misses", F.posexplode("texts").alias("left_out", "texts"))
+        .withColumns({name: F.col(name)[F.col("left_out")] for name in ("hits", "misses")})
+        .where((F.col("texts") >= MIN_TEXTS) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE) & ~is_fragment)
         .select("term", "left_out", F.log(lift).alias("weight"))
     )
-    strongest_first = Window.partitionBy("example", "left_out", F.col("term").endswith(STEM_MARK)).orderBy(
-        F.desc("weight"), "term"
-    )
+    strongest_first = Window.partitionBy("example", "left_out", is_stem).orderBy(F.desc("weight"), "term")
     nominated = (
-        terms.where("toxic")
+        term_uses(examples.where(toxic))
         .join(candidates, "term")
         .where("fold != left_out")
         .withColumns({"rank": F.row_number().over(strongest_first), "top": F.max("weight").over(strongest_first)})
@@ -92,19 +106,31 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     return lexicons
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words and stems of a text."""
+def term_uses(examples: DataFrame) -> DataFrame:
+    """Each word and stem of each example as a `term`, with the number of its `forms` there, instead of `text`."""
+    carried = examples.drop("text")
+    schema = carried.selectExpr("*", "'' AS term", "0L AS forms").schema
+    names = carried.columns
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], TERM_SLICE_BYTES)):
+            owners, terms, forms = _terms(Words.of(rows["text"]))
+            yield rows.select(names).take(owners).append_column("term", terms).append_column("forms", pa.array(forms))
+
+    return examples.mapInArrow(uses, schema)
 
-    @F.arrow_udf("array<string>")
-    def plain_words(texts: pa.Array) -> pa.Array:
-        lists = []
-        for words in (Words.of(texts[part]) for part in text_slices(texts, SLICE_BYTES)):
-            spellings, _ = plain_spellings(words.vocabulary)
-            lists.append(pa.ListArray.from_arrays(offsets_of(words.counts), spellings.take(words.indices)))
-        return pa.concat_arrays(lists)
 
-    def with_stems(word: Column) -> Column:
-        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
-        return F.array(F.when(word != "", word), *stems)
+def _terms(words: Words) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """For each distinct term of each text: the text's number, the term, and how many different words have it."""
+    spellings = plain_spellings(words.vocabulary)[0].dictionary_encode()
+    plain, lengths = spellings.dictionary, pc.utf8_length(spellings.dictionary).to_numpy()
+    stems = [pc.utf8_replace_slice(plain, length, lengths.max(initial=length), STEM_MARK) for length in STEM_LENGTHS]
+    terms = pa.concat_arrays([plain, *stems]).dictionary_encode()
+    has_term = lengths >= np.array([1, *STEM_LENGTHS])[:, None]
 
-    return F.array_compact(F.array_distinct(F.flatten(F.transform(F.array_distinct(plain_words(text)), with_stems))))
+    owners = np.repeat(np.arange(len(words.counts)), words.counts)
+    owners, used = np.divmod(np.unique(owners * len(plain) + spellings.indices.to_numpy()[words.indices]), len(plain))
+    uses = owners * len(terms.dictionary) + terms.indices.to_numpy().reshape(has_term.shape)[:, used]
+    uses, forms = np.unique(uses[has_term[:, used]], return_counts=True)
+    owners, numbers = np.divmod(uses, len(terms.dictionary))
+    return owners, terms.dictionary.take(numbers), np.minimum(forms, MAX_FORMS)
