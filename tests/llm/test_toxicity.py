@@ -50,7 +50,8 @@ def test_a_repeated_word_is_one_distinct_hit():
 
 
 def test_a_stem_is_used_once_for_each_of_its_forms(spark):
-    examples = frame(spark, "example bigint, text string", [(1, "Żora żora! żorb to"), (2, ""), (3, "..."), (4, None)])
+    texts = [(1, "Żora żora! żorb to"), (2, ""), (3, "..."), (4, None)]
+    examples = frame(spark, "example bigint, text string", texts)
     uses = {(row.example, row.term): row.forms for row in term_uses(examples).collect()}
     assert uses == {(1, "żora"): 1, (1, "żorb"): 1, (1, "to"): 1, (1, "żor*"): 2, (1, "żora*"): 1, (1, "żorb*"): 1}
 
@@ -62,7 +63,8 @@ def test_three_texts_teach_a_stem_of_many_forms_but_one_text_teaches_nothing(spa
     rows = [(n, prose(n, 40), False, 0) for n in range(10, 200)]
     rows += [(n, f"{prose(n, 40)} zorvat {forms('wretz', n)}", True, 0) for n in range(3)]
     rows += [(3, forms("quix", 0) + " " + forms("quix", 1), True, 0)]
-    without_fold, lexicon = learn_lexicons(frame(spark, "example bigint, text string, toxic boolean, fold int", rows), 1)
+    examples = frame(spark, "example bigint, text string, toxic boolean, fold int", rows)
+    without_fold, lexicon = learn_lexicons(examples, folds=1)
     assert without_fold == {} and {"wretz*", "zorvat"} <= lexicon.keys() and not {"quix*", "zor*"} & lexicon.keys()
 
 
