@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 from tests.support.comparing import assert_same_rows, run_sql
-from tests.support.tables import declared
+from tests.support.tables import declared, frame
 from waystone.people import queries, sql
+from waystone.people.accuracy import genealogy_accuracy
 from waystone.people.families import family_trees
 from waystone.people.resolution import person_resolution, resolved_mentions
 
@@ -78,6 +79,24 @@ def test_a_common_name_with_equal_years_is_not_joined_across_villages(spark):
     assert len(sources_by_person(person_resolution(*tables(spark, bearers, [])))) == 50
 
 
+def test_an_incomplete_mention_joins_only_the_one_person_it_fits(spark):
+    documents = [
+        document("grave", "Wola", ("Anna", "Lis", 1850, 1920)),
+        document("no first name", "Wola", (None, "Lis", None, 1920)),
+        document("no surname", "Wola", ("Anna", " ", 1850)),
+        document("no place", None, ("Anna", "Lis", 1850)),
+        document("no years", "Wola", ("Anna", "Lis")),
+        document("twin", "Wola", ("Piotr", "Lis", 1850, 1900)),
+        document("either twin", "Wola", (None, "Lis", 1850)),
+        document("born later", "Wola", (None, "Lis", 1890, 1920)),
+        document("name alone", None, ("Anna", "Lis")),
+    ]
+    cousins = page("cousins", "Wola", 1880, ("Jan", "Kot", 10), ("Jan", "Kot", 12))
+    people = sources_by_person(person_resolution(*tables(spark, documents, [cousins])))
+    assert {"grave", "no first name", "no surname", "no place", "no years"} in people
+    assert len(people) == 7
+
+
 def test_precision_and_recall_on_a_mistyped_population(spark):
     generator = random.Random(1)
     syllables = ["ka", "ło", "mi", "rzę", "sto", "wą", "by", "gru", "dze", "pó"]
@@ -123,7 +142,7 @@ def test_the_samples_agree_with_the_moderators_verdicts(spark, sample_dir):
         if all(entry in persons for entry in entries):
             outcomes[persons[entries[0]] == persons[entries[1]], review["is_same_person"]] += 1
     found, mistaken, missed = outcomes[True, True], outcomes[True, False], outcomes[False, True]
-    assert found / (found + mistaken) > 0.9 and found / (found + missed) > 0.7
+    assert found / (found + mistaken) > 0.9 and found / (found + missed) > 0.85
 
 
 def test_three_generations_from_a_census_a_maiden_name_and_a_grave(spark):
@@ -148,6 +167,43 @@ def test_three_generations_from_a_census_a_maiden_name_and_a_grave(spark):
     assert generations == {"Adam": 1, "Ewa": 1, "Jan": 1, "Piotr": 2, "Zofia": 2, "Marek": 3}
 
 
+def test_blank_roles_and_missing_years_give_links_but_no_cycle(spark):
+    household = page("p", "Wola", 1850, ("Adam", "Lis", 40), ("Ewa", "Lis", 35, ""), ("Piotr", "Lis", None, "child"))
+    grave = document("g", "Górki", ("Jan", "Nowak", None, 1910), ("Zofia", "Nowak", 1852, 1930, "Sowa"))
+    # Two men known by their deaths alone, each of whom one page calls the other's child.
+    undated = document("u", "Dwór", ("Karol", "Kot", None, 1900), ("Marek", "Kot", None, 1905))
+    contradicting = [
+        page(head, "Dwór", 1860, (head, "Kot", None, "head"), (child, "Kot", None, "child"))
+        for head, child in itertools.permutations(["Karol", "Marek"])
+    ]
+    links = family_trees(resolved_mentions(*tables(spark, [grave, undated], [household, *contradicting]))).collect()
+    names = {row.person_id: row.first_name for row in links}
+    found = {(row.first_name, row.relation, names[row.relative_id]) for row in links}
+    assert {link[::2] for link in found if link[1] == "parent"} == {("Piotr", "Adam"), ("Piotr", "Ewa")}
+    assert {("Adam", "spouse", "Ewa"), ("Jan", "spouse", "Zofia")} <= found
+
+
+def test_accuracy_counts_each_decided_review_of_known_entries_once(spark):
+    entries = [("document", "d", 0, "ann"), ("census", "d", 0, "ann"), ("document", "d", 1, "bob")]
+    resolved = frame(spark, "source string, source_uid string, position int, person_id string", entries)
+    trees = frame(spark, "person_id string, relative_id string, relation string", [("ann", "bob", "parent")])
+
+    def review(number, source_b, position_b, **verdict):
+        first = {"review_id": number, "source_a": "objects", "record_uid_a": "d", "position_a": 0}
+        return {**first, "source_b": source_b, "record_uid_b": "d", "position_b": position_b, **verdict}
+
+    same = [(1, "census", 0), (1, "census", 0), (2, "objects", 1), (3, "objects", 9), (4, None, None)]
+    identity = [review(*pair, is_same_person=True) for pair in same] + [review(5, "census", 0)]
+    kinship = [review(n, "objects", 1, relation=relation) for n, relation in enumerate(["parent", "spouse", None])]
+    reviews = declared(spark, "person_reviews", identity), declared(spark, "kinship_reviews", kinship)
+    assert {row.link: row[1:] for row in genealogy_accuracy(resolved, trees, *reviews).collect()} == {
+        "same_person": (2, 1, 0, 1, 1.0, 0.5),
+        "parent": (2, 1, 1, 0, 0.5, 1.0),
+        "child": (2, 0, 0, 0, None, None),
+        "spouse": (2, 0, 0, 1, None, 0.0),
+    }
+
+
 def test_impossible_and_ambiguous_parents_are_left_out(spark):
     household = [("Adam", "Lis", 40, "head"), ("Stefan", "Lis", 30, "child"), ("Karol", "Gość", 12, "lodger")]
     daughter_of_either = document("g", "Wola", ("Zofia", "Nowak", 1852, 1930, "Lis"))
@@ -169,6 +225,8 @@ def test_trees_of_the_sample_tables_are_consistent(spark, sample_dir):
     people = {row.person_id: row for row in links}
     parents = [row for row in links if row.relation == "parent"]
     assert max(Counter(row.person_id for row in parents).values()) == 2
-    assert all(row.birth_year - people[row.relative_id].birth_year >= 16 for row in parents)
+    births = [(row.birth_year, people[row.relative_id].birth_year) for row in parents]
+    assert all(child - parent >= 16 for child, parent in births if child and parent)
+    assert not {row.person_id for row in parents if not row.birth_year} & {row.relative_id for row in parents}
     assert all(row.generation > people[row.relative_id].generation for row in parents)
     assert all(row.tree_id == people[row.relative_id].tree_id for row in links)

@@ -7,7 +7,8 @@ The sources rarely say so outright, so each link is an inference and names its e
 * `maiden_name`: just one man of a woman's maiden name and place could have been her father.
 
 Every rule picks one relative per person, by sorting or counting, so a long list yields links in
-proportion to its length. Parents are born well before their children, so no one is their own ancestor.
+proportion to its length. No one is their own ancestor: parents are born well before their children, and
+someone without a year of birth is a parent or a child but not both.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from waystone.operators.columns import expressions, suffixed, union_all
 from waystone.operators.components import connected_components, longest_ancestries
 from waystone.operators.merge import one_row_per_key
 from waystone.operators.skew import salted_join, spread_join, with_group_totals
+from waystone.people.resolution import CENSUS_YEAR_SLACK
 from waystone.sources.scratch import staged
 
 # Strongest first.
@@ -27,7 +29,10 @@ EVIDENCE = ("household", "shared_record", "maiden_name")
 MIN_PARENT_AGE = 16
 MAX_MOTHER_AGE = 48
 MAX_FATHER_AGE = 60
-MAX_SPOUSE_AGE_GAP = 15
+MAX_SPOUSE_AGE_GAP = 20
+# An adult with only a year of death is taken to have lived this long, give or take so many years.
+USUAL_LIFE = 60
+LIFE_SLACK = 15
 
 
 def family_trees(resolved: DataFrame) -> DataFrame:
@@ -47,9 +52,9 @@ def family_trees(resolved: DataFrame) -> DataFrame:
             *("nullif(maiden_key, last_key) AS maiden_key", f"{is_woman} AS is_woman"),
         )
     )
-    fullest = [F.isnotnull("maiden_key"), F.isnotnull("place_key"), "source", "source_uid", "position"]
-    persons = staged(one_row_per_key(mentions, ["person_id"], fullest))
-    found = (_household_claims(mentions), _shared_record_claims(mentions), _maiden_name_claims(persons))
+    known = (F.length(name) > 0 for name in ("last_key", "maiden_key", "first_name", "place_key"))
+    persons = staged(one_row_per_key(mentions, ["person_id"], [*known, "source", "source_uid", "position"]))
+    found = (_household_claims(mentions), _shared_record_claims(mentions, persons), _maiden_name_claims(persons))
     claims = union_all(rows.withColumn("evidence", F.lit(rank)) for rank, rows in enumerate(found))
     links = staged(_accepted(claims, persons))
 
@@ -88,14 +93,25 @@ def _is_role(role: str) -> Column:
 
 
 def _household_claims(mentions: DataFrame) -> DataFrame:
-    """Each head starts a household. The windows span one page, which was a single row to begin with."""
+    """Each head starts a household, and a blank role is read from the member's place in it, surname and age.
+
+    The windows span one page, which was a single row to begin with.
+    """
     down_the_page = Window.partitionBy("source_uid").orderBy("position")
     household = Window.partitionBy("source_uid", "head")
-    member = F.struct("position", "person_id")
+    member = F.struct("position", "person_id", "last_key", "born")
+
+    def has_role(role: str, looks_like_it: Column) -> Column:
+        return _is_role(role) | (F.expr("coalesce(relation, '') = ''") & looks_like_it)
+
+    leads = (F.col("position") == 0) | F.lead(_is_role("spouse")).over(down_the_page)
+    is_young = F.expr(f"born - head.born >= {MIN_PARENT_AGE}")
     members = (
         mentions.where("source = 'census'")
-        .withColumns({f"is_{role}": _is_role(role) for role in ("head", "spouse", "child")})
+        .withColumn("is_head", has_role("head", leads))
         .withColumn("head", F.max(F.when(F.col("is_head"), member)).over(down_the_page))
+        .withColumn("is_spouse", has_role("spouse", F.expr("position = head.position + 1 AND is_woman") & ~is_young))
+        .withColumn("is_child", has_role("child", F.expr("last_key = head.last_key") & is_young))
         .withColumn("spouse", F.min(F.when(F.col("is_spouse"), member)).over(household))
     )
     return _claims(
@@ -106,24 +122,37 @@ def _household_claims(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _shared_record_claims(mentions: DataFrame) -> DataFrame:
+def _shared_record_claims(mentions: DataFrame, persons: DataFrame) -> DataFrame:
     """A woman who married into the surname is the wife of the man nearest her age. Anyone born with it is
-    the child of the youngest man, and of the youngest such wife, who were old enough."""
-    by_birth = Window.partitionBy("source_uid", "last_key").orderBy("born")
+    the child of the youngest man, and of the youngest such wife, who were old enough.
+
+    Names that an entry lacks are taken from the person's other entries. Someone with only a year of death is
+    chosen as a parent only where nobody with a year of birth can be.
+    """
+    names = suffixed(persons.select("person_id", "last_key", "maiden_key", "is_woman"), "_known", ["person_id"])
+    entries = (
+        salted_join(mentions.where("source = 'document'"), names, ["person_id"])
+        .withColumn("last_key", F.coalesce("last_key", "last_key_known"))
+        .withColumn("maiden_key", F.expr("coalesce(maiden_key, nullif(maiden_key_known, last_key))"))
+        .withColumn("about", F.expr(f"coalesce(born, died - {USUAL_LIFE})"))
+        .where("last_key IS NOT NULL AND about IS NOT NULL")
+    )
+    family = Window.partitionBy("source_uid", "last_key")
+    by_birth = family.orderBy("about")
     old_enough = by_birth.rangeBetween(Window.unboundedPreceding, -MIN_PARENT_AGE)
-    youngest_first = Window.partitionBy("source_uid", "last_key").orderBy(F.desc("born"))
-    man = F.expr("IF(is_woman, NULL, struct(born, person_id))")
-    wife = F.expr("IF(maiden_key IS NULL, NULL, struct(born, person_id))")
-    listed = mentions.where("source = 'document' AND last_key IS NOT NULL AND born IS NOT NULL").withColumns(
+    man = F.expr("IF(is_woman_known, NULL, struct(about, born, person_id))")
+    parent = F.expr("struct(born IS NOT NULL AS is_dated, about, person_id)")
+    listed = entries.withColumns(
         {
-            "older_man": F.max(man).over(by_birth),
-            "father": F.max(man).over(old_enough),
-            "mother": F.max(wife).over(old_enough),
-            "younger_man": F.min(man).over(youngest_first),
+            "older": F.max(man).over(by_birth),
+            "father": F.max(F.when(~F.col("is_woman_known"), parent)).over(old_enough),
+            "mother": F.max(F.when(F.isnotnull("maiden_key"), parent)).over(old_enough),
+            "younger": F.min(man).over(family.orderBy(F.desc("about"))),
         }
     )
-    husband = F.expr("IF(older_man IS NULL OR younger_man.born - born < born - older_man.born, younger_man, older_man)")
-    is_married = f"maiden_key IS NOT NULL AND abs(husband.born - born) <= {MAX_SPOUSE_AGE_GAP}"
+    husband = F.expr("IF(older IS NULL OR younger.about - about < about - older.about, younger, older)")
+    widest_gap = f"{MAX_SPOUSE_AGE_GAP} + IF(husband.born + born IS NULL, {LIFE_SLACK}, 0)"
+    is_married = f"maiden_key IS NOT NULL AND abs(husband.about - about) <= {widest_gap}"
     return _claims(
         listed.withColumn("husband", husband),
         ("spouse", f"IF({is_married}, husband.person_id, NULL)"),
@@ -164,11 +193,16 @@ def _accepted(claims: DataFrame, persons: DataFrame) -> DataFrame:
     )
     parents = persons.selectExpr("person_id AS relative_id", "is_woman AS is_mother", "born", "died")
     parents = suffixed(parents, "_parent", ["relative_id", "is_mother"])
+    census_slack = f"IF(evidence = {EVIDENCE.index('household')}, {CENSUS_YEAR_SLACK}, 0)"
+    greatest_age = f"IF(is_mother, {MAX_MOTHER_AGE}, {MAX_FATHER_AGE}) + {census_slack}"
     possible = (
         spread_join(links.where("relation = 'parent'"), parents, ["relative_id"], "person_id")
-        .join(persons.select("person_id", "born"), "person_id")
-        .where(f"born - born_parent BETWEEN {MIN_PARENT_AGE} AND IF(is_mother, {MAX_MOTHER_AGE}, {MAX_FATHER_AGE})")
-        .where("died_parent IS NULL OR born <= died_parent + 1")
+        .join(persons.select("person_id", "born", "died"), "person_id")
+        .where(f"(coalesce(born, died) - born_parent < {MIN_PARENT_AGE}) IS NOT TRUE")
+        .where(f"(born - born_parent > {greatest_age} OR born > died_parent + 1) IS NOT TRUE")
     )
-    best = one_row_per_key(possible, ["person_id", "is_mother"], [F.negative("evidence"), "sightings", "relative_id"])
-    return best.select(*links.columns).unionByName(links.where("relation = 'spouse'"))
+    support = [F.negative("evidence"), F.isnotnull("born_parent"), "sightings", "relative_id"]
+    best = staged(one_row_per_key(possible, ["person_id", "is_mother"], support))
+    undated_parents = best.where("born_parent IS NULL").selectExpr("relative_id AS person_id").distinct()
+    acyclic = best.join(undated_parents, "person_id", "left_anti")
+    return acyclic.select(*links.columns).unionByName(links.where("relation = 'spouse'"))

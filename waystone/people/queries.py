@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waystone.concurrency import side_by_side
 from waystone.imports.registry import effective_changes
-from waystone.people import demography, families, linking, mentions, resolution, surnames, timeline
+from waystone.people import accuracy, demography, families, linking, mentions, resolution, surnames, timeline
 from waystone.sources.published import VersionedTable, publish_table, publish_view
 from waystone.sources.scratch import scratch_path, staged
 from waystone.sources.tables import read_table
@@ -156,3 +156,10 @@ def person_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely parents, children and spouses of each person, with their tree and generation."""
     return families.family_trees(resolution.resolved_mentions(_objects(spark, data_dir), _census(spark, data_dir)))
+
+
+def genealogy_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of person resolution and family trees, by the moderators' verdicts."""
+    resolved = staged(resolution.resolved_mentions(_objects(spark, data_dir), _census(spark, data_dir)))
+    reviews = (read_table(spark, data_dir, name) for name in ("person_reviews", "kinship_reviews"))
+    return accuracy.genealogy_accuracy(resolved, families.family_trees(resolved), *reviews)

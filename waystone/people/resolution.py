@@ -6,6 +6,7 @@
 3. Mentions that now agree in everything form a profile, so a much-mentioned person is one row.
 4. Each profile attaches to the one better documented profile that fits it best, if any does.
 5. Profiles that are connected in this way are one person, unless their maiden names differ.
+6. A profile that lacks its first name, surname, place or years joins the one person whom the rest fits.
 
 Attaching to just one profile keeps a vague mention from welding two namesakes together. Profiles meet
 only on equal name and place and within a few years, and a block of many namesakes is split over tasks.
@@ -48,6 +49,8 @@ _MIN_CORRECTED_LENGTH = 4
 # Namesakes are compared only within stretches of this many years.
 _ERA_YEARS = 12
 _PROFILE = [*_VOCABULARIES, "birth_year", "death_year", "census_year"]
+# What tells one person from another. A `year` is negative if it is that of death.
+_FACTS = ("first_key", "last_key", "place_key", "year")
 
 
 def _name_key(name: str) -> Column:
@@ -124,8 +127,8 @@ def corrected_spellings(wordings: DataFrame) -> DataFrame:
 def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     """`all_mentions` with corrected keys, a `person_id`, and that person's number of mentions and years.
 
-    A person is named after their first mention. A mention without a name or without any year cannot be
-    told from a namesake's, and is a person of its own.
+    A person is named after their first mention. An incomplete mention that fits several people, or that lacks
+    two of first name, surname, place and years, is a person of its own.
     """
     is_identifiable = "first_key IS NOT NULL AND last_key IS NOT NULL AND coalesce(birth_year, death_year) IS NOT NULL"
 
@@ -143,7 +146,7 @@ def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
 
     identifiable = profiles.where(is_identifiable)
     components = connected_components(_best_fits(identifiable).union(_equal_life_spans(identifiable)))
-    persons = _persons(profiles, components.toDF("profile", "component"))
+    persons = _persons(profiles, _with_incomplete(profiles, components.toDF("profile", "component")))
     outcomes = wordings.select("wording", "profile", *_VOCABULARIES).join(persons, "profile")
     resolved = salted_join(mentions.drop(*_VOCABULARIES, "is_deliberate", "first_id"), outcomes, ["wording"])
     return resolved.drop("wording", "profile")
@@ -182,6 +185,45 @@ def _best_known(column: str) -> Column:
     return F.max_by(column, F.when(F.isnotnull(column), _standing()))
 
 
+def _with_incomplete(profiles: DataFrame, components: DataFrame) -> DataFrame:
+    """Extend `components` by the lone profiles that lack one of the `_FACTS`, if just one person has the other three.
+
+    Each complete profile leaves a clue for every fact that it could have lacked. Clues are counted and looked up,
+    so that namesakes are never paired.
+    """
+    members = staged(profiles.join(components, "profile", "left"))
+    facts = members.withColumn("year", F.expr("explode_outer(array_compact(array(birth_year, -death_year)))"))
+    facts = facts.withColumn("lacking", sum(F.isnull(fact).cast("int") for fact in _FACTS))
+
+    def clue(without: str | None = None) -> str:
+        *names, year = ("NULL" if fact == without else fact for fact in _FACTS)
+        return f"struct(md5(to_json(array({', '.join(names)}))) AS names, coalesce({year}, 0L) AS year)"
+
+    complete = facts.where("lacking = 0").withColumn("owner", F.coalesce("component", "profile"))
+    known = {f"known_{column}": _best_known(column) for column in ("maiden_key", "birth_year", "death_year")}
+    only_owner = F.expr("IF(min(owner) = max(owner), min(owner), NULL) AS owner")
+    clues = staged(
+        complete.select(*members.columns, "owner", F.expr(f"inline(array({', '.join(map(clue, _FACTS))}))"))
+        .groupBy("names", "year")
+        .agg(only_owner, *named(**known))
+    )
+    rarity = clues.groupBy("names").agg(F.expr(f"count_if(year > 0) <= {MAX_BEARERS_ACROSS_PLACES} AS is_rare"))
+    telling = clues.where("owner IS NOT NULL").join(rarity, "names")
+    seeking = facts.where("lacking = 1 AND component IS NULL").selectExpr(*members.columns, f"inline(array({clue()}))")
+    gap = "greatest(abs(birth_year - known_birth_year), abs(death_year - known_death_year))"
+    attached = staged(
+        spread_join(seeking, telling, ["names", "year"], "profile")
+        .where("place_key IS NOT NULL OR is_rare")
+        .where(f"({gap} > {DOCUMENT_YEAR_SLACK} OR levenshtein(maiden_key, known_maiden_key, 1) < 0) IS NOT TRUE")
+        .where("(census_year BETWEEN known_birth_year AND known_death_year) IS NOT FALSE")
+        .groupBy("profile")
+        .agg(only_owner)
+        .where("owner IS NOT NULL")
+        .selectExpr("explode(array(profile, owner)) AS profile", "owner AS component")
+    )
+    return members.where("component IS NOT NULL").select("profile", "component").union(attached).distinct()
+
+
 def _persons(profiles: DataFrame, components: DataFrame) -> DataFrame:
     """Each profile with the facts of its person.
 
@@ -230,7 +272,8 @@ def _best_fits(profiles: DataFrame) -> DataFrame:
     def in_blocks(rows: DataFrame, suffix: str) -> DataFrame:
         block = F.xxhash64("place_key", "first_key", "surname", "is_birth", "era").alias("block")
         compared = ("first_key", "surname", "maiden_key", "birth_year", "death_year", "census_year", "slack")
-        return suffixed(rows.select(block, *compared, *named(standing=_standing())), suffix, ["block"])
+        derived = named(standing=_standing(), record=F.regexp_replace("first_id", r"\d+\z", ""))
+        return suffixed(rows.select(block, *compared, *derived), suffix, ["block"])
 
     eras_in_reach = f"explode(sequence((year - slack) DIV {_ERA_YEARS}, (year + slack) DIV {_ERA_YEARS})) AS era"
     seeking = in_blocks(events.where("is_birth OR birth_year IS NULL").selectExpr("*", eras_in_reach), "_a")
@@ -238,7 +281,7 @@ def _best_fits(profiles: DataFrame) -> DataFrame:
     gap = "coalesce(abs(birth_year_a - birth_year_b), 0) + coalesce(abs(death_year_a - death_year_b), 0)"
     return (
         block_join(seeking, offered.hint("merge"), ["block"])
-        .where(f"standing_b > standing_a AND {gap} <= slack_a")
+        .where(f"standing_b > standing_a AND record_a != record_b AND {gap} <= slack_a")
         .where("(census_year_a > death_year_b OR maiden_key_a != maiden_key_b) IS NOT TRUE")
         .where("(first_key_a != first_key_b OR surname_a != surname_b) IS NOT TRUE")
         .groupBy("standing_a.profile")

@@ -88,6 +88,13 @@ DUPLICATE_REVIEWS = columns(
     reviewed_at=TimestampNTZType(),
     is_duplicate=BooleanType(),
 )
+_ENTRY_REVIEW = "review_id source_a record_uid_a position_a source_b record_uid_b position_b reviewer reviewed_at"
+_ENTRY_REVIEW_TYPES = {
+    **dict.fromkeys(("review_id", "position_a", "position_b"), LongType()),
+    "reviewed_at": TimestampNTZType(),
+}
+PERSON_REVIEWS = columns(f"{_ENTRY_REVIEW} is_same_person", **_ENTRY_REVIEW_TYPES, is_same_person=BooleanType())
+KINSHIP_REVIEWS = columns(f"{_ENTRY_REVIEW} relation", **_ENTRY_REVIEW_TYPES)
 
 BY_TABLE = {
     "registry_objects": REGISTRY_OBJECTS,
@@ -100,6 +107,8 @@ BY_TABLE = {
     "osm_sync_log": OSM_SYNC_LOG,
     "region_boxes": REGION_BOXES,
     "duplicate_reviews": DUPLICATE_REVIEWS,
+    "person_reviews": PERSON_REVIEWS,
+    "kinship_reviews": KINSHIP_REVIEWS,
 }
 FEED_OF = {"registry_objects": "registry_object_changes", "registry_census": "registry_census_changes"}
 
