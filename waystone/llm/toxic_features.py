@@ -16,9 +16,7 @@ FEATURES = (
     "lexicon_weight",
     "word_weight",
     "stem_weight",
-    "distinct_weight",
     "strongest_weight",
-    "distinct_hits",
     "word_density",
     "stem_density",
     "peak_density",
@@ -65,7 +63,6 @@ def _features(words: Words, lexicon: Lexicon) -> np.ndarray:
     weights = np.maximum(word_weights, stem_weights)
     addresses = np.asarray(pc.is_in(spellings, pa.array(SECOND_PERSON, spellings.type)))
     hits = np.flatnonzero((weights > 0)[words.indices])
-    hit_owners, hit_words = np.divmod(np.unique(owners[hits] * len(vocabulary) + words.indices[hits]), len(vocabulary))
     word_count, char_count = np.maximum(words.counts, 1), np.maximum(total(pc.utf8_length(vocabulary)), 1)
     shouted = pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(pc.utf8_length(spellings), 1))
 
@@ -73,9 +70,7 @@ def _features(words: Words, lexicon: Lexicon) -> np.ndarray:
         "lexicon_weight": total(weights),
         "word_weight": total(word_weights),
         "stem_weight": total(stem_weights),
-        "distinct_weight": np.bincount(hit_owners, weights[hit_words], text_count),
         "strongest_weight": per_text_maximum(weights[words.indices[hits]]),
-        "distinct_hits": np.bincount(hit_owners, minlength=text_count),
         "word_density": total(word_weights > 0) / word_count,
         "stem_density": total(stem_weights > 0) / word_count,
         "peak_density": per_text_maximum(_hits_ahead(hits, owners) / PEAK_WORDS),
