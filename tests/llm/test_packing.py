@@ -4,12 +4,13 @@ from zlib import crc32
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.plans import plan_of
 from waystone.llm import queries, tokenizing
-from waystone.llm.packing import HarmonicClasses, pack_documents, pieces_of
+from waystone.llm.packing import HarmonicClasses, pack_documents, padded, pieces_of
 from waystone.llm.tokenizing import DocumentEncoder, id_bytes
 
 
@@ -58,6 +59,16 @@ def test_a_class_holds_its_number_of_documents(spark, encoder):
     assert "Exchange" not in plan_of(sequences)
 
 
+def test_padded_sequences_have_one_length_and_mark_their_pieces(spark, encoder, plain_ids):
+    rows = documents(spark, [(1, "a a a a"), (None, "b b b b b")]).coalesce(1)
+    sequences = pack_documents(rows, encoder, HarmonicClasses(capacity=14, count=4, max_waste=1))
+    (row,) = padded(sequences, pad_id=70_000, capacity=14).collect()
+    assert row.ids == plain_ids("a a a a") + plain_ids("b b b b b") + id_bytes([70_000] * 3)
+    assert (row.boundaries, row.doc_ids) == ([0, 5, 11], [1, None])
+    with pytest.raises(SparkRuntimeException, match="longer than 8 tokens"):
+        padded(sequences, pad_id=0, capacity=8).collect()
+
+
 def test_odd_rows_make_the_round_trip(odd_documents, no_documents, encoder, plain_ids):
     pieces = pieces_of(pack_documents(odd_documents.repartition(3), encoder)).collect()
     packed = Counter((p.doc_id, p.start + i, bytes(p.ids[4 * i : 4 * i + 4])) for p in pieces for i in range(p.length))

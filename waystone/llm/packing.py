@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waystone.llm.batches import utf8_texts
-from waystone.llm.tokenizing import ID_BYTES, DocumentEncoder
+from waystone.llm.tokenizing import ID_BYTES, DocumentEncoder, id_bytes
 
 TOKENS_PER_BATCH = 1 << 20
 
@@ -122,6 +122,23 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     )
 
 
+def padded(sequences: DataFrame, pad_id: int, capacity: int = HarmonicClasses.capacity) -> DataFrame:
+    """The rows of `pack_documents` as a trainer reads them: `sequence_id`, `ids`, `boundaries` and `doc_ids`.
+
+    `ids` are filled up to `capacity` with `pad_id`. Piece i belongs to `doc_ids[i]` and lies between
+    `boundaries[i]` and `boundaries[i + 1]`, so attention can be kept within it. The padding starts at the last
+    boundary. A sequence that is longer than `capacity` is an error and is never shortened.
+    """
+    filled = F.rpad("ids", capacity * ID_BYTES, F.lit(id_bytes([pad_id])))
+    too_long = F.raise_error(f"A sequence is longer than {capacity} tokens")
+    return sequences.select(
+        "sequence_id",
+        F.when(F.col("n_tokens") <= capacity, filled).otherwise(too_long).alias("ids"),
+        F.array_append("pieces.offset", F.col("n_tokens")).alias("boundaries"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+    )
+
+
 class _Packer:
     """The open sequences of one task."""
 
