@@ -9,7 +9,7 @@ from waystone.llm import queries
 from waystone.llm.tables import read_corpus_table
 from waystone.llm.toxic_features import FEATURES, text_features
 from waystone.llm.toxic_lexicon import plain_spellings
-from waystone.llm.toxicity import fit_toxicity_model
+from waystone.llm.toxicity import ToxicityModel, fit_toxicity_model
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ("zorvat", "quixwort", "wretzling", "wretzkopf")
@@ -56,6 +56,14 @@ def test_odd_rows_are_clean_and_keep_their_columns(model, odd_documents, no_docu
     assert model.score(no_documents).collect() == []
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    texts = documents(spark, [(1, "you z0rvat"), (2, prose(2, 30)), (3, None)])
+    model.save(spark, f"{tmp_path}/fitted")
+    assert ToxicityModel.load(spark, f"{tmp_path}/fitted").score(texts).collect() == model.score(texts).collect()
+    ToxicityModel(0.25).save(spark, f"{tmp_path}/constant")
+    assert ToxicityModel.load(spark, f"{tmp_path}/constant") == ToxicityModel(0.25)
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(4, 0), (5, 0)], 0), ([(4, 1)], 1)])
 def test_labels_of_one_class_give_a_constant_score(spark, odd_documents, labels, score):
     scored = fit_toxicity_model(odd_documents, frame(spark, LABELS, labels)).score(odd_documents)

@@ -36,6 +36,15 @@ def test_few_exact_vectors_are_read(spark):
     assert best.tolist() == np.argsort(distances, kind="stable")[:10].tolist() and file.vectors_read < 200
 
 
+@pytest.mark.parametrize("size", [0, 40])
+def test_a_saved_index_finds_the_same(spark, tmp_path, size):
+    table = frame(spark, VECTORS, enumerate(np.random.default_rng(0).integers(-99, 99, (40, 5)).tolist()))
+    index = VectorIndex.build(table.where(F.col("vec_id") < size), bits=3, block_components=12)
+    index.save(f"{tmp_path}/index")
+    found = rows_of(VectorIndex.load(spark, f"{tmp_path}/index").search(table, 3))
+    assert found == rows_of(index.search(table, 3)) and len(found) == 3 * size
+
+
 def test_odd_vectors(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (None, [1.0])]
     rows = [(1, [1.0, -0.0001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [0.0, 1.0, 9.0]), *unusable]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waystone.llm.tables import unwrapped, wrapped
@@ -41,6 +41,27 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later jobs can score without labels.
+
+        The lexicon is written last, so a folder whose writing was stopped cannot be loaded.
+        """
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        lexicon = pa.array([self.lexicon], pa.map_(pa.string(), pa.float64()))
+        summary = pa.table({"toxic_share": [float(self.toxic_share)], "lexicon": lexicon})
+        spark.createDataFrame(summary).write.parquet(f"{path}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that `save` wrote."""
+        toxic_share, lexicon = spark.read.parquet(f"{path}/lexicon").first()
+        if lexicon is None:
+            return cls(toxic_share)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(toxic_share, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add `score`, the probability of a toxic label, and `predicted`, which is 1 from `threshold` on.
 

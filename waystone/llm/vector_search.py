@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waystone.operators.skew import shuffle_tasks
@@ -58,6 +58,17 @@ class VectorIndex:
         files = rows.groupBy("block").applyInArrow(lambda block: _approximated(block, 1 << bits), _FILES)
         return cls(staged(files), blocks, 1 << bits)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later jobs can search it without building it again."""
+        self.files.withColumn("cells_per_axis", F.lit(self.cells_per_axis)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that `save` wrote."""
+        files = spark.read.parquet(path)
+        last_block, cells_per_axis = files.agg(F.max("block"), F.max("cells_per_axis")).first()
+        return cls(files.drop("cells_per_axis"), (last_block or 0) + 1, cells_per_axis or 1)
+
     def search(
         self, queries: DataFrame, k: int, *, skip_own_id: bool = False, block_components: int = COMPONENTS_PER_BLOCK
     ) -> DataFrame:
