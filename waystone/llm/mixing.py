@@ -10,6 +10,7 @@ Where that prefix ends is found from sums over ranges of the order, so no leaf i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
@@ -68,6 +69,12 @@ class Recipe:
         if not self.levels or self.max_epochs < 1 or self.share < 0 or (self.total_tokens or 0) < 0:
             raise ValueError("A recipe needs a level, at least one epoch and a budget that is not negative")
 
+    @classmethod
+    def from_json(cls, text: str) -> Recipe:
+        """A recipe from a JSON object with its fields, in which each of the `levels` has those of a `Level`."""
+        fields = json.loads(text)
+        return cls(**fields | {"levels": tuple(Level(**level) for level in fields["levels"])})
+
 
 def word_tokens(text: Column) -> Column:
     """A stand-in for a token count: the words between ASCII white space, and one end token."""
