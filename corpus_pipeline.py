@@ -5,6 +5,8 @@ return documents with the columns they were given. How nulls, repeats and very l
 by the operator that a stage calls, and every stage turns no rows into no rows.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+The command keeps every stage's result. If it is stopped, the same command goes on after the last finished stage.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from waystone.llm import line_dedup, mixing, packing, queries, simhash
 from waystone.llm.tables import read_corpus_table, unwrapped, wrapped
 from waystone.session import build_session
+from waystone.sources.published import VersionedTable
 from waystone.sources.scratch import release, staged
 
 # A single epoch, so that mixing does not bring back the repeats that the stages before it removed.
@@ -68,6 +71,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but each stage's result is kept as a table under `output_dir`, and all are returned by name.
+
+    A stage whose table is complete is not run again, so an output folder belongs to one state of one data folder.
+    Once a stage has had to run, so do all after it.
+    """
+    docs, results, is_stale = read_corpus_table(spark, sf_dir, "documents"), {}, False
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{output_dir}/{name}")
+        if is_stale := is_stale or not table.exists():
+            table.replace(stage(spark, docs, sf_dir))
+        docs = results[name] = table.read()
+    return results
+
+
 def _showing(docs: DataFrame, *names: str) -> DataFrame:
     """Hide all but the named columns from an operator, so that its extra results replace none of them."""
     return wrapped(docs, **{name: F.col(name) for name in names})
@@ -76,6 +94,7 @@ def _showing(docs: DataFrame, *names: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the stages' tables; the packed pieces go to packing/")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    for stage_name, result in publish(build_session(), arguments.data, arguments.output).items():
+        print(f"{stage_name}: {result.count():,} rows")

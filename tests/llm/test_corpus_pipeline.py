@@ -1,6 +1,7 @@
 """The documents and the insult here are made up for the tests."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,3 +46,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_folder(spark, tmp_path, list(CLEAN.items()))
+    started = []
+
+    def publish(**conditions):
+        def keeping(name):
+            return lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+        results = corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/output")
+        return {name: rows.count() for name, rows in results.items()}
+
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        publish(even="doc_id % 2 = 0", early="IF(doc_id < 120, true, raise_error('stopped'))")
+    for _ in range(2):
+        assert publish(even="doc_id % 2 = 0", early="doc_id < 120") == {"even": 100, "early": 10}
+    assert started == ["even", "early", "early"]
