@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from waystone.llm.tables import document_identity, unwrapped, wrapped
 from waystone.operators.columns import computed_once, named
 from waystone.operators.skew import spread_join
-from waystone.sources.scratch import staged
+from waystone.sources.scratch import release, staged
 
 _PADDING = " \t\r\v\f"
 
@@ -46,15 +46,17 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     positions = staged(winnow(documents, min_lines, min_words))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     runs = staged(_extended(spread_join(positions, shared, ["fingerprint"], "place"), min_lines, min_words))
+    release(positions)
     earliest = runs.groupBy("run").agg(F.min("place").alias("earliest"))
     repeated = spread_join(runs, earliest, ["run"], "place").where("place > earliest")
-    removals = (
+    removals = staged(
         repeated.selectExpr("place.document", "explode(sequence(place.line, last_line)) AS line")
         .distinct()
         .groupBy("document")
         .agg(F.sort_array(F.collect_list("line")).alias("removed"))
     )
-    return _without_lines(documents, staged(removals))
+    release(runs)
+    return _without_lines(documents, removals)
 
 
 def winnow(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from waystone.llm.tables import unwrapped, wrapped
 from waystone.operators.skew import spread_join
-from waystone.sources.scratch import staged, staged_with_totals
+from waystone.sources.scratch import release, staged, staged_with_totals
 
 # A table with a row per leaf is broadcast if it is measured to be no larger than this, and joined otherwise.
 MAX_BROADCAST_BYTES = 16 * 1024**2
@@ -115,6 +115,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     plans = staged(budgets.selectExpr("*", "budget div supply AS whole_epochs", "budget % supply AS rest"))
     last_epoch = joined(sizes, plans.where("rest > 0")).withColumn("draw", draw("whole_epochs"))
     plans = staged(plans.join(_prefix_ends(last_epoch), "leaf", "left"))
+    release(sizes)
 
     epochs = F.col("whole_epochs") + F.when(draw("whole_epochs") <= F.col("last_draw"), 1).otherwise(0)
     selected = joined(rows, plans).where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))

@@ -19,7 +19,7 @@ from waystone.llm.batches import utf8_texts
 from waystone.llm.tables import document_identity, unwrapped, wrapped
 from waystone.operators.components import connected_components
 from waystone.operators.skew import spread_join
-from waystone.sources.scratch import staged, staged_with_totals
+from waystone.sources.scratch import release, staged, staged_with_totals
 
 # The seed of Spark's own `xxhash64`, so that a shingle has the same hash in SQL.
 HASH_SEED = 42
@@ -82,6 +82,7 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     components = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
     members = distinct.join(components, "fingerprint", "left")
     members = staged(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    release(distinct)
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     led = spread_join(members, leaders, ["component"], "fingerprint").select("fingerprint", "leader")
     return spread_join(rows, led, ["fingerprint"], "document")
