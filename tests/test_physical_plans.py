@@ -38,6 +38,10 @@ def test_the_distance_join_is_an_equi_join_on_salted_cells(strained_spark, awkwa
     assert any("_cell_x" in line and "_salt" in line for line in keys)
 
 
+def test_pairing_does_not_parse_the_documents_again(spark, awkward_dir):
+    assert "GeoLat" not in plan_of(sites.duplicate_evidence(spark, awkward_dir))
+
+
 def test_no_free_text_is_shuffled_by_cube(strained_spark, awkward_dir):
     plan = plan_of(sites.duplicate_evidence(strained_spark, awkward_dir))
     shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)

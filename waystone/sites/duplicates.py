@@ -35,8 +35,12 @@ def nearby_keys(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
 
 
 def nearby_record_pairs(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
-    """`nearby_keys` with all columns of both records. Texts join afterwards, so that no cube gets a copy of them."""
-    pairs, details = nearby_keys(shrines, radius_m), valid_points(shrines).drop(*SAME_TYPE, "lat", "lon")
+    """`nearby_keys` with all columns of both records. Texts join afterwards, so that no cube gets a copy of them.
+
+    The located records are staged, so the documents behind them are scanned and parsed once and not six times.
+    """
+    located = staged(valid_points(shrines))
+    pairs, details = nearby_keys(located, radius_m), located.drop(*SAME_TYPE, "lat", "lon")
     for side in ("_a", "_b"):
         pairs = pairs.join(suffixed(details, side), f"record_uid{side}")
     return pairs
