@@ -1,6 +1,7 @@
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -38,6 +39,44 @@ def test_files_declare_or_inherit_from_the_nearest_directory(any_spark):
     assert not runs_python(scanned)
 
 
+def test_every_template_is_found_as_a_header_on_one_line_and_wrapped(spark):
+    files, expected = [(-1, "LICENSE", templates.MIT)], [(-1, "MIT", 1.0, "license_file")]
+    for name, wording in templates.TEMPLATES:
+        for width in (len(wording), 28, 12):
+            header = textwrap.fill(wording, width, break_long_words=False)
+            text = f"the {prose(1, 9)} of the\n{header}\nof the {prose(2, 9)}"
+            expected.append((len(files), name, 1.0, "header"))
+            files.append((len(files), "notes.txt", text))
+    scanned = scan_licenses(frame(spark, FILES, files))
+    assert rows_of(scanned, "doc_id", "license", "similarity", "origin") == expected
+
+
+@pytest.mark.parametrize("min_similarity", [0.2, 0.6, 1.0])
+def test_other_templates_match_as_if_all_runs_of_lines_were_compared(spark, min_similarity):
+    wordings = [("A", "free to use and free to share"), ("B", "ask us before you copy"), ("C", "gemeinfrei")]
+    notices = [
+        "Gemeinfrei",
+        "share",
+        "ask\nus\n\n\n\n#\nbefore\nyou\ncopy",
+        "one two three four five ask\nus before you copy",
+        "ask us\nin writing and in time\nbefore you copy",
+        "copy you\nbefore us ask",
+        "nothing at all",
+    ]
+    texts = [f"{prose(1, 9)}\n{notice}\n{prose(2, 9)}".split("\n") for notice in notices]
+    runs = [
+        (f"{n} {head} {tail}", "\n".join(lines[head : tail + 1]))
+        for n, lines in enumerate(texts)
+        for tail in range(len(lines))
+        for head in range(tail + 1)
+    ]
+    matches = best_templates(frame(spark, "key string, passage string", runs), wordings, min_similarity)
+    best = {int(row.key.split()[0]): row[1:] for row in matches.orderBy("similarity").collect()}
+    files = frame(spark, FILES, [(n, "notes.txt", "\n".join(lines)) for n, lines in enumerate(texts)])
+    scanned = rows_of(scan_licenses(files, wordings, min_similarity), "doc_id", "license", "similarity")
+    assert best and scanned == [(n, *best.get(n, (None, None))) for n in range(len(texts))]
+
+
 def test_odd_files(spark):
     files = [
         (None, "LICENSE-MIT", templates.MIT),

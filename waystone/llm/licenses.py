@@ -1,34 +1,39 @@
 """Finding the licence of every file in a tree, with built-in functions only.
 
-Passages that sound legal are compared with known wordings by the cosine of their TF-IDF vectors over words and
-word pairs. The product is sparse: a passage meets only the templates with which it shares a term. A header that
-many files repeat is compared once. A file that declares nothing inherits from the nearest directory above it
-that holds a recognised licence file.
+Passages are compared with known wordings by the cosine of their TF-IDF vectors over words and word pairs. The
+product is sparse: a passage meets only the templates with which it shares a term. A header that many files repeat
+is compared once. A file that declares nothing inherits from the nearest directory above it that holds a recognised
+licence file.
+
+By the Cauchy-Schwarz inequality, a cosine is at most the length of that part of the wording's unit vector whose
+terms the passage has. Files and passages are skipped only where this ceiling is too low for a match.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waystone.llm.license_templates import RESERVED, TEMPLATES
 from waystone.operators.columns import computed_once, named
-from waystone.operators.skew import spread_join
+from waystone.operators.skew import shuffle_tasks, spread_join
 from waystone.sources.scratch import staged
 
 LICENSE_FILE_NAME = r"(?i)^(\w+-)?((un)?licen[sc]e|copying|copyright)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
-# A line sounds legal if it contains one of these.
-LEGAL_CUES = (
-    "licens licenc copyright reserved permission distribut warrant liabil damages disclaim software conditions"
-).split()
-# Legal lines belong to one header if at most so many other lines lie between them.
+# Lines that quote a wording form a header of any length while at most so many other lines lie between them.
 MAX_PLAIN_LINES = 2
 
 _HOLDER = r"(?m)copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licensed |released |$)"
 _WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)?"
+_PAIRS = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
+_WORDING = "STRUCT<length: INT, terms: ARRAY<STRING>, weights: ARRAY<DOUBLE>, cues: ARRAY<STRING>>"
+_DECIMALS = 6
 
 
 def scan_licenses(
@@ -37,9 +42,9 @@ def scan_licenses(
     """The licence of each row of `doc_id`, `path` and `text`.
 
     Returns `doc_id`, `path`, `license`, its cosine `similarity`, the path it is `declared_in`, and the `origin`:
-    `license_file`, `header`, `inherited` or `none`. Headers are found anywhere in a text of any length. Among
-    several matches in a file or directory, a grant beats a bare reservation of rights, then the more similar
-    wins, then the first by name. `templates` are pairs of a licence and a wording, and are broadcast.
+    `license_file`, `header`, `inherited` or `none`. Headers are found anywhere in a text of any length, however
+    they are wrapped. Among several matches in a file or directory, a grant beats a bare reservation of rights, then
+    the more similar wins, then the first by name. `templates` are pairs of a licence and a wording, and are broadcast.
 
     A null or empty text declares nothing, and a null path inherits nothing. Rows that agree in id and path, null
     or not, are one file and each get its result. Other columns are ignored, and no rows give no rows.
@@ -51,10 +56,21 @@ def scan_licenses(
         F.try_element_at(names, F.lit(-1)).rlike(LICENSE_FILE_NAME).eqNullSafe(True).alias("is_license_file"),
         "text",
     )
-    passages = staged(_passages(files).withColumn("key", F.unhex(F.md5("passage"))))
+    # The least sum of a wording's squared weights that a passage must share to match, if only by rounding.
+    min_shared = max(min_similarity - 10**-_DECIMALS, 0) ** 2
+    wordings = _wordings(files.sparkSession, templates, min_shared)
+    cued = staged(_cued(files, wordings))
+    texts = cued.select("content", "is_license_file", "plain").distinct()
+    headers = _headers(texts.repartition(shuffle_tasks(texts), "content"), wordings, min_shared)
+    paragraphs = texts.where("is_license_file").select(
+        "content", F.explode(F.array_append(F.split("plain", r"\n\s*\n"), F.col("plain"))).alias("passage")
+    )
+    passages = staged(headers.unionByName(paragraphs).withColumn("key", F.unhex(F.md5("passage"))))
     matches = best_templates(passages.select("key", "passage").distinct(), templates, min_similarity)
+    stated = spread_join(passages.drop("passage"), matches, ["key"], "content")
+    stated = stated.groupBy("content").agg(_best().alias("best")).select("content", "best.*")
     declared = staged(
-        spread_join(passages.drop("passage"), matches, ["key"], "file")
+        spread_join(cued.drop("plain"), stated, ["content"], "file")
         .withColumn("declared_in", F.col("file.path"))
         .groupBy("file", "directory", "is_license_file")
         .agg(_best("declared_in").alias("own"))
@@ -79,22 +95,15 @@ def best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], mi
 
     A term weighs (1 + ln tf) * (1 + ln((1 + templates) / (1 + templates that have it))).
     """
-    licenses, wordings = zip(*templates)
-    known = pa.table({"key": range(len(templates)), "license": licenses, "passage": wordings})
-    known_terms = staged(_term_counts(passages.sparkSession.createDataFrame(known), "key", "license"))
-    frequencies = known_terms.groupBy("term").agg(F.count("key").alias("templates"))
-
-    def unit_vectors(counts: DataFrame) -> DataFrame:
-        rarity = 1 + F.log((1 + len(templates)) / (1 + F.coalesce("templates", F.lit(0))))
-        weighted = counts.join(F.broadcast(frequencies), "term", "left").withColumn("w", (1 + F.log("count")) * rarity)
-        return weighted.withColumn("weight", F.expr("w / sqrt(sum(w * w) OVER (PARTITION BY key))"))
-
-    postings = unit_vectors(known_terms).selectExpr("term", "key AS template", "license", "weight AS known_weight")
+    known_terms = staged(_known_terms(passages.sparkSession, templates))
+    postings = _unit_vectors(known_terms, known_terms, len(templates)).selectExpr(
+        "term", "key AS template", "license", "weight AS known_weight"
+    )
     return (
-        unit_vectors(_term_counts(passages, "key"))
+        _unit_vectors(_term_counts(passages, "key"), known_terms, len(templates))
         .join(F.broadcast(postings), "term")
         .groupBy("key", "template", "license")
-        .agg(F.expr("round(sum(weight * known_weight), 6) AS similarity"))
+        .agg(F.expr(f"round(sum(weight * known_weight), {_DECIMALS}) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("key")
         .agg(_best().alias("best"))
@@ -108,30 +117,135 @@ def _best(*details: str) -> Column:
     return F.min_by(F.struct("license", "similarity", *details), preference)
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Each legal line and each header made of such lines. A licence file adds its paragraphs and its whole text."""
-    lined = computed_once(files, lines=F.split(F.lower("text"), "\n"))
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]], min_shared: float) -> Column:
+    """A constant array of each template's `length` in words, `terms`, `weights` in its unit vector, and `cues`."""
+    known_terms = _known_terms(spark, templates)
+    vectors, lengths, uses = defaultdict(dict), Counter(), Counter()
+    for row in _unit_vectors(known_terms, known_terms, len(templates)).collect():
+        vectors[row.key][row.term] = row.weight
+        lengths[row.key] += 0 if " " in row.term else row["count"]
+        uses[row.term] += 1
+    wordings = [
+        {"length": lengths[key], "terms": [*own], "weights": [*own.values()], "cues": _cues(own, uses, min_shared)}
+        for key, own in vectors.items()
+    ]
+    return F.from_json(F.lit(json.dumps(wordings)), f"ARRAY<{_WORDING}>")
+
+
+def _cues(vector: dict[str, float], uses: Counter, min_shared: float) -> list[str]:
+    """Words of which every match has one, because the terms without them weigh too little.
+
+    Each term goes by its most telling word: the longest, and then the one that the fewest templates use.
+    """
+    shares = Counter()
+    for term, weight in vector.items():
+        shares[max((len(word), -uses[word], word) for word in term.split(" "))] += weight**2
+    ranks = sorted(shares)
+    totals = accumulate(shares[rank] for rank in ranks)
+    return [word for (*_, word), total in zip(ranks, totals) if total >= min_shared]
+
+
+def _cued(files: DataFrame, wordings: Column) -> DataFrame:
+    """The files that have a cue, with their `plain` text and its hash as `content`."""
+    cues = F.array_distinct(F.flatten(wordings["cues"]))
+    plain = computed_once(files, plain=_plain(F.col("text"))).drop("text")
+    return plain.where(F.arrays_overlap(_words(F.col("plain")), cues)).withColumn("content", F.unhex(F.md5("plain")))
+
+
+def _places(terms: Column, wording: Column) -> Column:
+    """Each term's place among those of the wording, from 1, or else 0."""
+    return F.transform(terms, lambda term: F.array_position(wording["terms"], term).cast("int"))
+
+
+def _shared(places: Column, wording: Column) -> Column:
+    """The sum of the wording's squared weights at these places, each counted once."""
+    found = F.array_remove(F.array_distinct(places), 0)
+    return F.aggregate(found, F.lit(0.0), lambda total, place: total + wording["weights"][place - 1] ** 2)
+
 
-    def number_if_legal(line: Column, number: Column) -> Column:
-        return F.when(F.exists(F.lit(LEGAL_CUES), lambda cue: line.contains(cue)), number)
+def _headers(texts: DataFrame, wordings: Column, min_shared: float) -> DataFrame:
+    """Each `passage` of adjacent lines that may match a wording. Lines without words are passed over."""
+    lined = computed_once(texts, lines=F.filter(F.split("plain", "\n"), lambda line: line.rlike(_WORD)))
+    lined = computed_once(lined.drop("plain"), line_words=F.transform("lines", _words))
+    lined = computed_once(lined, words=F.flatten("line_words"))
+    lined = computed_once(lined, pairs=F.expr(_PAIRS))
+    vocabulary = F.array_distinct(F.flatten(wordings["terms"]))
+    lined = computed_once(lined, known=F.array_intersect(F.concat("words", "pairs"), vocabulary))
 
-    marked = computed_once(lined, legal=F.array_compact(F.transform("lines", number_if_legal)))
+    def is_possible(wording: Column) -> Column:
+        return _shared(_places(F.array_intersect(wording["terms"], "known"), wording), wording) >= min_shared
+
+    possible = F.filter(wordings, is_possible)
+    line_of = "flatten(transform(line_words, (own, line) -> array_repeat(line, size(own))))"
+    starts = "filter(sequence(0, size(words)), i -> NOT get(line_of, i) <=> get(line_of, i - 1))"
+    tried = computed_once(lined.withColumn("wording", F.explode(possible)), line_of=F.expr(line_of))
+    places = {f"{kind}_places": _places(F.col(f"{kind}s"), F.col("wording")) for kind in ("word", "pair")}
+    tried = computed_once(tried, starts=F.expr(starts), **places)
+
+    def may_match(run: Column) -> Column:
+        # Terms are picked by position, since a slice inside a lambda would first copy all of the file's words.
+        last = F.col("starts")[run["tail"] + 1] - 1
+        positions = F.sequence(F.col("starts")[run["head"]], last)
+        pairs = F.transform(positions, lambda i: F.when(i < last, F.col("pair_places")[i]).otherwise(0))
+        terms = F.concat(F.transform(positions, lambda i: F.col("word_places")[i]), pairs)
+        return _shared(terms, F.col("wording")) >= min_shared
+
+    runs = computed_once(_with_runs(tried), kept=F.filter("runs", may_match))
+    runs = runs.select("content", "lines", F.inline("kept"))
+    return runs.selectExpr("content", r"array_join(slice(lines, head + 1, tail - head + 1), '\n') AS passage")
+
+
+def _with_runs(files: DataFrame) -> DataFrame:
+    """Add the `runs` of lines, from `head` to `tail`, in which a file may state its `wording`.
+
+    They are all runs that the wording or a part of it could be wrapped over, single lines included, and the
+    stretches of any length that keep quoting its word pairs. No run begins or ends with a line that has none of its
+    words, since the run without that line is more similar, and each has a cue. `line_of` has each word's line, and
+    `starts` each line's first word and then the number of words.
+    """
+    sharing, cued = (f"transform(line_words, own -> arrays_overlap(own, wording.{name}))" for name in ("terms", "cues"))
+    quoting = """array_distinct(flatten(transform(
+        pair_places, (place, i) -> IF(place > 0, array(line_of[i], line_of[i + 1]), array()))))"""
+    marked = computed_once(files, sharing=F.expr(sharing), cued=F.expr(cued), quoting=F.expr(quoting))
+    # The wording reaches farthest if it begins with the last word of a line.
+    farthest = "line_of[least(starts[head + 1] + wording.length - 1, size(words)) - 1]"
+    run = "named_struct('head', head, 'tail', tail)"
+    wraps = f"""flatten(transform(
+        filter(sequence(0, size(lines) - 1), head -> sharing[head]),
+        head -> transform(filter(sequence(head, {farthest}), tail -> sharing[tail]), tail -> {run})))"""
     firsts, lasts = (
-        f"filter(legal, (n, i) -> coalesce(abs(get(legal, i {to} 1) - n) > {MAX_PLAIN_LINES + 1}, true))" for to in "-+"
+        f"filter(quoting, (n, i) -> coalesce(abs(get(quoting, i {to} 1) - n) > {MAX_PLAIN_LINES + 1}, true))"
+        for to in "-+"
     )
-    passages = rf"""array_distinct(concat(
-        transform(legal, n -> lines[n]),
-        zip_with({firsts}, {lasts}, (head, tail) -> array_join(slice(lines, head + 1, tail - head + 1), '\n')),
-        IF(is_license_file, array_append(split(text, '\\n\\s*\\n'), text), array())))"""
-    return marked.selectExpr("file", "directory", "is_license_file", f"explode({passages}) AS passage")
+    runs = f"concat({wraps}, zip_with({firsts}, {lasts}, (head, tail) -> {run}))"
+    return marked.withColumn("runs", F.expr(f"filter({runs}, r -> exists(sequence(r.head, r.tail), n -> cued[n]))"))
+
+
+def _known_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    licenses, wordings = zip(*templates)
+    known = pa.table({"key": range(len(templates)), "license": licenses, "passage": wordings})
+    return _term_counts(spark.createDataFrame(known), "key", "license")
+
+
+def _unit_vectors(counts: DataFrame, known_terms: DataFrame, template_count: int) -> DataFrame:
+    frequencies = known_terms.groupBy("term").agg(F.count("key").alias("templates"))
+    rarity = 1 + F.log((1 + template_count) / (1 + F.coalesce("templates", F.lit(0))))
+    weighted = counts.join(F.broadcast(frequencies), "term", "left").withColumn("w", (1 + F.log("count")) * rarity)
+    return weighted.withColumn("weight", F.expr("w / sqrt(sum(w * w) OVER (PARTITION BY key))"))
 
 
 def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
     """The `count` of each word and word pair. Case, punctuation and the names of copyright holders do not matter."""
-    plain = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licence"), F.lit("license")), _HOLDER, "")
-    worded = computed_once(passages, words=F.regexp_extract_all(plain, F.lit(_WORD), 0))
-    pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
-    return worded.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term").groupBy(*keys, "term").count()
+    worded = computed_once(passages, words=_words(_plain(F.col("passage"))))
+    return worded.selectExpr(*keys, f"explode(concat(words, {_PAIRS})) AS term").groupBy(*keys, "term").count()
+
+
+def _plain(text: Column) -> Column:
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _HOLDER, "")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _inherited(tree: DataFrame, license_files: DataFrame) -> DataFrame:
