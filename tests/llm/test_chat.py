@@ -40,6 +40,16 @@ def test_odd_turns(any_spark):
     assert rotate_perspectives(frame(any_spark, TURNS, [])).count() == 0
 
 
+def test_a_late_reply_keeps_the_system_message_and_all_earlier_turns(any_spark):
+    said = [(1, turn, f"speaker{turn % 2}", str(turn)) for turn in range(1, 1200)]
+    examples = rotate_perspectives(frame(any_spark, TURNS, [(1, 0, "system", "Be kind."), *said])).collect()
+    assert sorted((row.speaker, row.part) for row in examples) == [("speaker0", 0), ("speaker1", 0)]
+    for row in examples:
+        assert [message.content for message in row.messages] == ["Be kind.", *(text for *_, text in said)]
+        own = [f"{text}<|im_end|>" for *_, speaker, text in said if speaker == row.speaker]
+        assert [row.text[start:end] for start, end in row.loss_spans] == own
+
+
 def test_a_long_conversation_is_rendered_in_parts_that_train_on_every_turn_once(any_spark):
     turns = frame(any_spark, TURNS, [(1, turn, f"speaker{turn % 3}", str(turn)) for turn in range(25)])
     examples = rotate_perspectives(turns, max_turns=8).collect()

@@ -21,7 +21,9 @@ MESSAGE_END = "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
 
-def rotate_perspectives(turns: DataFrame, narrators: Sequence[str] = ("system",), max_turns: int = 512) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, narrators: Sequence[str] = ("system",), max_turns: int | None = None
+) -> DataFrame:
     """One row per conversation and participant, from rows of `conv_id`, `turn`, `role` (the speaker) and `text`.
 
     Returns `conv_id`, `part`, `speaker`, `n_turns`, `messages` (role, name, content), the rendered `text`, and
@@ -29,15 +31,16 @@ def rotate_perspectives(turns: DataFrame, narrators: Sequence[str] = ("system",)
     per code point) and `loss_chars`. The mask covers the speaker's contents and their end markers. Turns of
     `narrators` stay system messages and get no example.
 
-    A conversation of more than `max_turns` turns is rendered in consecutive parts, numbered from 0, each for
-    those who speak in it. So no row and no task holds a conversation of unbounded length.
+    A conversation is rendered whole, as part 0, so every reply follows all that was said before it and one row
+    holds it all. A caller who sets `max_turns` gets consecutive parts of that many turns instead, each for those
+    who speak in it. Such a part has nothing of the earlier ones, not even their system messages.
 
     Exact repeats of a row count once. Turns with equal numbers go by speaker and text, and those without a number
     come last. A null speaker is `unknown`, a null text is empty, and rows without `conv_id` form one conversation.
     Texts are never shortened, but markers inside them are broken up so that no text can forge a turn. Other
     columns are ignored, and no rows give no examples.
     """
-    if max_turns < 1:
+    if max_turns is not None and max_turns < 1:
         raise ValueError("max_turns must be positive")
     parts = _parts(turns, narrators, max_turns)
     participants = F.expr("array_distinct(filter(turns, turn -> NOT turn.narrates).speaker)")
@@ -58,7 +61,7 @@ def rotate_perspectives(turns: DataFrame, narrators: Sequence[str] = ("system",)
     )
 
 
-def _parts(turns: DataFrame, narrators: Sequence[str], max_turns: int) -> DataFrame:
+def _parts(turns: DataFrame, narrators: Sequence[str], max_turns: int | None) -> DataFrame:
     """The ordered `turns` of each `conversation` and `part`."""
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -72,7 +75,7 @@ def _parts(turns: DataFrame, narrators: Sequence[str], max_turns: int) -> DataFr
     turn = F.struct(
         "sequence_no", "speaker", *named(narrates=F.col("speaker").isin(*narrators), content=_defused(F.col("text")))
     )
-    part = F.expr(f"(sequence_no - 1) div {max_turns} AS part")
+    part = F.expr("0L" if max_turns is None else f"(sequence_no - 1) div {max_turns}").alias("part")
     return numbered.groupBy("conversation", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 

@@ -119,7 +119,7 @@ def _parser() -> ArgumentParser:
     option("--order", type=int, default=2, help="the words of the longest n-grams")
 
     option = command(rotate_chats)
-    option("--max-turns", type=int, default=512, help="a longer conversation is rendered in parts")
+    option("--max-turns", type=int, help="cut longer conversations into parts that share no context; default: no cut")
 
     option = command(delete_repeated_lines)
     option("--min-lines", type=int, default=3, help="a run of so many lines counts")
