@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and count `n_chars` anew. A full copy is left empty."""
+    """Delete runs of lines that came earlier, and count `n_chars` anew. Repeats too short for a run stay."""
     edited = line_dedup.delete_repeated_runs(_showing(docs, "doc_id", "text"))
     return unwrapped(edited, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 

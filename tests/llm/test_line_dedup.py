@@ -43,6 +43,12 @@ def test_a_run_is_found_although_each_of_its_lines_first_occurred_elsewhere(spar
     assert not runs_python(edited)
 
 
+def test_a_full_copy_becomes_empty_only_if_it_is_long_enough_for_a_run(spark):
+    texts = ["a\nb", prose(1, 49), "c\nd\ne", prose(2, 50)]
+    edited = delete_repeated_runs(documents(spark, enumerate(texts * 2)))
+    assert [row.text for row in edited.orderBy("doc_id").collect()] == [*texts, *texts[:2], "", ""]
+
+
 def test_winnowing_selects_few_lines_and_one_in_every_window(spark):
     positions = winnow(documents(spark, [(1, "\n".join(map(str, range(2000))))]), min_lines=9, min_words=50)
     lines = sorted(row.line for row in positions.select("place.line").collect())

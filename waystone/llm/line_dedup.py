@@ -30,13 +30,14 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: in
     """Delete every run of lines that also starts at an earlier place, by `doc_id` and then line.
 
     A run counts if it has `min_lines` lines or `min_words` words, so a stock phrase alone stays and a copied
-    paragraph goes. Lines are compared without ASCII white space at their ends. Blank lines are skipped in the
+    paragraph goes. A shorter repeat stays however frequent it is, so a full copy of a document becomes empty only
+    if it is that long. Lines are compared without ASCII white space at their ends. Blank lines are skipped in the
     comparison, and go only from inside a run.
 
     Returns every row with all its columns, the shortened `text`, the number of `removed_lines`, and the
     `removed_runs` as `first_line` and `last_line` of the old text, from 0. Input columns of those names are
-    replaced. A null text stays null, a full copy becomes empty, and texts of any length are read whole. Repeats
-    of a row are one document and get the same result. Null ids come last, and no rows give no rows.
+    replaced. A null text stays null, and texts of any length are read whole. Repeats of a row are one document
+    and get the same result. Null ids come last, and no rows give no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
