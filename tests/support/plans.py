@@ -1,9 +1,12 @@
 """Reading physical plans, and measuring how they run."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Callable
+from contextlib import redirect_stdout, suppress
+from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +27,23 @@ def bytes_read(spark: SparkSession) -> int:
     """How much a local session has read from files so far."""
     file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
     return sum(statistics.getBytesRead() for statistics in file_systems)
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files of a job in a local session, noted after each write while they still exist."""
+    blocks = getattr(spark._jvm, "org.apache.spark.SparkEnv").get().blockManager().diskBlockManager()
+    folders, sizes, write = [Path(folder.getPath()) for folder in blocks.localDirs()], {}, DataFrameWriter.parquet
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def note() -> None:
+        for path in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+
+    earlier = shuffle_files()
+    with patch.object(DataFrameWriter, "parquet", lambda *args, **options: write(*args, **options) or note()):
+        job().write.format("noop").mode("append").save()
+    note()
+    return sum(sizes.values())

@@ -10,6 +10,9 @@
 
 Attaching to just one profile keeps a vague mention from welding two namesakes together. Profiles meet
 only on equal name and place and within a few years, and a block of many namesakes is split over tasks.
+
+Most people are mentioned once. So each step first sifts out the rows that it cannot change, and shuffles only the
+rest, with numbers in place of their keys.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystone.functions.text import unaccented
-from waystone.operators.columns import expressions, named, suffixed
+from waystone.operators.columns import computed_once, expressions, named, suffixed
 from waystone.operators.components import connected_components
+from waystone.operators.sieve import Sieve, sparse_lookup
 from waystone.operators.similarity import one_edit_pairs
 from waystone.operators.skew import block_join, salted_join, spread_join, with_group_totals
 from waystone.people.mentions import census_members, persons_table
 from waystone.people.timeline import is_plausible_year
-from waystone.sources.scratch import staged
+from waystone.sources.scratch import release, staged, staged_with_count
 
 MENTION_KEY = ["source", "source_uid", "position"]
 
@@ -49,6 +53,7 @@ _MIN_CORRECTED_LENGTH = 4
 # Namesakes are compared only within stretches of this many years.
 _ERA_YEARS = 12
 _PROFILE = [*_VOCABULARIES, "birth_year", "death_year", "census_year"]
+_IS_IDENTIFIABLE = "first_key IS NOT NULL AND last_key IS NOT NULL AND coalesce(birth_year, death_year) IS NOT NULL"
 # What tells one person from another. A `year` is negative if it is that of death.
 _FACTS = ("first_key", "last_key", "place_key", "year")
 
@@ -64,6 +69,10 @@ def _surname_key(name: str) -> Column:
 
 def all_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     """The mentions of documents and census pages in one shape, with their keys and only plausible years."""
+    return _with_keys(_as_written(objects, census))
+
+
+def _as_written(objects: DataFrame, census: DataFrame) -> DataFrame:
     documents = persons_table(objects, with_position=True, place=F.col("Place")).selectExpr(
         *("'document' AS source", "record_uid AS source_uid", "position", "place"),
         *("first_name", "last_name", "maiden_name", "birth_year", "death_year"),
@@ -72,7 +81,11 @@ def all_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
         *("'census' AS source", "census_uid AS source_uid", "position", "place"),
         *("first_name", "last_name", "birth_year", "census_year", "relation"),
     )
-    return documents.unionByName(pages, allowMissingColumns=True).withColumns(
+    return documents.unionByName(pages, allowMissingColumns=True)
+
+
+def _with_keys(mentions: DataFrame) -> DataFrame:
+    return mentions.withColumns(
         {
             **{year: F.when(is_plausible_year(year), F.col(year)) for year in ("birth_year", "death_year")},
             "place_key": _name_key("place"),
@@ -113,43 +126,52 @@ def corrected_spellings(wordings: DataFrame) -> DataFrame:
         return looked_up.withColumn(key, F.coalesce("_usual", key)).drop("_scope", "_usual")
 
     anywhere = commonest(candidates.where("vocabulary != 'surnames'"), "vocabulary")
-    wordings = corrected(wordings, "place_key", _VOCABULARIES["place_key"], anywhere)
     families = wordings.selectExpr("place_key", "explode(array(last_key, maiden_key)) AS spelling").dropna().distinct()
+    families = corrected(families, "place_key", _VOCABULARIES["place_key"], anywhere).distinct()
     neighbours = one_edit_pairs(staged(families), "spelling", ["place_key"]).selectExpr(
         "place_key", "stack(2, spelling_a, spelling_b, spelling_b, spelling_a) AS (rare, usual)"
     )
     by_place = commonest(neighbours.join(candidates.where("vocabulary = 'surnames'"), ["rare", "usual"]), "place_key")
-    wordings = corrected(wordings, "first_key", f"IF(is_deliberate, NULL, {_VOCABULARIES['first_key']})", anywhere)
-    wordings = corrected(wordings, "last_key", "IF(is_deliberate, NULL, place_key)", by_place)
-    return corrected(wordings, "maiden_key", "place_key", by_place)
+
+    fixed = Sieve(anywhere.union(by_place).select("vocabulary", "rare"))
+    is_suspect = fixed.admits("place_key", "last_key") | fixed.admits("place_key", "maiden_key")
+    for key in ("place_key", "first_key"):
+        is_suspect |= fixed.admits(F.expr(_VOCABULARIES[key]), key)
+    suspects = corrected(wordings.where(is_suspect), "place_key", _VOCABULARIES["place_key"], anywhere)
+    suspects = corrected(suspects, "first_key", f"IF(is_deliberate, NULL, {_VOCABULARIES['first_key']})", anywhere)
+    suspects = corrected(suspects, "last_key", "IF(is_deliberate, NULL, place_key)", by_place)
+    return staged(corrected(suspects, "maiden_key", "place_key", by_place)).unionByName(wordings.where(~is_suspect))
 
 
 def resolved_mentions(objects: DataFrame, census: DataFrame) -> DataFrame:
     """`all_mentions` with corrected keys, a `person_id`, and that person's number of mentions and years.
 
     A person is named after their first mention. An incomplete mention that fits several people, or that lacks
-    two of first name, surname, place and years, is a person of its own.
+    two of first name, surname, place and years, is a person of its own. `person_no` and `record_no` are short
+    stand-ins for the person and the list, in the order of their ids. They hold only within one result.
     """
-    is_identifiable = "first_key IS NOT NULL AND last_key IS NOT NULL AND coalesce(birth_year, death_year) IS NOT NULL"
-
-    def digest(columns: list[str]) -> Column:
-        return F.expr(f"IF({is_identifiable}, md5(to_json(struct({', '.join(columns)}))), first_id)")
-
-    # Mentions that are worded alike are corrected and resolved as one, and are joined to the outcome once.
-    wording = [*_PROFILE, "is_deliberate"]
-    mentions = all_mentions(objects, census).withColumn("first_id", F.concat_ws("/", *MENTION_KEY))
-    mentions = staged(_with_deliberate_names(mentions).withColumn("wording", digest(wording)))
-    totals = expressions(uses="sum(uses)", first_id="min(first_id)")
-    wordings = staged(mentions.withColumn("uses", F.lit(1)).groupBy("wording", *wording).agg(*totals))
-    wordings = staged(corrected_spellings(wordings).withColumn("profile", digest(_PROFILE)))
-    profiles = staged(wordings.groupBy("profile", *_PROFILE).agg(*totals))
-
-    identifiable = profiles.where(is_identifiable)
-    components = connected_components(_best_fits(identifiable).union(_equal_life_spans(identifiable)))
-    persons = _persons(profiles, _with_incomplete(profiles, components.toDF("profile", "component")))
-    outcomes = wordings.select("wording", "profile", *_VOCABULARIES).join(persons, "profile")
-    resolved = salted_join(mentions.drop(*_VOCABULARIES, "is_deliberate", "first_id"), outcomes, ["wording"])
-    return resolved.drop("wording", "profile")
+    numbered = _numbered(objects, census)
+    mentions = corrected_spellings(numbered.withColumn("uses", F.lit(1)))
+    mentions = mentions.withColumn("lone_no", F.expr(f"IF({_IS_IDENTIFIABLE}, NULL, mention_no)"))
+    # A profile has the number, and the list, of its first mention.
+    totals = expressions(profile="min(mention_no)", record_no="min(record_no)", uses="count(*)")
+    profiles, profile_count = staged_with_count(mentions.groupBy(*_PROFILE, "lone_no").agg(*totals))
+
+    identifiable = profiles.where(_IS_IDENTIFIABLE)
+    edges = _best_fits(identifiable, profile_count).union(_equal_life_spans(identifiable))
+    components = staged(connected_components(edges).toDF("profile", "component"))
+    ids = numbered.select(*named(person_no=F.col("mention_no"), person_id=F.concat_ws("/", *MENTION_KEY)))
+    persons = staged(_persons(profiles, staged(_with_incomplete(profiles, components)), ids))
+    on_its_own = {
+        "person_no": F.col("mention_no"),
+        "person_id": F.concat_ws("/", *MENTION_KEY),
+        "person_mentions": F.col("uses"),
+        "person_birth_year": F.col("birth_year"),
+        "person_death_year": F.col("death_year"),
+    }
+    resolved = sparse_lookup(computed_once(mentions, digest=_digest()), persons, ["digest"])
+    resolved = resolved.withColumns({fact: F.coalesce(fact, own) for fact, own in on_its_own.items()})
+    return resolved.drop("digest", "mention_no", "lone_no", "uses", "is_deliberate")
 
 
 def person_resolution(objects: DataFrame, census: DataFrame) -> DataFrame:
@@ -161,6 +183,22 @@ def person_resolution(objects: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(objects: DataFrame, census: DataFrame) -> DataFrame:
+    """`all_mentions`, staged with `is_deliberate` and with a `mention_no` and a `record_no` that sort as ids do."""
+    written = staged(_as_written(objects, census))
+    lists = written.withColumn("record", F.concat_ws("/", "source", "source_uid", F.lit("")))
+    numbered = staged(
+        _with_deliberate_names(_with_keys(lists.repartitionByRange("record")))
+        .sortWithinPartitions("record", F.col("position").cast("string"))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .withColumn("mention_no", F.min("serial").over(Window.partitionBy("record", "position")))
+        .withColumn("record_no", F.min("serial").over(Window.partitionBy("record")))
+        .drop("record", "serial")
+    )
+    release(written)
+    return numbered
+
+
 def _with_deliberate_names(mentions: DataFrame) -> DataFrame:
     """Add `is_deliberate`: whether the same list has a full name just one letter away, and so tells two people apart.
 
@@ -168,16 +206,26 @@ def _with_deliberate_names(mentions: DataFrame) -> DataFrame:
     """
 
     def has_near_twin(varying: str, shared: str) -> Column:
-        listed = F.collect_set(varying).over(Window.partitionBy("source", "source_uid", shared))
+        listed = F.collect_set(varying).over(Window.partitionBy("record", shared))
         return F.exists(listed, lambda other: F.levenshtein(other, F.col(varying), 1) == 1)
 
     is_deliberate = has_near_twin("first_key", "last_key") | has_near_twin("last_key", "first_key")
-    return mentions.repartition("source", "source_uid").withColumn("is_deliberate", is_deliberate)
+    return mentions.withColumn("is_deliberate", is_deliberate)
+
+
+def _digest() -> Column:
+    """What a profile and its mentions have in common."""
+    return F.unhex(F.md5(F.to_json(F.struct(*_PROFILE, "lone_no"))))
 
 
 def _standing() -> Column:
-    """How well a profile is documented: by both years, by a document and not a census, by many mentions."""
-    return F.expr("struct(birth_year + death_year IS NOT NULL, census_year IS NULL, uses, profile)")
+    """How well a profile is documented: by both years, by a document and not a census, by many mentions.
+
+    Ties are settled by a `lot`, which falls the same way on every run.
+    """
+    by_number = "IF(census_year IS NULL, 'document', 'census') || lpad(string(lone_no), 19, '0')"
+    lot = f"coalesce({by_number}, md5(to_json(struct({', '.join(_PROFILE)}))))"
+    return F.expr(f"struct(birth_year + death_year IS NOT NULL, census_year IS NULL, uses, {lot} AS lot)")
 
 
 def _best_known(column: str) -> Column:
@@ -191,29 +239,43 @@ def _with_incomplete(profiles: DataFrame, components: DataFrame) -> DataFrame:
     Each complete profile leaves a clue for every fact that it could have lacked. Clues are counted and looked up,
     so that namesakes are never paired.
     """
-    members = staged(profiles.join(components, "profile", "left"))
-    facts = members.withColumn("year", F.expr("explode_outer(array_compact(array(birth_year, -death_year)))"))
+    facts = profiles.withColumn("year", F.expr("explode_outer(array_compact(array(birth_year, -death_year)))"))
     facts = facts.withColumn("lacking", sum(F.isnull(fact).cast("int") for fact in _FACTS))
 
     def clue(without: str | None = None) -> str:
         *names, year = ("NULL" if fact == without else fact for fact in _FACTS)
-        return f"struct(md5(to_json(array({', '.join(names)}))) AS names, coalesce({year}, 0L) AS year)"
+        return f"struct(array({', '.join(names)}) AS names, coalesce({year}, 0L) AS year)"
 
-    complete = facts.where("lacking = 0").withColumn("owner", F.coalesce("component", "profile"))
+    seeking = staged(
+        facts.where("lacking = 1")
+        .join(components, "profile", "left_anti")
+        .selectExpr("profile", *_PROFILE, f"inline(array({clue()}))")
+    )
+    complete = facts.where("lacking = 0")
     known = {f"known_{column}": _best_known(column) for column in ("maiden_key", "birth_year", "death_year")}
     only_owner = F.expr("IF(min(owner) = max(owner), min(owner), NULL) AS owner")
-    clues = staged(
-        complete.select(*members.columns, "owner", F.expr(f"inline(array({', '.join(map(clue, _FACTS))}))"))
+    # A name that is sought without a place is entered a second time, without its year.
+    placeless = seeking.where("place_key IS NULL").selectExpr("names", "NULL")
+    sought = Sieve(seeking.select("names", "year").union(placeless))
+    telling = (
+        complete.select(*profiles.columns, F.expr(f"inline(array({', '.join(map(clue, _FACTS))}))"))
+        .where(sought.admits("names", "year"))
+        .join(components, "profile", "left")
+        .withColumn("owner", F.coalesce("component", "profile"))
         .groupBy("names", "year")
         .agg(only_owner, *named(**known))
+        .where("owner IS NOT NULL")
+    )
+    common = (
+        complete.selectExpr(f"inline(array({clue('place_key')}))")
+        .where(F.expr("year > 0") & sought.admits("names", F.lit(None)))
+        .groupBy("names")
+        .agg(*expressions(bearers="count(DISTINCT year)"))
+        .where(f"bearers > {MAX_BEARERS_ACROSS_PLACES}")
     )
-    rarity = clues.groupBy("names").agg(F.expr(f"count_if(year > 0) <= {MAX_BEARERS_ACROSS_PLACES} AS is_rare"))
-    telling = clues.where("owner IS NOT NULL").join(rarity, "names")
-    seeking = facts.where("lacking = 1 AND component IS NULL").selectExpr(*members.columns, f"inline(array({clue()}))")
     gap = "greatest(abs(birth_year - known_birth_year), abs(death_year - known_death_year))"
-    attached = staged(
-        spread_join(seeking, telling, ["names", "year"], "profile")
-        .where("place_key IS NOT NULL OR is_rare")
+    attached = (
+        salted_join(seeking, telling.join(common, "names", "left_anti"), ["names", "year"])
         .where(f"({gap} > {DOCUMENT_YEAR_SLACK} OR levenshtein(maiden_key, known_maiden_key, 1) < 0) IS NOT TRUE")
         .where("(census_year BETWEEN known_birth_year AND known_death_year) IS NOT FALSE")
         .groupBy("profile")
@@ -221,27 +283,38 @@ def _with_incomplete(profiles: DataFrame, components: DataFrame) -> DataFrame:
         .where("owner IS NOT NULL")
         .selectExpr("explode(array(profile, owner)) AS profile", "owner AS component")
     )
-    return members.where("component IS NOT NULL").select("profile", "component").union(attached).distinct()
+    return components.union(attached).distinct()
 
 
-def _persons(profiles: DataFrame, components: DataFrame) -> DataFrame:
-    """Each profile with the facts of its person.
+def _persons(profiles: DataFrame, components: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `digest` of each profile whose person may have several mentions, with the facts of that person.
 
     Two wives of one name can be connected through a mention that gives no maiden name. They part again here.
     """
-    connected = profiles.join(components, "profile")
-    parted = with_group_totals(connected, ["component"], usual_maiden=_best_known("maiden_key")).withColumn(
-        "other_maiden", F.expr("IF(levenshtein(maiden_key, usual_maiden, 1) < 0, maiden_key, '')")
+    members = staged(
+        profiles.where(F.expr("uses > 1") | Sieve(components.select("profile")).admits("profile"))
+        .drop("record_no")
+        .join(components, "profile", "left")
+        .where("uses > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "profile"))
+    )
+    wives = members.where("maiden_key IS NOT NULL")
+    wives = with_group_totals(wives, ["component"], usual_maiden=_best_known("maiden_key")).selectExpr(
+        *members.columns, "IF(levenshtein(maiden_key, usual_maiden, 1) < 0, maiden_key, '') AS other_maiden"
     )
+    parted = staged(wives).unionByName(members.where("maiden_key IS NULL").withColumn("other_maiden", F.lit("")))
+    person = ["component", "other_maiden"]
     facts = {
-        "person_id": F.min("first_id"),
+        "person_no": F.min("profile"),
         "person_mentions": F.sum("uses"),
         "person_birth_year": _best_known("birth_year"),
         "person_death_year": _best_known("death_year"),
     }
-    merged = with_group_totals(parted, ["component", "other_maiden"], **facts).select("profile", *facts)
-    alone = profiles.join(merged, "profile", "left_anti")
-    return merged.union(alone.select("profile", "first_id", "uses", "birth_year", "death_year"))
+    persons, person_count = staged_with_count(parted.groupBy(*person).agg(*named(**facts)))
+    firsts = ids.where(Sieve(persons.select("person_no"), person_count).admits("person_no"))
+    persons = persons.join(firsts.dropDuplicates(["person_no"]), "person_no")
+    digests = parted.select(*person, _digest().alias("digest"))
+    return salted_join(digests, persons, person).select("digest", "person_id", *facts)
 
 
 def _under_each_surname(profiles: DataFrame) -> DataFrame:
@@ -254,13 +327,15 @@ def _equal_life_spans(profiles: DataFrame) -> DataFrame:
     """Edges between profiles with the same rare name and the same two years, which suffices at any place."""
     name, years = ["first_key", "surname"], ["birth_year", "death_year"]
     dated = _under_each_surname(profiles.where("birth_year + death_year IS NOT NULL")).select("profile", *name, *years)
-    lives = dated.groupBy(*name, *years).agg(*expressions(first="min(profile)", size="count(*)"))
-    rare_names = lives.groupBy(*name).count().where(f"count <= {MAX_BEARERS_ACROSS_PLACES}")
-    shared = lives.where("size > 1").join(rare_names, name, "left_semi")
-    return spread_join(dated, shared, [*name, *years], "profile").select("profile", "first")
+    lives = staged(dated.groupBy(*name, *years).agg(*expressions(first="IF(count(*) > 1, min(profile), NULL)")))
+    common_names = lives.groupBy(*name).count().where(f"count > {MAX_BEARERS_ACROSS_PLACES}")
+    shared = lives.where("first IS NOT NULL")
+    sharing = dated.where(Sieve(shared.select(*name, *years)).admits(*name, *years))
+    telling = shared.join(common_names, name, "left_anti")
+    return spread_join(sharing, telling, [*name, *years], "profile").select("profile", "first")
 
 
-def _best_fits(profiles: DataFrame) -> DataFrame:
+def _best_fits(profiles: DataFrame, profile_count: int) -> DataFrame:
     """An edge from each profile (`_a`) to the better documented one (`_b`) of its place with the closest years."""
     events = (
         _under_each_surname(profiles.where("place_key IS NOT NULL"))
@@ -269,21 +344,30 @@ def _best_fits(profiles: DataFrame) -> DataFrame:
         .withColumn("slack", F.expr(f"IF(census_year IS NULL, {DOCUMENT_YEAR_SLACK}, {CENSUS_YEAR_SLACK})"))
     )
 
+    block = F.xxhash64("place_key", "first_key", "surname", "is_birth", "era")
+    eras_in_reach = f"explode(sequence((year - slack) DIV {_ERA_YEARS}, (year + slack) DIV {_ERA_YEARS})) AS era"
+    seeking = events.where("is_birth OR birth_year IS NULL").selectExpr("*", eras_in_reach, "true AS seeks")
+    offered = events.selectExpr("*", f"year DIV {_ERA_YEARS} AS era", "false AS seeks")
+    # A profile is alone in most of its blocks. A short hash finds the others, and a collision merely keeps one more.
+    meetings = (
+        seeking.union(offered)
+        .groupBy(F.hash(block).alias("block"))
+        .agg(F.expr("min(profile) < max(profile) AND min(seeks) < max(seeks) AS is_shared"))
+        .where("is_shared")
+    )
+    is_met = Sieve(meetings.select("block"), profile_count // 2).admits(F.hash(block))
+
     def in_blocks(rows: DataFrame, suffix: str) -> DataFrame:
-        block = F.xxhash64("place_key", "first_key", "surname", "is_birth", "era").alias("block")
         compared = ("first_key", "surname", "maiden_key", "birth_year", "death_year", "census_year", "slack")
-        derived = named(standing=_standing(), record=F.regexp_replace("first_id", r"\d+\z", ""))
-        return suffixed(rows.select(block, *compared, *derived), suffix, ["block"])
+        derived = named(block=block, standing=_standing().withField("lot", F.unhex(_standing()["lot"])))
+        return suffixed(rows.where(is_met).select("profile", "record_no", *compared, *derived), suffix, ["block"])
 
-    eras_in_reach = f"explode(sequence((year - slack) DIV {_ERA_YEARS}, (year + slack) DIV {_ERA_YEARS})) AS era"
-    seeking = in_blocks(events.where("is_birth OR birth_year IS NULL").selectExpr("*", eras_in_reach), "_a")
-    offered = in_blocks(events.selectExpr("*", f"year DIV {_ERA_YEARS} AS era"), "_b")
     gap = "coalesce(abs(birth_year_a - birth_year_b), 0) + coalesce(abs(death_year_a - death_year_b), 0)"
     return (
-        block_join(seeking, offered.hint("merge"), ["block"])
-        .where(f"standing_b > standing_a AND record_a != record_b AND {gap} <= slack_a")
+        block_join(in_blocks(seeking, "_a"), in_blocks(offered, "_b").hint("merge"), ["block"])
+        .where(f"standing_b > standing_a AND record_no_a != record_no_b AND {gap} <= slack_a")
         .where("(census_year_a > death_year_b OR maiden_key_a != maiden_key_b) IS NOT TRUE")
         .where("(first_key_a != first_key_b OR surname_a != surname_b) IS NOT TRUE")
-        .groupBy("standing_a.profile")
-        .agg(*expressions(best=f"max_by(standing_b.profile, (-({gap}), standing_b))"))
+        .groupBy("profile_a")
+        .agg(*expressions(best=f"max_by(profile_b, (-({gap}), standing_b))"))
     )

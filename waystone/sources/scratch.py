@@ -48,7 +48,7 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, write them to scratch space and return them as read back."""
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     written = spark.read.schema(rows.schema).parquet(path)
     _staged_paths[written] = path
     return written
