@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.plans import bytes_shuffled
 from tests.test_genealogy import document, tables
+from waystone.people.families import family_trees
 from waystone.people.resolution import resolved_mentions
 from waystone.sources.scratch import staged
 
@@ -34,3 +35,8 @@ def test_people_without_namesakes_are_hardly_shuffled(resolution):
     assert shuffled < 1200 * GRAVES
     ids = [row.person_id for row in resolved.orderBy("person_no").collect()]
     assert ids == sorted(set(ids)) and len(ids) == 2 * GRAVES
+
+
+def test_trees_are_built_without_shuffling_ids_at_every_step(resolution):
+    resolved, _ = resolution
+    assert bytes_shuffled(resolved.sparkSession, lambda: family_trees(resolved)) < 800 * GRAVES

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from waystone.operators.columns import expressions, suffixed, union_all
 from waystone.operators.components import connected_components, longest_ancestries
 from waystone.operators.merge import one_row_per_key
-from waystone.operators.skew import salted_join, spread_join, with_group_totals
+from waystone.operators.sieve import Sieve
+from waystone.operators.skew import hot_keys, salted_join
 from waystone.people.resolution import CENSUS_YEAR_SLACK
-from waystone.sources.scratch import staged
+from waystone.sources.scratch import staged, staged_with_count
 
 # Strongest first.
 EVIDENCE = ("household", "shared_record", "maiden_name")
@@ -34,6 +35,9 @@ MAX_SPOUSE_AGE_GAP = 20
 USUAL_LIFE = 60
 LIFE_SLACK = 15
 
+# All that is needed to judge a claim on a relative. It travels with the claim, which saves looking it up.
+_RELATIVE = "struct(person_no, born, died, is_woman_known AS is_woman)"
+
 
 def family_trees(resolved: DataFrame) -> DataFrame:
     """One row per person and close relative, from `resolution.resolved_mentions`.
@@ -47,44 +51,78 @@ def family_trees(resolved: DataFrame) -> DataFrame:
     is_woman = "maiden_key IS NOT NULL OR endswith(ifnull(first_key, lower(last_name)), 'a')"
     mentions = staged(
         resolved.selectExpr(
-            *("source", "source_uid", "position", "relation", "place_key", "last_key", "person_id"),
+            *("source", "record_no", "position", "relation", "place_key", "last_key", "person_no", "person_id"),
             *("first_name", "last_name", "person_birth_year AS born", "person_death_year AS died"),
             *("nullif(maiden_key, last_key) AS maiden_key", f"{is_woman} AS is_woman"),
+            *("person_mentions > 1 AS recurs", "IF(person_mentions > 1, source_uid, NULL) AS source_uid"),
         )
     )
-    known = (F.length(name) > 0 for name in ("last_key", "maiden_key", "first_name", "place_key"))
-    persons = staged(one_row_per_key(mentions, ["person_id"], [*known, "source", "source_uid", "position"]))
-    found = (_household_claims(mentions), _shared_record_claims(mentions, persons), _maiden_name_claims(persons))
+    persons, entries = _persons_and_entries(mentions)
+    found = (_household_claims(entries), _shared_record_claims(entries), _maiden_name_claims(persons))
     claims = union_all(rows.withColumn("evidence", F.lit(rank)) for rank, rows in enumerate(found))
-    links = staged(_accepted(claims, persons))
+    links, link_count = staged_with_count(_accepted(claims))
 
-    trees = connected_components(links.select("person_id", "relative_id"))
-    trees = with_group_totals(trees, ["component"], tree_id=F.min("node")).selectExpr("node AS person_id", "tree_id")
-    parents = links.where("relation = 'parent'").select("person_id", "relative_id")
-    generations = longest_ancestries(parents).toDF("person_id", "depth")
+    ids = persons.select("person_no", "person_id")
+    generations = longest_ancestries(links.where("relation = 'parent'").select("person_no", "relative_no"))
     placed = (
-        persons.selectExpr("person_id", "first_name", "last_name", "born AS birth_year")
-        .join(trees, "person_id")
-        .join(generations, "person_id", "left")
+        persons.selectExpr("person_no", "first_name", "last_name", "born AS birth_year")
+        .join(ids, "person_no")
+        .join(_trees(links, ids), "person_no")
+        .join(generations.toDF("person_no", "depth"), "person_no", "left")
         .withColumn("generation", F.expr("coalesce(depth, 0) + 1"))
     )
     from_both_ends = links.selectExpr(
-        "stack(2, person_id, relative_id, relation, relative_id, person_id, IF(relation = 'parent', 'child', relation))"
-        " AS (person_id, relative_id, relation)",
+        "stack(2, person_no, relative_no, relation, relative_no, person_no, IF(relation = 'parent', 'child', relation))"
+        " AS (person_no, relative_no, relation)",
         "evidence",
         "sightings",
-    ).withColumn("evidence", F.get(F.lit(list(EVIDENCE)), "evidence"))
-    return salted_join(from_both_ends, placed, ["person_id"]).select(
+    )
+    hot = hot_keys(from_both_ends, ["person_no"], row_count=link_count)
+    related = salted_join(from_both_ends, ids.toDF("relative_no", "relative_id"), ["relative_no"], hot=hot)
+    return salted_join(related.drop("relative_no"), placed, ["person_no"], hot=hot).select(
         *("tree_id", "generation", "person_id", "first_name", "last_name", "birth_year"),
-        *("relation", "relative_id", "evidence", "sightings"),
+        *("relation", "relative_id", F.get(F.lit(list(EVIDENCE)), "evidence").alias("evidence"), "sightings"),
     )
 
 
+def _persons_and_entries(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each person's fullest mention, and all mentions with what is `_known` from it. A sole mention is not moved."""
+    sole, recurring = mentions.where("NOT recurs"), mentions.where("recurs")
+    known = (F.length(name) > 0 for name in ("last_key", "maiden_key", "first_name", "place_key"))
+    names = ("last_key", "maiden_key", "is_woman")
+    personal = ("person_no", "person_id", "first_name", "last_name", "place_key", "born", "died", *names)
+    listed = ("person_no", "source", "record_no", "position", "relation", "born", "died", *names)
+    fullest = one_row_per_key(recurring, ["person_no"], [*known, "source", "source_uid", "position"])
+    fullest = staged(fullest.select(*personal))
+    known_names = suffixed(fullest.select("person_no", *names), "_known", ["person_no"])
+    completed = staged(salted_join(recurring.select(*listed), known_names, ["person_no"]))
+    entries = completed.unionByName(sole.selectExpr(*listed, *(f"{name} AS {name}_known" for name in names)))
+    return fullest.union(sole.select(*personal)), entries
+
+
+def _trees(links: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `tree_id` of each linked `person_no`."""
+    members, member_count = staged_with_count(connected_components(links.select("person_no", "relative_no")))
+    least = members.groupBy("component").agg(*expressions(person_no="min(node)"))
+    tree_ids = least.join(ids, "person_no").selectExpr("component", "person_id AS tree_id")
+    hot = hot_keys(members, ["component"], row_count=member_count)
+    return salted_join(members, tree_ids, ["component"], hot=hot).selectExpr("node AS person_no", "tree_id")
+
+
 def _claims(rows: DataFrame, *relatives: tuple[str, str]) -> DataFrame:
-    """A row for each (relation, SQL for the relative's id) that gives an id."""
+    """A row for each (relation, SQL for a `_RELATIVE`) that gives someone else."""
     stacked = ", ".join(f"'{relation}', {relative}" for relation, relative in relatives)
-    claimed = rows.selectExpr("person_id", f"stack({len(relatives)}, {stacked}) AS (relation, relative_id)")
-    return claimed.where("relative_id != person_id")
+    claimed = rows.selectExpr("person_no", "born", "died", f"stack({len(relatives)}, {stacked}) AS (relation, kin)")
+    is_parent = "relation = 'parent'"
+    judged_by = {"born": "born", "died": "died", "born_parent": "kin.born", "died_parent": "kin.died"}
+    # A couple is the same claim from either end.
+    return claimed.where("kin.person_no != person_no").selectExpr(
+        f"IF({is_parent}, person_no, least(person_no, kin.person_no)) AS person_no",
+        f"IF({is_parent}, kin.person_no, greatest(person_no, kin.person_no)) AS relative_no",
+        "relation",
+        f"IF({is_parent}, kin.is_woman, NULL) AS is_mother",
+        *(f"IF({is_parent}, {year}, NULL) AS {name}" for name, year in judged_by.items()),
+    )
 
 
 def _is_role(role: str) -> Column:
@@ -97,9 +135,9 @@ def _household_claims(mentions: DataFrame) -> DataFrame:
 
     The windows span one page, which was a single row to begin with.
     """
-    down_the_page = Window.partitionBy("source_uid").orderBy("position")
-    household = Window.partitionBy("source_uid", "head")
-    member = F.struct("position", "person_id", "last_key", "born")
+    down_the_page = Window.partitionBy("record_no").orderBy("position")
+    household = Window.partitionBy("record_no", "head")
+    member = F.expr(f"struct(position, {_RELATIVE} AS kin, last_key, born)")
 
     def has_role(role: str, looks_like_it: Column) -> Column:
         return _is_role(role) | (F.expr("coalesce(relation, '') = ''") & looks_like_it)
@@ -108,6 +146,7 @@ def _household_claims(mentions: DataFrame) -> DataFrame:
     is_young = F.expr(f"born - head.born >= {MIN_PARENT_AGE}")
     members = (
         mentions.where("source = 'census'")
+        .repartition("record_no")
         .withColumn("is_head", has_role("head", leads))
         .withColumn("head", F.max(F.when(F.col("is_head"), member)).over(down_the_page))
         .withColumn("is_spouse", has_role("spouse", F.expr("position = head.position + 1 AND is_woman") & ~is_young))
@@ -116,32 +155,32 @@ def _household_claims(mentions: DataFrame) -> DataFrame:
     )
     return _claims(
         members,
-        ("spouse", "IF(is_spouse, head.person_id, NULL)"),
-        ("parent", "IF(is_child, head.person_id, NULL)"),
-        ("parent", "IF(is_child, spouse.person_id, NULL)"),
+        ("spouse", "IF(is_spouse, head.kin, NULL)"),
+        ("parent", "IF(is_child, head.kin, NULL)"),
+        ("parent", "IF(is_child, spouse.kin, NULL)"),
     )
 
 
-def _shared_record_claims(mentions: DataFrame, persons: DataFrame) -> DataFrame:
+def _shared_record_claims(mentions: DataFrame) -> DataFrame:
     """A woman who married into the surname is the wife of the man nearest her age. Anyone born with it is
     the child of the youngest man, and of the youngest such wife, who were old enough.
 
     Names that an entry lacks are taken from the person's other entries. Someone with only a year of death is
     chosen as a parent only where nobody with a year of birth can be.
     """
-    names = suffixed(persons.select("person_id", "last_key", "maiden_key", "is_woman"), "_known", ["person_id"])
     entries = (
-        salted_join(mentions.where("source = 'document'"), names, ["person_id"])
+        mentions.where("source = 'document'")
         .withColumn("last_key", F.coalesce("last_key", "last_key_known"))
         .withColumn("maiden_key", F.expr("coalesce(maiden_key, nullif(maiden_key_known, last_key))"))
         .withColumn("about", F.expr(f"coalesce(born, died - {USUAL_LIFE})"))
         .where("last_key IS NOT NULL AND about IS NOT NULL")
+        .repartition("record_no")
     )
-    family = Window.partitionBy("source_uid", "last_key")
+    family = Window.partitionBy("record_no", "last_key")
     by_birth = family.orderBy("about")
     old_enough = by_birth.rangeBetween(Window.unboundedPreceding, -MIN_PARENT_AGE)
-    man = F.expr("IF(is_woman_known, NULL, struct(about, born, person_id))")
-    parent = F.expr("struct(born IS NOT NULL AS is_dated, about, person_id)")
+    man = F.expr(f"IF(is_woman_known, NULL, struct(about, born, {_RELATIVE} AS kin))")
+    parent = F.expr(f"struct(born IS NOT NULL AS is_dated, about, {_RELATIVE} AS kin)")
     listed = entries.withColumns(
         {
             "older": F.max(man).over(by_birth),
@@ -155,54 +194,47 @@ def _shared_record_claims(mentions: DataFrame, persons: DataFrame) -> DataFrame:
     is_married = f"maiden_key IS NOT NULL AND abs(husband.about - about) <= {widest_gap}"
     return _claims(
         listed.withColumn("husband", husband),
-        ("spouse", f"IF({is_married}, husband.person_id, NULL)"),
-        ("parent", "IF(maiden_key IS NULL, father.person_id, NULL)"),
-        ("parent", "IF(maiden_key IS NULL, mother.person_id, NULL)"),
+        ("spouse", f"IF({is_married}, husband.kin, NULL)"),
+        ("parent", "IF(maiden_key IS NULL, father.kin, NULL)"),
+        ("parent", "IF(maiden_key IS NULL, mother.kin, NULL)"),
     )
 
 
 def _maiden_name_claims(persons: DataFrame) -> DataFrame:
     """Men are counted by the years in which they could have had a child, instead of being paired with women."""
-    family = ["place_key", "maiden_key"]
+    birth = ["place_key", "maiden_key", "born"]
     dated = persons.where("place_key IS NOT NULL AND born IS NOT NULL")
-    daughters = dated.where("maiden_key IS NOT NULL").select("person_id", *family, "born")
+    daughters = dated.where("maiden_key IS NOT NULL").select("person_no", *birth, "died")
     only_candidates = (
         dated.where("NOT is_woman")
-        .selectExpr("person_id", "place_key", "last_key AS maiden_key", "born AS own_birth", "died")
-        .join(daughters.select(*family).distinct(), family, "left_semi")
-        .withColumn("born", F.expr(f"explode(sequence(own_birth + {MIN_PARENT_AGE}, own_birth + {MAX_FATHER_AGE}))"))
-        .where("died IS NULL OR born <= died + 1")
-        .groupBy(*family, "born")
-        .agg(*expressions(father_id="min(person_id)", candidates="count(*)"))
+        .withColumnRenamed("is_woman", "is_woman_known")
+        .selectExpr("place_key", "last_key AS maiden_key", f"{_RELATIVE} AS man")
+        .withColumn("born", F.expr(f"explode(sequence(man.born + {MIN_PARENT_AGE}, man.born + {MAX_FATHER_AGE}))"))
+        .where("man.died IS NULL OR born <= man.died + 1")
+        .where(Sieve(daughters.select(*birth)).admits(*birth))
+        .groupBy(*birth)
+        .agg(*expressions(father="min(man)", candidates="count(*)"))
         .where("candidates = 1")
     )
-    return _claims(salted_join(daughters, only_candidates, [*family, "born"]), ("parent", "father_id"))
+    return _claims(salted_join(daughters, only_candidates, birth), ("parent", "father"))
 
 
-def _accepted(claims: DataFrame, persons: DataFrame) -> DataFrame:
+def _accepted(claims: DataFrame) -> DataFrame:
     """Each couple once, and each person's best supported father and mother among those whose years allow it."""
-    is_reversed = "relation = 'spouse' AND person_id > relative_id"
-    links = staged(
-        claims.groupBy(
-            F.expr(f"IF({is_reversed}, relative_id, person_id) AS one"),
-            F.expr(f"IF({is_reversed}, person_id, relative_id) AS other"),
-            "relation",
-        )
-        .agg(*expressions(evidence="min(evidence)", sightings="count(*)"))
-        .withColumnsRenamed({"one": "person_id", "other": "relative_id"})
-    )
-    parents = persons.selectExpr("person_id AS relative_id", "is_woman AS is_mother", "born", "died")
-    parents = suffixed(parents, "_parent", ["relative_id", "is_mother"])
+    claimed = [name for name in claims.columns if name != "evidence"]
+    links = staged(claims.groupBy(*claimed).agg(*expressions(evidence="min(evidence)", sightings="count(*)")))
     census_slack = f"IF(evidence = {EVIDENCE.index('household')}, {CENSUS_YEAR_SLACK}, 0)"
     greatest_age = f"IF(is_mother, {MAX_MOTHER_AGE}, {MAX_FATHER_AGE}) + {census_slack}"
+    kept = ("person_no", "relative_no", "relation", "evidence", "sightings")
     possible = (
-        spread_join(links.where("relation = 'parent'"), parents, ["relative_id"], "person_id")
-        .join(persons.select("person_id", "born", "died"), "person_id")
+        links.where("relation = 'parent'")
         .where(f"(coalesce(born, died) - born_parent < {MIN_PARENT_AGE}) IS NOT TRUE")
         .where(f"(born - born_parent > {greatest_age} OR born > died_parent + 1) IS NOT TRUE")
+        .selectExpr(*kept, "is_mother", "born IS NOT NULL AS is_dated", "born_parent IS NOT NULL AS is_parent_dated")
     )
-    support = [F.negative("evidence"), F.isnotnull("born_parent"), "sightings", "relative_id"]
-    best = staged(one_row_per_key(possible, ["person_id", "is_mother"], support))
-    undated_parents = best.where("born_parent IS NULL").selectExpr("relative_id AS person_id").distinct()
-    acyclic = best.join(undated_parents, "person_id", "left_anti")
-    return acyclic.select(*links.columns).unionByName(links.where("relation = 'spouse'"))
+    support = [F.negative("evidence"), "is_parent_dated", "sightings", "relative_no"]
+    best = staged(one_row_per_key(possible, ["person_no", "is_mother"], support))
+    undated_parents = best.where("NOT is_parent_dated").selectExpr("relative_no AS person_no").distinct()
+    undated = best.where("NOT is_dated").join(undated_parents, "person_no", "left_anti")
+    couples = links.where("relation = 'spouse'")
+    return union_all(rows.select(*kept) for rows in (best.where("is_dated"), undated, couples))
