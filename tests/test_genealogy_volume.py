@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.plans import bytes_shuffled
 from tests.test_genealogy import document, tables
+from waystone.people.accuracy import genealogy_accuracy
 from waystone.people.families import family_trees
 from waystone.people.resolution import resolved_mentions
 from waystone.sources.scratch import staged
@@ -40,3 +41,12 @@ def test_people_without_namesakes_are_hardly_shuffled(resolution):
 def test_trees_are_built_without_shuffling_ids_at_every_step(resolution):
     resolved, _ = resolution
     assert bytes_shuffled(resolved.sparkSession, lambda: family_trees(resolved)) < 800 * GRAVES
+
+
+def test_entries_and_links_that_nobody_reviewed_are_not_shuffled(resolution):
+    resolved, _ = resolution
+    trees = resolved.selectExpr("person_id", "person_id AS relative_id", "'spouse' AS relation")
+    cited = {"source": "'objects'", "record_uid": "source_uid", "position": "bigint(position)"}
+    pairs = staged(resolved.limit(5).selectExpr(*(f"{cited[name]} AS {name}_{end}" for name in cited for end in "ab")))
+    reviews = pairs.selectExpr("*", "true AS is_same_person"), pairs.selectExpr("*", "'spouse' AS relation")
+    assert bytes_shuffled(resolved.sparkSession, lambda: genealogy_accuracy(resolved, trees, *reviews)) < 20 * GRAVES

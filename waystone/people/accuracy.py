@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waystone.operators.columns import expressions, suffixed
+from waystone.operators.sieve import Sieve
 from waystone.operators.skew import salted_join
 from waystone.sources.scratch import staged
 
@@ -33,10 +34,16 @@ def genealogy_accuracy(
 
     source = "IF(source = 'document', 'objects', source)"
     entries = resolved.selectExpr(source, "source_uid", "bigint(position)", "person_id").toDF(*_ENTRY, "person")
+    reviews = staged(reviews.withColumns({name: F.col(name).cast("bigint") for name in ("position_a", "position_b")}))
     for side in ("_a", "_b"):
-        reviews = staged(salted_join(reviews, suffixed(entries, side), [column + side for column in _ENTRY]))
+        entry = [column + side for column in _ENTRY]
+        cited = suffixed(entries, side).where(Sieve(reviews.select(*entry)).admits(*entry))
+        reviews = staged(salted_join(reviews, cited, entry).drop(*entry))
     couple = ["person_a", "person_b"]
-    relations = trees.groupBy("person_id", "relative_id").agg(F.collect_set("relation")).toDF(*couple, "relations")
+    is_identity = F.array_contains("links", "same_person")
+    kin = reviews.where(~is_identity)
+    reviewed = trees.where(Sieve(kin.select(*couple)).admits("person_id", "relative_id"))
+    relations = reviewed.groupBy("person_id", "relative_id").agg(F.collect_set("relation")).toDF(*couple, "relations")
     is_made = "IF(link = 'same_person', person_a = person_b, array_contains(relations, link) IS TRUE)"
     outcomes = expressions(
         reviews="count(*)",
@@ -45,7 +52,8 @@ def genealogy_accuracy(
         missed=f"count_if(NOT {is_made} AND verdict = link)",
     )
     return (
-        salted_join(reviews, relations, couple, "left")
+        salted_join(kin, relations, couple, "left")
+        .unionByName(reviews.where(is_identity), allowMissingColumns=True)
         .withColumn("link", F.explode("links"))
         .groupBy("link")
         .agg(*outcomes)
