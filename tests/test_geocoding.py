@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tests.support.plans import bytes_shuffled
 from tests.support.tables import declared
 from waystone.learning import queries
 from waystone.learning.geocoding import geocode_records
@@ -35,6 +36,14 @@ def test_clues_outvote_wrong_points_and_test_points_teach_nothing(spark, tmp_pat
     assert found["unheard of"] == ("test", None, None)
 
 
+def test_many_votes_per_record_are_shuffled_compactly(measured_spark, tmp_path):
+    points = [(str(49 + n % 23 / 7), str(19 + n % 17 / 7)) for n in range(3000)]
+    villages = [f"Wola {letter * 3}" for letter in "abcdefghijklmnopqrst"] * 150
+    documents = [record(f"{n**5:x}", villages[n], "ul. Polna 1", points[n], 2024, f"u{n % 99}") for n in range(3000)]
+    tables = declared(measured_spark, "registry_objects", documents), declared(measured_spark, "registry_census", [])
+    assert bytes_shuffled(measured_spark, lambda: geocode_records(*tables, str(tmp_path))) < 1200 * len(documents)
+
+
 def test_nine_in_ten_held_out_samples_are_placed_within_ten_kilometres(spark, sample_dir, tmp_path):
     queries.record_geocoding(spark, sample_dir, str(tmp_path))
     card = VersionedTable(spark, f"{tmp_path}/score").read().first()

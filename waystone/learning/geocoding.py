@@ -19,7 +19,7 @@ from waystone.functions.text import non_blank, unaccented
 from waystone.learning.training import TrainingRun, data_split
 from waystone.operators.columns import computed_once, expressions, named
 from waystone.operators.similarity import one_edit_pairs
-from waystone.operators.skew import spread_join
+from waystone.operators.skew import salted_join, spread_join
 from waystone.sources.published import publish_table
 from waystone.sources.scratch import staged
 
@@ -42,6 +42,7 @@ _CLUES = (
     ("contributor", "contributor", 100),
 )
 _SITTING_VOTES = 1000
+_CELL = f"xxhash64(floor(lat / {CELL_UNITS}), floor(lon / {CELL_UNITS})) AS cell"
 
 
 def geocode_records(objects: DataFrame, census: DataFrame, location: str) -> DataFrame:
@@ -50,7 +51,7 @@ def geocode_records(objects: DataFrame, census: DataFrame, location: str) -> Dat
     Only the points of census pages and of training documents are learnt from. The learnt gazetteer is published
     under `location`, and so is the share of test documents that lie within 10 km of their estimate.
     """
-    records = staged(_records(objects, is_document=True).unionByName(_records(census, is_document=False)))
+    records = _numbered(_records(objects, is_document=True).unionByName(_records(census, is_document=False)))
     known = records.where("data_split = 'train'").selectExpr(
         "record", *(f"CAST(known_{axis} * {UNITS_PER_DEGREE} AS BIGINT) AS {axis}" for axis in ("lat", "lon"))
     )
@@ -60,10 +61,10 @@ def geocode_records(objects: DataFrame, census: DataFrame, location: str) -> Dat
     estimates = _elected(votes.unionByName(_votes(sittings, _gazetteer(sittings, _elected(votes)))))
 
     geocoded = staged(
-        records.where("record.is_document")
+        records.where("is_document")
         .join(estimates, "record", "left")
         .selectExpr(
-            *("record.uid AS record_uid", "data_split", "known_lat", "known_lon"),
+            *("uid AS record_uid", "data_split", "known_lat", "known_lon"),
             *(f"{axis} / {UNITS_PER_DEGREE} AS estimated_{axis}" for axis in ("lat", "lon")),
         )
     )
@@ -81,7 +82,7 @@ def _records(table: DataFrame, *, is_document: bool) -> DataFrame:
     is_known = is_valid_point() & F.expr("lat != 0 OR lon != 0")
     address = unaccented("Address") if is_document else F.lit(None).cast("string")
     shaped = located.select(
-        F.struct(F.lit(is_document).alias("is_document"), F.col("_uid").alias("uid")).alias("record"),
+        *named(is_document=F.lit(is_document), uid=F.col("_uid")),
         "_createdAt",
         *named(known_lat=F.when(is_known, F.col("lat")), known_lon=F.when(is_known, F.col("lon"))),
         *named(contributor=non_blank("CreateUserID"), place=_leading_name(unaccented("Place"))),
@@ -90,11 +91,17 @@ def _records(table: DataFrame, *, is_document: bool) -> DataFrame:
     return shaped.withColumns(
         {
             "village": F.expr("coalesce(place, IF(is_street, NULL, addressed))"),
-            "data_split": data_split("known_lat", "IF(record.is_document, _createdAt, NULL)"),
+            "data_split": data_split("known_lat", "IF(is_document, _createdAt, NULL)"),
         }
     )
 
 
+def _numbered(records: DataFrame) -> DataFrame:
+    """Stage the records with a number, `record`, that stands for their long key in every clue and vote."""
+    serials = records.repartition("uid").withColumn("record", F.monotonically_increasing_id())
+    return staged(serials.withColumn("record", F.min("record").over(Window.partitionBy("uid", "is_document"))))
+
+
 def _leading_name(text: Column) -> Column:
     """The words before a house number or any stray signs, without the abbreviation for a street."""
     return F.nullif(F.regexp_extract(text, r"^(?:\p{L}{2}\.\s*)?(\p{L}{2,40}(?:[ -]\p{L}{2,40}){0,3})", 1), F.lit(""))
@@ -131,7 +138,7 @@ def _gazetteer(clues: DataFrame, points: DataFrame) -> DataFrame:
     """For each clue, the cells where it was seen most, with its share of sightings and their centre in each."""
     cells = staged(
         clues.join(points, "record")
-        .groupBy("clue", F.expr(f"xxhash64(floor(lat / {CELL_UNITS}), floor(lon / {CELL_UNITS})) AS cell"))
+        .groupBy("clue", F.expr(_CELL))
         .agg(*expressions(sightings="count(*)", lat="sum(lat) DIV count(*)", lon="sum(lon) DIV count(*)"))
     )
     rank = F.row_number().over(Window.partitionBy("clue").orderBy(F.desc("sightings"), "cell"))
@@ -142,13 +149,19 @@ def _gazetteer(clues: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _votes(clues: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    cast = spread_join(clues, gazetteer, ["clue"], "record")
-    return cast.selectExpr("record", "cell", "lat", "lon", "ceil(votes * share) AS votes")
+    """One row per known clue of a record, with the points that it votes for and their `votes` as parallel arrays."""
+    offers = gazetteer.groupBy("clue").agg(F.expr("collect_list((int(lat) AS lat, int(lon) AS lon, share)) AS cells"))
+    votes = "transform(cells.share, share -> int(ceil(votes * share))) AS votes"
+    return salted_join(clues, offers, ["clue"]).selectExpr("record", "cells.lat AS lat", "cells.lon AS lon", votes)
 
 
 def _elected(votes: DataFrame) -> DataFrame:
-    """Each record's point: the centre of the votes in the cell that got most."""
-    centre = {axis: f"sum({axis} * votes) DIV sum(votes)" for axis in ("lat", "lon")}
-    cells = votes.groupBy("record", "cell").agg(*expressions(votes="sum(votes)", **centre))
+    """Each record's point: the centre of the votes in the cell that got most.
+
+    The votes are shuffled once and spelt out afterwards. A centre lies in its cell, so the cell need not travel.
+    """
+    cast = votes.repartition("record").selectExpr("record", "inline(arrays_zip(lat, lon, votes))")
+    centre = {axis: f"sum(bigint({axis}) * votes) DIV sum(votes)" for axis in ("lat", "lon")}
+    cells = cast.groupBy("record", F.expr(_CELL)).agg(*expressions(votes="sum(votes)", **centre))
     best = cells.groupBy("record").agg(F.max(F.struct("votes", "lat", "lon")).alias("best"))
     return best.select("record", "best.lat", "best.lon")
