@@ -1,19 +1,23 @@
 """Registering the warehouse in a catalog, and expiring old versions."""
 
-from datetime import date
+import json
+import random
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support.plans import bytes_shuffled
 from tests.support.stopping import stopped_at
-from tests.support.tables import arrow_table
+from tests.support.tables import arrow_table, declared
 from waystone import cli
 from waystone.imports.sql import OBJECTS_DAILY_RUNS
 from waystone.people.mentions import persons_table
 from waystone.people.timeline import death_periods
 from waystone.plans.catalog import FEEDS
 from waystone.plans.retention import RetainedImport
+from waystone.settings import ROWS_TO_SIFT
 from waystone.sites.shrines import osm_typed, shrine_records
 from waystone.sources import catalog
 from waystone.sources.published import VersionedTable
@@ -74,3 +78,24 @@ def test_superseded_versions_expire_despite_a_stop_and_stay_expired(spark, awkwa
         assert counts["registry_objects", run["run_date"]] == run["table_rows"]
     assert_same_rows(job.persons.read(), persons_table(job.importer.target.read()))
     assert_same_rows(RetainedImport(spark, str(tmp_path), seed=seed).run(changes), versions)
+
+
+def test_a_small_batch_shuffles_neither_stored_table(measured_spark, tmp_path):
+    # The surnames are made up for the test, and random so that they cannot be compressed.
+    generator = random.Random(1)
+    lists = [json.dumps([{"LastName": generator.randbytes(200).hex()}]) for _ in range(2000)]
+    stored = [{"_uid": f"d{n}", "_updatedAt": datetime(2025, 1, 1), "Persons": text} for n, text in enumerate(lists)]
+    seed = str(tmp_path / "seed")
+    declared(measured_spark, "registry_objects", stored).write.parquet(seed)
+    edits = [
+        {"_uid": uid, "run_date": date(2025, 7, day), "_updatedAt": f"2025-07-0{day} 01:00:00", "Persons": lists[0]}
+        for day in (1, 2)
+        for uid in (f"d{day}", f"new{day}")
+    ]
+    measured_spark.conf.set(ROWS_TO_SIFT.key, 1000)
+    job = RetainedImport(measured_spark, str(tmp_path / "kept"), seed=seed)
+    shuffled = bytes_shuffled(job.spark, lambda: job.run(declared(job.spark, "registry_object_changes", edits)))
+    assert shuffled < sum(map(len, lists)) / 10
+    expected = {row["_uid"]: row["Persons"] for row in stored + edits}
+    assert rows_of(job.importer.target.read(), "_uid", "Persons") == sorted(expected.items())
+    assert_same_rows(job.persons.read(), persons_table(job.importer.target.read()))

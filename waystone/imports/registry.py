@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from waystone.functions.parsing import local_time, local_time_literal
 from waystone.operators.columns import expressions
 from waystone.operators.merge import one_row_per_key, upsert_changed
+from waystone.operators.sieve import Sieve
+from waystone.settings import ROWS_TO_SIFT
 from waystone.sources.bucketed import BucketedTable
 from waystone.sources.parquet import single_row
 from waystone.sources.published import AppendLog, VersionedTable
@@ -93,9 +95,11 @@ def latest_versions(changes: DataFrame) -> DataFrame:
     return one_row_per_key(changes, [KEY], [STAMP, "change_id" if "change_id" in changes.columns else "_id"])
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, *, known_unique: bool = False) -> DataFrame:
+def merge_batch(
+    stored: DataFrame, batch: DataFrame, *, known_unique: bool = False, may_match: Column | None = None
+) -> DataFrame:
     """The stored table with a batch of one row per record merged in, and each row's `merge_action`."""
-    return upsert_changed(stored, batch, KEY, STAMP, KEPT_ON_UPDATE, known_unique=known_unique)
+    return upsert_changed(stored, batch, KEY, STAMP, KEPT_ON_UPDATE, known_unique=known_unique, may_match=may_match)
 
 
 def effective_changes(stored: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -152,10 +156,12 @@ class RegistryImport:
 
         # Merging from the landed copy lets every part of the plan see the same rows of a live source.
         batch = self.landing.replace(latest_versions(pending), label)
+        is_sifted = table_rows > ROWS_TO_SIFT.of(batch.sparkSession) and not self.target.merges_in_buckets()
+        may_match = Sieve(batch.select(KEY)).admits(KEY) if is_sifted else None
+        merged = merge_batch(self.target.read_for_merge(), batch, known_unique=True, may_match=may_match)
         outcome = Observation()
-        merged = merge_batch(self.target.read_for_merge(), batch, known_unique=True).observe(outcome, *_merge_totals())
         write = self.target.replace if self.target.exists() else self.target.create
-        write(merged, label)
+        write(merged.observe(outcome, *_merge_totals()), label)
 
         account = _account(cursor, outcome.get)
         log.info("%s: %s", self.target.location, account)

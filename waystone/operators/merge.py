@@ -40,6 +40,7 @@ def upsert_changed(
     keep: Sequence[str] = (),
     *,
     known_unique: bool = False,
+    may_match: Column | None = None,
 ) -> DataFrame:
     """Insert new keys and update the rows whose `version` differs. `target` has one row per key.
 
@@ -53,17 +54,21 @@ def upsert_changed(
 
     A batch that repeats a key is refused; `known_unique` skips that check. Each side is joined to
     just the key and version of the other, so the wide target is not shuffled for as long as Spark
-    finds the batch's keys small enough to broadcast.
+    finds the batch's keys small enough to broadcast. Beyond that, `may_match` keeps the rows for which
+    it is false out of the joins. It must be true for each key of the batch, and never null.
     """
     if not known_unique:
         require_unique_keys(batch, key)
     offered = batch.selectExpr(key, f"{version} AS _offered_version", "true AS _offered")
+    contested = target if may_match is None else target.where(may_match)
     staying = (
-        target.join(offered, key, "left")
+        contested.join(offered, key, "left")
         .where(f"({version} != _offered_version) IS NOT TRUE")
         .selectExpr(*target.columns, "IF(_offered, 'unchanged', 'untouched') AS merge_action")
     )
-    stored = target.selectExpr(key, *(f"{name} AS _stored_{name}" for name in (version, *keep)), "true AS _stored")
+    if may_match is not None:
+        staying = target.where(~may_match).withColumn("merge_action", F.lit("untouched")).unionByName(staying)
+    stored = contested.selectExpr(key, *(f"{name} AS _stored_{name}" for name in (version, *keep)), "true AS _stored")
     arriving = (
         batch.join(stored, key, "left")
         .where(f"_stored IS NULL OR {version} != _stored_{version}")

@@ -10,7 +10,9 @@ from pyspark.sql.types import DateType, LongType
 
 from waystone.imports.registry import KEY, RegistryImport
 from waystone.operators.columns import expressions, union_all
+from waystone.operators.sieve import Sieve
 from waystone.people.mentions import persons_table, refreshed_persons
+from waystone.settings import ROWS_TO_SIFT
 from waystone.sources.parquet import empty_table, single_row
 from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.schemas import REGISTRY_OBJECTS, columns
@@ -76,12 +78,21 @@ class RetainedImport:
         if label not in self.persons.labels():
             merged = self.importer.target.read_version(label)
             if self.persons.exists():
-                touched = merged.join(self.importer.landing.read_version(label), KEY, "left_semi")
-                self.persons.replace(refreshed_persons(self.persons.read(), touched), label)
+                self.persons.replace(self._refreshed(merged, account.table_rows, label), label)
             else:
                 self.persons.create(persons_table(merged), label)
         return dict(zip(TABLES, (account.batch_rows, account.table_rows, self.persons.read_version(label).count())))
 
+    def _refreshed(self, merged: DataFrame, table_rows: int, label: str) -> DataFrame:
+        """The persons table after a run. Of a large one, only what the batch may concern is joined to it."""
+        persons, batch = self.persons.read(), self.importer.landing.read_version(label).select(KEY)
+        if table_rows <= ROWS_TO_SIFT.of(self.spark):
+            return refreshed_persons(persons, merged.join(batch, KEY, "left_semi"))
+        landed = Sieve(batch)
+        touched = merged.where(landed.admits(KEY)).join(batch, KEY, "left_semi")
+        may_change = landed.admits("record_uid")
+        return persons.where(~may_change).unionByName(refreshed_persons(persons.where(may_change), touched))
+
     def _entries(self, run_date: date, row_counts: dict[str, int]) -> DataFrame:
         entries = [(name, run_date, row_count, None) for name, row_count in row_counts.items()]
         for name, table in self.tables.items():

@@ -24,3 +24,5 @@ ROWS_PER_KEY = Limit("spark.waystone.rowsPerKey", 200_000)
 ROWS_PER_BLOCK = Limit("spark.waystone.rowsPerBlock", 500)
 # A stored registry table of several times this size is kept in buckets of about this size.
 BYTES_PER_BUCKET = Limit("spark.waystone.bytesPerBucket", 1024**3)
+# A stored table with more rows than this is sifted by a batch's keys before the two are joined.
+ROWS_TO_SIFT = Limit("spark.waystone.rowsToSift", 100_000)

@@ -40,6 +40,10 @@ class BucketedTable(VersionedTable):
         rows = self.read(spread=not upcoming)
         return rows if upcoming == current else rows.repartition(upcoming, self.key)
 
+    def merges_in_buckets(self) -> bool:
+        """Whether the next version will be bucketed."""
+        return self._bucket_counts()[1] > 0
+
     def _bucket_counts(self) -> tuple[int, int]:
         """The number of buckets now and in the next version; 0 for plain Parquet."""
         parts = self.parts()
