@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of
 from tests.support.geometry import metres, scattered_points
+from tests.support.plans import bytes_shuffled
 from tests.support.tables import frame
 from waystone.operators.matching import greedy_matching
 from waystone.operators.nearest import nearest_neighbour
@@ -69,6 +70,14 @@ def test_nearest_neighbour_equals_brute_force(spark, target_count):
     assert rows_of(found, "key", "distance_m", "node") == sorted(expected)
 
 
+def test_the_boxes_that_a_point_rejects_are_not_shuffled(measured_spark):
+    generator = random.Random(9)
+    spots = [(key, generator.uniform(49, 54), generator.uniform(14, 24)) for key in range(10_000)]
+    points, nodes = frame(measured_spark, POINTS, spots[:5000]), frame(measured_spark, POINTS, spots[5000:])
+    nodes = nodes.selectExpr("key AS node", "lat", "lon")
+    assert bytes_shuffled(measured_spark, lambda: nearest_neighbour(points, nodes, "key", "node")) < 600 * len(spots)
+
+
 def walked_matching(left, right):
     candidates = sorted((round(metres(a, b), 2), a[0], b[0]) for a in left for b in right if metres(a, b) <= 50)
     partners, taken = {}, set()

@@ -3,8 +3,9 @@
 Widening a radius until something turns up would compare a remote point with every target. Instead the
 targets are sorted along a Z curve and packed into nested boxes of equal count (a packed R-tree). Each
 point then descends one level per join and keeps only the boxes that could hold something nearer than
-a target it has already seen. That is a few dozen rows per point and level, in dense and empty country
-alike, and the number of levels grows with the logarithm of the number of targets.
+a target it has already seen. The contents of a box are one row and are weighed where the join finds them,
+so only a few rows per point and level are shuffled, in dense and empty country alike. The number of levels
+grows with the logarithm of the number of targets.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystone.functions.geo import AXES, bounding_box, cartesian, chord_to, distance_m, gap_to_box
+from waystone.operators.columns import computed_once
 from waystone.operators.ordering import with_row_numbers
 from waystone.operators.skew import hot_keys, salted_join
 from waystone.sources.scratch import staged, staged_with_count
@@ -22,6 +24,8 @@ FANOUT_BITS = 4
 # Distances tie if they round to the same centimetre, so a box is kept unless it is clearly farther.
 TIE_MARGIN_M = 0.02
 
+_IS_NEAR = f"_gap <= _bound + {TIE_MARGIN_M}D"
+
 
 def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, target_key: str) -> DataFrame:
     """One row per point: `point_key`, the nearest target's other columns and `distance_m`.
@@ -40,11 +44,11 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     top_level = max(2, -(-(spot_count - 1).bit_length() // FANOUT_BITS))
     boxes = staged(_nested_boxes(spots, top_level))
     widest = boxes.where(f"_level = {top_level - 1}").agg(F.collect_list(F.struct("_node", "_box", "_witness")))
-    searching = points.select(point_key, "lat", "lon").withColumns({**cartesian(), "_bound": F.lit(float("inf"))})
-    searching = searching.withColumn("_widest", widest.scalar()).selectExpr("*", "inline(_widest)")
-    searching = _promising(searching, point_key)
+    searching = points.select(point_key, "lat", "lon").withColumn("_bound", F.lit(float("inf")))
+    searching = _weighed(searching.withColumn("_children", widest.scalar()), gap_to_box("_box"))
+    searching = searching.selectExpr(point_key, "lat", "lon", "_bound", "_node AS _parent")
     for level in range(top_level - 2, 0, -1):
-        searching = _promising(_opened(searching, boxes.where(f"_level = {level}")), point_key)
+        searching = _promising(_opened(searching, boxes.where(f"_level = {level}").drop("_level")), point_key)
 
     leaves = spots.withColumns(cartesian()).selectExpr(
         f"shiftright(_rank - 1, {FANOUT_BITS}) AS _parent",
@@ -55,7 +59,7 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     )
     distance = F.round(distance_m("lat", "lon", "_target_lat", "_target_lon"), 2).alias("distance_m")
     return (
-        _within_bound(_opened(searching, leaves).withColumn("_gap", chord_to("_witness")), point_key)
+        _weighed(_opened(searching, leaves), chord_to("_witness"))
         .groupBy(point_key)
         .agg(F.min(F.struct(distance, "_target")).alias("_best"))
         .select(point_key, "_best._target.*", "_best.distance_m")
@@ -85,19 +89,23 @@ def _nested_boxes(spots: DataFrame, top_level: int) -> DataFrame:
 
 
 def _opened(searching: DataFrame, children: DataFrame) -> DataFrame:
-    """Each point with the contents of the boxes that it opens. A box that many points open is split."""
+    """Each box that a point opens, with its `_children`. A box that many points open is split."""
     searching, row_count = staged_with_count(searching)
-    return salted_join(searching, children, ["_parent"], hot=hot_keys(searching, ["_parent"], row_count=row_count))
+    contents = children.groupBy("_parent").agg(F.collect_list(F.struct(*children.drop("_parent").columns)))
+    hot = hot_keys(searching, ["_parent"], row_count=row_count)
+    return salted_join(searching, contents.toDF("_parent", "_children"), ["_parent"], hot=hot)
 
 
-def _promising(visited: DataFrame, point_key: str) -> DataFrame:
-    """The visited boxes that are worth opening, as the parents of the next level."""
-    kept = _within_bound(visited.withColumn("_gap", gap_to_box("_box")), point_key)
-    return kept.selectExpr(point_key, "lat", "lon", *AXES, "_bound", "_node AS _parent")
+def _weighed(opened: DataFrame, gap: Column) -> DataFrame:
+    """Tighten each bound to the nearest witness in its box, and give a row for each child whose `gap` is within it."""
+    squared = " + ".join(f"pow(child._witness.{axis} - {axis}, 2)" for axis in AXES)
+    bound = F.expr(f"least(_bound, sqrt(array_min(transform(_children, child -> {squared}))))")
+    visited = computed_once(opened, **cartesian()).withColumn("_bound", bound).selectExpr("*", "inline(_children)")
+    return visited.withColumn("_gap", gap).where(_IS_NEAR)
 
 
-def _within_bound(visited: DataFrame, point_key: str) -> DataFrame:
-    """Tighten each point's bound to its nearest witness, and drop what lies beyond, before and after."""
-    is_near = f"_gap <= _bound + {TIE_MARGIN_M}D"
-    nearest_witness = F.min(chord_to("_witness")).over(Window.partitionBy(point_key))
-    return visited.where(is_near).withColumn("_bound", F.least("_bound", nearest_witness)).where(is_near)
+def _promising(opened: DataFrame, point_key: str) -> DataFrame:
+    """The children that are worth opening by the tightest of a point's bounds, as the parents of the next level."""
+    tightest = F.min("_bound").over(Window.partitionBy(point_key))
+    kept = _weighed(opened, gap_to_box("_box")).withColumn("_bound", tightest).where(_IS_NEAR)
+    return kept.selectExpr(point_key, "lat", "lon", "_bound", "_node AS _parent")
