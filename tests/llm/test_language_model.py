@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support.plans import plan_of
 from waystone.llm import compact, queries
 from waystone.llm.language_model import score_documents
 
@@ -47,6 +49,11 @@ def test_scores_equal_the_plain_formula_across_blocks_and_shards(spark, order):
         assert actual_row[:4] == expected_row[:4] and actual_row[4:] == pytest.approx(expected_row[4:], rel=1e-9)
 
 
+def test_counts_travel_to_the_blocks_and_the_blocks_stay(odd_documents):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(score_documents(odd_documents, F.lit(True))))
+    assert len(shuffled) == 1 and "totals" in shuffled[0]
+
+
 def test_without_training_rows_every_token_is_certain(odd_documents, no_documents):
     scores = score_documents(odd_documents, F.lit(False)).select("n_known", "train_tokens", "base_score", "score")
     assert scores.collect() == [(0, 0, 0.0, 0.0)] * len(ODD_ROWS)

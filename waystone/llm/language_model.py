@@ -3,7 +3,7 @@
 The model keeps every n-gram of every training document, so it grows with the corpus and is never in one
 place. Instead, each block of documents fetches the part of the automaton that it can reach:
 
-1. Texts are split into words and stored in blocks of a few megabytes.
+1. Texts are split into words and stored in blocks of a few megabytes, which never move again.
 2. Each block sends its distinct n-grams, with their counts in its training documents, to shards by hash.
 3. Each shard adds the counts up and returns the totals to the blocks that asked.
 4. Each block builds its automaton from the totals and runs its documents through it.
@@ -21,13 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waystone.llm import compact
 from waystone.llm.automaton import END, BackoffAutomaton, Ngrams
 from waystone.llm.batches import Words, offsets_of, run_starts, text_slices
-from waystone.sources.scratch import staged_with_totals
+from waystone.operators.columns import named
+from waystone.operators.skew import shuffle_tasks
+from waystone.sources.scratch import staged_in_buckets, staged_with_totals
 
 # What is added to every word's count, and to that of one unknown word.
 PSEUDO_COUNT = 0.5
@@ -65,9 +67,11 @@ def score_documents(
         raise ValueError("order and prior must be positive")
     texts = documents.select(F.col("doc_id").cast("bigint"), trains.eqNullSafe(True).alias("trains"), "text")
     blocks = texts.mapInArrow(partial(_blocks, block_bytes=block_bytes), _BLOCKS)
-    blocks, corpus = staged_with_totals(
-        blocks.withColumn("block", F.monotonically_increasing_id()), tokens=_total("tokens"), trained=_total("trained")
-    )
+    totals = Observation()
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = blocks.observe(totals, *named(tokens=_total("tokens"), trained=_total("trained")))
+    blocks = staged_in_buckets(blocks, "block", shuffle_tasks(blocks))
+    corpus = totals.get
 
     shards = corpus["tokens"] * order // ngrams_per_shard + 1
     questions = blocks.mapInArrow(partial(_questions, order=order, shards=shards), _QUESTIONS)

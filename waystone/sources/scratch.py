@@ -54,6 +54,18 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return written
 
 
+def staged_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `staged`, but grouping the result by `key` needs no shuffle. Each task writes a file for each bucket."""
+    spark, name = rows.sparkSession, f"waystone_{uuid.uuid4().hex}"
+    path = storage.qualified(spark, scratch_path(spark, "staged"))
+    try:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+    finally:
+        # The catalog entry is external, so the files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def release(table: DataFrame) -> None:
     """Free the files of a table that `staged` returned and that nothing will read again. Any other is left alone."""
     if path := _staged_paths.pop(table, None):
