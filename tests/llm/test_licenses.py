@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import prose, runs_python
 from tests.support.comparing import rows_of
+from tests.support.plans import bytes_shuffled
 from tests.support.tables import frame
 from waystone.llm import license_templates as templates
 from waystone.llm.licenses import best_templates, scan_licenses
@@ -77,6 +78,12 @@ def test_other_templates_match_as_if_all_runs_of_lines_were_compared(spark, min_
     assert best and scanned == [(n, *best.get(n, (None, None))) for n in range(len(texts))]
 
 
+def test_distinct_texts_are_not_shuffled(spark):
+    files = [(n, "notes.txt", f"Released under the MIT License.\n{prose(n, 4000)}") for n in range(100)]
+    shuffled = bytes_shuffled(spark, lambda: scan_licenses(frame(spark, FILES, files)))
+    assert shuffled < sum(len(text) for *_, text in files) / 2
+
+
 def test_odd_files(spark):
     files = [
         (None, "LICENSE-MIT", templates.MIT),

@@ -7,23 +7,27 @@ licence file.
 
 By the Cauchy-Schwarz inequality, a cosine is at most the length of that part of the wording's unit vector whose
 terms the passage has. Files and passages are skipped only where this ceiling is too low for a match.
+
+Texts are scanned where they lie and never stored. Only those that several files share are shuffled, to be read once.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waystone.functions.text import sql_literal
 from waystone.llm.license_templates import RESERVED, TEMPLATES
 from waystone.operators.columns import computed_once, named
-from waystone.operators.skew import shuffle_tasks, spread_join
-from waystone.sources.scratch import staged
+from waystone.operators.sieve import Sieve
+from waystone.operators.skew import spread_join
+from waystone.sources.scratch import staged, staged_with_count
 
 LICENSE_FILE_NAME = r"(?i)^(\w+-)?((un)?licen[sc]e|copying|copyright)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 # Lines that quote a wording form a header of any length while at most so many other lines lie between them.
@@ -32,7 +36,7 @@ MAX_PLAIN_LINES = 2
 _HOLDER = r"(?m)copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licensed |released |$)"
 _WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)?"
 _PAIRS = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
-_WORDING = "STRUCT<length: INT, terms: ARRAY<STRING>, weights: ARRAY<DOUBLE>, cues: ARRAY<STRING>>"
+_WORDING = "STRUCT<length INT, terms ARRAY<STRING>, weights ARRAY<DOUBLE>, cues ARRAY<STRING>, marks ARRAY<STRING>>"
 _DECIMALS = 6
 
 
@@ -59,10 +63,11 @@ def scan_licenses(
     # The least sum of a wording's squared weights that a passage must share to match, if only by rounding.
     min_shared = max(min_similarity - 10**-_DECIMALS, 0) ** 2
     wordings = _wordings(files.sparkSession, templates, min_shared)
-    cued = staged(_cued(files, wordings))
-    texts = cued.select("content", "is_license_file", "plain").distinct()
-    headers = _headers(texts.repartition(shuffle_tasks(texts), "content"), wordings, min_shared)
-    paragraphs = texts.where("is_license_file").select(
+    noticed, noticed_count = staged_with_count(_noticed(files, wordings, min_shared))
+    texts = _with_content(files.where(Sieve(noticed.select("file"), noticed_count).admits("file")))
+    headers = _headers(_without_copies(texts, noticed, noticed_count), wordings, min_shared)
+    license_texts = texts.where("is_license_file").select("content", "plain").distinct()
+    paragraphs = license_texts.select(
         "content", F.explode(F.array_append(F.split("plain", r"\n\s*\n"), F.col("plain"))).alias("passage")
     )
     passages = staged(headers.unionByName(paragraphs).withColumn("key", F.unhex(F.md5("passage"))))
@@ -70,7 +75,7 @@ def scan_licenses(
     stated = spread_join(passages.drop("passage"), matches, ["key"], "content")
     stated = stated.groupBy("content").agg(_best().alias("best")).select("content", "best.*")
     declared = staged(
-        spread_join(cued.drop("plain"), stated, ["content"], "file")
+        spread_join(noticed, stated, ["content"], "file")
         .withColumn("declared_in", F.col("file.path"))
         .groupBy("file", "directory", "is_license_file")
         .agg(_best("declared_in").alias("own"))
@@ -117,19 +122,31 @@ def _best(*details: str) -> Column:
     return F.min_by(F.struct("license", "similarity", *details), preference)
 
 
-def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]], min_shared: float) -> Column:
-    """A constant array of each template's `length` in words, `terms`, `weights` in its unit vector, and `cues`."""
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]], min_shared: float) -> list[dict]:
+    """Each template's `length` in words, `terms`, `weights` in its unit vector, `cues` and `marks`."""
     known_terms = _known_terms(spark, templates)
     vectors, lengths, uses = defaultdict(dict), Counter(), Counter()
     for row in _unit_vectors(known_terms, known_terms, len(templates)).collect():
         vectors[row.key][row.term] = row.weight
         lengths[row.key] += 0 if " " in row.term else row["count"]
         uses[row.term] += 1
-    wordings = [
-        {"length": lengths[key], "terms": [*own], "weights": [*own.values()], "cues": _cues(own, uses, min_shared)}
+    return [
+        {"length": lengths[key], "terms": [*own], "weights": [*own.values()]}
+        | {"cues": _cues(own, uses, min_shared), "marks": _marks(own, min_shared)}
         for key, own in vectors.items()
     ]
-    return F.from_json(F.lit(json.dumps(wordings)), f"ARRAY<{_WORDING}>")
+
+
+def _marks(vector: dict[str, float], min_shared: float) -> list[str]:
+    """Terms of which every match has one, because the shorter ones weigh too little. Most are pairs."""
+    terms = sorted(vector, key=lambda term: (len(term), vector[term], term))
+    return [term for term, total in zip(terms, accumulate(vector[term] ** 2 for term in terms)) if total >= min_shared]
+
+
+def _is_among(wordings: Iterable[dict], field: str) -> str:
+    """A SQL function: whether a term is in this field of any wording. Spark hashes the list once, not for each row."""
+    terms = {"", *(term for wording in wordings for term in wording[field])}
+    return f"term -> term IN ({', '.join(map(sql_literal, sorted(terms)))})"
 
 
 def _cues(vector: dict[str, float], uses: Counter, min_shared: float) -> list[str]:
@@ -145,11 +162,45 @@ def _cues(vector: dict[str, float], uses: Counter, min_shared: float) -> list[st
     return [word for (*_, word), total in zip(ranks, totals) if total >= min_shared]
 
 
-def _cued(files: DataFrame, wordings: Column) -> DataFrame:
-    """The files that have a cue, with their `plain` text and its hash as `content`."""
-    cues = F.array_distinct(F.flatten(wordings["cues"]))
+def _with_content(files: DataFrame) -> DataFrame:
+    """The files with their `plain` text and its hash as `content`."""
     plain = computed_once(files, plain=_plain(F.col("text"))).drop("text")
-    return plain.where(F.arrays_overlap(_words(F.col("plain")), cues)).withColumn("content", F.unhex(F.md5("plain")))
+    return plain.withColumn("content", F.unhex(F.md5("plain")))
+
+
+def _noticed(files: DataFrame, wordings: list[dict], min_shared: float) -> DataFrame:
+    """The files that may state a wording, with their `content` in place of their text."""
+    worded = computed_once(_with_content(files), words=_words(F.col("plain")))
+    cued = worded.where(f"exists(words, {_is_among(wordings, 'cues')})")
+    cued = computed_once(cued, known=F.expr(_known(wordings)))
+    noticed = _with_possible(cued, wordings, min_shared).where("is_license_file OR size(possible) > 0")
+    return noticed.select("file", "directory", "is_license_file", "content")
+
+
+def _without_copies(texts: DataFrame, noticed: DataFrame, noticed_count: int) -> DataFrame:
+    """Each `content` once, with its `plain` text."""
+    repeated = noticed.groupBy("content").count().where("count > 1").select("content")
+    may_repeat = Sieve(repeated, noticed_count).admits("content")
+    texts = texts.select("content", "plain")
+    # The copies that one task reads are dropped before the shuffle.
+    return texts.where(~may_repeat).union(texts.where(may_repeat).dropDuplicates(["content"]))
+
+
+def _known(wordings: list[dict]) -> str:
+    """SQL for those of the `words`, and of their pairs, that some wording has."""
+    return f"array_distinct(filter(concat(words, {_PAIRS}), {_is_among(wordings, 'terms')}))"
+
+
+def _with_possible(files: DataFrame, wordings: list[dict], min_shared: float) -> DataFrame:
+    """Add the wordings that are `possible` with each file's `known` terms."""
+
+    def is_possible(wording: Column) -> Column:
+        shared = _shared(_places(F.array_intersect(wording["terms"], "known"), wording), wording)
+        return F.arrays_overlap(wording["marks"], "marks") & (shared >= min_shared)
+
+    marked = computed_once(files, marks=F.expr(f"filter(known, {_is_among(wordings, 'marks')})"))
+    possible = F.filter(F.from_json(F.lit(json.dumps(wordings)), f"ARRAY<{_WORDING}>"), is_possible)
+    return computed_once(marked, possible=F.when(F.size("marks") > 0, possible))
 
 
 def _places(terms: Column, wording: Column) -> Column:
@@ -163,32 +214,32 @@ def _shared(places: Column, wording: Column) -> Column:
     return F.aggregate(found, F.lit(0.0), lambda total, place: total + wording["weights"][place - 1] ** 2)
 
 
-def _headers(texts: DataFrame, wordings: Column, min_shared: float) -> DataFrame:
+def _headers(texts: DataFrame, wordings: list[dict], min_shared: float) -> DataFrame:
     """Each `passage` of adjacent lines that may match a wording. Lines without words are passed over."""
     lined = computed_once(texts, lines=F.filter(F.split("plain", "\n"), lambda line: line.rlike(_WORD)))
     lined = computed_once(lined.drop("plain"), line_words=F.transform("lines", _words))
-    lined = computed_once(lined, words=F.flatten("line_words"))
-    lined = computed_once(lined, pairs=F.expr(_PAIRS))
-    vocabulary = F.array_distinct(F.flatten(wordings["terms"]))
-    lined = computed_once(lined, known=F.array_intersect(F.concat("words", "pairs"), vocabulary))
-
-    def is_possible(wording: Column) -> Column:
-        return _shared(_places(F.array_intersect(wording["terms"], "known"), wording), wording) >= min_shared
-
-    possible = F.filter(wordings, is_possible)
-    line_of = "flatten(transform(line_words, (own, line) -> array_repeat(line, size(own))))"
-    starts = "filter(sequence(0, size(words)), i -> NOT get(line_of, i) <=> get(line_of, i - 1))"
-    tried = computed_once(lined.withColumn("wording", F.explode(possible)), line_of=F.expr(line_of))
-    places = {f"{kind}_places": _places(F.col(f"{kind}s"), F.col("wording")) for kind in ("word", "pair")}
-    tried = computed_once(tried, starts=F.expr(starts), **places)
+    joint = "nvl(concat(element_at(words, -1), ' ', get(line_words, line + 1)[0]), '')"
+    layout = {
+        "line_terms": f"transform(line_words, words -> {_known(wordings)})",
+        "joints": f"transform(line_words, (words, line) -> {joint})",
+        "line_of": "flatten(transform(line_words, (words, line) -> array_repeat(line, size(words))))",
+    }
+    lined = computed_once(lined, **{name: F.expr(sql) for name, sql in layout.items()})
+    starts = "filter(sequence(0, size(line_of)), i -> NOT get(line_of, i) <=> get(line_of, i - 1))"
+    lined = computed_once(lined, starts=F.expr(starts), known=F.array_union(F.flatten("line_terms"), "joints"))
+    wording = F.col("wording")
+    tried = computed_once(
+        _with_possible(lined, wordings, min_shared).withColumn("wording", F.explode("possible")),
+        line_places=F.transform("line_terms", lambda terms: _places(terms, wording)),
+        joint_places=_places(F.col("joints"), wording),
+    )
 
     def may_match(run: Column) -> Column:
-        # Terms are picked by position, since a slice inside a lambda would first copy all of the file's words.
-        last = F.col("starts")[run["tail"] + 1] - 1
-        positions = F.sequence(F.col("starts")[run["head"]], last)
-        pairs = F.transform(positions, lambda i: F.when(i < last, F.col("pair_places")[i]).otherwise(0))
-        terms = F.concat(F.transform(positions, lambda i: F.col("word_places")[i]), pairs)
-        return _shared(terms, F.col("wording")) >= min_shared
+        # Lines are picked by number, since a slice inside a lambda would first copy all of the file's lines.
+        numbers = F.sequence(run["head"], run["tail"])
+        joints = F.transform(numbers, lambda n: F.when(n < run["tail"], F.col("joint_places")[n]).otherwise(0))
+        terms = F.concat(F.flatten(F.transform(numbers, lambda n: F.col("line_places")[n])), joints)
+        return _shared(terms, wording) >= min_shared
 
     runs = computed_once(_with_runs(tried), kept=F.filter("runs", may_match))
     runs = runs.select("content", "lines", F.inline("kept"))
@@ -201,14 +252,15 @@ def _with_runs(files: DataFrame) -> DataFrame:
     They are all runs that the wording or a part of it could be wrapped over, single lines included, and the
     stretches of any length that keep quoting its word pairs. No run begins or ends with a line that has none of its
     words, since the run without that line is more similar, and each has a cue. `line_of` has each word's line, and
-    `starts` each line's first word and then the number of words.
+    `starts` each line's first word and then the number of words. `line_terms` are the known terms within each line,
+    and `joints` the pairs that lead to the next.
     """
-    sharing, cued = (f"transform(line_words, own -> arrays_overlap(own, wording.{name}))" for name in ("terms", "cues"))
-    quoting = """array_distinct(flatten(transform(
-        pair_places, (place, i) -> IF(place > 0, array(line_of[i], line_of[i + 1]), array()))))"""
+    sharing, cued = (f"transform(line_terms, own -> arrays_overlap(own, wording.{name}))" for name in ("terms", "cues"))
+    quoting = """filter(sequence(0, size(lines) - 1), n -> joint_places[n] > 0 OR get(joint_places, n - 1) > 0
+        OR exists(line_places[n], place -> place > 0 AND contains(get(wording.terms, place - 1), ' ')))"""
     marked = computed_once(files, sharing=F.expr(sharing), cued=F.expr(cued), quoting=F.expr(quoting))
     # The wording reaches farthest if it begins with the last word of a line.
-    farthest = "line_of[least(starts[head + 1] + wording.length - 1, size(words)) - 1]"
+    farthest = "line_of[least(starts[head + 1] + wording.length - 1, size(line_of)) - 1]"
     run = "named_struct('head', head, 'tail', tail)"
     wraps = f"""flatten(transform(
         filter(sequence(0, size(lines) - 1), head -> sharing[head]),
