@@ -1,11 +1,13 @@
+import string
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.plans import plan_of
@@ -35,6 +37,50 @@ def test_forgetting_words_changes_no_ids(tokenizer_dir, plain_ids, monkeypatch):
     assert queries.document_encoder(tokenizer_dir).encode(prose(0, 300, 40).encode()) == plain_ids(prose(0, 300, 40))
 
 
+def test_a_word_is_tokenized_once_whatever_its_case_and_punctuation(tokenizer_dir, plain_ids):
+    encoder, text = queries.document_encoder(tokenizer_dir), "Krzyż krzyż, KRZYŻ. (krzyż) krzyż11"
+    assert encoder.encode(text.encode()) == plain_ids(text)
+    assert {word.decode() for word in encoder._remembered} == {"krzyż", ",", ".", "(", ")", "1"}
+
+
+def test_every_character_keeps_its_ids_beside_letters_digits_and_signs(encoder, plain_ids):
+    texts = [f"{c} J{c}s {c}{c}. .{c}, 1{c}2 {c}\u030c {c}<|endoftext|>{c}" for c in map(chr, range(0x530))]
+    assert list(encoder.encode_all(pa.array(texts))) == list(map(plain_ids, texts))
+
+
+@given(texts=st.lists(st.none() | st.text(string.printable + "ÉßŁİıЖΣ\u0301\u00a0")))
+def test_the_size_of_slices_and_calls_changes_no_ids(encoder, plain_ids, texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokenizing, "SLICE_BYTES", 20)
+        patch.setattr(tokenizing, "WORDS_PER_CALL", 3)
+        patch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 8)
+        assert list(encoder.encode_all(pa.array(texts, pa.string()))) == list(map(plain_ids, texts))
+
+
+def test_invalid_bytes_read_as_replacement_characters(encoder, plain_ids):
+    # Corrupted text, made up for the test.
+    text = b"Fine, bro\xffken \xc3 \xc1\x81 words."
+    assert encoder.encode(text) == plain_ids(text.decode(errors="replace"))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: setattr(tokenizer.model, "end_of_word_suffix", ""),
+        lambda tokenizer: tokenizer.add_special_tokens(["[MASK]"]),
+    ],
+    ids=["case", "splitting", "suffix", "special token"],
+)
+def test_a_tokenizer_with_other_rules_keeps_its_own_ids(tokenizer_dir, tmp_path, change):
+    tokenizer, text = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}"), "The [MASK] of 1905, Restored."
+    change(tokenizer)
+    tokenizer.save(f"{tmp_path}/changed.json")
+    encoder = DocumentEncoder(f"{tmp_path}/changed.json", 2, by_word=True)
+    assert encoder.encode(text.encode()) == id_bytes(tokenizer.encode(text).ids + [2])
+
+
 def test_a_tokenizer_that_keeps_white_space_reads_whole_texts(tokenizer_dir):
     path, text = f"{tokenizer_dir}/byte_bpe_50k.json", "two  spaces\n and more"
     assert DocumentEncoder(path, 9).encode(text.encode()) == id_bytes(Tokenizer.from_file(path).encode(text).ids + [9])

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waystone.llm.batches import utf8_texts
 from waystone.llm.tokenizing import ID_BYTES, DocumentEncoder, id_bytes
 
 TOKENS_PER_BATCH = 1 << 20
@@ -101,8 +100,8 @@ def pack_documents(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"])):
-                ids = shared_encoder.value.encode(text)
+            texts = shared_encoder.value.encode_all(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
                 yield _Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

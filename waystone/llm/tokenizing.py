@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import pickle
 import struct
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from waystone.llm.batches import Words, offsets_of, text_slices, utf8_texts
+from waystone.llm.plain_words import PartTokenizer, are_plain, parts_of
+
 ID_BYTES = 4
+SLICE_BYTES = 8 << 20
+WORDS_PER_CALL = 512
 # Together these bound a worker's memory of words at some 100 MB.
 MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_WORD_BYTES = 40
-# A rare word, put between the new words of a text so that one call to the tokenizer does for all.
+# A rare word, put between new words so that one call to the tokenizer does for all.
 _SEPARATOR = b" ~ "
 
 
@@ -48,15 +58,17 @@ class DocumentEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text and then the end id, as `id_bytes`."""
+        (ids,) = self.encode_all(pa.array([text], pa.large_binary()).view(pa.large_string()))
+        return ids
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """`encode` for each text, and faster, since a word that many share is looked up once. Null reads as empty."""
         if not self._by_word:
-            return self._tokenized(text) + self._end
-        words = text.split()
-        ids = list(map(self._remembered.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        learnt = self._learn(list({words[place] for place in unknown}))
-        for place in unknown:
-            ids[place] = learnt[words[place]]
-        return b"".join(ids) + self._end
+            yield from (self._tokenized(text) + self._end for text in utf8_texts(texts))
+            return
+        for rows in text_slices(texts, SLICE_BYTES):
+            words = Words.of(texts[rows])
+            yield from (ids.as_py() + self._end for ids in _joined(words, self._ids_of(words.vocabulary)))
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send this encoder, which is as large as its file, to the workers. They keep its words between tasks."""
@@ -66,16 +78,51 @@ class DocumentEncoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return id_bytes(encoding.ids)
 
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Tokenize distinct words and remember the short ones."""
+    def _tokenized_apart(self, words: list[bytes]) -> list[bytes]:
         ids = self._tokenized(_SEPARATOR.join(words)).split(self._separator_ids)
         if len(ids) != len(words) or any(len(part) % ID_BYTES for part in ids):
             # A word has the separator in it.
-            ids = map(self._tokenized, words)
-        learnt = dict(zip(words, ids))
+            return list(map(self._tokenized, words))
+        return ids
+
+    @cached_property
+    def _part_tokenizer(self) -> PartTokenizer | None:
+        """Made on first use, so that a worker holds the model only once."""
+        return PartTokenizer(self._tokenizer) if PartTokenizer.suits(self._tokenizer) else None
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        if self._part_tokenizer is None:
+            return self._recalled(words, self._tokenized_apart)
+        is_plain = are_plain(words)
+        is_other = pc.invert(is_plain)
+        parts = parts_of(words.filter(is_plain))
+        plain_ids = _joined(parts, self._recalled(parts.vocabulary, self._part_tokenizer.ids_of))
+        ids = pc.replace_with_mask(pa.nulls(len(words), plain_ids.type), is_plain, plain_ids)
+        return pc.replace_with_mask(ids, is_other, self._recalled(words.filter(is_other), self._tokenized_apart))
+
+    def _recalled(self, vocabulary: pa.Array, tokenize: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+        """The ids of each word, from memory or else from `tokenize`."""
+        words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._remembered.get, words))
+        for places in batched([place for place, found in enumerate(ids) if found is None], WORDS_PER_CALL):
+            unknown = [words[place] for place in places]
+            learnt = tokenize(unknown)
+            for place, found in zip(places, learnt, strict=True):
+                ids[place] = found
+            self._remember(unknown, learnt)
+        return pa.array(ids, pa.large_binary())
+
+    def _remember(self, words: list[bytes], ids: list[bytes]) -> None:
+        """Keep the ids of the short words."""
         if len(self._remembered) >= MAX_REMEMBERED_WORDS:
             # Common words turn up early, so the latest arrivals are the cheapest to forget.
             while len(self._remembered) > 0.75 * MAX_REMEMBERED_WORDS:
                 self._remembered.popitem()
-        self._remembered.update(entry for entry in learnt.items() if len(entry[0]) <= MAX_REMEMBERED_WORD_BYTES)
-        return learnt
+        self._remembered.update(entry for entry in zip(words, ids) if len(entry[0]) <= MAX_REMEMBERED_WORD_BYTES)
+
+
+def _joined(words: Words, ids: pa.Array) -> pa.Array:
+    """The ids of each text, given those of each word of the vocabulary."""
+    by_text = pa.LargeListArray.from_arrays(offsets_of(words.counts), ids.take(words.indices))
+    return pc.binary_join(by_text, pa.scalar(b"", ids.type))
