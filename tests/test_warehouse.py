@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.plans import bytes_shuffled
+from tests.support.plans import bytes_read, bytes_shuffled
 from tests.support.stopping import stopped_at
 from tests.support.tables import arrow_table, declared
 from waystone import cli
@@ -19,7 +19,7 @@ from waystone.plans.catalog import FEEDS
 from waystone.plans.retention import RetainedImport
 from waystone.settings import ROWS_TO_SIFT
 from waystone.sites.shrines import osm_typed, shrine_records
-from waystone.sources import catalog
+from waystone.sources import catalog, storage
 from waystone.sources.published import VersionedTable
 from waystone.sources.tables import read_table, table_path
 from waystone.streaming.sql import STREAMED_DEATH_TIMELINE, STREAMED_OBJECTS
@@ -99,3 +99,50 @@ def test_a_small_batch_shuffles_neither_stored_table(measured_spark, tmp_path):
     expected = {row["_uid"]: row["Persons"] for row in stored + edits}
     assert rows_of(job.importer.target.read(), "_uid", "Persons") == sorted(expected.items())
     assert_same_rows(job.persons.read(), persons_table(job.importer.target.read()))
+
+
+def document(uid, surname, stamp=datetime(2025, 1, 1)):
+    return {"_uid": uid, "_updatedAt": stamp, "Persons": surname and json.dumps([{"LastName": surname}])}
+
+
+def edit(uid, surname, day):
+    return document(uid, surname, f"2025-07-0{day} 01:00:00") | {"run_date": date(2025, 7, day)}
+
+
+def test_a_later_run_reads_the_documents_twice_and_the_persons_once(measured_spark, tmp_path):
+    # The surnames are made up for the test, and random so that they cannot be compressed.
+    generator = random.Random(2)
+    stored = [document(f"d{n}", generator.randbytes(1000).hex()) for n in range(4000)]
+    seed = str(tmp_path / "seed")
+    declared(measured_spark, "registry_objects", stored).write.parquet(seed)
+    measured_spark.conf.set(ROWS_TO_SIFT.key, 1000)
+    job = RetainedImport(measured_spark, str(tmp_path / "kept"), seed=seed)
+    job.run(declared(job.spark, "registry_object_changes", [edit("d1", "Nowak", 1)]))
+    documents, persons = (storage.total_bytes(job.spark, kept.location) for kept in (job.importer.target, job.persons))
+
+    before = bytes_read(job.spark)
+    job.run(declared(job.spark, "registry_object_changes", [edit("d2", "Kowal", 2)]))
+    assert bytes_read(job.spark) - before < 1.25 * (2 * documents + persons)
+
+
+@pytest.mark.parametrize("rows_to_sift", [10, 10_000])
+def test_retained_tables_keep_null_repeated_and_unstamped_keys(measured_spark, tmp_path, rows_to_sift):
+    # All documents are made up for the test. Some of the bystanders pass the sieve.
+    bystanders = [(f"d{n}", f"Name{n}") for n in range(3000)]
+    odd = [(None, "Keyless"), ("twice", "One"), ("twice", "Two"), ("emptied", "Gone"), ("blank", None)]
+    stored = [*(document(*row) for row in bystanders + odd), document("unstamped", "Stays", None)]
+    seed = str(tmp_path / "seed")
+    declared(measured_spark, "registry_objects", stored).write.parquet(seed)
+    second = {None: "Late", "twice": "Both", "emptied": None, "blank": "Filled", "unstamped": "Ignored"}
+    edits = [edit("new", "Added", 1), *(edit(uid, surname, 2) for uid, surname in second.items())]
+    edits.append(edit("d0", "Skipped", 2) | {"run_date": date(2025, 7, 3)})
+    measured_spark.conf.set(ROWS_TO_SIFT.key, rows_to_sift)
+    job = RetainedImport(measured_spark, str(tmp_path / "kept"), seed=seed)
+    versions = job.run(declared(job.spark, "registry_object_changes", edits))
+
+    expected = [*bystanders, *[("twice", "Both")] * 2, ("blank", "Filled"), ("unstamped", "Stays"), ("new", "Added")]
+    assert rows_of(job.persons.read().where("record_uid IS NOT NULL"), "record_uid", "last_name") == sorted(expected)
+    assert rows_of(job.persons.read().where("record_uid IS NULL"), "record_uid", "last_name") == [(None, "Keyless")]
+    # A batch is counted by the rows that it meets, so the repeated key counts twice.
+    counts = {"landing": len(second) + 1, "persons_table": len(expected) + 1, "registry_objects": len(stored) + 2}
+    assert dict(rows_of(versions.where("status = 'kept'"), "table_name", "row_count")) == counts

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from waystone.operators.sieve import Sieve
 from waystone.settings import ROWS_TO_SIFT
 from waystone.sources.bucketed import BucketedTable
 from waystone.sources.parquet import single_row
-from waystone.sources.published import AppendLog, VersionedTable
+from waystone.sources.published import AppendLog, Part, VersionedTable
+from waystone.sources.scratch import release, staged
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,8 @@ STAMP = "_updatedAt"
 KEPT_ON_UPDATE = ("_createdAt",)
 # What a feed says about a delivery. A database extract has neither.
 DELIVERY_COLUMNS = ("change_id", "run_date")
+# The rows that a batch concerns are staged if it is at most this share of the table. More are cheaper to scan again.
+MAX_STAGED_SHARE = 0.1
 
 
 def normalize_registry(changes: DataFrame, schema: StructType) -> DataFrame:
@@ -127,6 +131,21 @@ class RunAccount:
         return self.inserted + self.updated + self.unchanged
 
 
+class Sifted(NamedTuple):
+    """A `sieve` of a batch's keys, and all `rows` of the merged table that it admits."""
+
+    sieve: Sieve
+    rows: DataFrame
+
+
+class _Merge(NamedTuple):
+    """What writing a version has found out about it."""
+
+    version: Part
+    account: RunAccount
+    sifted: Sifted | None
+
+
 class RegistryImport:
     """The import of one collection into the table at `target`, by way of the table at `landing`.
 
@@ -137,6 +156,7 @@ class RegistryImport:
         self.schema = schema
         self.landing = VersionedTable(spark, landing, schema)
         self.target = BucketedTable(spark, target, schema, KEY, seed)
+        self._last: _Merge | None = None
 
     def run(self, changes: DataFrame, label: str = "") -> RunAccount:
         """Import the changes stamped after the cursor; without a table, all of them create it.
@@ -144,7 +164,7 @@ class RegistryImport:
         An empty batch writes nothing. A stopped run leaves the table as it was and can be repeated.
         A `label` that the table already has is not run again, since later runs may have built on it.
         """
-        table_rows, cursor = high_water_mark(self.target.read(before=label)).first()
+        table_rows, cursor = self._mark_before(label)
         if label and label in self.target.labels():
             merged = merge_batch(self.target.read(before=label), self.landing.read_version(label), known_unique=True)
             return _account(cursor, merged.agg(*_merge_totals()).first().asDict())
@@ -155,18 +175,27 @@ class RegistryImport:
             return RunAccount(cursor, cursor, table_rows)
 
         # Merging from the landed copy lets every part of the plan see the same rows of a live source.
-        batch = self.landing.replace(latest_versions(pending), label)
-        is_sifted = table_rows > ROWS_TO_SIFT.of(batch.sparkSession) and not self.target.merges_in_buckets()
-        may_match = Sieve(batch.select(KEY)).admits(KEY) if is_sifted else None
-        merged = merge_batch(self.target.read_for_merge(), batch, known_unique=True, may_match=may_match)
+        landed = Observation()
+        batch = self.landing.replace(latest_versions(pending).observe(landed, F.expr("count(*) AS row_count")), label)
+        merged, sifted = self._merged(batch, landed.get["row_count"], table_rows)
         outcome = Observation()
         write = self.target.replace if self.target.exists() else self.target.create
         write(merged.observe(outcome, *_merge_totals()), label)
 
         account = _account(cursor, outcome.get)
         log.info("%s: %s", self.target.location, account)
+        if self._last and self._last.sifted:
+            release(self._last.sifted.rows)
+        self._last = _Merge(self.target.parts()[-1], account, sifted)
         return account
 
+    def sifted(self, label: str, batch_rows: int | None = None) -> Sifted:
+        """The rows that a finished run may have changed. Those that its merge staged last until the next merge."""
+        if self._last and self._last.sifted and self._last.version.label == label:
+            return self._last.sifted
+        sieve = Sieve(self.landing.read_version(label).select(KEY), batch_rows)
+        return Sifted(sieve, self.target.read_version(label).where(sieve.admits(KEY)))
+
     def run_daily(self, changes: DataFrame, ledger: AppendLog) -> DataFrame:
         """Run once for each `run_date` of the feed that the ledger lacks, in order, and return the ledger.
 
@@ -182,6 +211,27 @@ class RegistryImport:
                 ledger.append(_ledger_entry(changes.sparkSession, run_date, delivered, account), label)
         return ledger.read()
 
+    def _mark_before(self, label: str) -> tuple[int, datetime | None]:
+        """The `high_water_mark` that a run starts from. The version written last was measured on the way."""
+        if self._last and self.target.parts(before=label)[-1:] == [self._last.version]:
+            return self._last.account.table_rows, self._last.account.cursor_after
+        return high_water_mark(self.target.read(before=label)).first()
+
+    def _merged(self, batch: DataFrame, batch_rows: int, table_rows: int) -> tuple[DataFrame, Sifted | None]:
+        """The table with the batch merged in, and the part of it that was staged for that, if any."""
+        stored = self.target.read_for_merge()
+        if table_rows <= ROWS_TO_SIFT.of(batch.sparkSession) or self.target.merges_in_buckets():
+            return merge_batch(stored, batch, known_unique=True), None
+        sieve = Sieve(batch.select(KEY), batch_rows)
+        may_match = sieve.admits(KEY)
+        if batch_rows > MAX_STAGED_SHARE * table_rows:
+            return merge_batch(stored, batch, known_unique=True, may_match=may_match), None
+        contested = staged(stored.where(may_match))
+        settled = staged(merge_batch(contested, batch, known_unique=True))
+        release(contested)
+        untouched = stored.where(~may_match).withColumn("merge_action", F.lit("untouched"))
+        return untouched.unionByName(settled), Sifted(sieve, settled)
+
 
 def _merge_totals() -> list[Column]:
     actions = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated", "unchanged")}

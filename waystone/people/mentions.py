@@ -77,9 +77,15 @@ def persons_table(objects: DataFrame, *, with_position: bool = False, **carried:
     return persons_clean(persons_age(persons_unnest(objects, **carried)), *extra)
 
 
-def refreshed_persons(persons: DataFrame, changed_objects: DataFrame) -> DataFrame:
-    """A `persons_table` with the mentions of the changed documents replaced. Only those are parsed."""
-    untouched = persons.join(changed_objects.selectExpr("_uid AS record_uid"), "record_uid", "left_anti")
+def refreshed_persons(persons: DataFrame, changed_objects: DataFrame, is_changed: Column | None = None) -> DataFrame:
+    """A `persons_table` with the mentions of the changed documents replaced. Only those are parsed.
+
+    `is_changed` saves the join. It must be true for the mentions of those documents, and false for all others.
+    """
+    if is_changed is None:
+        untouched = persons.join(changed_objects.selectExpr("_uid AS record_uid"), "record_uid", "left_anti")
+    else:
+        untouched = persons.where(~is_changed)
     return untouched.unionByName(persons_table(changed_objects))
 
 

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from waystone.imports.registry import KEY, RegistryImport
 from waystone.operators.columns import expressions, union_all
-from waystone.operators.sieve import Sieve
 from waystone.people.mentions import persons_table, refreshed_persons
-from waystone.settings import ROWS_TO_SIFT
 from waystone.sources.parquet import empty_table, single_row
 from waystone.sources.published import AppendLog, VersionedTable
 from waystone.sources.schemas import REGISTRY_OBJECTS, columns
@@ -75,23 +73,30 @@ class RetainedImport:
         account = self.importer.run(changes, label)
         if not account.batch_rows:
             return {}
-        if label not in self.persons.labels():
-            merged = self.importer.target.read_version(label)
-            if self.persons.exists():
-                self.persons.replace(self._refreshed(merged, account.table_rows, label), label)
-            else:
-                self.persons.create(persons_table(merged), label)
-        return dict(zip(TABLES, (account.batch_rows, account.table_rows, self.persons.read_version(label).count())))
-
-    def _refreshed(self, merged: DataFrame, table_rows: int, label: str) -> DataFrame:
-        """The persons table after a run. Of a large one, only what the batch may concern is joined to it."""
-        persons, batch = self.persons.read(), self.importer.landing.read_version(label).select(KEY)
-        if table_rows <= ROWS_TO_SIFT.of(self.spark):
-            return refreshed_persons(persons, merged.join(batch, KEY, "left_semi"))
-        landed = Sieve(batch)
-        touched = merged.where(landed.admits(KEY)).join(batch, KEY, "left_semi")
-        may_change = landed.admits("record_uid")
-        return persons.where(~may_change).unionByName(refreshed_persons(persons.where(may_change), touched))
+        mentions = self._publish_persons(label, account.batch_rows)
+        return dict(zip(TABLES, (account.batch_rows, account.table_rows, mentions)))
+
+    def _publish_persons(self, label: str, batch_rows: int) -> int:
+        """Write a run's version of the persons table, unless it is there, and return its number of rows."""
+        if label in self.persons.labels():
+            return self.persons.read_version(label).count()
+        if self.persons.exists():
+            write, persons = self.persons.replace, self._refreshed(label, batch_rows)
+        else:
+            write, persons = self.persons.create, persons_table(self.importer.target.read_version(label))
+        written = Observation()
+        write(persons.observe(written, F.expr("count(*) AS row_count")), label)
+        return written.get["row_count"]
+
+    def _refreshed(self, label: str, batch_rows: int) -> DataFrame:
+        """The persons table after a run. A null key matches nothing, so its mentions stay as they are.
+
+        The few unchanged documents that the sieve admits are parsed again too. Telling them from the changed ones
+        would take a join, and a second scan of the persons table.
+        """
+        sieve, admitted = self.importer.sifted(label, batch_rows)
+        is_admitted = F.isnotnull("record_uid") & sieve.admits("record_uid")
+        return refreshed_persons(self.persons.read(), admitted.where(F.isnotnull(KEY)), is_admitted)
 
     def _entries(self, run_date: date, row_counts: dict[str, int]) -> DataFrame:
         entries = [(name, run_date, row_count, None) for name, row_count in row_counts.items()]
