@@ -78,6 +78,34 @@ def test_the_boxes_that_a_point_rejects_are_not_shuffled(measured_spark):
     assert bytes_shuffled(measured_spark, lambda: nearest_neighbour(points, nodes, "key", "node")) < 600 * len(spots)
 
 
+def test_the_upper_levels_of_the_tree_shuffle_each_point_once(measured_spark):
+    generator = random.Random(9)
+    spots = [(key, generator.uniform(49, 54), generator.uniform(14, 24)) for key in range(25_000)]
+    points, nodes = frame(measured_spark, POINTS, spots[5000:]), frame(measured_spark, POINTS, spots[:5000])
+    nodes = nodes.selectExpr("key AS node", "lat", "lon")
+    assert bytes_shuffled(measured_spark, lambda: nearest_neighbour(points, nodes, "key", "node")) < 300 * len(spots)
+
+
+@pytest.mark.parametrize("broadcast_levels", [2, 4])
+def test_nearest_neighbour_with_null_and_repeated_keys(measured_spark, monkeypatch, broadcast_levels):
+    monkeypatch.setattr("waystone.operators.nearest.BROADCAST_LEVELS", broadcast_levels)
+    odd = [(None, 50.0, 20.0), (None, -90.0, 0.0), (500, 10.0, 10.0), (500, 50.1, 20.1), *[(501, 0.0, 180.0)] * 2]
+    points, targets = scattered_points(7, 50) + odd, scattered_points(8, 1000)
+    expected = {
+        key: min((round(metres(a, b), 2), b[0]) for a in points if a[0] == key for b in targets) for key, _, _ in points
+    }
+    nodes = frame(measured_spark, "node long, lat double, lon double", targets * 2)
+    found = nearest_neighbour(frame(measured_spark, POINTS, points), nodes, "key", "node").collect()
+    assert len(found) == len(expected)
+    assert {row.key: (row.distance_m, row.node) for row in found} == expected
+
+
+def test_nearest_neighbour_of_no_points(spark):
+    nodes = frame(spark, "node long, lat double, lon double", scattered_points(8, 1000))
+    points = staged(frame(spark, POINTS, scattered_points(7, 5))).where("key < 0")
+    assert nearest_neighbour(points, nodes, "key", "node").isEmpty()
+
+
 def walked_matching(left, right):
     candidates = sorted((round(metres(a, b), 2), a[0], b[0]) for a in left for b in right if metres(a, b) <= 50)
     partners, taken = {}, set()

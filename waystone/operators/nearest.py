nearest_osm_node: pass the top of the tree in one shuffle

Symptom: the search shuffled several times as much data as it read.
Evidence: 146,334 shrines took 283 MB of shuffle written and 285 MB read; 210 MB came from a join and a window at each of three levels that hold under 6,000 boxes together.
Fix: partition the points once by key and broadcast the top four levels, none of which can exceed 65,536 boxes; deeper levels and the nodes keep their salted joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1035 -> 921 s, shuffle 3.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.40 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 6110 -> 3534 s, shuffle 37.32 -> 13.46 GB, spill 1.30 -> 0.00 GB, read 6.84 -> 3.70 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 705 -> 319 MB; with hot keys, at 1 GB of input CPU 1061 -> 779 s, shuffle 3.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.40 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 285 -> 201 MB.

@@ -3,8 +3,9 @@
 Widening a radius until something turns up would compare a remote point with every target. Instead the
 targets are sorted along a Z curve and packed into nested boxes of equal count (a packed R-tree). Each
 point then descends one level per join and keeps only the boxes that could hold something nearer than
-a target it has already seen. The contents of a box are one row and are weighed where the join finds them,
-so only a few rows per point and level are shuffled, in dense and empty country alike. The number of levels
+a target it has already seen. The contents of a box are one row and are weighed where the join finds them.
+The upper levels are small for any number of targets and are broadcast, so a point passes them within one task.
+Below them a few rows per point and level are shuffled, in dense and empty country alike. The number of levels
 grows with the logarithm of the number of targets.
 """
 
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from waystone.functions.geo import AXES, bounding_box, cartesian, chord_to, distance_m, gap_to_box
 from waystone.operators.columns import computed_once
 from waystone.operators.ordering import with_row_numbers
-from waystone.operators.skew import hot_keys, salted_join
+from waystone.operators.skew import hot_keys, salted_join, shuffle_tasks
 from waystone.sources.scratch import staged, staged_with_count
 
 # Each box holds 2 ** FANOUT_BITS boxes of the level below.
 FANOUT_BITS = 4
+# So many levels of boxes, from the top, are broadcast. The lowest of them never has more than 65,536 boxes.
+BROADCAST_LEVELS = 4
 # Distances tie if they round to the same centimetre, so a box is kept unless it is clearly farther.
 TIE_MARGIN_M = 0.02
 
@@ -44,11 +47,19 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     top_level = max(2, -(-(spot_count - 1).bit_length() // FANOUT_BITS))
     boxes = staged(_nested_boxes(spots, top_level))
     widest = boxes.where(f"_level = {top_level - 1}").agg(F.collect_list(F.struct("_node", "_box", "_witness")))
-    searching = points.select(point_key, "lat", "lon").withColumn("_bound", F.lit(float("inf")))
+    # One shuffle serves the windows of all broadcast levels. A task holds two of their sorts at once, so it gets half
+    # the usual share of points.
+    searching = points.select(point_key, "lat", "lon").repartition(2 * shuffle_tasks(points), point_key)
+    searching = searching.withColumn("_bound", F.lit(float("inf")))
     searching = _weighed(searching.withColumn("_children", widest.scalar()), gap_to_box("_box"))
     searching = searching.selectExpr(point_key, "lat", "lon", "_bound", "_node AS _parent")
     for level in range(top_level - 2, 0, -1):
-        searching = _promising(_opened(searching, boxes.where(f"_level = {level}").drop("_level")), point_key)
+        children = boxes.where(f"_level = {level}").drop("_level")
+        if top_level - level <= BROADCAST_LEVELS:
+            opened = searching.join(F.broadcast(_contents(children)), "_parent")
+        else:
+            opened = _opened(searching, children)
+        searching = _promising(opened, point_key)
 
     leaves = spots.withColumns(cartesian()).selectExpr(
         f"shiftright(_rank - 1, {FANOUT_BITS}) AS _parent",
@@ -88,12 +99,17 @@ def _nested_boxes(spots: DataFrame, top_level: int) -> DataFrame:
     )
 
 
+def _contents(children: DataFrame) -> DataFrame:
+    """One row for each `_parent`, with the list of its `_children`."""
+    child = F.struct(*children.drop("_parent").columns)
+    return children.groupBy("_parent").agg(F.collect_list(child).alias("_children"))
+
+
 def _opened(searching: DataFrame, children: DataFrame) -> DataFrame:
     """Each box that a point opens, with its `_children`. A box that many points open is split."""
     searching, row_count = staged_with_count(searching)
-    contents = children.groupBy("_parent").agg(F.collect_list(F.struct(*children.drop("_parent").columns)))
     hot = hot_keys(searching, ["_parent"], row_count=row_count)
-    return salted_join(searching, contents.toDF("_parent", "_children"), ["_parent"], hot=hot)
+    return salted_join(searching, _contents(children), ["_parent"], hot=hot)
 
 
 def _weighed(opened: DataFrame, gap: Column) -> DataFrame:
