@@ -17,6 +17,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plans_written(job: Callable[[], object]) -> str:
+    """The `plan_of` every Parquet table that a job writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        rows = writer._df
+        # Printing would mix up the plans of steps that run side by side.
+        plans.append(rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        job()
+    return "\n".join(plans)
+
+
 def busiest_share(rows: DataFrame) -> tuple[int, float]:
     """The number of rows, and the share of them that the busiest task makes."""
     total, busiest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()

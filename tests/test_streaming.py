@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_same_table, rows_of, run_sql
-from tests.support.plans import bytes_read
+from tests.support.plans import bytes_read, plans_written
 from tests.support.stopping import stopped_at
 from tests.support.tables import arrow_table
 from waystone.sources import storage
@@ -96,6 +96,12 @@ def test_a_restart_reads_only_new_files_and_quarantines_once(inbox):
     assert rows_of(AppendLog(inbox.spark, f"{inbox.location}/quarantine").read(), "response_id") == quarantined != []
 
 
+def test_a_batch_of_responses_scans_the_map_table_once(inbox):
+    inbox.deliver_days(1, 2, 3)
+    assert plans_written(lambda: inbox.run("map")).count("/000001_snapshot") == 1
+    assert_same_table(inbox.run("map").toArrow(), run_sql(sql.STREAMED_MAP_TABLE, inbox.data_dir))
+
+
 def test_tables_without_their_checkpoint_are_refused(inbox):
     AppendLog(inbox.spark, f"{inbox.location}/table").append(inbox.spark.range(1), "batch-0")
     with pytest.raises(FileNotFoundError, match="no checkpoint"):

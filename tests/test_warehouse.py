@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.plans import bytes_read, bytes_shuffled
+from tests.support.plans import bytes_read, bytes_shuffled, plans_written
 from tests.support.stopping import stopped_at
 from tests.support.tables import arrow_table, declared
 from waystone import cli
@@ -16,11 +16,15 @@ from waystone.imports.sql import OBJECTS_DAILY_RUNS
 from waystone.people.mentions import persons_table
 from waystone.people.timeline import death_periods
 from waystone.plans.catalog import FEEDS
+from waystone.plans.models import build_models
 from waystone.plans.retention import RetainedImport
 from waystone.settings import ROWS_TO_SIFT
+from waystone.sites.duplicates import duplicate_candidates
+from waystone.sites.pins import map_layer
 from waystone.sites.shrines import osm_typed, shrine_records
 from waystone.sources import catalog, storage
 from waystone.sources.published import VersionedTable
+from waystone.sources.scratch import staged
 from waystone.sources.tables import read_table, table_path
 from waystone.streaming.sql import STREAMED_DEATH_TIMELINE, STREAMED_OBJECTS
 
@@ -52,6 +56,21 @@ def test_another_session_finds_the_republished_warehouse_by_name(spark, awkward_
     )
 
 
+def test_the_models_parse_the_shrines_once_and_keep_the_odd_ones(spark, tmp_path):
+    # Made up for the test: a null and a repeated key, and coordinates that are out of range, unreadable or missing.
+    latitudes = [("a", "50"), ("b", "50"), ("b", "50"), (None, "50"), ("c", "95"), ("d", "95"), ("e", "?"), ("f", None)]
+    rows = [{"_uid": uid, "CustomDocumentTypeID": "1", "GeoLat": lat, "GeoLon": "20"} for uid, lat in latitudes]
+    objects = staged(declared(spark, "registry_objects", rows))
+    census, nodes = (declared(spark, name, []) for name in ("registry_census", "osm_objects"))
+    models = {}
+    plans = plans_written(lambda: models.update(build_models(objects, census, nodes, str(tmp_path))))
+    assert_same_rows(models["map_layer"].rows, map_layer(osm_typed(nodes), shrine_records(objects)))
+    assert_same_rows(models["duplicate_candidates"].rows, duplicate_candidates(shrine_records(objects)))
+    assert set(rows_of(models["duplicate_candidates"].rows, "record_uid_a", "record_uid_b")) == {("a", "b")}
+    assert models["shrine_records"].rows.count() == len(rows)
+    assert plans.count("AdditionalInfo:string") == 1
+
+
 def test_an_entry_that_someone_else_made_is_not_replaced(spark):
     spark.sql("CREATE VIEW default.theirs AS SELECT 1 AS answer")
     with pytest.raises(catalog.ForeignEntryError):

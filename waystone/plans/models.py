@@ -17,6 +17,7 @@ from waystone.sites.duplicates import duplicate_candidates
 from waystone.sites.pins import map_layer
 from waystone.sites.shrines import osm_typed, shrine_records
 from waystone.sources.published import publish_table, publish_view
+from waystone.sources.scratch import release, staged
 
 
 class Model(NamedTuple):
@@ -50,13 +51,21 @@ def build_models(objects: DataFrame, census: DataFrame, osm_objects: DataFrame,
         deaths = view("intermediate", "death_periods", death_periods(persons))
         return table("marts", "death_timeline", death_timeline(deaths))
 
+    def sites() -> None:
+        records = staged(shrines.where("lat IS NOT NULL AND lon IS NOT NULL"))
+        side_by_side(
+            spark,
+            lambda: table("marts", "duplicate_candidates", duplicate_candidates(records, is_staged=True)),
+            lambda: table("marts", "map_layer", map_layer(osm, records)),
+        )
+        release(records)
+
     osm = view("staging", "osm_typed", osm_typed(osm_objects))
     shrines = view("staging", "shrine_records", shrine_records(objects))
     side_by_side(
         spark,
         people,
-        lambda: table("marts", "duplicate_candidates", duplicate_candidates(shrines)),
-        lambda: table("marts", "map_layer", map_layer(osm, shrines)),
+        sites,
         lambda: table("marts", "user_stats_long", user_stats_long(objects, census)),
         lambda: table("marts", "calendar_years", calendar_years(spark)),
     )

@@ -34,21 +34,22 @@ def nearby_keys(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
     return distance_buckets(proximity_pairs(valid_points(shrines).select(*_POINT), "record_uid", radius_m, SAME_TYPE))
 
 
-def nearby_record_pairs(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
+def nearby_record_pairs(shrines: DataFrame, radius_m: float = SAME_SITE_M, *, is_staged: bool = False) -> DataFrame:
     """`nearby_keys` with all columns of both records. Texts join afterwards, so that no cube gets a copy of them.
 
     The located records are staged, so the documents behind them are scanned and parsed once and not six times.
+    `is_staged` says that the caller has done so with `shrines` already.
     """
-    located = staged(valid_points(shrines))
+    located = valid_points(shrines) if is_staged else staged(valid_points(shrines))
     pairs, details = nearby_keys(located, radius_m), located.drop(*SAME_TYPE, "lat", "lon")
     for side in ("_a", "_b"):
         pairs = pairs.join(suffixed(details, side), f"record_uid{side}")
     return pairs
 
 
-def duplicate_candidates(shrines: DataFrame, radius_m: float = SAME_SITE_M) -> DataFrame:
+def duplicate_candidates(shrines: DataFrame, radius_m: float = SAME_SITE_M, *, is_staged: bool = False) -> DataFrame:
     """The published form of `nearby_record_pairs`. Text plays no part, and pairs are not chained."""
-    return nearby_record_pairs(shrines, radius_m).selectExpr(
+    return nearby_record_pairs(shrines, radius_m, is_staged=is_staged).selectExpr(
         *PAIR_KEY,
         *(f"custom_document_type_id AS custom_document_type_id_{side}" for side in "ab"),
         *(f"{name}_{side}" for name in ("object_type", "place", "address", "additional_info") for side in "ab"),

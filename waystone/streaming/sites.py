@@ -61,9 +61,10 @@ def _map_patch(current: DataFrame, winners: DataFrame) -> DataFrame:
     identity = F.expr("struct(osm_id, IF(osm_id IS NULL, precedence, NULL) AS origin)")
     offered = winners.withColumn("identity", identity)
     held = current.select(identity.alias("identity"), F.expr("precedence AS held"))
-    held = held.join(offered.select("identity"), "identity", "left_semi")
-    overwriting = held.join(offered, "identity").where("held IS NULL OR precedence > held")
-    inserted = offered.join(held.select("identity").distinct(), "identity", "left_anti")
+    # Both halves of the patch need the matches, and each would scan all layers of the table for them.
+    matched = staged(held.join(offered, "identity"))
+    overwriting = matched.where("held IS NULL OR precedence > held")
+    inserted = offered.join(matched.select("identity").distinct(), "identity", "left_anti")
     return overwriting.drop("held").unionByName(inserted)
 
 
