@@ -10,7 +10,7 @@ from tests.support.geometry import metres, scattered_points
 from tests.support.plans import bytes_shuffled
 from tests.support.tables import frame
 from waystone.operators.matching import greedy_matching
-from waystone.operators.nearest import nearest_neighbour
+from waystone.operators.nearest import _hilbert_curve, nearest_neighbour
 from waystone.operators.proximity import neighbour_groups, proximity_pairs, with_neighbour_flag
 from waystone.sources.scratch import staged
 
@@ -100,6 +100,12 @@ def test_nearest_neighbour_with_null_and_repeated_keys(measured_spark, monkeypat
     assert {row.key: (row.distance_m, row.node) for row in found} == expected
 
 
+def test_the_packing_curve_goes_from_each_cell_to_a_neighbour(spark):
+    cells = [(2 * int(f"{y:b}", 4) + int(f"{x:b}", 4), x, y) for x in range(16) for y in range(16)]
+    walk = frame(spark, "z long, x long, y long", cells).orderBy(_hilbert_curve(F.col("z"))).collect()
+    assert {abs(a.x - b.x) + abs(a.y - b.y) for a, b in zip(walk, walk[1:])} == {1}
+
+
 def test_nearest_neighbour_of_no_points(spark):
     nodes = frame(spark, "node long, lat double, lon double", scattered_points(8, 1000))
     points = staged(frame(spark, POINTS, scattered_points(7, 5))).where("key < 0")

nearest_osm_node: pack the nodes along a Hilbert curve

Symptom: each shrine was shuffled to about six leaves of the tree.
Evidence: 146,334 shrines sent 924,522 rows to the last join, which with its aggregate wrote 54 of 78 MB of shuffle; boxes that span a jump of the Z curve are large and overlap.
Fix: sort the nodes along a Hilbert curve, which has no jumps. The search stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1035 -> 921 s, shuffle 3.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.40 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 6110 -> 3534 s, shuffle 37.32 -> 13.46 GB, spill 1.30 -> 0.00 GB, read 6.84 -> 3.70 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 705 -> 319 MB; with hot keys, at 1 GB of input CPU 1061 -> 779 s, shuffle 3.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.40 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 285 -> 201 MB.

@@ -1,7 +1,7 @@
 """The exact nearest neighbour on the globe, however far away it is.
 
 Widening a radius until something turns up would compare a remote point with every target. Instead the
-targets are sorted along a Z curve and packed into nested boxes of equal count (a packed R-tree). Each
+targets are sorted along a Hilbert curve and packed into nested boxes of equal count (a packed R-tree). Each
 point then descends one level per join and keeps only the boxes that could hold something nearer than
 a target it has already seen. The contents of a box are one row and are weighed where the join finds them.
 The upper levels are small for any number of targets and are broadcast, so a point passes them within one task.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waystone.functions.geo import AXES, bounding_box, cartesian, chord_to, distance_m, gap_to_box
-from waystone.operators.columns import computed_once
+from waystone.operators.columns import computed_once, named
 from waystone.operators.ordering import with_row_numbers
 from waystone.operators.skew import hot_keys, salted_join, shuffle_tasks
 from waystone.sources.scratch import staged, staged_with_count
@@ -28,6 +28,10 @@ BROADCAST_LEVELS = 4
 TIE_MARGIN_M = 0.02
 
 _IS_NEAR = f"_gap <= _bound + {TIE_MARGIN_M}D"
+# For each way that a Hilbert curve can be turned in a square, and each quarter of that square in Z order: when the
+# curve visits the quarter, and how it is turned inside it.
+_VISITS = [[0, 1, 3, 2], [2, 1, 3, 0], [2, 3, 1, 0], [0, 3, 1, 2]]
+_TURNS = [[3, 0, 1, 0], [1, 1, 0, 2], [2, 3, 2, 1], [0, 2, 3, 3]]
 
 
 def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, target_key: str) -> DataFrame:
@@ -38,7 +42,8 @@ def nearest_neighbour(points: DataFrame, targets: DataFrame, point_key: str, tar
     """
     carried = [target_key, *(name for name in targets.columns if name not in (target_key, "lat", "lon"))]
     spots = targets.groupBy("lat", "lon").agg(F.min(F.struct(*carried)).alias("_target"))
-    spots, spot_count = with_row_numbers(spots.withColumn("_curve", _z_curve()), ["_curve", "lat", "lon"], "_rank")
+    spots = spots.withColumn("_curve", _hilbert_curve(_z_curve()))
+    spots, spot_count = with_row_numbers(spots, ["_curve", "lat", "lon"], "_rank")
     if not spot_count:
         nulls = (F.lit(None).cast(targets.schema[name].dataType).alias(name) for name in carried)
         return points.select(point_key, *nulls, F.lit(None).cast("double").alias("distance_m"))
@@ -85,6 +90,18 @@ def _z_curve() -> Column:
     return F.expr(f"2 * {row} + {column}")
 
 
+def _hilbert_curve(z_curve: Column) -> Column:
+    """The same cell's place on a Hilbert curve. That one never jumps, so the boxes along it overlap less."""
+
+    def enter(square: Column, shift: Column) -> Column:
+        quarter = F.call_function("shiftright", square.z, shift).bitwiseAND(3)
+        visit, turn = (F.lit(table)[square.turn][quarter] for table in (_VISITS, _TURNS))
+        return F.struct(*named(z=square.z, place=4 * square.place + visit, turn=turn))
+
+    globe = F.struct(*named(z=z_curve, place=F.expr("0L"), turn=F.lit(0)))
+    return F.aggregate(F.expr("sequence(60, 0, -2)"), globe, enter).place
+
+
 def _nested_boxes(spots: DataFrame, top_level: int) -> DataFrame:
     """The boxes of all levels below the top. A box's witness is the spot in the middle of its stretch."""
     bits = f"{FANOUT_BITS} * _level"
